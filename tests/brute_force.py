@@ -6,6 +6,7 @@ from itertools import batched
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import read_rows
@@ -17,7 +18,7 @@ def terms_of(texts, data_dir):
     with duckdb.connect() as connection:
         texts = pa.array(texts, pa.string())
         connection.register("texts", pa.table({"id": np.arange(len(texts)), "text": texts}))
-        connection.register("stop_words", pa.Table.from_pylist(read_rows(data_dir, "stop_words")))
+        connection.register("stop_words", pq.read_table(f"{data_dir}/stop_words.parquet"))
         query = f"WITH {TERMS} SELECT id, list(term ORDER BY pos) FROM terms GROUP BY id"
         found = dict(connection.sql(query).fetchall())
     return [found.get(i, []) for i in range(len(texts))]

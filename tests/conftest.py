@@ -8,6 +8,7 @@ from tests.awkward import awkward_tables
 from tests.support import add_rows
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
+from topicloom.runtime import SESSION_SETTINGS
 from topicloom.sources.tables import SCHEMAS
 from topicloom.sources.text import RANGE_SETTING
 
@@ -19,8 +20,9 @@ def spark():
         .appName("topicloom-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.buffer.pageSize", "1m")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

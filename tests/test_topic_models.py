@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.awkward import CUTOFF
 from tests.brute_force import ExactModel, dense, token_rows, truncated_svd, unit
 from tests.support import grouped, read_rows, rows_by
-from topicloom.operators import lsi, svd, topic_space
+from topicloom.operators import lsi, term_sketch, topic_space
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import streams, topics
 
@@ -76,7 +76,7 @@ def test_fit_lsi(spark, tables, tmp_path):
     explained = np.cumsum(exact.sigmas**2) / max(exact.weights.any(axis=1).sum(), 1)
     assert [row["explained"] for row in rows] == pytest.approx(explained, rel=0.03)
 
-    saved = rows_by(lsi.TopicModel.load(spark, f"{tmp_path}/model").loadings, "term")
+    saved = rows_by(lsi.TopicModel.load(spark, f"{tmp_path}/model").terms, "term")
     assert [row["term"] for row in saved] == exact.terms
     loadings = np.array([row["loadings"] for row in saved]).reshape(len(saved), len(sigmas))
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(len(sigmas)), atol=1e-6)
@@ -201,9 +201,10 @@ def test_classify_documents(spark, tables):
         assert sum(row["predicted"] == row["theme"] for row in rows) >= 0.95 * baseline_hits
 
 
-@pytest.mark.parametrize("heavy_terms", [4, 30])
-def test_topics_outside_the_heaviest_terms_are_found(spark, monkeypatch, heavy_terms):
-    monkeypatch.setattr(svd, "HEAVY_TERMS", heavy_terms)
+@pytest.mark.parametrize(("heavy_terms", "shared_columns"), [(4, 2), (30, 20), (30, 2000)])
+def test_topics_outside_the_heaviest_terms_are_found(spark, monkeypatch, heavy_terms, shared_columns):
+    monkeypatch.setattr(term_sketch, "OWN_COLUMNS", heavy_terms)
+    monkeypatch.setattr(term_sketch, "SHARED_COLUMNS", shared_columns)
     corpus = themed_corpus(600)
     model = lsi.fit_lsi(as_documents(spark, corpus), n_topics=8)
     assert model.sigmas == pytest.approx(ExactModel(corpus, 8).sigmas, rel=0.02)

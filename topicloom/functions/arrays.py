@@ -1,8 +1,16 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# What Spark passes to, and takes from, a function that streams through a partition or a group.
+Batches = Iterator[pa.RecordBatch]
+Key = tuple[pa.Scalar, ...]
+
+_SMALL_BATCH_BYTES = 1 << 20
+
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column as one contiguous array."""
@@ -22,9 +30,9 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def with_values(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
-    """Lists shaped like ``lists`` that hold ``values`` instead. Null lists become empty."""
-    return lists_of(values, list_lengths(lists))
+def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """A column of one row that lists all ``values``."""
+    return lists_of(values, np.array([len(values)]))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,6 +53,11 @@ def to_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], data])
 
 
+def one_value(array: np.ndarray) -> pa.Array:
+    """A column of one row that holds all bytes of ``array``."""
+    return to_bytes(array.reshape(1, array.size))
+
+
 def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The matrix whose rows :func:`to_bytes` packed; there must be at least one."""
     values = whole(values).cast(pa.binary())
@@ -54,6 +67,16 @@ def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return numbers.reshape(len(values), len(numbers) // len(values))
 
 
+def add_up(batches: Batches, column: str, dtype: type) -> np.ndarray:
+    """The sum of the equally long arrays in a binary column, read one batch at a time."""
+    return sum(from_bytes(batch[column], dtype).sum(axis=0) for batch in batches)
+
+
+def in_small_batches(table: pa.Table) -> list[pa.RecordBatch]:
+    """A table of wide rows in pieces that the JVM can take without large buffers."""
+    return table.to_batches(max(len(table) * _SMALL_BATCH_BYTES // max(table.nbytes, 1), 1))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for every pair."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -55,6 +55,22 @@ class SparseRows:
         columns = (np.cumsum(wanted) - 1)[self.columns[kept]]
         return SparseRows(lengths, columns, self.values[kept], int(wanted.sum()))
 
+    def scale_columns(self, factors: np.ndarray) -> "SparseRows":
+        """Each column times its factor, without the entries that become zero."""
+        values = self.values * factors[self.columns]
+        kept = values != 0
+        lengths = np.bincount(self.rows[kept], minlength=self.n_rows)
+        return SparseRows(lengths, self.columns[kept], values[kept], self.n_columns)
+
+    def unit_rows(self) -> "SparseRows":
+        rows = self.rows
+        values = self.values / np.sqrt(np.bincount(rows, self.values**2))[rows]
+        return SparseRows(self.lengths, self.columns, values, self.n_columns)
+
+    def column_squares(self) -> np.ndarray:
+        """The squared length of every column."""
+        return np.bincount(self.columns, self.values**2, self.n_columns).astype(np.float64)
+
     def dense(self) -> np.ndarray:
         matrix = np.zeros((self.n_rows, self.n_columns))
         matrix[self.rows, self.columns] = self.values

@@ -1,14 +1,14 @@
 """The Porter (1980) stemmer with its customary extensions, which Spark has no built-in for."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import with_values
+from topicloom.functions.arrays import list_lengths, lists_of
 
 # Irregular forms and their stems, matched before case is folded.
 IRREGULAR = {
@@ -81,22 +81,18 @@ _SHORT_ENDING = re.compile(r"([^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])\
 _DOUBLED_ENDING = re.compile(r"(([^aeiouylsz])\2|yY)\Z")
 
 
-def stem(token: Column | str) -> Column:
-    """The stem of each token in a string column."""
-
-    def stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_array_stemmer(), batches)
-
-    return F.arrow_udf(stem_batches, "string")(token)
-
-
 def stem_tokens(tokens: Column | str) -> Column:
-    """The stems of each token list in a column, in order."""
+    """The stems of each token list in a column, in order.
+
+    Python runs only for the distinct tokens of a batch that the task has not met lately.
+    """
 
     def stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stem_array = _array_stemmer()
+        stem = lru_cache(CACHED_STEMS)(porter_stem)
         for lists in batches:
-            yield with_values(lists, stem_array(lists.flatten()))
+            coded = lists.flatten().dictionary_encode()
+            stems = pa.array(map(stem, coded.dictionary.to_numpy(zero_copy_only=False)), pa.string())
+            yield lists_of(stems.take(coded.indices), list_lengths(lists))
 
     return F.arrow_udf(stem_batches, "array<string>")(tokens)
 
@@ -113,18 +109,6 @@ def porter_stem(token: str) -> str:
     return _tidy(_underive(_uninflect(word))).replace("Y", "y")
 
 
-def _array_stemmer() -> Callable[[pa.Array], pa.Array]:
-    """A stemmer for one task, which runs Python only for tokens that it has not met lately."""
-    cached = lru_cache(CACHED_STEMS)(porter_stem)
-
-    def stem_array(tokens: pa.Array) -> pa.Array:
-        coded = tokens.dictionary_encode()
-        stems = pa.array(map(cached, coded.dictionary.to_numpy(zero_copy_only=False)), tokens.type)
-        return stems.take(coded.indices)
-
-    return stem_array
-
-
 def _measure(base: str) -> int:
     return len(_SYLLABLE_END.findall(base))
 

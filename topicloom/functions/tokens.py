@@ -7,16 +7,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Penn Treebank conventions as (pattern, replacement), applied in order. Each puts spaces around
-# what is to become a token: sentence-final periods, quotes, commas, other marks and clitics.
-TREEBANK_RULES = (
-    (r"[\t-\r\x1c-\x1f\x85\p{Z}]+", " "),
-    (r"""([^.])\.([\])}>"'»”’]*)( |$)""", "$1 . $2 "),
-    (r'(^|[ (\[{<])"([^ ])', "$1 `` $2"),
-    (r'"', " '' "),
-    (r"([:,])([^0-9]|$)", " $1 $2"),
-    (r"(\.\.\.|--|`+|[;@#$%&?!\[\](){}<>«»“”‘’„])", " $1 "),
-    (r"([^' ])('[sSmMdD]|'ll|'LL|'re|'RE|'ve|'VE|n't|N'T|')( |$)", "$1 $2 "),
-)
+# what is to become a token. A pattern starts at the mark that it is about and looks back for its
+# context, which scans several times faster; \G keeps it from reusing the end of the last match.
+TREEBANK_RULES = {
+    "other white space": (r"[^ -~](?<=[\t-\r\x1c-\x1f\x85\p{Z}])", " "),
+    "runs of spaces": (r"  +", " "),
+    "final period": (r"""\.(?<!\.\.|\G\.)([\])}>"'»”’]*)(?: |$)""", " . $1 "),
+    "opening quote": (r'"(?<=^"|[ (\[{<](?!\G)")([^ ])', " `` $1"),
+    "closing quote": (r'"', " '' "),
+    "comma or colon outside a number": (r"([:,])([^0-9]|$)", " $1 $2"),
+    "ellipsis, dash, backticks": (r"(?=[-.`])(?:\.\.\.|--|`+)", " $0 "),
+    "single marks": (r"[;@#$%&?!\[\](){}<>«»]", " $0 "),
+    "curly quotes": (r"[‘-’“-„]", " $0 "),
+    "clitics": (r"(?=['nN])(?<=[^' ])(?:'[sSmMdD]|'ll|'LL|'re|'RE|'ve|'VE|n't|N'T|')(?![^ ])", " $0"),
+}
 
 # Words that are written as one and counted as two, whatever their case.
 FUSED_WORDS = (
@@ -39,10 +43,11 @@ LONE_SYMBOLS = (*string.ascii_lowercase, *string.digits, *string.punctuation, "`
 def tokenize(text: Column | str) -> Column:
     """Split text into word, clitic and punctuation tokens, keeping case. Null text gives ``[]``."""
     spaced = F.coalesce(text, F.lit(""))
-    for pattern, replacement in TREEBANK_RULES:
+    for pattern, replacement in TREEBANK_RULES.values():
         spaced = F.regexp_replace(spaced, pattern, replacement)
+    initials = "".join(head[0] for head, _ in FUSED_WORDS)
     heads = "|".join(f"{head}(?={tail}(?![^ ]))" for head, tail in FUSED_WORDS)
-    spaced = F.regexp_replace(spaced, f"(?i)(?<![^ ])({heads})", "$1 ")
+    spaced = F.regexp_replace(F.concat(F.lit(" "), spaced), f" (?i)(?=[{initials}])(?:{heads})", "$0 ")
     return F.array_remove(F.split(spaced, " "), "")
 
 

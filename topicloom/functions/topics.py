@@ -37,6 +37,16 @@ def gram(matrix: np.ndarray) -> np.ndarray:
     return precise.T @ precise
 
 
+def inverse_root(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Roots of the eigenvalues that stand out from rounding, and their axes divided by them.
+
+    For the Gram matrix of some columns, the latter is the mix that makes them orthonormal.
+    """
+    squares, axes = falling_eigenpairs(symmetric)
+    roots = np.sqrt(squares[squares > squares[0] * 1e-8])
+    return roots, axes[:, : len(roots)] / roots
+
+
 def dominant_basis(
     multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, n_topics: int
 ) -> np.ndarray:
@@ -51,7 +61,8 @@ def dominant_basis(
     basis *= (diagonal / diagonal.max()).astype(np.float32)[:, None]
     shift = 0.0
     for step in range(POWER_STEPS):
-        image = multiply(basis) - np.float32(shift) * basis
+        image = multiply(basis)
+        image -= np.float32(shift) * basis
         squares, axes = falling_eigenpairs(gram(image))
         lengths = np.sqrt(np.maximum(squares, squares[0] * 1e-14))
         basis = image @ (axes / lengths).astype(np.float32)
@@ -70,7 +81,7 @@ def sparse_vectors(coordinates: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
     listed = np.abs(coordinates) > NEGLIGIBLE
     topics = np.broadcast_to(np.arange(listed.shape[1], dtype=np.int32), listed.shape)
     entries = pa.StructArray.from_arrays([topics[listed], coordinates[listed]], ["topic", "value"])
-    return lists_of(entries, listed.sum(axis=1)), np.minimum(squares, 1.0)
+    return lists_of(entries, listed.sum(axis=1)), np.minimum(squares, listed.any(axis=1))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

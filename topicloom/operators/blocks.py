@@ -18,23 +18,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from topicloom.functions.arrays import from_bytes, lists_of, to_bytes, whole
+from topicloom.functions.arrays import from_bytes, list_lengths, one_list, one_value, whole
 from topicloom.functions.sparse import SparseRows
-from topicloom.operators.joins import fits_broadcast
-from topicloom.operators.tfidf import apply_tfidf
-from topicloom.runtime import checkpoint, shuffle_width
+from topicloom.operators.joins import fits_broadcast, lookup
+from topicloom.operators.tfidf import idf
+from topicloom.runtime import checkpoint, partition_count, shuffle_width
 
 BLOCK_SIZE_SETTING = "spark.topicloom.blockSize"
 # Sizes are counted in terms, and each document adds a few for the dense vector that it will get.
 DEFAULT_BLOCK_SIZE = 400_000
 DOCUMENT_SIZE = 10
-SMALLEST_BLOCK = 25_000
+SMALL_BLOCK = 60_000
 
-_KEYS = ("task", "scope", "block")
-_PACKED = (
-    "scope bigint, block int, n_blocks int, n_weighted int, terms array<string>, "
-    "masses array<double>, lengths binary, columns binary, weights binary"
-)
+_COUNTS = "terms array<string>, dfs array<int>, lengths binary, columns binary, counts binary"
+_ORIGIN = "scope bigint, block int, n_blocks int, n_docs bigint"
 
 
 @dataclass(frozen=True)
@@ -48,63 +45,65 @@ class Block:
         value = self.row[column][0]
         return value.values if isinstance(value, pa.ListScalar) else value.as_py()
 
-    def matrix(self) -> SparseRows:
-        """The weights, with a row for each of ``docs`` and a column for each of ``terms``."""
-        lengths, columns = (from_bytes(self.row[name], np.int32)[0] for name in ("lengths", "columns"))
-        weights = from_bytes(self.row["weights"], np.float64)[0]
-        return SparseRows(lengths, columns, weights, int(columns.max(initial=-1)) + 1)
+    def counts(self) -> SparseRows:
+        """The term counts, with a row for each of ``docs`` and a column for each of ``terms``."""
+        parts = (from_bytes(self.row[name], np.int32)[0] for name in ("lengths", "columns", "counts"))
+        return SparseRows(*parts, len(self["dfs"]))
 
+    def weights(self, idf: np.ndarray | None = None) -> SparseRows:
+        """Unit TF-IDF rows under the given idf of each term, or under the block's ``idf``."""
+        return self.counts().scale_columns(self["idf"].to_numpy() if idf is None else idf).unit_rows()
 
-def document_size() -> Column:
-    """What a document with ``terms`` adds to the size of its block."""
-    return (F.size("terms") + DOCUMENT_SIZE).cast("bigint")
 
+def pack_corpus(docs: DataFrame) -> DataFrame:
+    """Checkpoint ``doc_id, terms`` documents as the blocks of a single scope.
 
-def block_size(docs: DataFrame) -> int:
-    """The size that blocks should not exceed."""
-    return int(docs.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
-
-
-def block_count(docs: DataFrame, scope_size: Column) -> Column:
-    """Enough blocks to bound their size and, unless they would be tiny, to occupy all cores."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    busy = F.least(F.ceil(scope_size / SMALLEST_BLOCK), F.lit(cores))
-    return F.greatest(F.ceil(scope_size / block_size(docs)), busy, F.lit(1)).cast("int")
+    Each block lists all its ``docs`` with their other columns, including those without terms.
+    """
+    n_docs, n_blocks = docs.agg(*_sizes()).select("n_docs", _block_count(docs, F.col("size"))).first()
+    scope = ["bigint(0) AS scope", f"{n_blocks} AS n_blocks", f"bigint({n_docs}) AS n_docs"]
+    return _pack(docs.selectExpr("*", *scope), min(n_blocks, shuffle_width(docs.sparkSession)))
 
 
-def pack_corpus(docs: DataFrame, idf: DataFrame) -> DataFrame:
-    """Weigh ``doc_id, terms`` documents with ``idf`` and pack them as a single scope."""
-    size = F.lit(docs.agg(F.sum(document_size())).first()[0] or 0)
-    scoped = docs.withColumns({"scope": F.lit(0).cast("bigint"), "n_blocks": block_count(docs, size)})
-    return pack_blocks(scoped, apply_tfidf(scoped.select("scope", "n_blocks", "doc_id", "terms"), idf))
+def pack_groups(docs: DataFrame, by: str) -> DataFrame:
+    """Like :func:`pack_corpus`, with a scope per ``by``. A group that fits one block gets one."""
+    scoped = docs.withColumn("scope", F.col(by).cast("bigint"))
+    size = F.col("size")
+    n_blocks = F.when(size > _block_size(docs), _block_count(docs, size)).otherwise(1)
+    scopes = checkpoint(scoped.groupBy("scope").agg(*_sizes()).withColumn("n_blocks", n_blocks))
+    return _pack(lookup(scoped, scopes, ["scope"], "size").drop("size"), shuffle_width(docs.sparkSession))
 
 
-def pack_blocks(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Checkpoint documents and their weights, both with ``scope, n_blocks``, as a block table.
+def with_idf(blocks: DataFrame, model: DataFrame) -> DataFrame:
+    """Checkpoint blocks for fitting, with each term's ``idf`` from a ``scope, term, idf`` table.
 
-    Each block lists all its ``docs`` with their other columns, including those without weights.
+    Also adds each term's ``mass``, the sum of its squared weights in the block, and ``n_weighted``,
+    the number of documents with weights.
     """
-    block = F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int").alias("block")
-    details = F.struct(*docs.drop("scope", "n_blocks", "terms").columns).alias("doc")
-    members = docs.select("scope", block, "n_blocks", details)
-    entries = weights.select("scope", block, "doc_id", "term", "weight")
-    schema = StructType.fromDDL(_PACKED).add("docs", ArrayType(members.schema["doc"].dataType))
-    return checkpoint(by_block(members).cogroup(by_block(entries)).applyInArrow(_pack, schema))
-
-
-def by_block(rows: DataFrame) -> GroupedData:
-    """Group by ``scope, block``, dealing blocks to tasks in turn; hashing would leave some idle."""
-    width = shuffle_width(rows.sparkSession)
-    task = F.pmod(F.hash("scope").cast("bigint") + F.col("block"), F.lit(width)).cast("int")
-    # Renaming makes the columns new, so that two sides of a cogroup may have a common origin.
-    dealt = rows.withColumn("task", task).toDF(*rows.columns, "task")
-    return dealt.repartitionById(width, "task").groupBy(*_KEYS)
-
 
-def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The rows of a partition, one at a time."""
-    for batch in batches:
-        yield from (Block(batch.slice(i, 1)) for i in range(len(batch)))
+    def weigh(block: Block, rows: pa.Table) -> pa.Table:
+        values = by_column(block, rows, "idf")
+        weights = block.weights(values)
+        return (
+            block.row.append_column("idf", one_list(values))
+            .append_column("mass", one_list(weights.column_squares()))
+            .append_column("n_weighted", pa.array([np.count_nonzero(weights.lengths)]))
+        )
+
+    counts = blocks.drop("docs")
+    added = StructType.fromDDL("idf array<double>, mass array<double>, n_weighted bigint")
+    found = model.select("scope", "term", "idf").join(_wanted_terms(blocks), ["scope", "term"])
+    return checkpoint(_per_block(counts, found, weigh, StructType([*counts.schema, *added])))
+
+
+def with_own_idf(blocks: DataFrame) -> DataFrame:
+    """:func:`with_idf` under the document frequencies of each block's own scope."""
+    model = (
+        blocks.select("scope", "n_docs", F.inline(F.arrays_zip("terms", "dfs")).alias("term", "df"))
+        .groupBy("scope", "term")
+        .agg(idf(F.max("n_docs"), F.sum("df")).alias("idf"))
+    )
+    return with_idf(blocks, model)
 
 
 def join_terms(
@@ -117,67 +116,94 @@ def join_terms(
 
     Each of those rows has the ``column`` that its term occupies in the block's matrix.
     """
-    wanted = blocks.select("scope", "block", F.posexplode("terms").alias("column", "term"))
+    wanted = _wanted_terms(blocks)
     wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
-    found = table.join(wanted, ["scope", "term"]).drop("term")
+    return _per_block(blocks, table.join(wanted, ["scope", "term"]), function, schema)
 
-    def call(block: pa.Table, rows: pa.Table) -> pa.Table:
-        return function(Block(block), rows)
 
-    return by_block(blocks.drop("masses")).cogroup(by_block(found)).applyInArrow(call, schema)
+def by_column(block: Block, rows: pa.Table, name: str) -> np.ndarray:
+    """One number of the joined ``rows`` for each of a block's terms; 0 for a term without a row."""
+    values = np.zeros(len(block["dfs"]))
+    values[rows["column"].to_numpy()] = rows[name].to_numpy()
+    return values
 
 
-def add_up(batches: Iterable[pa.RecordBatch], column: str, dtype: type) -> np.ndarray:
-    """The sum of the equally long arrays in a binary column, read one batch at a time."""
-    return sum(from_bytes(batch[column], dtype).sum(axis=0) for batch in batches)
+def by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group by ``scope, block``, dealing blocks to tasks in turn; hashing would leave some idle."""
+    task = F.expr(f"int(pmod(bigint(hash(scope)) + block, {n_tasks}))")
+    # Renaming makes the columns new, so that two sides of a cogroup may have a common origin.
+    dealt = rows.withColumn("task", task).toDF(*rows.columns, "task")
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "scope", "block")
 
 
-def sum_over_tasks(
-    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]
-) -> np.ndarray:
-    """Add up the single-precision arrays, all of one fixed size, that ``partial`` makes per task.
+def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The rows of a partition, one at a time."""
+    for batch in batches:
+        yield from (Block(batch.slice(i, 1)) for i in range(len(batch)))
+
 
-    The arrays are cut into strips and summed by a shuffle, so only their total is collected.
+def _sizes() -> list[Column]:
+    return [F.count("*").alias("n_docs"), F.sum(F.size("terms") + DOCUMENT_SIZE).alias("size")]
+
+
+def _block_size(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+
+
+def _block_count(docs: DataFrame, scope_size: Column) -> Column:
+    """Enough blocks to bound their size, and more while cores are idle.
+
+    Every further block shortens the work but adds as much traffic as the one before, so the best
+    count for a small scope grows with the root of its size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_strips = min(cores, 1024)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        array = partial(batches)
-        if array is not None:
-            for strip, values in enumerate(np.array_split(array.ravel(), n_strips)):
-                yield pa.record_batch({"strip": np.int32([strip]), "values": to_bytes(values[None])})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = add_up(batches, "values", np.float32)
-        yield pa.record_batch({"strip": pa.array(key), "values": to_bytes(values[None])})
-
-    schema = "strip int, values binary"
-    strips = rows.coalesce(cores).mapInArrow(cut, schema).repartitionById(n_strips, "strip")
-    totals = strips.groupBy("strip").applyInArrow(add, schema).toArrow()
-    ordered = sorted(zip(totals["strip"].to_pylist(), totals["values"]))
-    return np.concatenate([np.frombuffer(values.as_buffer(), np.float32) for _, values in ordered])
-
-
-def _pack(members: pa.Table, entries: pa.Table) -> pa.Table:
-    docs = whole(members["doc"]).sort(by="doc_id")
-    terms = entries["term"].unique().sort()
-    matrix = SparseRows.from_entries(
-        pc.index_in(entries["doc_id"], docs.field("doc_id")).to_numpy(),
-        pc.index_in(entries["term"], terms).to_numpy(),
-        entries["weight"].to_numpy(),
-        (len(docs), len(terms)),
-    )
-    masses = np.bincount(matrix.columns, matrix.values**2).astype(np.float64)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    busy = F.least(F.ceil(F.sqrt(scope_size / SMALL_BLOCK)), F.lit(cores))
+    return F.greatest(F.ceil(scope_size / _block_size(docs)), busy, F.lit(1)).cast("int")
+
+
+def _pack(docs: DataFrame, n_tasks: int) -> DataFrame:
+    details = F.struct(*docs.drop("scope", "n_blocks", "n_docs", "terms").columns).alias("doc")
+    block = F.expr("int(pmod(xxhash64(doc_id), n_blocks)) AS block")
+    members = docs.select("scope", block, "n_blocks", "n_docs", details, "terms")
+    schema = StructType.fromDDL(f"{_ORIGIN}, {_COUNTS}")
+    schema.add("docs", ArrayType(members.schema["doc"].dataType))
+    return checkpoint(by_block(members, n_tasks).applyInArrow(_count_terms, schema))
+
+
+def _count_terms(members: pa.Table) -> pa.Table:
+    """Sorting documents and terms makes a block independent of the order in which they arrive."""
+    members = members.take(pc.sort_indices(pc.struct_field(members["doc"], "doc_id")))
+    lists = whole(members["terms"])
+    terms = lists.flatten().unique().sort()
+    rows = np.repeat(np.arange(len(members)), list_lengths(lists))
+    cells = rows * len(terms) + pc.index_in(lists.flatten(), terms).to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = np.divmod(cells, max(len(terms), 1))
     return pa.table(
         {
-            **{name: members[name][:1] for name in ("scope", "block", "n_blocks")},
-            "n_weighted": np.int32([np.count_nonzero(matrix.lengths)]),
-            "terms": lists_of(terms, [len(terms)]),
-            "masses": lists_of(masses, [len(terms)]),
-            "lengths": to_bytes(matrix.lengths.astype(np.int32)[None]),
-            "columns": to_bytes(matrix.columns.astype(np.int32)[None]),
-            "weights": to_bytes(matrix.values[None]),
-            "docs": lists_of(docs, [len(docs)]),
+            **{name: members[name][:1] for name in ("scope", "block", "n_blocks", "n_docs")},
+            "terms": one_list(terms),
+            "dfs": one_list(np.bincount(columns).astype(np.int32)),
+            "lengths": one_value(np.bincount(rows, minlength=len(members)).astype(np.int32)),
+            "columns": one_value(columns.astype(np.int32)),
+            "counts": one_value(counts.astype(np.int32)),
+            "docs": one_list(whole(members["doc"])),
         }
     )
+
+
+def _wanted_terms(blocks: DataFrame) -> DataFrame:
+    return blocks.select("scope", "block", F.posexplode("terms").alias("column", "term"))
+
+
+def _per_block(
+    blocks: DataFrame,
+    found: DataFrame,
+    function: Callable[[Block, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    def call(block: pa.Table, rows: pa.Table) -> pa.Table:
+        return function(Block(block.drop_columns("task")), rows)
+
+    n_tasks = partition_count(blocks)
+    return by_block(blocks, n_tasks).cogroup(by_block(found.drop("term"), n_tasks)).applyInArrow(call, schema)

@@ -2,8 +2,8 @@
 
 A chunk of five lines has at most five topics, and its lines' vectors follow from the 5 x 5 matrix
 of their dot products. Two aggregations compute that matrix in the JVM, however long the lines
-are, and Python only solves the tiny eigenproblems, thousands at a time. Input that is
-partitioned by chunk is never shuffled again.
+are, and Python only solves the tiny eigenproblems, thousands at a time. Lines are shuffled once,
+by chunk, while their terms are still compact lists.
 
 All functions take lines with the columns ``chunk_id, pos, chunk_size, terms``. ``by`` names the
 columns, such as a file's name, within which chunk ids are counted.
@@ -36,11 +36,6 @@ _MODEL_TYPE = (
 )
 
 
-def chunk_terms(lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Bring each chunk's lines together while they are compact ``text``, then make their terms."""
-    return normalize_terms(partition_by(lines, *by, "chunk_id"), stop_words)
-
-
 def vectorize_chunked(
     lines: DataFrame,
     stop_words: Sequence[str],
@@ -49,7 +44,7 @@ def vectorize_chunked(
     size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Turn chunked lines of ``text`` into vectors; see :func:`chunk_vectors`."""
-    return chunk_vectors(chunk_terms(lines, stop_words, by), by, keep, size)
+    return chunk_vectors(normalize_terms(lines, stop_words), by, keep, size)
 
 
 def chunk_vectors(
@@ -114,7 +109,8 @@ def chunk_tfidf(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     same_term = Window.partitionBy(*chunk, "term")
     raw = F.col("tf") * idf(F.col("chunk_size"), F.col("df"))
     counts = (
-        lines.select(*chunk, "chunk_size", "pos", "line_id", F.explode_outer("terms").alias("term"))
+        partition_by(lines, *chunk)
+        .select(*chunk, "chunk_size", "pos", "line_id", F.explode_outer("terms").alias("term"))
         .where(F.isnotnull("term"))
         .groupBy(*chunk, "chunk_size", "pos", "line_id", "term")
         .agg(F.count("*").alias("tf"))
@@ -143,7 +139,8 @@ def _fit_chunks(lines: DataFrame, by: Sequence[str], keep: Sequence[str], size:
     kept = {f"{column}_{i}": (column, i) for column in keep for i in slots}
 
     per_term = (
-        lines.select(*chunk, "pos", *keep, F.explode_outer("terms").alias("term"))
+        partition_by(lines, *by, "chunk_id")
+        .select(*chunk, "pos", *keep, F.explode_outer("terms").alias("term"))
         .groupBy(*chunk, "term")
         .agg(
             *[F.expr(f"count(if(pos = {i}, term, null)) AS tf_{i}") for i in slots],

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from topicloom.operators.chunk_lsi import VECTOR_SCHEMA, vectorize_chunked
 from topicloom.operators.chunks import in_chunks
 from topicloom.operators.joins import lookup
-from topicloom.runtime import checkpoint
+from topicloom.runtime import checkpoint, partition_by
 from topicloom.sources.buckets import FILE_KEY, newer_uploads
 from topicloom.sources.loads import AppendTable, KeyedTable
 from topicloom.sources.text import is_utf8, payload_lines
 
 
 def vectorize_payloads(files: DataFrame, stop_words: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """The chunk vectors of every line of the files whose ``payload`` is valid UTF-8."""
-    return vectorize_chunked(in_chunks(payload_lines(files, keys)), stop_words, keys)
+    """The chunk vectors of every line of the files whose ``payload`` is valid UTF-8.
+
+    Lines are shared out before they are tokenized, so that a long file does not hold up one task.
+    """
+    lines = partition_by(in_chunks(payload_lines(files, keys)), *keys, "chunk_id")
+    return vectorize_chunked(lines, stop_words, keys)
 
 
 class FileVectorTable:

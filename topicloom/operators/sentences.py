@@ -17,6 +17,9 @@ ABBREVIATION_SCORE = 0.3
 STARTER_SCORE = 30.0
 # How likely an abbreviation is taken to be written with its period.
 PERIOD_LIKELIHOOD = 0.99
+# A word's evidence is scaled down to this many occurrences. In a large corpus the unscaled score
+# would accept every word that only ever ends sentences and reject one that lacks a few periods.
+MAX_EVIDENCE = 20
 
 _SPACE = r"\s\x1c-\x1f\x85\p{Z}"
 _BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -54,7 +57,8 @@ def fit_boundaries(docs: DataFrame) -> DataFrame:
     letters = F.length(F.replace("word", F.lit(".")))
     affinity = _log_likelihood("dotted", F.lit(PERIOD_LIKELIHOOD)) - _log_likelihood("dotted", F.lit(period_rate))
     periods = F.length("word") - letters + 1
-    abbreviation = 2 * affinity * periods * F.exp(-letters) * F.pow(letters, F.col("dotted") - n)
+    scale = F.least(MAX_EVIDENCE / n, F.lit(1.0))
+    abbreviation = 2 * scale * affinity * periods * F.exp(-letters) * F.pow(letters, scale * (F.col("dotted") - n))
     own_rate = (F.col("opening") + 0.5) / (n + 1)
     starter = 2 * (_log_likelihood("opening", own_rate) - _log_likelihood("opening", F.lit(opening_rate)))
     is_frequent_starter = (starter >= STARTER_SCORE) & (own_rate > opening_rate)

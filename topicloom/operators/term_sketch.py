@@ -1,0 +1,155 @@
+"""A stand-in for the weight matrix that has a fixed number of columns, however many terms there are.
+
+The heaviest terms keep a column each. All others share the remaining columns by hash, with a
+random sign (Weinberger et al., 2009), which preserves the documents' dot products on average.
+No term is left out, yet a basis for the sketch is small enough to broadcast, so the main
+directions can be sought without shuffling anything per term.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.functions.arrays import Batches, Key, add_up, from_bytes, one_value, to_bytes, to_matrix
+from topicloom.functions.sparse import SparseRows
+from topicloom.functions.topics import dominant_basis
+from topicloom.operators.blocks import Block, each_block
+from topicloom.runtime import partition_count
+
+# With 300 topics and their spares, a basis for this many columns takes 33 MB.
+OWN_COLUMNS = 12_288
+SHARED_COLUMNS = 8_192
+# The products of more tasks than this are summed by a shuffle before they are collected.
+COLLECTED_TASKS = 4
+
+_STRIP_ROWS = 32
+_STRIPS_PER_BATCH = 16
+
+
+@dataclass(frozen=True)
+class TermSketch:
+    """Sorted hashes of the ``heavy`` terms, and the summed masses and squared masses per column."""
+
+    heavy: np.ndarray
+    masses: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def fit(cls, masses: DataFrame) -> "TermSketch":
+        """Choose the columns from rows of ``term, mass``."""
+        totals = masses.groupBy(F.xxhash64("term").alias("key")).agg(F.sum("mass").alias("mass"))
+        heaviest = totals.orderBy(F.expr("float(mass)").desc(), "key").limit(OWN_COLUMNS)
+        shared = totals.groupBy(F.expr(f"pmod(key, {SHARED_COLUMNS})")).agg(
+            F.sum("mass"), F.expr("sum(mass * mass)")
+        )
+        rows = heaviest.selectExpr("*", "double(null) AS square").union(shared).toArrow().sort_by("key")
+        key, mass, square = (column.to_numpy() for column in rows.columns)
+        own = np.isnan(square)
+        n_shared = SHARED_COLUMNS if own.sum() == OWN_COLUMNS else 0
+
+        def per_column(of_heavy: np.ndarray, of_all: np.ndarray) -> np.ndarray:
+            others = np.bincount(key % SHARED_COLUMNS, np.where(own, -of_heavy, of_all), n_shared)
+            return np.concatenate([of_heavy[own], others[:n_shared].clip(min=0)])
+
+        return cls(key[own], per_column(mass, mass), per_column(mass**2, square))
+
+    def place(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The column and the sign of the terms with these hashes."""
+        places = np.searchsorted(self.heavy, keys).clip(max=len(self.heavy) - 1)
+        is_heavy = self.heavy[places] == keys
+        shared = len(self.heavy) + keys % max(len(self.masses) - len(self.heavy), 1)
+        return np.where(is_heavy, places, shared), np.where(keys < 0, -1.0, 1.0)
+
+    def reduce(self, block: Block) -> SparseRows:
+        """The sketch of the weights of a block from :func:`with_keys`."""
+        weights = block.weights()
+        columns, signs = self.place(block["keys"].to_numpy())
+        values = weights.values * signs[weights.columns]
+        return SparseRows(weights.lengths, columns[weights.columns], values, len(self.masses))
+
+    def reduce_loadings(self, terms: DataFrame, n_topics: int) -> np.ndarray:
+        """The sketch of the topics in ``term, loadings`` rows, with a column per topic."""
+
+        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            columns, signs = self.place(batch["key"].to_numpy())
+            used, rows = np.unique(columns, return_inverse=True)
+            picks = SparseRows.from_entries(rows, np.arange(len(batch)), signs, (len(used), len(batch)))
+            total[used] += picks.times(to_matrix(batch["loadings"]))
+
+        keyed = terms.select(F.xxhash64("term").alias("key"), "loadings")
+        return _sum_over_tasks(keyed, add, (len(self.masses), n_topics))
+
+    def directions(self, blocks: DataFrame, n_topics: int, extra: np.ndarray | None = None) -> np.ndarray:
+        """The sketch's leading right singular vectors. Each column of ``extra`` is one more document."""
+        # Unrelated terms that share a column look like a topic of their summed mass. Lifting all
+        # columns to the same floor removes that lead.
+        typical = np.minimum(self.squares / self.masses.clip(min=1e-9), self.masses)
+        excess = self.masses - typical
+        lift = (excess.max() - excess).astype(np.float32)[:, None]
+        keyed = with_keys(blocks).drop("terms")
+
+        def multiply(basis: np.ndarray) -> np.ndarray:
+            product = self._gram_product(keyed, basis)
+            product += lift * basis
+            return product if extra is None else product + extra @ (extra.T @ basis)
+
+        return dominant_basis(multiply, typical, n_topics)[:, :n_topics].copy()
+
+    def _gram_product(self, blocks: DataFrame, basis: np.ndarray) -> np.ndarray:
+        shared = blocks.sparkSession.sparkContext.broadcast(basis)
+
+        def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+            for block in each_block([batch]):
+                sketch = self.reduce(block)
+                total += sketch.transposed().times(sketch.times(shared.value))
+
+        product = _sum_over_tasks(blocks, add, basis.shape)
+        shared.destroy()
+        return product
+
+
+def with_keys(blocks: DataFrame) -> DataFrame:
+    """Add the hashes by which a sketch knows a block's terms."""
+    return blocks.withColumn("keys", F.expr("transform(terms, term -> xxhash64(term))")).drop("mass")
+
+
+def _sum_over_tasks(
+    rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, int]
+) -> np.ndarray:
+    """The matrix of a fixed shape to which ``add`` has added every batch of ``rows``.
+
+    There is one running total per core, not per block, so the traffic does not grow with the data.
+    """
+    n_strips = -(-shape[0] // _STRIP_ROWS)
+
+    def zeros() -> tuple[np.ndarray, np.ndarray]:
+        strips = np.zeros((n_strips, _STRIP_ROWS * shape[1]), np.float32)
+        return strips, strips.reshape(-1, shape[1])[: shape[0]]
+
+    def sum_task(batches: Batches) -> Batches:
+        strips, total = zeros()
+        for batch in batches:
+            add(batch, total)
+        filled = np.flatnonzero(strips.any(axis=1)).astype(np.int32)
+        for start in range(0, len(filled), _STRIPS_PER_BATCH):
+            part = filled[start : start + _STRIPS_PER_BATCH]
+            yield pa.record_batch({"strip": part, "values": to_bytes(strips[part])})
+
+    def sum_strip(key: Key, batches: Batches) -> Batches:
+        values = one_value(add_up(batches, "values", np.float32))
+        yield pa.record_batch({"strip": pa.array(key), "values": values})
+
+    schema = "strip int, values binary"
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partials = rows.coalesce(cores).mapInArrow(sum_task, schema)
+    if min(partition_count(rows), cores) > COLLECTED_TASKS:
+        partials = partials.repartitionById(min(cores, n_strips), "strip")
+        partials = partials.groupBy("strip").applyInArrow(sum_strip, schema)
+    strips, total = zeros()
+    for batch in partials.toArrow().to_batches():
+        strips[batch["strip"].to_numpy()] += from_bytes(batch["values"], np.float32)
+    return total

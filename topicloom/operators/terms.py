@@ -6,7 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.stemming import stem, stem_tokens
+from topicloom.functions.stemming import stem_tokens
 from topicloom.functions.tokens import remove_stopwords, strip_punctuation, tokenize, trim_marks
 
 MAX_STOP_WORDS = 100_000
@@ -55,25 +55,21 @@ def clean_terms(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 def stem_families(docs: DataFrame) -> DataFrame:
     """For each stem in ``doc_id, text``: its occurrences, spellings, documents and top spelling."""
-    forms = (
-        docs.select("doc_id", F.explode(tokenize("text")).alias("token"))
-        .groupBy("doc_id", trim_marks("token").alias("form"))
-        .agg(F.count("*").alias("n"))
-        .where(F.col("form") != "")
-        .withColumn("stem", stem("form"))
-    )
-    # One spelling per document stands for the stem, so documents add up across spellings.
-    leads = F.row_number().over(Window.partitionBy("doc_id", "stem").orderBy("form")) == 1
+    forms = F.array_remove(strip_punctuation(tokenize("text")), "")
+    stemmed = docs.select(forms.alias("forms")).withColumn("stems", stem_tokens("forms"))
+    # After its occurrences, a document lists each of its stems once more, without a form.
+    mentions = F.arrays_zip(F.concat("stems", F.array_distinct("stems")), "forms")
+    uses = F.when(F.isnotnull("form"), F.col("count"))
     return (
-        forms.withColumn("leads", leads)
+        stemmed.select(F.inline(mentions).alias("stem", "form"))
         .groupBy("stem", "form")
-        .agg(F.sum("n").alias("n"), F.count_if("leads").alias("n_docs"))
+        .count()
         .groupBy("stem")
         .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("n_forms"),
-            F.sum("n_docs").alias("n_docs"),
-            F.min_by("form", F.struct(-F.col("n"), "form")).alias("top_form"),
+            F.sum(uses).alias("n"),
+            F.count("form").alias("n_forms"),
+            (F.sum("count") - F.sum(uses)).alias("n_docs"),
+            F.min_by("form", F.struct(-F.coalesce(uses, F.lit(0)), "form")).alias("top_form"),
         )
     )
 

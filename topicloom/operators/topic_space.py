@@ -1,7 +1,7 @@
 """Searching, clustering and classifying by unit ``direction`` vectors in topic space."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.arrays import from_matrix, to_matrix, top_columns, whole
+from topicloom.functions.arrays import Batches, from_matrix, to_matrix, top_columns, whole
 from topicloom.functions.topics import unit_rows
 from topicloom.operators.joins import fan_out
 from topicloom.operators.lsi import TopicModel
@@ -50,8 +50,8 @@ def related_terms(model: TopicModel, terms: DataFrame, count: int) -> DataFrame:
         return from_matrix(unit_rows(to_matrix(loadings) * sigmas))
 
     direction = F.arrow_udf(scale, "array<double>")("loadings").alias("direction")
-    probes = fan_out(model.loadings, terms, ["term"], "term").select("term", direction)
-    items = model.loadings.select(F.col("term").alias("other_term"), direction)
+    probes = fan_out(model.terms, terms, ["term"], "term").select("term", direction)
+    items = model.terms.select(F.col("term").alias("other_term"), direction)
     others = nearest(probes, "term", items, "other_term", count + 1).where("term != other_term")
     return top_per_group(others, ["term"], [F.desc("score"), "other_term"], count)
 
@@ -151,7 +151,7 @@ def _scan(
             (whole(page[probe_key]), unit_rows(to_matrix(page["direction"])))
         )
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compare(batches: Batches) -> Batches:
             keys, directions = shared.value
             for batch in batches:
                 if len(keys) and len(batch):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from topicloom.jobs import ResumableVectorizer
-from topicloom.operators import chunk_lsi, chunks
+from topicloom.operators import chunk_lsi, chunks, terms
 from topicloom.plans import inputs
 from topicloom.runtime import output_folder
 
@@ -54,4 +54,4 @@ def vectorize_chunks(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _chunked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = chunks.assign_chunks(inputs.distinct_lines(spark, data_dir, "text"), ["line_id"])
-    return chunk_lsi.chunk_terms(lines, inputs.english_stop_words(spark, data_dir))
+    return terms.normalize_terms(lines, inputs.english_stop_words(spark, data_dir))

@@ -5,15 +5,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these. They free checkpoints that are no longer used and cut the fixed cost
+# of building and compiling each of a job's many queries.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(app_name: str = "topicloom") -> SparkSession:
     """A session with the library's preferred settings. Master and sizes come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +55,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def partition_count(stored: DataFrame) -> int:
+    """The partitions of a scan or a checkpoint. Asking this of a shuffle would run it."""
+    return stored.rdd.getNumPartitions()
+
+
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition on ``keys`` so that later groupings and windows on them need no shuffle."""
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
@@ -58,6 +67,6 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that has too few splits to occupy the cluster; leave a large one alone."""
-    if scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism:
+    if partition_count(scan) > scan.sparkSession.sparkContext.defaultParallelism:
         return scan
     return partition_by(scan, *keys)

@@ -17,6 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import Batches
 from topicloom.runtime import partition_by
 
 # Folders down to this depth are shared out among tasks, and deeper ones are listed in one go.
@@ -56,7 +57,7 @@ def write_files(files: DataFrame, root: str) -> None:
     root = qualified(files.sparkSession, root)
     _create_folder(f"{root}/{_UNFINISHED}")
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(batches: Batches) -> Batches:
         filesystem, base = open_folder(root)
         for batch in batches:
             for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
@@ -87,7 +88,7 @@ def _create_folder(location: str) -> None:
 def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace each folder, which is an entry without a size, by what it holds."""
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Batches) -> Batches:
         filesystem, base = open_folder(root)
         for batch in batches:
             yield batch.filter(batch["n_bytes"].is_valid()).cast(_ENTRIES)

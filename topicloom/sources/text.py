@@ -5,19 +5,20 @@ file has one line. Carriage returns and a byte-order mark stay. Spark's text rea
 of this, so files are read here in byte ranges, each by its own task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import Batches
 from topicloom.operators.ordering import running_sum
 from topicloom.runtime import checkpoint, partition_by, shuffle_width
 from topicloom.sources.files import open_folder, qualified, walk
 from topicloom.sources.loads import LoadFolder
 
 RANGE_SETTING = "spark.topicloom.rangeBytes"
-DEFAULT_RANGE_BYTES = 16 << 20
+DEFAULT_RANGE_BYTES = 4 << 20
 
 _BATCH_BYTES = 32 << 20
 _LOOKAHEAD_BYTES = 64 << 10
@@ -67,7 +68,7 @@ class TextFiles:
         """Add the ``content`` of each range: the whole lines that begin in it, or null."""
         root = self._root
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(batches: Batches) -> Batches:
             filesystem, base = open_folder(root)
             for batch in batches:
                 contents, held = [], 0

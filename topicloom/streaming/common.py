@@ -1,12 +1,13 @@
 """What all streams share: dropping redeliveries and running batches exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.arrays import Batches
 from topicloom.sources.loads import KeyedTable
 
 
@@ -18,7 +19,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     where they are read, and a flood of them does not reach one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
