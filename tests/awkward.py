@@ -14,17 +14,19 @@ WORDS = (
 TEXTS = [
     None,
     "",
-    " \t 　",
+    " \t\u00a0\u3000",
     "?!...",
-    "﻿Starts with a mark.",
+    "\ufeffStarts with a mark.",
     "Two\nlines and a return\r",
     "\n",
     'She said "don\'t pay 3,000.50," (twice)... \'Tis Gonna d\'ye CANNOT.',
-    "élan élan next\x85line «y» “quoted.” a--b",
+    "e\u0301lan élan\u2028next\x85line «y» “quoted.” a--b",
     "mill " * 700 + "wheel",
     *["The same line again."] * 11,
 ]
 
+SEARCHES = [None, [], [None, "absent"], ["fox"], ["fox"], ["", "mill", "mill"], WORDS]
+
 PAYLOADS = [
     None,
     "",
@@ -68,7 +70,7 @@ FILES = [
     ("plain", "input/data.txt", b"one fox\ntwo foxes\n\nthree mills\nfour\nfive\nsix foxes\nseven\n"),
     ("plain", "input/data.txt.bak", b"older\n"),
     ("numbered", "input/data.txt.2", b"two"),
-    ("numbered", "input/data.txt.10", "﻿mark\r\nreturn\r\n\r\n霧燈 🌀".encode()),
+    ("numbered", "input/data.txt.10", "\ufeffmark\r\nreturn\r\n\r\n霧燈 🌀".encode()),
     ("empty", "input/data.txt", b""),
     ("feeds", "input/data.txt", b"\n\n\n"),
     ("broken", "input/data.txt", b"good line\nmore good lines\nbad \xff byte\n"),
@@ -131,22 +133,25 @@ def awkward_tables():
         taken = moment()
         delay = timedelta(hours=rng.choice([-1, 1, 72, 72]), microseconds=rng.randrange(2))
         school = rng.choice([1, 1, 2, 3, 99, None])
-        sheets.append((i, school, rng.choice(["x", "y", None]), record, taken if i % 9 else None, taken + delay))
+        exam = rng.choice(["x", "y", None])
+        sheets.append((i, school, exam, record, taken if i % 9 else None, taken + delay))
 
     return {
         "corpus_lines": lines + lines[5:9] + lines[30:31] * 35,
         "documents": list(enumerate(texts)),
         "token_docs": docs,
         "doc_labels": [(doc[0], rng.choice(["red", "blue", None])) for doc in docs[::2]] + [(9999, "lost")],
-        "saved_searches": list(enumerate([None, [], [None, "absent"], ["fox"], ["fox"], ["", "mill", "mill"], WORDS])),
-        "stop_words": [("the", "english"), ("the", "english"), ("of", "english"), ("has", "english"), ("we", "english"), ("fox", "other")],
+        "saved_searches": list(enumerate(SEARCHES)),
+        "stop_words": [(word, "english") for word in "the the of has we".split()] + [("fox", "other")],
         "stored_files": uploads,
         "score_sheets": sheets + sheets[:4] + sheets[10:11] * 35,
         "score_fixes": [
             (i, rng.choice([0, 1, 5, 10, 500]), rng.choice(["a", "A", "合計"]), rng.choice([None, i]), moment())
             for i in range(40)
         ],
-        "score_grid": [(i, rng.choice([1, None]), *rng.choices([None, -1, 40, 999], k=3), None) for i in range(30)],
+        "score_grid": [
+            (i, rng.choice([1, None]), *rng.choices([None, -1, 40, 999], k=3), None) for i in range(30)
+        ],
         "score_feed": [(i, payload, OLD) for i, payload in enumerate(PAYLOADS)] * 2,
         "schools": [(1, "north"), (2, "north"), (3, None), *[(i, "unused") for i in range(4, 40)]],
     }

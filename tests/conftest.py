@@ -5,12 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import add_rows
-from topicloom.operators.blocks import BLOCK_SIZE_SETTING
-from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.support import TABLE_SETS, add_rows
 from topicloom.runtime import SESSION_SETTINGS
 from topicloom.sources.tables import SCHEMAS
-from topicloom.sources.text import RANGE_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -56,24 +53,19 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def tables(request, data_dir, awkward_dir, empty_dir):
-    """Each set of input tables in turn. The awkward ones take the routes meant for large data."""
-    if request.param == "awkward":
-        request.getfixturevalue("large_data_routes")
+@pytest.fixture(scope="session")
+def folders(data_dir, awkward_dir, empty_dir):
+    """The sets of input tables by name."""
     small = str(Path(data_dir).with_name("sf0.001"))
-    folders = {"sample": data_dir, "small sample": small, "awkward": awkward_dir, "empty": empty_dir}
-    return folders[request.param]
+    return {"sample": data_dir, "small sample": small, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.fixture
-def large_data_routes(configure):
-    """Shrink every size limit, so that a few rows already exceed it."""
-    configure(BROADCAST_LIMIT_SETTING, 600)
-    configure(BLOCK_SIZE_SETTING, 200)
-    configure(RANGE_SETTING, 7)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+@pytest.fixture(params=TABLE_SETS)
+def tables(request, folders, configure):
+    """The folder of each set of input tables in turn, with that set's session settings."""
+    for name, value in TABLE_SETS.get(request.param, {}).items():
+        configure(name, value)
+    return folders[request.param]
 
 
 @pytest.fixture

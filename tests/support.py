@@ -9,7 +9,20 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicloom.operators.blocks import BLOCK_SIZE_SETTING
+from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 from topicloom.sources.tables import SCHEMAS
+from topicloom.sources.text import RANGE_SETTING
+
+# With every size limit shrunk, a few rows already take the routes meant for large data.
+TINY_LIMITS = {
+    BROADCAST_LIMIT_SETTING: 600,
+    BLOCK_SIZE_SETTING: 200,
+    RANGE_SETTING: 7,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+}
+TABLE_SETS = {"sample": {}, "awkward": TINY_LIMITS, "empty": {}}
 
 
 def run_sql(sql, data_dir):

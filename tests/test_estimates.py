@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.brute_force import ExactModel, token_rows
 from tests.support import assert_matches_sql, grouped, rows_by, run_sql
@@ -85,7 +84,7 @@ def test_approx_score_percentiles(spark, tables):
 
 
 def test_percentiles_of_many_distinct_scores_beyond_double_precision(spark):
-    values = spark.range(200_000).select(F.lit("a").alias("key"), (F.col("id") * 2 + 2**60 + 1).alias("score"))
+    values = spark.range(200_000).selectExpr("'a' AS key", f"id * 2 + {2**60 + 1} AS score")
     for row in sketches.score_percentiles(values, ["key"], [10, 50, 99]).collect():
         assert row.score % 2 == 1
         assert (row.score - 2**60) / 4000 == pytest.approx(row.pct, abs=0.5)

@@ -25,8 +25,8 @@ def test_running_sums_within_groups(spark, items):
 
 def test_a_dominant_group_is_numbered_by_all_tasks(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
-    numbered = running_sum(rows, F.lit(1), ["id"], "place", ["key"]).withColumn("task", F.spark_partition_id())
-    per_task = numbered.groupBy("task").agg(F.count("place").alias("n"), F.max("place").alias("last")).collect()
+    tasks = running_sum(rows, F.lit(1), ["id"], "place", ["key"]).groupBy(F.spark_partition_id())
+    per_task = tasks.agg(F.count("place").alias("n"), F.max("place").alias("last")).collect()
     assert max(row.n for row in per_task) < 8000
     assert max(row.last for row in per_task) == 17_999
 
@@ -39,7 +39,7 @@ def test_chunks_ignore_gaps_in_ids(spark):
 
 def test_a_chunk_function_may_return_any_number_of_items(spark):
     lines = spark.createDataFrame([(9, "c"), (1, "a"), (5, None), (12, "d")], ["id", "text"])
-    result = map_chunks(lines, lambda texts: [repr(texts), "end"], "text", "out", StringType(), ["id"], size=3)
+    result = map_chunks(lines, lambda texts: [repr(texts), "end"], "text", "out", StringType(), ["id"], 3)
     assert sorted(result.collect()) == [
         (0, 0, 1, "['a', None, 'c']"),
         (0, 1, 5, "end"),

@@ -36,7 +36,7 @@ def run_with_stops(spark, tmp_path, monkeypatch):
                 raise InterruptedError("crash for the test")
             return written[-1]
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash for the test"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
             patch.setattr(LoadFolder, "save", save_then_crash)
             plan(spark, data_dir, output)
         return plan(spark, data_dir, output), data_dir, output
@@ -81,7 +81,9 @@ def assert_every_line_is_in_one_chunk(result, data_dir):
     chunks = rows_by(result, "source_id", "chunk_id")
     placed = sorted((chunk["source_id"], line_id) for chunk in chunks for line_id in chunk["line_ids"])
     assert placed == [tuple(line.values()) for line in lines]
-    assert all(0 < c["n_lines"] == len(c["line_ids"]) <= 5 and c["is_full"] == (c["n_lines"] == 5) for c in chunks)
+    for chunk in chunks:
+        assert 0 < chunk["n_lines"] == len(chunk["line_ids"]) <= 5
+        assert chunk["is_full"] == (chunk["n_lines"] == 5)
     for of_source in grouped(chunks, "source_id").values():
         assert [chunk["chunk_id"] for chunk in of_source] == list(range(len(of_source)))
         assert all(chunk["is_full"] for chunk in of_source[:-1])
@@ -99,11 +101,12 @@ def test_line_chunks_in_one_run(spark, tables):
 
 def test_document_vectors_keep_their_model(spark, run_with_stops):
     result, data_dir, output = run_with_stops(streams.stream_project_documents, "token_docs")
-    docs = grouped([{**d, "is_new": d["added_at"] >= CUTOFF} for d in brute_force.token_rows(data_dir)], "is_new")
-    exact = brute_force.ExactModel([doc["terms"] for doc in docs[False]])
-    expected = exact.weigh([doc["terms"] for doc in docs[True]]) @ exact.loadings
+    docs = brute_force.token_rows(data_dir)
+    new = {doc["doc_id"]: doc["terms"] for doc in docs if doc["added_at"] >= CUTOFF}
+    exact = brute_force.ExactModel([doc["terms"] for doc in docs if doc["doc_id"] not in new])
+    expected = exact.weigh(new.values()) @ exact.loadings
     rows = rows_by(result, "doc_id")
     vectors = brute_force.dense([row["vector"] for row in rows])
-    assert [row["doc_id"] for row in rows] == [doc["doc_id"] for doc in docs[True]]
+    assert [row["doc_id"] for row in rows] == list(new)
     assert vectors @ vectors.T == pytest.approx(expected @ expected.T, abs=1e-5)
     assert len(LoadFolder(spark, f"{output}/model/terms").loads()) == 1

@@ -25,10 +25,11 @@ PATTERNS = (
 
 def made_up_documents(spark, seed, count):
     rng = random.Random(seed)
-    sentences = [
-        [p.format(a=rng.choice(NOUNS), b=rng.choice(NOUNS), name=rng.choice(NAMES)) for p in rng.choices(PATTERNS, k=8)]
-        for _ in range(count)
-    ]
+
+    def fill(pattern):
+        return pattern.format(a=rng.choice(NOUNS), b=rng.choice(NOUNS), name=rng.choice(NAMES))
+
+    sentences = [list(map(fill, rng.choices(PATTERNS, k=8))) for _ in range(count)]
     texts = [rng.choice([" ", "  ", "\n"]).join(document) for document in sentences]
     return spark.createDataFrame(list(enumerate(texts)), ["doc_id", "text"]), sentences
 

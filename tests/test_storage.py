@@ -21,7 +21,8 @@ def test_any_name_and_any_bytes_survive_a_folder(spark, tmp_path):
     root = tmp_path / "a root [with] 100%25"
     buckets.put_files(spark.createDataFrame(FILES, [*buckets.FILE_KEY, "payload"]), str(root))
     listed = buckets.list_files(spark, str(root)).collect()
-    assert sorted((f.bucket_name, f.object_name, (root / f.path).read_bytes()) for f in listed) == sorted(FILES)
+    found = [(file.bucket_name, file.object_name, (root / file.path).read_bytes()) for file in listed]
+    assert sorted(found) == sorted(FILES)
     assert list(tmp_path.iterdir()) == [root]
 
 
@@ -37,7 +38,7 @@ def test_an_ordinary_tree_is_listed_by_literal_prefix(spark, tmp_path):
 @pytest.mark.parametrize("range_bytes", [1, 2, 5, 1000])
 def test_lines_do_not_depend_on_the_byte_ranges(spark, tmp_path, configure, range_bytes):
     configure(text.RANGE_SETTING, range_bytes)
-    content = "﻿a b\r\n\n\nc\rd 霧燈🌀 and a long line\n"
+    content = "\ufeffa b\r\n\n\nc\rd 霧燈🌀 and a long line\n"
     (tmp_path / "file").write_bytes(content.encode())
     listing = spark.createDataFrame([("x", "file", len(content.encode()))], ["name", "path", "n_bytes"])
     lines = rows_by(text.TextFiles(listing, str(tmp_path), ["name"]).lines(), "line_no")
@@ -112,7 +113,8 @@ def test_a_dictionary_counts_a_repeated_load_once(spark, tmp_path):
     stored.add(spark.createDataFrame([(5, ["z", "m"])], ["doc_id", "terms"]), "monday")
     for _ in range(2):
         stored.add(spark.createDataFrame([(1, ["z", "z", "a"])], ["doc_id", "terms"]), "tuesday")
-    assert sorted(stored.read().drop("first_load").collect()) == [("a", 2, 1, 1), ("m", 0, 1, 1), ("z", 1, 2, 3)]
+    rows = stored.read().select("term", "term_id", "df", "cf").collect()
+    assert sorted(rows) == [("a", 2, 1, 1), ("m", 0, 1, 1), ("z", 1, 2, 3)]
 
 
 def test_a_vector_table_computes_only_changed_files(spark, tmp_path):

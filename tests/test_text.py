@@ -44,7 +44,8 @@ def test_strip_punctuation(spark):
 
 def test_remove_stopwords(spark):
     given = F.lit(["the", "We", "x", "7", "42", "", "fox", "fox", "\\", "it's"])
-    assert evaluate(spark, tokens.remove_stopwords(given, ["the", "we", "it's"])) == ["We", "42", "", "fox", "fox"]
+    kept = tokens.remove_stopwords(given, ["the", "we", "it's"])
+    assert evaluate(spark, kept) == ["We", "42", "", "fox", "fox"]
 
 
 def test_porter_stems():

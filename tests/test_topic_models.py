@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.awkward import CUTOFF
 from tests.brute_force import ExactModel, dense, token_rows, truncated_svd, unit
 from tests.support import grouped, read_rows, rows_by
-from topicloom.operators import lsi, term_sketch, topic_space
+from topicloom.operators import lsi, svd, term_sketch, topic_space
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import streams, topics
 
@@ -120,7 +120,8 @@ def test_vectorize_by_source(spark, tables):
 def test_apply_lsi(spark, tables):
     exact, docs = exact_model(tables, only_old=True), token_rows(tables)
     rows = rows_by(topics.apply_lsi(spark, tables), "doc_id")
-    assert [(r["doc_id"], r["is_new"]) for r in rows] == [(d["doc_id"], d["added_at"] >= CUTOFF) for d in docs]
+    assert [row["doc_id"] for row in rows] == [doc["doc_id"] for doc in docs]
+    assert [row["is_new"] for row in rows] == [doc["added_at"] >= CUTOFF for doc in docs]
     for is_new, part in grouped(rows, "is_new").items():
         corpus = [doc["terms"] for doc in docs if (doc["added_at"] >= CUTOFF) == is_new]
         weights = exact.weigh(corpus)
@@ -175,7 +176,9 @@ def test_cluster_documents(spark, tables):
         assert [row[column] is not None for row in rows] == exact.weights.any(axis=1).tolist()
     members = [row for row in rows if row["direction"]]
     if members:
-        directions, ids, scores = (np.array([m[c] for m in members]) for c in ("direction", "cluster_id", "score"))
+        directions, ids, scores = (
+            np.array([row[column] for row in members]) for column in ("direction", "cluster_id", "score")
+        )
         assert set(ids) == set(range(20))
         np.testing.assert_allclose(np.linalg.norm(directions, axis=1), 1)
         cosines = directions @ unit(np.array([directions[ids == i].mean(axis=0) for i in range(20)])).T
@@ -191,7 +194,8 @@ def test_classify_documents(spark, tables):
     new = [doc for doc in docs if doc["added_at"] >= CUTOFF]
     themes = sorted(set(old) - {None})
     rows = rows_by(topics.classify_documents(spark, tables), "doc_id")
-    assert [(row["doc_id"], row["theme"]) for row in rows] == [(d["doc_id"], labels.get(d["doc_id"])) for d in new]
+    assert [row["doc_id"] for row in rows] == [doc["doc_id"] for doc in new]
+    assert all(row["theme"] == labels.get(row["doc_id"]) for row in rows)
     assert all(row["predicted"] in themes for row in rows)
     if sum(row["theme"] is not None for row in rows) >= 200:
         exact = exact_model(tables, only_old=True)
@@ -211,7 +215,8 @@ def test_topics_outside_the_heaviest_terms_are_found(spark, monkeypatch, heavy_t
 
 
 @pytest.mark.parametrize("block_size", [10_000, 400_000], ids=["many blocks", "one block"])
-def test_groups_too_large_to_solve_exactly(spark, configure, block_size):
+def test_groups_too_large_to_solve_exactly(spark, configure, monkeypatch, block_size):
+    monkeypatch.setattr(svd, "DIRECTLY_SUMMED_TASKS", 1)
     configure(BLOCK_SIZE_SETTING, block_size)
     corpora = {7: themed_corpus(1500), -1: themed_corpus(1300, seed=1), 3: [["same", "line"]] * 1300}
     rows = [(10_000 * group + i, group, terms) for group in corpora for i, terms in enumerate(corpora[group])]
@@ -228,7 +233,10 @@ def test_a_flood_of_copies_does_not_drown_the_other_topics(spark):
     assert model.sigmas == pytest.approx(ExactModel(corpus, 50).sigmas, rel=0.05)
 
 
-def test_an_update_finds_a_topic_that_only_new_documents_have(spark):
+@pytest.mark.parametrize("columns", [4, 8192], ids=["coarse sketch", "fine sketch"])
+def test_an_update_finds_a_topic_that_only_new_documents_have(spark, monkeypatch, columns):
+    monkeypatch.setattr(term_sketch, "OWN_COLUMNS", columns)
+    monkeypatch.setattr(term_sketch, "SHARED_COLUMNS", columns)
     old, new = themed_corpus(400) + [["dormant"]], [["dormant", "unknown"]] * 200
     model = lsi.update_lsi(lsi.fit_lsi(as_documents(spark, old), 5), as_documents(spark, new, 1000), 5)
     assert model.top_terms(1, 1).first().term == "dormant"
@@ -252,5 +260,6 @@ def test_probes_beyond_one_page_are_all_answered(spark, monkeypatch):
     monkeypatch.setattr(topic_space, "PROBES_PER_PAGE", 8)
     points = unit(np.random.default_rng(0).standard_normal((20, 4)))
     items = spark.createDataFrame(list(enumerate(points.tolist())), ["item", "direction"])
-    rows = rows_by(topic_space.nearest(items.toDF("probe", "direction"), "probe", items, "item", 3), "probe", "rank")
+    result = topic_space.nearest(items.toDF("probe", "direction"), "probe", items, "item", 3)
+    rows = rows_by(result, "probe", "rank")
     assert [row["item"] for row in rows] == np.argsort(-points @ points.T)[:, :3].ravel().tolist()

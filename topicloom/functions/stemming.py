@@ -73,6 +73,10 @@ FINAL_SUFFIXES = dict.fromkeys(
 
 CACHED_STEMS = 1 << 18
 
+_LONGEST_SUFFIX = max(map(len, DOUBLE_SUFFIXES))
+_DERIVATIONAL = ("i", "ator", *DERIVED_SUFFIXES, *FINAL_SUFFIXES)
+_ANY_SUFFIX = ("s", "ed", "ing", "y", "e", "ll", *_DERIVATIONAL)
+
 # While a word is stemmed, a y that acts as a consonant is written Y.
 _CONSONANT_Y = re.compile(r"(^|[aeiouy])y")
 _VOWEL = re.compile(r"[aeiouy]")
@@ -104,6 +108,8 @@ def porter_stem(token: str) -> str:
     if len(token) <= 2:
         return token
     word = token.lower()
+    if not word.endswith(_ANY_SUFFIX):
+        return word
     if "y" in word:
         word = _CONSONANT_Y.sub(r"\1Y", word)
     return _tidy(_underive(_uninflect(word))).replace("Y", "y")
@@ -139,6 +145,8 @@ def _uninflect(word: str) -> str:
 
 def _underive(word: str) -> str:
     """Peel off derivational suffixes, outermost first."""
+    if not word.endswith(_DERIVATIONAL):
+        return word
     if word.endswith("alli") and _measure(word[:-4]):
         word = word[:-2]
     elif word.endswith("logi") and _measure(word[:-3]):
@@ -162,8 +170,8 @@ def _is_short(base: str) -> bool:
 
 
 def _replace_longest(word: str, suffixes: dict[str, str], least_measure: int) -> str:
-    if not word.endswith(tuple(suffixes)):
-        return word
-    suffix = max(filter(word.endswith, suffixes), key=len)
-    base = word[: -len(suffix)]
-    return base + suffixes[suffix] if _measure(base) >= least_measure else word
+    for length in range(_LONGEST_SUFFIX, 1, -1):
+        base, suffix = word[:-length], word[-length:]
+        if suffix in suffixes:
+            return base + suffixes[suffix] if _measure(base) >= least_measure else word
+    return word

@@ -68,5 +68,6 @@ def strip_punctuation(tokens: Column | str) -> Column:
 
 def remove_stopwords(tokens: Column | str, stop_words: Iterable[str]) -> Column:
     """Drop tokens that exactly equal a stop word or a lone symbol, keeping order and repeats."""
-    excluded = sorted({*stop_words, *LONE_SYMBOLS})
-    return F.filter(tokens, lambda token: ~token.isin(excluded))
+    # One parsed list is far cheaper to build than a literal per word, and hex needs no escaping.
+    excluded = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted({*stop_words, *LONE_SYMBOLS}))
+    return F.call_function("filter", tokens, F.expr(f"token -> token NOT IN ({excluded})"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from topicloom.functions.arrays import from_bytes, list_lengths, one_list, one_value, whole
 from topicloom.functions.sparse import SparseRows
-from topicloom.operators.joins import fits_broadcast, lookup
+from topicloom.operators.joins import broadcast_if_small, lookup
 from topicloom.operators.tfidf import idf
 from topicloom.runtime import checkpoint, partition_count, shuffle_width
 
@@ -116,8 +116,7 @@ def join_terms(
 
     Each of those rows has the ``column`` that its term occupies in the block's matrix.
     """
-    wanted = _wanted_terms(blocks)
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
+    wanted = broadcast_if_small(_wanted_terms(blocks))
     return _per_block(blocks, table.join(wanted, ["scope", "term"]), function, schema)
 
 

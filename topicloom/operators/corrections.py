@@ -42,7 +42,7 @@ class ScoreTable:
             .agg(F.map_from_entries(F.collect_list(fix)).alias("incoming"))
             .join(fixes.groupBy("sheet_id").agg(F.count("*").alias("n_fixes")), "sheet_id")
         )
-        touched = checkpoint(per_sheet.join(self.records.read(), "sheet_id", "left"))
+        touched = checkpoint(per_sheet.join(self.records.read_keys(fixes), "sheet_id", "left"))
         unknown = touched.where(F.isnull("fixes")).select("sheet_id", "n_fixes")
         self.unmatched.upsert(lookup(fixes, unknown, ["sheet_id"], "n_fixes"))
 

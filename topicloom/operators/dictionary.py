@@ -21,16 +21,14 @@ _ID_ORDER = ["first_doc", "term"]
 def term_mentions(docs: DataFrame) -> DataFrame:
     """Replace ``terms`` by rows of ``term, df, cf`` that add up to the terms' frequencies.
 
-    Listing a document's distinct terms ahead of all its terms lets one aggregation count both
+    Listing a document's distinct terms after all its terms lets one aggregation count both
     documents and occurrences, so the documents themselves are never shuffled.
     """
     kept = docs.drop("terms").columns
-    listed = docs.withColumn("distinct", F.array_distinct("terms")).select(
-        *kept, F.size("distinct").alias("n_distinct"), F.concat("distinct", "terms").alias("both")
-    )
-    df = (F.col("pos") < F.col("n_distinct")).cast("int")
-    exploded = listed.select(*kept, "n_distinct", F.posexplode("both").alias("pos", "term"))
-    return exploded.select(*kept, "term", df.alias("df"), (1 - df).alias("cf"))
+    mentions = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("pos", "term")
+    listed = docs.withColumn("n_terms", F.size("terms")).select(*kept, "n_terms", mentions)
+    df = F.expr("int(pos >= n_terms)")
+    return listed.select(*kept, "term", df.alias("df"), (1 - df).alias("cf"))
 
 
 def term_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

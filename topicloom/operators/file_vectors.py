@@ -13,6 +13,12 @@ from topicloom.sources.buckets import FILE_KEY, newer_uploads
 from topicloom.sources.loads import AppendTable, KeyedTable
 from topicloom.sources.text import is_utf8, payload_lines
 
+_VECTORS = f"bucket_name string, object_name string, line_no bigint, upload_id bigint, {VECTOR_SCHEMA}"
+_CATALOG = (
+    "bucket_name string, object_name string, upload_id bigint, uploaded_at timestamp_ntz, "
+    "n_bytes int, is_utf8 boolean, vector_load bigint"
+)
+
 
 def vectorize_payloads(files: DataFrame, stop_words: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The chunk vectors of every line of the files whose ``payload`` is valid UTF-8.
@@ -32,10 +38,8 @@ class FileVectorTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        name = "bucket_name string, object_name string"
-        state = "upload_id bigint, uploaded_at timestamp_ntz, n_bytes int, is_utf8 boolean, vector_load bigint"
-        self.vectors = AppendTable(spark, f"{path}/vectors", f"{name}, line_no bigint, upload_id bigint, {VECTOR_SCHEMA}")
-        self.catalog = KeyedTable(spark, f"{path}/catalog", f"{name}, {state}", FILE_KEY)
+        self.vectors = AppendTable(spark, f"{path}/vectors", _VECTORS)
+        self.catalog = KeyedTable(spark, f"{path}/catalog", _CATALOG, FILE_KEY)
 
     def merge(self, uploads: DataFrame, stop_words: Sequence[str]) -> None:
         """Vectorize the files for which ``uploads`` has something newer than the table."""

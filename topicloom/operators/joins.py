@@ -27,6 +27,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it measures within the limit, and for a shuffle join if not."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
     """Inner-join ``rows`` with a stored or checkpointed ``table`` that has one row per key.
 

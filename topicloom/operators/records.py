@@ -73,25 +73,28 @@ def spread_by_key(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n, lowest, highest``, the exact ``median`` and the population ``deviation`` per key.
 
     The median is read off a running count over distinct scores, so no task gathers a key's scores.
+    Squares are summed around the median, which keeps them accurate however large the scores are.
     """
-    histogram = _histogram(scores, keys)
-    counted = running_sum(histogram, F.col("n"), ["score"], "below", keys, total="size")
 
     def score_at(place: str) -> Column:
-        covers = F.expr(f"{place} BETWEEN below AND below + n - 1")
-        return F.max(F.when(covers, F.col("score").cast("double")))
+        return F.expr(f"max(if({place} BETWEEN below AND below + n - 1, double(score), null))")
 
-    key = F.struct(*keys).alias("key")
+    counted = running_sum(_histogram(scores, keys), F.col("n"), ["score"], "below", keys, total="size")
+    counted = counted.withColumn("key", F.struct(*keys))
     median = (score_at("(size - 1) div 2") + score_at("size div 2")) / 2
-    medians = counted.groupBy(key).agg(median.alias("median"))
-    moments = scores.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("score").alias("lowest"),
-        F.max("score").alias("highest"),
-        F.stddev_pop("score").alias("deviation"),
+    medians = checkpoint(counted.groupBy("key").agg(median.alias("median"), F.count("*").alias("distinct")))
+    variance = "sum(n * pow(score - median, 2)) / sum(n) - pow(sum(n * (score - median)) / sum(n), 2)"
+    return (
+        lookup(counted, medians, ["key"], "distinct")
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("score").alias("lowest"),
+            F.max("score").alias("highest"),
+            F.max("median").alias("median"),
+            F.sqrt(F.expr(variance)).alias("deviation"),
+        )
     )
-    joined = moments.select("*", key).join(medians, "key")
-    return joined.select(*keys, "n", "lowest", "highest", "median", "deviation")
 
 
 def with_standing(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -21,54 +21,49 @@ PERIOD_LIKELIHOOD = 0.99
 # would accept every word that only ever ends sentences and reject one that lacks a few periods.
 MAX_EVIDENCE = 20
 
-_SPACE = r"\s\x1c-\x1f\x85\p{Z}"
+_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 _BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _OPENERS = "\"'`([{«“‘„¿¡"
 _CLOSERS = "\"')]}»”’"
-_STOPS = ".!?…"
-# Text is cut before each word, and after stops of scripts that put no space between sentences.
-_WORD_START = rf"(?<=[{_SPACE}。！？])(?![{_SPACE}。！？」』）])"
+
+# A segment runs up to the next possible boundary and includes the white space after it.
+_POSSIBLE_BOUNDARIES = (
+    rf"""(?<=[.!?…])["')\]}}»”’]*+[{_SPACE}]""",
+    r"(?<=[。！？])[。！？」』）]*+",
+    r"\n\s*\n",
+    r"\z",
+)
+_SEGMENT = rf"(?s)[^{_SPACE}].*?(?![a-z])(?:{'|'.join(_POSSIBLE_BOUNDARIES)})[{_SPACE}]*+"
 
 
 def fit_boundaries(docs: DataFrame) -> DataFrame:
-    """Learn ``word, is_abbreviation, is_starter`` from ``doc_id, text``, for words that are either.
+    """Learn ``word, is_abbreviation, is_starter`` from ``text``, for the words that are either.
 
-    A starter is a word whose capital letter signals a new sentence: it follows sentence ends far
-    more often than chance, or it is otherwise never capitalised.
+    A starter is a word whose capital letter signals a new sentence: it is also written in lower
+    case, and it follows sentence ends far more often than chance or is capitalised nowhere else.
     """
-    words = _words(docs)
-    opens = _ends_in_stop(_core(F.get("pieces", F.col("pos") - 1)))
-    counts = checkpoint(
-        words.where(F.col("word") != "")
-        .withColumns({"opens": F.coalesce(opens, F.lit(True)), "capital": _is_capital(F.col("core"))})
-        .groupBy("word")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(_ends_in_period(F.col("core"))).alias("dotted"),
-            F.count_if("opens").alias("opening"),
-            F.count_if(~F.col("capital")).alias("plain"),
-            F.count_if(F.col("capital") & ~F.col("opens")).alias("capital_inside"),
-        )
-    )
+    counts = checkpoint(_word_counts(docs))
     total, dotted, opening = counts.agg(F.sum("n"), F.sum("dotted"), F.sum("opening")).first()
-    period_rate, opening_rate = (((n or 0) + 0.5) / ((total or 0) + 1) for n in (dotted, opening))
+    period_rate, opening_rate = (F.lit(((n or 0) + 0.5) / ((total or 0) + 1)) for n in (dotted, opening))
 
-    n = F.col("n")
     letters = F.length(F.replace("word", F.lit(".")))
-    affinity = _log_likelihood("dotted", F.lit(PERIOD_LIKELIHOOD)) - _log_likelihood("dotted", F.lit(period_rate))
-    periods = F.length("word") - letters + 1
-    scale = F.least(MAX_EVIDENCE / n, F.lit(1.0))
-    abbreviation = 2 * scale * affinity * periods * F.exp(-letters) * F.pow(letters, scale * (F.col("dotted") - n))
-    own_rate = (F.col("opening") + 0.5) / (n + 1)
-    starter = 2 * (_log_likelihood("opening", own_rate) - _log_likelihood("opening", F.lit(opening_rate)))
-    is_frequent_starter = (starter >= STARTER_SCORE) & (own_rate > opening_rate)
+    scale = F.least(MAX_EVIDENCE / F.col("n"), F.lit(1.0))
+    abbreviation_score = (
+        _likelihood_ratio("dotted", F.lit(PERIOD_LIKELIHOOD), period_rate)
+        * scale
+        * (F.length("word") - letters + 1)
+        * F.exp(-letters)
+        * F.pow(letters, scale * F.expr("dotted - n"))
+    )
+    own_rate = F.expr("(opening + 0.5D) / (n + 1)")
+    starter_score = F.signum(own_rate - opening_rate) * _likelihood_ratio("opening", own_rate, opening_rate)
+    is_abbreviation = F.expr("dotted > 1") & (abbreviation_score >= ABBREVIATION_SCORE)
+    is_starter = F.expr("plain > 0 AND opening > 0") & (
+        (starter_score >= STARTER_SCORE) | F.expr("capital_inside = 0")
+    )
     return (
         counts.where(F.col("word").rlike(r"\p{L}"))
-        .select(
-            "word",
-            ((abbreviation >= ABBREVIATION_SCORE) & (F.col("dotted") > 1)).alias("is_abbreviation"),
-            ((F.col("plain") > 0) & (is_frequent_starter | (F.col("capital_inside") == 0)) & (F.col("opening") > 0)).alias("is_starter"),
-        )
+        .select("word", is_abbreviation.alias("is_abbreviation"), is_starter.alias("is_starter"))
         .where("is_abbreviation OR is_starter")
     )
 
@@ -80,71 +75,92 @@ def split_sentences(docs: DataFrame, model: DataFrame) -> DataFrame:
     does not settle the doubt. The period of an abbreviation or an initial needs a capitalised
     starter after it; that of a number, an ellipsis and a quoted stop need any but a lower-case word.
     """
-    core, following = F.col("core"), F.col("following")
-    ends_paragraph = F.col("piece").rlike(r"\n\s*\n|[。！？]") | (F.col("pos") == F.size("pieces") - 1)
+    last, following = F.col("last"), F.col("following")
+    next_segment = F.get("segments", F.col("pos") + 1)
     candidates = (
-        _words(partition_by(docs, "doc_id"))
-        .withColumn("is_certain", ends_paragraph)
-        .where(F.col("is_certain") | _ends_in_stop(core))
-        .withColumn("following", _core(F.get("pieces", F.col("pos") + 1)))
-        .withColumn("next_word", _word(following))
-        .drop("pieces")
+        partition_by(docs, "doc_id")
+        .select("doc_id", _segments().alias("segments"))
+        .select("*", F.posexplode_outer("segments").alias("pos", "segment"))
+        .where(F.isnotnull("segment"))
+        .withColumn("ending", F.regexp_extract("segment", rf"(?s)(?:.*[{_SPACE}])?([^{_SPACE}].*)", 1))
+        .withColumn("last", _bare(F.col("ending")))
+        .withColumn("following", _bare(F.regexp_extract(next_segment, rf"[^{_SPACE}]+", 0)))
+        .withColumns({"word": _word(last), "next_word": _word(following)})
+        .drop("segments")
     )
     abbreviations = model.where("is_abbreviation").select("word", "is_abbreviation")
     starters = model.where("is_starter").select(F.col("word").alias("next_word"), "is_starter")
     known = fan_out(candidates, abbreviations, ["word"], "doc_id", "left")
     known = fan_out(known, starters, ["next_word"], "doc_id", "left")
 
-    is_shortened = _ends_in_period(core) & (F.isnotnull("is_abbreviation") | core.rlike(r"^(\p{Lu}\.|(\p{L}\.){2,})$"))
-    is_weak = core.rlike(r"(\.\.|…|\d\.)$") | F.col("piece").rlike(rf"[!?][^!?{_SPACE}]")
+    is_certain = following.isNull() | F.col("ending").rlike(r"\n\s*\n|[。！？]")
+    is_initials = last.rlike(r"^(\p{Lu}\.|(\p{L}\.){2,}+)$")
+    is_shortened = is_initials | (F.isnotnull("is_abbreviation") & _ends_in_period(last))
+    is_weak = last.rlike(r"(\.\.|…|\d\.)$") | F.col("ending").rlike(rf"[!?][^!?{_SPACE}]")
     is_boundary = (
-        F.when(F.col("is_certain"), True)
+        F.when(is_certain, True)
         .when(is_shortened, _is_capital(following) & F.isnotnull("is_starter"))
         .when(is_weak, ~following.rlike(r"^\p{Ll}"))
         .otherwise(True)
     )
-    ends = known.where(is_boundary).groupBy("doc_id").agg(F.sort_array(F.collect_list("pos")).alias("ends"))
-    first = F.coalesce(F.get("ends", F.col("sentence_no") - 1) + 1, F.lit(0))
-    sentence = F.array_join(F.slice("pieces", first + 1, F.col("end") - first + 1), "")
-    return (
-        _pieces(partition_by(docs, "doc_id").join(ends, "doc_id"))
-        .select("*", F.posexplode("ends").alias("sentence_no", "end"))
-        .select("doc_id", "sentence_no", F.rtrim(sentence, F.lit(_BLANKS)).alias("sentence"))
-    )
+    return _join_segments(known.withColumn("is_boundary", is_boundary))
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``pieces``: its words, each with the white space after it."""
-    pieces = F.array_remove(F.split(F.ltrim("text", F.lit(_BLANKS)), _WORD_START), "")
-    return docs.withColumn("pieces", pieces).drop("text")
-
-
-def _words(docs: DataFrame) -> DataFrame:
-    words = _pieces(docs).select("doc_id", "pieces", F.posexplode_outer("pieces").alias("pos", "piece"))
-    return words.withColumn("core", _core(F.col("piece"))).withColumn("word", _word(F.col("core")))
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Spellings are counted first, so that their features are worked out once each."""
+    spellings = (
+        docs.select(F.explode(_segments()).alias("segment"))
+        .select(F.posexplode(F.split("segment", r"[ \t\r\n]")).alias("pos", "spelling"))
+        .groupBy("spelling", (F.col("pos") == 0).alias("opens"))
+        .count()
+        .withColumn("spelling", _bare(F.col("spelling")))
+    )
+    spelling, opens = F.col("spelling"), F.col("opens")
+    features = {
+        "n": F.lit(True),
+        "dotted": _ends_in_period(spelling),
+        "opening": opens,
+        "plain": ~_is_capital(spelling),
+        "capital_inside": _is_capital(spelling) & ~opens,
+    }
+    sums = [F.sum(holds.cast("int") * F.col("count")).alias(name) for name, holds in features.items()]
+    return spellings.groupBy(_word(spelling).alias("word")).agg(*sums)
+
+
+def _join_segments(segments: DataFrame) -> DataFrame:
+    documents = segments.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "segment")))["segment"].alias("segments"),
+        F.sort_array(F.collect_list(F.when(F.col("is_boundary"), F.col("pos") + 1))).alias("ends"),
+    )
+    start = F.coalesce(F.get("ends", F.col("sentence_no") - 1), F.lit(0))
+    sentence = F.array_join(F.slice("segments", start + 1, F.col("end") - start), "")
+    return documents.select("*", F.posexplode_outer("ends").alias("sentence_no", "end")).select(
+        "doc_id", "sentence_no", F.rtrim(sentence, F.lit(_BLANKS)).alias("sentence")
+    )
 
 
-def _core(piece: Column) -> Column:
-    """A piece without white space, quotes and brackets around it."""
-    return F.btrim(piece, F.lit(_BLANKS + _OPENERS + _CLOSERS))
+def _segments() -> Column:
+    return F.regexp_extract_all("text", F.lit(_SEGMENT), 0)
 
 
-def _word(core: Column) -> Column:
-    return F.lower(F.rtrim(core, F.lit(_STOPS + ",;:")))
+def _bare(spelling: Column) -> Column:
+    """A spelling without white space, quotes and brackets around it."""
+    return F.btrim(spelling, F.lit(_BLANKS + _OPENERS + _CLOSERS))
 
 
-def _ends_in_stop(core: Column) -> Column:
-    return F.substring(core, -1, 1).isin(*_STOPS)
+def _word(bare: Column) -> Column:
+    return F.lower(F.rtrim(bare, F.lit(".!?…,;:")))
 
 
-def _ends_in_period(core: Column) -> Column:
-    return core.rlike(r"[^.]\.[,;:]?$")
+def _ends_in_period(bare: Column) -> Column:
+    return bare.rlike(r"[^.]\.[,;:]?$")
 
 
-def _is_capital(core: Column) -> Column:
-    return core.rlike(r"^\p{Lu}")
+def _is_capital(bare: Column) -> Column:
+    return bare.rlike(r"^\p{Lu}")
 
 
-def _log_likelihood(hits: str, rate: Column) -> Column:
-    """Of ``hits`` among a word's ``n`` occurrences, if each is a hit at this rate."""
-    return F.col(hits) * F.log(rate) + (F.col("n") - F.col(hits)) * F.log(1 - rate)
+def _likelihood_ratio(hits: str, rate: Column, base_rate: Column) -> Column:
+    """Twice the log of how much better ``rate`` explains the ``hits`` among a word's ``n`` uses."""
+    misses = F.col("n") - F.col(hits)
+    return 2 * (F.col(hits) * F.log(rate / base_rate) + misses * F.log((1 - rate) / (1 - base_rate)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2**14 registers give distinct counts a standard error below 1%.
@@ -21,12 +21,11 @@ def vocabulary_growth(docs: DataFrame, day: str) -> DataFrame:
     # Terms are hashed first because the sketch would skip the empty string.
     key = F.when(F.isnotnull("term"), F.xxhash64("term"))
     daily = (
-        docs.select(day, F.posexplode_outer("terms").alias("pos", "term"))
+        docs.select(day, _run(), F.posexplode_outer("terms").alias("pos", "term"))
+        .groupBy(day, "run")
+        .agg(F.expr("count_if(coalesce(pos, 0) = 0) AS n"), F.hll_sketch_agg(key, HLL_BITS).alias("sketch"))
         .groupBy(day)
-        .agg(
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_docs"),
-            F.hll_sketch_agg(key, HLL_BITS).alias("sketch"),
-        )
+        .agg(F.sum("n").alias("n_docs"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.orderBy(day))
     return daily.select(
@@ -44,9 +43,7 @@ def frequent_terms(docs: DataFrame, share: float) -> DataFrame:
     kept below a quarter of ``share``.
     """
     counters = int(16 / share)
-    occurrences = docs.select(
-        (F.spark_partition_id() % MERGE_TASKS).alias("run"), F.explode_outer("terms").alias("term")
-    ).where(F.isnotnull("term"))
+    occurrences = docs.select(_run(), F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
     sketch = (
         occurrences.groupBy("run")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.count("*").alias("n"))
@@ -61,9 +58,17 @@ def frequent_terms(docs: DataFrame, share: float) -> DataFrame:
 
 def score_percentiles(scores: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """``pct, n, score`` per key and percentage, where ``score`` is one of the key's real scores."""
-    sketches = scores.groupBy(*keys).agg(
-        F.count("score").alias("n"), F.kll_sketch_agg_bigint("score", KLL_SIZE).alias("sketch")
+    sketches = (
+        scores.select(*keys, _run(), "score")
+        .groupBy(*keys, "run")
+        .agg(F.count("score").alias("n"), F.kll_sketch_agg_bigint("score", KLL_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
     )
     found = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)), found)).alias("pct", "score")
     return sketches.select(*keys, "n", pairs).select(*keys, "pct", "n", "score")
+
+
+def _run() -> Column:
+    return (F.spark_partition_id() % MERGE_TASKS).alias("run")

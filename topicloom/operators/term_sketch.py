@@ -6,6 +6,7 @@ No term is left out, yet a basis for the sketch is small enough to broadcast, so
 directions can be sought without shuffling anything per term.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import Batches, Key, add_up, from_bytes, one_value, to_bytes, to_matrix
+from topicloom.functions.arrays import Batches, from_bytes, in_small_batches, to_bytes, to_matrix
 from topicloom.functions.sparse import SparseRows
 from topicloom.functions.topics import dominant_basis
 from topicloom.operators.blocks import Block, each_block
@@ -23,11 +24,8 @@ from topicloom.runtime import partition_count
 # With 300 topics and their spares, a basis for this many columns takes 33 MB.
 OWN_COLUMNS = 12_288
 SHARED_COLUMNS = 8_192
-# The products of more tasks than this are summed by a shuffle before they are collected.
-COLLECTED_TASKS = 4
 
 _STRIP_ROWS = 32
-_STRIPS_PER_BATCH = 16
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,7 @@ class TermSketch:
             total[used] += picks.times(to_matrix(batch["loadings"]))
 
         keyed = terms.select(F.xxhash64("term").alias("key"), "loadings")
-        return _sum_over_tasks(keyed, add, (len(self.masses), n_topics))
+        return sum_over_tasks(keyed, add, (len(self.masses), n_topics))
 
     def directions(self, blocks: DataFrame, n_topics: int, extra: np.ndarray | None = None) -> np.ndarray:
         """The sketch's leading right singular vectors. Each column of ``extra`` is one more document."""
@@ -107,7 +105,7 @@ class TermSketch:
                 sketch = self.reduce(block)
                 total += sketch.transposed().times(sketch.times(shared.value))
 
-        product = _sum_over_tasks(blocks, add, basis.shape)
+        product = sum_over_tasks(blocks, add, basis.shape)
         shared.destroy()
         return product
 
@@ -117,39 +115,37 @@ def with_keys(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("keys", F.expr("transform(terms, term -> xxhash64(term))")).drop("mass")
 
 
-def _sum_over_tasks(
+def sum_over_tasks(
     rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, int]
 ) -> np.ndarray:
     """The matrix of a fixed shape to which ``add`` has added every batch of ``rows``.
 
-    There is one running total per core, not per block, so the traffic does not grow with the data.
+    There is one running total per core, so the traffic does not grow with the data. The totals
+    are cut into strips and summed by a shuffle, and only that sum is collected.
     """
-    n_strips = -(-shape[0] // _STRIP_ROWS)
-
-    def zeros() -> tuple[np.ndarray, np.ndarray]:
-        strips = np.zeros((n_strips, _STRIP_ROWS * shape[1]), np.float32)
-        return strips, strips.reshape(-1, shape[1])[: shape[0]]
-
-    def sum_task(batches: Batches) -> Batches:
-        strips, total = zeros()
-        for batch in batches:
-            add(batch, total)
-        filled = np.flatnonzero(strips.any(axis=1)).astype(np.int32)
-        for start in range(0, len(filled), _STRIPS_PER_BATCH):
-            part = filled[start : start + _STRIPS_PER_BATCH]
-            yield pa.record_batch({"strip": part, "values": to_bytes(strips[part])})
-
-    def sum_strip(key: Key, batches: Batches) -> Batches:
-        values = one_value(add_up(batches, "values", np.float32))
-        yield pa.record_batch({"strip": pa.array(key), "values": values})
-
-    schema = "strip int, values binary"
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partials = rows.coalesce(cores).mapInArrow(sum_task, schema)
-    if min(partition_count(rows), cores) > COLLECTED_TASKS:
-        partials = partials.repartitionById(min(cores, n_strips), "strip")
-        partials = partials.groupBy("strip").applyInArrow(sum_strip, schema)
-    strips, total = zeros()
-    for batch in partials.toArrow().to_batches():
-        strips[batch["strip"].to_numpy()] += from_bytes(batch["values"], np.float32)
-    return total
+    n_strips = math.ceil(shape[0] / _STRIP_ROWS)
+    padded = (n_strips * _STRIP_ROWS, shape[1])
+
+    def add_strips(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for strip, values in zip(batch["strip"].to_numpy(), from_bytes(batch["values"], np.float32)):
+            total.reshape(n_strips, -1)[strip] += values
+
+    def summed(frame: DataFrame, step: Callable[[pa.RecordBatch, np.ndarray], None]) -> DataFrame:
+        def run(batches: Batches) -> Batches:
+            total = np.zeros(padded, np.float32)
+            for batch in batches:
+                step(batch, total)
+            strips = total.reshape(n_strips, -1)
+            filled = np.flatnonzero(strips.any(axis=1)).astype(np.int32)
+            yield from in_small_batches(pa.table({"strip": filled, "values": to_bytes(strips[filled])}))
+
+        return frame.mapInArrow(run, "strip int, values binary")
+
+    n_tasks = max(min(partition_count(rows), rows.sparkSession.sparkContext.defaultParallelism), 1)
+    partials = summed(rows.coalesce(n_tasks), lambda batch, total: add(batch, total[: shape[0]]))
+    if n_tasks > 1:
+        partials = summed(partials.repartitionById(min(n_tasks, n_strips), "strip"), add_strips)
+    result = np.zeros(padded, np.float32)
+    for batch in filter(len, partials.toArrow().to_batches()):
+        add_strips(batch, result)
+    return result[: shape[0]]

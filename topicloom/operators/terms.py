@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.stemming import stem_tokens
@@ -35,22 +35,33 @@ def stop_list(stop_words: DataFrame, list_name: str = "english") -> list[str]:
     return sorted(row.word for row in found)
 
 
-def normalize_terms(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def normalize_terms(
+    docs: DataFrame,
+    stop_words: Sequence[str],
+    *,
+    lowercase: bool = False,
+    drop_empty: bool = False,
+    stop_before_stem: bool = False,
+) -> DataFrame:
     """Replace ``text`` by ``terms``: tokenize, trim, stem, and then drop stop words.
 
-    Filtering last has effects that stored models depend on. A token of marks alone becomes the
-    empty term, a stop word that stemming changes survives (``has`` as ``ha``), and so does a short
-    one with a capital (``We``). :func:`clean_terms` has none of these.
+    That order has three effects, which stored models depend on and each switch removes one of: a
+    short stop word with a capital survives (``We``), a token of marks alone becomes the empty
+    term, and a stop word that stemming changes survives (``has`` as ``ha``).
     """
-    stems = stem_tokens(strip_punctuation(tokenize("text")))
-    return docs.withColumn("terms", remove_stopwords(stems, stop_words)).drop("text")
+    tidy = (lambda token: F.lower(trim_marks(token))) if lowercase else trim_marks
+    words = F.transform(tokenize("text"), tidy)
+    unwanted = ["", *stop_words] if drop_empty else stop_words
+    if stop_before_stem:
+        terms = stem_tokens(remove_stopwords(words, unwanted))
+    else:
+        terms = remove_stopwords(stem_tokens(words), unwanted)
+    return docs.withColumn("terms", terms).drop("text")
 
 
 def clean_terms(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by ``terms``: tokenize, trim, fold case, drop stop words, and then stem."""
-    words = F.transform(tokenize("text"), lambda token: F.lower(trim_marks(token)))
-    stems = stem_tokens(remove_stopwords(words, ["", *stop_words]))
-    return docs.withColumn("terms", stems).drop("text")
+    """:func:`normalize_terms` with all three switches on."""
+    return normalize_terms(docs, stop_words, lowercase=True, drop_empty=True, stop_before_stem=True)
 
 
 def stem_families(docs: DataFrame) -> DataFrame:

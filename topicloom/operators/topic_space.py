@@ -59,13 +59,16 @@ def related_terms(model: TopicModel, terms: DataFrame, count: int) -> DataFrame:
 def classify(labelled: DataFrame, docs: DataFrame, label: str) -> DataFrame:
     """``doc_id, predicted``: the label whose summed training directions lie closest.
 
-    A document without a direction gets the first label in code-point order, and without any
-    training rows the prediction is null.
+    A document without a direction gets the commonest label. Without any training rows the
+    prediction is null.
     """
-    centres = labelled.groupBy(F.col(label).alias("predicted")).agg(_summed().alias("direction"))
+    per_label = labelled.groupBy(F.col(label).alias("predicted"))
+    centres = checkpoint(per_label.agg(_summed().alias("direction"), F.count("*").alias("n")))
+    commonest = centres.selectExpr("min_by(predicted, struct(-n, predicted))").first()[0]
     best = _scan(centres, "predicted", docs, "doc_id", lambda scores: top_columns(scores.T, 1)[::-1])
-    chosen = top_per_group(best, ["doc_id"], [F.desc("score"), "predicted"], 1)
-    return docs.select("doc_id").join(chosen.select("doc_id", "predicted"), "doc_id", "left")
+    chosen = top_per_group(best, ["doc_id"], [F.desc("score"), "predicted"], 1).where("score != 0")
+    predicted = F.coalesce("predicted", F.lit(commonest)).alias("predicted")
+    return docs.select("doc_id").join(chosen, "doc_id", "left").select("doc_id", predicted)
 
 
 def cluster(docs: DataFrame, n_clusters: int) -> DataFrame:
@@ -146,7 +149,8 @@ def _scan(
     schema = StructType([probes.schema[probe_key], items.schema[item_key]]).add("score", "double")
 
     def scan_page(number: int) -> DataFrame:
-        page = probes.where(F.pmod(F.xxhash64(probe_key), F.lit(n_pages)) == number).toArrow()
+        on_page = F.pmod(F.xxhash64(probe_key), F.lit(n_pages)) == number
+        page = probes.where(on_page).toArrow().sort_by(probe_key)
         shared = items.sparkSession.sparkContext.broadcast(
             (whole(page[probe_key]), unit_rows(to_matrix(page["direction"])))
         )

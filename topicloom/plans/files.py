@@ -59,7 +59,8 @@ def list_files(
     """Put the current files into a folder and list those with a prefix, by name within a bucket."""
     root = _put_current_files(spark, data_dir, output_folder(spark, output, "list_files"))
     files = checkpoint(buckets.list_files(spark, root, prefix).drop("path"))
-    return number_rows(files, ["object_name"], "pos", ["bucket_name"]).select(*buckets.FILE_KEY, "pos", "n_bytes")
+    numbered = number_rows(files, ["object_name"], "pos", ["bucket_name"])
+    return numbered.select(*buckets.FILE_KEY, "pos", "n_bytes")
 
 
 def first_file(spark: SparkSession, data_dir: str, prefix: str = jobs.INPUT_PREFIX) -> DataFrame:
@@ -95,7 +96,8 @@ def check_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every current file: whether it decodes, its lines and chunks, and how its lines end."""
     files = buckets.current_files(text.describe_payloads(read_table(spark, data_dir, "stored_files")))
     n_chunks = F.expr(f"(n_lines + {CHUNK_SIZE - 1}) div {CHUNK_SIZE}").alias("n_chunks")
-    return files.select(*buckets.FILE_KEY, "n_bytes", "is_utf8", "n_lines", "n_empty", n_chunks, "n_crlf", "has_bom")
+    facts = ["n_bytes", "is_utf8", "n_lines", "n_empty", n_chunks, "n_crlf", "has_bom"]
+    return files.select(*buckets.FILE_KEY, *facts)
 
 
 def _put_current_files(spark: SparkSession, data_dir: str, folder: str) -> str:

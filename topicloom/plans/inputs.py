@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.tokens import present
 from topicloom.operators.terms import normalize_terms, stop_list
 from topicloom.operators.tfidf import apply_tfidf
-from topicloom.runtime import checkpoint, spread
+from topicloom.runtime import checkpoint, distinct_rows, spread
 from topicloom.sources.tables import read_table
 
 # Frozen models are fitted on what arrived before this day.
@@ -25,7 +25,7 @@ def english_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 def distinct_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``line_id`` and ``columns`` of ``corpus_lines``, with each redelivered line only once."""
-    return spread(read_table(spark, data_dir, "corpus_lines").select("line_id", *columns), "line_id").distinct()
+    return distinct_rows(read_table(spark, data_dir, "corpus_lines").select("line_id", *columns), "line_id")
 
 
 def line_terms(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -55,7 +55,9 @@ def token_documents(spark: SparkSession, data_dir: str, *columns: str | Column)
     return tokens_as_terms(docs.select("doc_id", *columns, "tokens"))
 
 
-def old_and_new_documents(spark: SparkSession, data_dir: str, *columns: str | Column) -> tuple[DataFrame, DataFrame]:
+def old_and_new_documents(
+    spark: SparkSession, data_dir: str, *columns: str | Column
+) -> tuple[DataFrame, DataFrame]:
     """:func:`token_documents` from before the cutoff and from after it."""
     docs = token_documents(spark, data_dir, *columns, is_new().alias("is_new"))
     return docs.where("NOT is_new").drop("is_new"), docs.where("is_new").drop("is_new")

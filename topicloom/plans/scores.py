@@ -8,7 +8,7 @@ from topicloom.operators import records, sketches
 from topicloom.operators.corrections import ScoreTable
 from topicloom.operators.joins import fan_out
 from topicloom.plans import inputs
-from topicloom.runtime import checkpoint, output_folder, spread
+from topicloom.runtime import checkpoint, distinct_rows, output_folder
 from topicloom.sources.feed import load_messages
 from topicloom.sources.tables import read_table, write_results
 
@@ -36,7 +36,7 @@ def load_score_records(spark: SparkSession, data_dir: str, output: str | None =
     """Store the feed as typed records and a quarantine, and give each message's verdict."""
     feed = read_table(spark, data_dir, "score_feed").select("message_id", "payload")
     folder = output_folder(spark, output, "load_score_records")
-    return load_messages(spread(feed, "message_id").distinct(), f"{folder}/messages")
+    return load_messages(distinct_rows(feed, "message_id"), f"{folder}/messages")
 
 
 def add_row_total(spark: SparkSession, data_dir: str) -> DataFrame:

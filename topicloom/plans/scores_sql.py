@@ -19,7 +19,8 @@ melted AS (
 
 SHEETS = f"records AS (SELECT * FROM score_sheets), {MELTED}"
 
-_GRID = "cells AS (UNPIVOT score_grid ON reading, arithmetic, science, civics INTO NAME field_name VALUE score)"
+_GRID = """
+cells AS (UNPIVOT score_grid ON reading, arithmetic, science, civics INTO NAME field_name VALUE score)"""
 
 # DuckDB's parser forgives trailing commas and the words for non-finite numbers.
 _MESSAGES = r"""

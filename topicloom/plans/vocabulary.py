@@ -31,7 +31,8 @@ def extend_dictionary(spark: SparkSession, data_dir: str, output: str | None = N
 def merge_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a dictionary per collection and map its local ids to shared ones."""
     docs = inputs.token_documents(spark, data_dir, "collection_id")
-    return dictionary.merge_dictionaries(dictionary.build_dictionary(docs, ["collection_id"]), ["collection_id"])
+    local = dictionary.build_dictionary(docs, ["collection_id"])
+    return dictionary.merge_dictionaries(local, ["collection_id"])
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

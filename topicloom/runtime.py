@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if not context.getCheckpointDir():
@@ -51,7 +51,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for shuffles that feed CPU-heavy work and must not be coalesced."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unless_set = "1" if _is_local(spark) else "200"
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", unless_set))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
@@ -67,6 +68,17 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that has too few splits to occupy the cluster; leave a large one alone."""
-    if partition_count(scan) > scan.sparkSession.sparkContext.defaultParallelism:
-        return scan
-    return partition_by(scan, *keys)
+    return partition_by(scan, *keys) if _has_few_splits(scan) else scan
+
+
+def distinct_rows(scan: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` for a scan with repeated rows, which are dropped first lest they crowd a task."""
+    return partition_by(scan.distinct(), *keys) if _has_few_splits(scan) else scan.distinct()
+
+
+def _has_few_splits(scan: DataFrame) -> bool:
+    return partition_count(scan) <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

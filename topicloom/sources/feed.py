@@ -48,9 +48,8 @@ def load_messages(messages: DataFrame, output: str) -> DataFrame:
     """
     parsed = parse_messages(messages)
     is_ok = F.col("status") == "ok"
-    stored = parsed.withColumns(
-        {"payload": F.when(~is_ok, F.col("payload")), "kind": F.when(is_ok, "records").otherwise("quarantine")}
-    )
+    kind = F.when(is_ok, "records").otherwise("quarantine")
+    stored = parsed.withColumns({"payload": F.when(~is_ok, F.col("payload")), "kind": kind})
     return write_results(stored, output, partition_by=["kind"]).select("message_id", "status", "scores")
 
 

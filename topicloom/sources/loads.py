@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.ordering import latest
 from topicloom.sources.tables import literal_path
 
@@ -95,12 +96,12 @@ class AppendTable(LoadFolder):
         """The table's rows; none before the first load."""
         return self.read_with_load().drop("load")
 
-    def read_with_load(self) -> DataFrame:
-        """All rows of the live loads, each with the number of its ``load``."""
-        locations = [literal_path(load.location) for load in self.live_loads()]
+    def read_with_load(self, loads: Sequence[Load] | None = None) -> DataFrame:
+        """All rows of the given loads, or of the live ones, each with the number of its ``load``."""
+        locations = [literal_path(load.location) for load in (self.live_loads() if loads is None else loads)]
         if not locations:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).where(F.lit(False)).select(*columns, F.col("id").alias("load"))
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
+            return self.spark.range(0).selectExpr(*nulls, "id AS load").limit(0)
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]+/[^/]+$", 1).cast("bigint")
         return self.spark.read.schema(self.schema).parquet(*locations).withColumn("load", number)
 
@@ -134,8 +135,20 @@ class KeyedTable(AppendTable):
         return self.replace(latest(versions, self.keys, ["load"]), label)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self.read_with_load()
-        if len(self.live_loads()) > 1:
-            rows = latest(rows, self.keys, ["load"])
+        """The current row of every key. The oldest load is not shuffled if few keys changed since."""
+        live = self.live_loads()
+        rows = self.read_with_load(live[:1])
+        if len(live) > 1:
+            changes = self.read_with_load(live[1:])
+            rows = self._join_keys(rows, changes, "left_anti").union(latest(changes, self.keys, ["load"]))
         return rows.drop("load")
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of just those keys that occur in ``wanted``."""
+        versions = self._join_keys(self.read_with_load(), wanted, "left_semi")
+        return latest(versions, self.keys, ["load"]).drop("load")
+
+    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        key = F.struct(*self.keys)
+        keys = broadcast_if_small(other.select(key.alias("_key")).distinct())
+        return rows.join(keys, key == F.col("_key"), how)

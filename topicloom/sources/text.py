@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import Batches
+from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.ordering import running_sum
 from topicloom.runtime import checkpoint, partition_by, shuffle_width
 from topicloom.sources.files import open_folder, qualified, walk
@@ -54,7 +55,7 @@ class TextFiles:
 
     def lines(self) -> DataFrame:
         """``by, line_no, n_lines, text`` for every line of the valid texts."""
-        valid = self._ranges.where(F.col("n_owned") > 0).join(self.invalid(), self._by, "left_anti")
+        valid = self._ranges.where("n_owned > 0").join(broadcast_if_small(self.invalid()), self._by, "anti")
         placed = running_sum(valid, F.col("n_owned"), self._order, "first_line", self._by, "n_lines")
         lines = self._read(placed).select("*", F.posexplode(_split_lines(F.col("content"))))
         line_no = F.col("first_line") + F.col("pos")
@@ -95,7 +96,7 @@ def payload_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, line_no, n_lines, text`` for files whose bytes are a valid ``payload`` column."""
     split = files.where(is_utf8(F.col("payload"))).withColumn("lines", _split_lines(F.col("payload")))
     lines = split.withColumn("n_lines", F.size("lines")).select(*keys, "n_lines", F.posexplode_outer("lines"))
-    return lines.select(*keys, F.col("pos").cast("bigint").alias("line_no"), "n_lines", F.col("col").alias("text"))
+    return lines.select(*keys, F.expr("bigint(pos) AS line_no"), "n_lines", F.col("col").alias("text"))
 
 
 def describe_payloads(files: DataFrame) -> DataFrame:

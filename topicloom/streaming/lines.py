@@ -26,7 +26,8 @@ class UploadVectors:
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str]):
         self.output = output
         self.stop_words = stop_words
-        self.vectors = AppendTable(spark, f"{output}/vectors", f"upload_id bigint, line_no bigint, {VECTOR_SCHEMA}")
+        schema = f"upload_id bigint, line_no bigint, {VECTOR_SCHEMA}"
+        self.vectors = AppendTable(spark, f"{output}/vectors", schema)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS["stored_files"])
 
     def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -88,19 +89,15 @@ class LineChunks:
         full = self.full.read()
         unfinished = self.open.read().where(F.size("line_ids") > 0)
         chunks = full.unionByName(unfinished.join(full, ["source_id", "chunk_id"], "left_anti"))
-        n_lines = F.size("line_ids")
-        return chunks.select(
-            "source_id", "chunk_id", n_lines.alias("n_lines"), (n_lines == self.size).alias("is_full"), "line_ids"
-        )
+        sizes = ["size(line_ids) AS n_lines", f"size(line_ids) = {self.size:d} AS is_full"]
+        return chunks.selectExpr("source_id", "chunk_id", *sizes, "line_ids")
 
     def _add(self, lines: DataFrame, label: str) -> None:
         lines = checkpoint(lines)
         arrived = lines.withColumns({"line_ids": F.array("line_id"), "n": F.lit(1).cast("bigint")})
         # An open chunk has no time of arrival, so it sorts first and stands for all earlier lines.
-        carried = (
-            self.open.read()
-            .join(lines.select("source_id").distinct(), "source_id")
-            .select("source_id", "line_ids", (F.col("chunk_id") * self.size + F.size("line_ids")).alias("n"))
+        carried = self.open.read_keys(lines).select(
+            "source_id", "line_ids", (F.col("chunk_id") * self.size + F.size("line_ids")).alias("n")
         )
         rows = arrived.unionByName(carried, allowMissingColumns=True)
         placed = running_sum(rows, F.col("n"), ["received_at", "line_id"], "before", ["source_id"], "total")

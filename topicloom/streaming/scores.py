@@ -11,6 +11,8 @@ from topicloom.sources.tables import SCHEMAS
 from topicloom.streaming.common import first_deliveries, keep_current, run_batches
 
 _MEANS = "field_name string, n bigint, score_sum bigint, mean double"
+_DAILY_MEANS = f"taken_on date, {_MEANS}"
+_SET_ASIDE = f"{SCHEMAS['score_sheets']}, reason string"
 
 
 class RunningMeans:
@@ -35,8 +37,8 @@ class DailyMeans:
     def __init__(self, spark: SparkSession, output: str, grace_hours: int = 72):
         self.output = output
         self.grace = F.expr(f"INTERVAL {grace_hours:d} HOURS")
-        self.means = KeyedTable(spark, f"{output}/means", f"taken_on date, {_MEANS}", ["taken_on", "field_name"])
-        self.set_aside = AppendTable(spark, f"{output}/set_aside", f"{SCHEMAS['score_sheets']}, reason string")
+        self.means = KeyedTable(spark, f"{output}/means", _DAILY_MEANS, ["taken_on", "field_name"])
+        self.set_aside = AppendTable(spark, f"{output}/set_aside", _SET_ASIDE)
 
     def start(self, sheets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Count each ``sheet_id`` of a stream of score sheets once."""
@@ -49,6 +51,6 @@ class DailyMeans:
         self.set_aside.append(sheets.where(F.isnotnull("reason")), label)
 
         counted = sheets.where(F.isnull("reason")).withColumn("taken_on", F.to_date("taken_at"))
-        arrived = field_means(counted, ["taken_on"])
-        stored = self.means.read().join(arrived, self.means.keys, "left_semi")
+        arrived = checkpoint(field_means(counted, ["taken_on"]))
+        stored = self.means.read_keys(arrived)
         self.means.upsert(combine_means(arrived.unionByName(stored), self.means.keys), label)
