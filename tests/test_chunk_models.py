@@ -76,13 +76,12 @@ def test_stream_vectorize_uploads(spark, tables):
 
 def test_a_worked_example(spark):
     corpus = ["red fox fox den", "red hen den", "red owl", "red"]
-    lines = spark.createDataFrame([(i, text.split()) for i, text in enumerate(corpus)], ["line_id", "terms"])
-    chunked = assign_chunks(lines, ["line_id"], size=4)
-    sigmas = [row["sigma"] for row in rows_by(chunk_lsi.chunk_topics(chunked, size=4), "topic")]
+    chunked = assign_chunks(spark.createDataFrame(list(enumerate(corpus)), ["line_id", "text"]), ["line_id"])
+    sigmas = [row["sigma"] for row in rows_by(chunk_lsi.chunk_topics(chunked, []), "topic")]
     assert sigmas == pytest.approx([1.052837, 1.0, 0.944211], abs=1e-6)
     vectors = [
         {entry["topic"]: round(abs(entry["value"]), 6) for entry in row["vector"]}
-        for row in rows_by(chunk_lsi.chunk_vectors(chunked, size=4), "line_no")
+        for row in rows_by(chunk_lsi.vectorize_chunked(chunked, []), "line_no")
     ]
     assert vectors == [{0: 0.744468, 2: 0.667658}, {0: 0.744468, 2: 0.667658}, {1: 1.0}, {}]
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topicloom", description="Text vectors and score summaries.")
     choices = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for name, function in commands().items():
-        about = inspect.getdoc(function)
+        about = re.sub(r":func:|`", "", inspect.getdoc(function))
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder that holds the input")
         command.add_argument("--output", required=True, help="folder for all that the job stores")

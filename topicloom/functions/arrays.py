@@ -19,6 +19,11 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
+def with_columns(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    """A table with further columns."""
+    return pa.table([*table.columns, *columns.values()], [*table.column_names, *columns])
+
+
 def list_lengths(lists: pa.ListArray) -> np.ndarray:
     """The length of every list; a null list has none."""
     return lists.value_lengths().fill_null(0).to_numpy()

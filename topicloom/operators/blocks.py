@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from topicloom.functions.arrays import from_bytes, list_lengths, one_list, one_value, whole
+from topicloom.functions.arrays import from_bytes, list_lengths, one_list, one_value, whole, with_columns
 from topicloom.functions.sparse import SparseRows
 from topicloom.operators.joins import broadcast_if_small, lookup
 from topicloom.operators.tfidf import idf
@@ -84,11 +84,8 @@ def with_idf(blocks: DataFrame, model: DataFrame) -> DataFrame:
     def weigh(block: Block, rows: pa.Table) -> pa.Table:
         values = by_column(block, rows, "idf")
         weights = block.weights(values)
-        return (
-            block.row.append_column("idf", one_list(values))
-            .append_column("mass", one_list(weights.column_squares()))
-            .append_column("n_weighted", pa.array([np.count_nonzero(weights.lengths)]))
-        )
+        mass, n_weighted = one_list(weights.column_squares()), pa.array([np.count_nonzero(weights.lengths)])
+        return with_columns(block.row, idf=one_list(values), mass=mass, n_weighted=n_weighted)
 
     counts = blocks.drop("docs")
     added = StructType.fromDDL("idf array<double>, mass array<double>, n_weighted bigint")

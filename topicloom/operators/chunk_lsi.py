@@ -1,106 +1,94 @@
 """A separate, exact topic model for every small chunk of lines.
 
-A chunk of five lines has at most five topics, and its lines' vectors follow from the 5 x 5 matrix
-of their dot products. Two aggregations compute that matrix in the JVM, however long the lines
-are, and Python only solves the tiny eigenproblems, thousands at a time. Lines are shuffled once,
-by chunk, while their terms are still compact lists.
+Lines are shuffled once, by chunk, while they are still compact text. Each task then streams
+through its chunks in batches, so its memory does not depend on how many chunks it has.
 
-All functions take lines with the columns ``chunk_id, pos, chunk_size, terms``. ``by`` names the
-columns, such as a file's name, within which chunk ids are counted.
+All functions take whole chunks of lines with the columns ``chunk_id, pos, chunk_size, text``.
+``by`` names the columns, such as a file's name, within which chunk ids are counted.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from topicloom.functions.arrays import lists_of, to_matrix
-from topicloom.functions.topics import VECTOR_TYPE, count_kept, falling_eigenpairs, sparse_vectors
-from topicloom.operators.chunks import CHUNK_SIZE
+from topicloom.functions.arrays import Batches, with_columns
+from topicloom.functions.chunk_models import ChunkModels
+from topicloom.functions.topics import VECTOR_TYPE, sparse_vectors
 from topicloom.operators.terms import normalize_terms
 from topicloom.operators.tfidf import idf
 from topicloom.runtime import partition_by
 
-# There is one aggregate per pair of lines; larger groups belong to ``lsi.vectorize_groups``.
-MAX_CHUNK_SIZE = 32
+# Squared distances below this count as zero.
+SAME_PLACE = 1e-6
 
-VECTOR_COLUMNS = ("chunk_id", "n_topics", "vector", "sq_length", "mean_dot")
-VECTOR_SCHEMA = f"chunk_id bigint, n_topics int, vector {VECTOR_TYPE}, sq_length double, mean_dot double"
-
-_MODEL_TYPE = (
-    "struct<sigmas:array<double>,lines:array<struct<"
-    f"coordinates:array<double>,vector:{VECTOR_TYPE},sq_length:double,mean_dot:double>>>"
-)
+_RESULTS = f"n_topics int, vector {VECTOR_TYPE}, sq_length double, mean_dot double"
+VECTOR_SCHEMA = f"chunk_id bigint, {_RESULTS}"
 
 
 def vectorize_chunked(
-    lines: DataFrame,
-    stop_words: Sequence[str],
-    by: Sequence[str] = (),
-    keep: Sequence[str] = (),
-    size: int = CHUNK_SIZE,
+    lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = ("line_no",)
 ) -> DataFrame:
-    """Turn chunked lines of ``text`` into vectors; see :func:`chunk_vectors`."""
-    return chunk_vectors(normalize_terms(lines, stop_words), by, keep, size)
-
-
-def chunk_vectors(
-    lines: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = (), size: int = CHUNK_SIZE
-) -> DataFrame:
-    """One row per line: ``line_no``, the ``keep`` columns and its vector in its chunk's topics.
+    """One row per line: its ``by`` and ``keep`` columns and its ``vector`` in its chunk's topics.
 
     ``sq_length`` and ``mean_dot``, the dot product with the chunk's mean vector, do not depend on
     the arbitrary signs of the topics. A line without weights has the vector ``[]``.
     """
-    models = _fit_chunks(lines, by, keep, size).select("*", F.posexplode("model.lines"))
-    return models.select(
-        *by,
-        (F.col("chunk_id") * size + F.col("pos")).alias("line_no"),
-        *[F.get(column, "pos").alias(column) for column in keep],
-        "chunk_id",
-        F.size("model.sigmas").alias("n_topics"),
-        "col.vector",
-        "col.sq_length",
-        "col.mean_dot",
-    )
 
+    def per_line(rows: pa.Table, models: ChunkModels) -> pa.Table:
+        vectors, sq_lengths = sparse_vectors(models.points[models.is_line])
+        means = models.points.sum(axis=1) / models.n_lines[:, None]
+        return with_columns(
+            rows,
+            n_topics=np.count_nonzero(models.sigmas, axis=1).astype(np.int32).repeat(models.n_lines),
+            vector=vectors,
+            sq_length=sq_lengths,
+            mean_dot=np.einsum("clt,ct->cl", models.points, means)[models.is_line],
+        )
+
+    return _fit_chunks(lines, stop_words, by, keep, per_line, _RESULTS)
 
-def chunk_topics(lines: DataFrame, by: Sequence[str] = (), size: int = CHUNK_SIZE) -> DataFrame:
+
+def chunk_topics(lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per chunk and ``topic``: its ``sigma`` and its ``share`` of all squared sigmas."""
-    models = _fit_chunks(lines, by, (), size)
-    topics = models.select("*", F.posexplode("model.sigmas").alias("topic", "sigma"))
-    share = F.col("sigma") * F.col("sigma") / F.col("n_weighted")
-    return topics.select(*by, "chunk_id", "topic", "sigma", share.alias("share"))
 
+    def per_topic(rows: pa.Table, models: ChunkModels) -> pa.Table:
+        chunks, topics = np.nonzero(models.sigmas)
+        sigmas = models.sigmas[chunks, topics]
+        return with_columns(
+            rows.take(models.first_rows[chunks]),
+            topic=topics.astype(np.int32),
+            sigma=sigmas,
+            share=sigmas**2 / models.n_weighted[chunks],
+        )
+
+    return _fit_chunks(lines, stop_words, by, (), per_topic, "topic int, sigma double, share double")
 
-def chunk_distances(lines: DataFrame, by: Sequence[str] = (), size: int = CHUNK_SIZE) -> DataFrame:
+
+def chunk_distances(lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The squared ``distance`` between the vectors of each ``line_id`` and later ``other_id``.
 
-    Only lines of one chunk can be compared, so a chunk gives at most ``size`` choose 2 rows.
-    Distances below 1e-6 are given as 0.
+    Only lines of one chunk can be compared, so a chunk of five gives ten rows.
     """
-    models = _fit_chunks(lines, by, ["line_id"], size).select(
-        *by, "chunk_id", "line_id", F.col("model.lines.coordinates").alias("points")
-    )
-    later = F.slice("points", F.col("pos") + 2, size)
-    pairs = models.select("*", F.posexplode("points").alias("pos", "point")).select(
-        "*", F.posexplode(later).alias("gap", "other")
-    )
-    squares = F.zip_with("point", "other", lambda a, b: (a - b) * (a - b))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x, _zero_if_tiny)
-    return pairs.select(
-        *by,
-        F.get("line_id", "pos").alias("line_id"),
-        F.get("line_id", F.col("pos") + F.col("gap") + 1).alias("other_id"),
-        "chunk_id",
-        distance.alias("distance"),
-    )
 
+    def per_pair(rows: pa.Table, models: ChunkModels) -> pa.Table:
+        chunks, one, other = np.nonzero(np.triu(models.is_line[:, :, None] & models.is_line[:, None, :], 1))
+        distances = ((models.points[chunks, one] - models.points[chunks, other]) ** 2).sum(axis=1)
+        first_rows = models.first_rows[chunks]
+        return with_columns(
+            rows.take(first_rows + one),
+            other_id=rows["line_id"].take(first_rows + other),
+            distance=np.where(distances < SAME_PLACE, 0.0, distances),
+        )
+
+    pairs = _fit_chunks(lines, stop_words, by, ["line_id"], per_pair, "other_id bigint, distance double")
+    return pairs.select(*by, "line_id", "other_id", "chunk_id", "distance")
 
-def chunk_tfidf(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def chunk_tfidf(lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The weights behind each chunk's model: ``line_id, term, chunk_id, term_id, df, weight``.
 
     ``term_id`` numbers a chunk's terms by the first line that holds them, then by code point.
@@ -109,7 +97,7 @@ def chunk_tfidf(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     same_term = Window.partitionBy(*chunk, "term")
     raw = F.col("tf") * idf(F.col("chunk_size"), F.col("df"))
     counts = (
-        partition_by(lines, *chunk)
+        partition_by(normalize_terms(lines, stop_words), *chunk)
         .select(*chunk, "chunk_size", "pos", "line_id", F.explode_outer("terms").alias("term"))
         .where(F.isnotnull("term"))
         .groupBy(*chunk, "chunk_size", "pos", "line_id", "term")
@@ -125,74 +113,29 @@ def chunk_tfidf(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _zero_if_tiny(distance: Column) -> Column:
-    return F.when(distance < 1e-6, 0.0).otherwise(distance)
-
-
-def _fit_chunks(lines: DataFrame, by: Sequence[str], keep: Sequence[str], size: int) -> DataFrame:
-    """One row per chunk: its ``model``, ``n_weighted`` lines and each ``keep`` column as a list."""
-    if size > MAX_CHUNK_SIZE:
-        raise ValueError(f"chunks of more than {MAX_CHUNK_SIZE} lines need vectorize_groups")
-    chunk = [*by, "chunk_id", "chunk_size"]
-    slots = range(size)
-    pairs = list(combinations_with_replacement(slots, 2))
-    kept = {f"{column}_{i}": (column, i) for column in keep for i in slots}
-
-    per_term = (
-        partition_by(lines, *by, "chunk_id")
-        .select(*chunk, "pos", *keep, F.explode_outer("terms").alias("term"))
-        .groupBy(*chunk, "term")
-        .agg(
-            *[F.expr(f"count(if(pos = {i}, term, null)) AS tf_{i}") for i in slots],
-            *[F.expr(f"max(if(pos = {i}, `{c}`, null))").alias(name) for name, (c, i) in kept.items()],
-        )
-    )
-    df = F.expr(" + ".join(f"least(tf_{i}, 1)" for i in slots))
-    per_chunk = (
-        per_term.withColumn("idf", idf(F.col("chunk_size"), F.greatest(df, F.lit(1))))
-        .groupBy(*chunk)
-        .agg(
-            *[F.expr(f"sum(idf * idf * tf_{i} * tf_{j}) AS dot_{i}_{j}") for i, j in pairs],
-            *[F.max(name).alias(name) for name in kept],
-        )
-    )
-
-    def solve(dots: pa.Array, n_lines: pa.Array) -> pa.Array:
-        return _solve_chunks(to_matrix(dots), n_lines.to_numpy(), size)
-
-    dots = F.array(*[f"dot_{i}_{j}" for i, j in pairs])
-    return per_chunk.select(
-        *by,
-        "chunk_id",
-        *[F.array(*[f"{column}_{i}" for i in slots]).alias(column) for column in keep],
-        F.expr(" + ".join(f"int(dot_{i}_{i} > 0)" for i in slots)).alias("n_weighted"),
-        F.arrow_udf(solve, _MODEL_TYPE)(dots, "chunk_size").alias("model"),
-    )
-
-
-def _solve_chunks(dots: np.ndarray, n_lines: np.ndarray, size: int) -> pa.StructArray:
-    """Sigmas and line vectors for a batch of chunks, from their lines' unscaled dot products."""
-    products = np.zeros((len(dots), size, size))
-    upper, lower = np.triu_indices(size)
-    products[:, upper, lower] = products[:, lower, upper] = dots
-    lengths = np.sqrt(np.einsum("cii->ci", products))
-    lengths[lengths == 0] = np.inf
-    energies, axes = falling_eigenpairs(products / lengths[:, :, None] / lengths[:, None, :])
-
-    n_topics = count_kept(energies)
-    is_topic = np.arange(size) < n_topics[:, None]
-    sigmas = np.sqrt(energies) * is_topic
-    # The first line that takes part in a topic lies on its positive side.
-    leaders = (np.abs(axes) > 1e-6).argmax(axis=1, keepdims=True)
-    points = axes * np.sign(np.take_along_axis(axes, leaders, axis=1)) * sigmas[:, None, :]
-    mean_dots = np.einsum("clt,ct->cl", points, points.sum(axis=1) / n_lines[:, None])
-
-    is_line = np.arange(size) < n_lines[:, None]
-    coordinates = lists_of(points[is_line[:, :, None] & is_topic[:, None, :]], n_topics.repeat(n_lines))
-    lines = pa.StructArray.from_arrays(
-        [coordinates, *sparse_vectors(points[is_line]), mean_dots[is_line]],
-        ["coordinates", "vector", "sq_length", "mean_dot"],
-    )
-    return pa.StructArray.from_arrays(
-        [lists_of(sigmas[is_topic], n_topics), lists_of(lines, n_lines)], ["sigmas", "lines"]
-    )
+def _fit_chunks(
+    lines: DataFrame,
+    stop_words: Sequence[str],
+    by: Sequence[str],
+    keep: Sequence[str],
+    report: Callable[[pa.Table, ChunkModels], pa.Table],
+    added: str,
+) -> DataFrame:
+    """The rows that ``report`` makes of each batch's ``by, keep, chunk_id`` columns and models."""
+    carried = [*by, *keep, "chunk_id"]
+
+    def fit(batches: Batches) -> Batches:
+        waiting = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*waiting, batch])
+            pos = rows["pos"].to_numpy()
+            complete = np.flatnonzero(pos + 1 == rows["chunk_size"].to_numpy()).max(initial=-1) + 1
+            rows, waiting = rows.slice(0, complete), rows.slice(complete).to_batches()
+            if complete:
+                models = ChunkModels.fit(rows["terms"], pos[:complete])
+                yield from report(rows.select(carried), models).to_batches()
+
+    lines = lines.select(*carried, "pos", "chunk_size", "text")
+    ordered = partition_by(lines, *by, "chunk_id").sortWithinPartitions("chunk_id", *by, "pos")
+    schema = StructType([*(lines.schema[name] for name in carried), *StructType.fromDDL(added)])
+    return normalize_terms(ordered, stop_words).mapInArrow(fit, schema.toNullable())

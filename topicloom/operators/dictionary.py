@@ -12,29 +12,16 @@ from pyspark.sql import functions as F
 from topicloom.operators.joins import lookup
 from topicloom.operators.ordering import number_rows
 from topicloom.operators.tfidf import term_counts
-from topicloom.runtime import checkpoint
+from topicloom.runtime import checkpoint, partition_by
 from topicloom.sources.loads import KeyedTable
 
 _ID_ORDER = ["first_doc", "term"]
 
 
-def term_mentions(docs: DataFrame) -> DataFrame:
-    """Replace ``terms`` by rows of ``term, df, cf`` that add up to the terms' frequencies.
-
-    Listing a document's distinct terms after all its terms lets one aggregation count both
-    documents and occurrences, so the documents themselves are never shuffled.
-    """
-    kept = docs.drop("terms").columns
-    mentions = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("pos", "term")
-    listed = docs.withColumn("n_terms", F.size("terms")).select(*kept, "n_terms", mentions)
-    df = F.expr("int(pos >= n_terms)")
-    return listed.select(*kept, "term", df.alias("df"), (1 - df).alias("cf"))
-
-
 def term_statistics(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per term: the ``first_doc`` that holds it, its documents ``df`` and its occurrences ``cf``."""
-    return term_mentions(docs).groupBy(*by, "term").agg(
-        F.min("doc_id").alias("first_doc"), F.sum("df").alias("df"), F.sum("cf").alias("cf")
+    return term_counts(docs).groupBy(*by, "term").agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("df"), F.sum("tf").alias("cf")
     )
 
 
@@ -74,8 +61,9 @@ def merge_dictionaries(dictionaries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_term_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the ``term_id`` of each row's ``term``, dropping rows whose term is unknown."""
-    return lookup(rows, dictionary.select("term", "term_id", "df"), ["term"], "df").drop("df")
+    """Add the ``term_id`` to ``doc_id, term`` rows, dropping those whose term is unknown."""
+    ids = dictionary.select("term", "term_id", "df")
+    return lookup(rows, ids, ["term"], "df").drop("df")
 
 
 def to_vectors(entries: DataFrame, docs: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
@@ -91,7 +79,7 @@ def to_vectors(entries: DataFrame, docs: DataFrame, fields: Sequence[str], name:
 
 def bag_of_words(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each document as a ``bag`` of ``(term_id, tf)`` by rising id, ignoring unknown terms."""
-    counts = with_term_ids(term_counts(docs.select("doc_id", "terms")), dictionary)
+    counts = with_term_ids(term_counts(partition_by(docs.select("doc_id", "terms"), "doc_id")), dictionary)
     return to_vectors(counts, docs, ["term_id", "tf"], "bag")
 
 

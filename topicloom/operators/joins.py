@@ -11,7 +11,8 @@ from topicloom.runtime import checkpoint, shuffle_width
 BROADCAST_LIMIT_SETTING = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Outside the most frequent keys, no key can match more than one row in HOT_KEYS.
+# Outside the most frequent keys, no key can match more than one row in HOT_KEYS. Keys that turn
+# hot only after their frequencies were frozen are left to Spark's adaptive skew join.
 HOT_KEYS = 100_000
 HOT_ROW_BYTES = 512
 
@@ -44,7 +45,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str)
     hot_keys = min(HOT_KEYS, broadcast_limit(table) // HOT_ROW_BYTES)
     short = table.where(_row_bytes(table) <= HOT_ROW_BYTES)
     hot = F.broadcast(checkpoint(short.orderBy(F.desc(frequency), *on).limit(hot_keys)))
-    tail = rows.join(hot, on, "left_anti").join(table, on)
+    # The tail must not end up partitioned like the hot part. Spark 4.1 then skips the next shuffle
+    # (spark.sql.unionOutputPartitioning), which gave wrong sums when two lookups were nested.
+    tail = rows.join(hot, on, "left_anti").join(table.hint("merge"), on)
     return rows.join(hot, on).unionByName(tail)
 
 
@@ -61,7 +64,7 @@ def fan_out(
     salts = min(shuffle_width(rows.sparkSession), 64)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.scores import TOTAL_FIELD, present_scores, rounded_mean, unwrapped, with_total
+from topicloom.functions.scores import (
+    TOTAL_FIELD,
+    present_scores,
+    record_total,
+    rounded_mean,
+    unwrapped,
+    with_total,
+)
 from topicloom.operators.joins import lookup
 from topicloom.operators.ordering import running_sum
 from topicloom.runtime import checkpoint
@@ -33,6 +40,18 @@ def melt(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return pairs.where(F.isnotnull("score"))
 
 
+def melt_with_total(records: DataFrame, keep: Sequence[str] = (), name: str = TOTAL_FIELD) -> DataFrame:
+    """:func:`melt` after :func:`add_row_total`, without building the maps in between."""
+    # Until the given fields have been filtered, the total is the one entry without a name.
+    total = F.array(F.struct(F.lit(None).cast("string").alias("key"), record_total("scores").alias("value")))
+    entries = records.select(*keep, F.coalesce(F.concat(F.map_entries("scores"), total), total).alias("all"))
+    return (
+        entries.select(*keep, F.inline_outer("all").alias("field_name", "score"))
+        .where(F.isnotnull("score") & ~F.col("field_name").eqNullSafe(name))
+        .fillna(name, ["field_name"])
+    )
+
+
 def mean_by_key(scores: DataFrame, keys: Sequence[str], digits: int = 2) -> DataFrame:
     """``n, score_sum`` and the rounded ``mean`` of ``score`` for each key."""
     return scores.groupBy(*keys).agg(*_means(F.count("score"), "score", digits))
@@ -45,7 +64,7 @@ def combine_means(means: DataFrame, keys: Sequence[str], digits: int = 2) -> Dat
 
 def field_means(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean of every field, and of the total, over the records that have it."""
-    return mean_by_key(melt(add_row_total(records), by), [*by, "field_name"])
+    return mean_by_key(melt_with_total(records, by), [*by, "field_name"])
 
 
 def roll_up_means(means: DataFrame, levels: dict[str, Sequence[str]]) -> DataFrame:

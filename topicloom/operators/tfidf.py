@@ -6,7 +6,7 @@ is a join. With ``by``, every group of documents has a model of its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import lookup
@@ -18,16 +18,15 @@ IDF_SCHEMA = "term string, df bigint, n_docs bigint, idf double"
 def term_counts(docs: DataFrame) -> DataFrame:
     """One row per document and distinct ``term`` with its count ``tf``; other columns are kept.
 
-    Documents are shuffled while they are still compact lists, and the result stays partitioned
-    by ``doc_id`` for whatever is computed per document next.
+    Counts are the lengths of the runs in a document's sorted terms, so nothing is shuffled.
     """
-    kept = [column for column in docs.columns if column != "terms"]
+    kept = docs.drop("terms").columns
+    run_ends = "array_compact(transform(terms, (term, i) -> if(term = get(terms, i + 1), null, i + 1)))"
+    runs = docs.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
     return (
-        partition_by(docs, "doc_id")
-        .select(*kept, F.explode_outer("terms").alias("term"))
-        .where(F.isnotnull("term"))
-        .groupBy(*kept, "term")
-        .agg(F.count("*").alias("tf"))
+        runs.select("*", F.posexplode_outer("ends").alias("run", "stop"))
+        .where(F.isnotnull("stop"))
+        .select(*kept, F.expr("terms[stop - 1] AS term"), F.expr("stop - nvl(get(ends, run - 1), 0L) AS tf"))
     )
 
 
@@ -55,20 +54,14 @@ def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> Da
     """One row per document and weighted term, with ``term, tf, weight`` in place of ``terms``.
 
     Weights are ``tf * idf`` scaled to unit length per document. Terms that the model does not
-    know, or found in every document, have no weight and no row.
+    know, or found in every document, have no weight and no row. Documents are shuffled while they
+    are compact lists; with a model small enough to broadcast, that is the only shuffle.
     """
     telling = model.where(F.col("idf") > 0).select(*by, "term", "df", "idf")
-    weighted = lookup(term_counts(docs), telling, [*by, "term"], "df")
-    raw = F.col("tf") * F.col("idf")
-    # Summing in a fixed order gives documents with equal counts exactly equal weights.
-    document = (
-        Window.partitionBy("doc_id")
-        .orderBy(raw)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    weight = raw / F.sqrt(F.sum(raw * raw).over(document))
-    kept = [column for column in docs.columns if column != "terms"]
-    return weighted.select(*kept, "term", "tf", weight.alias("weight"))
+    counts = term_counts(partition_by(docs, "doc_id"))
+    weighted = lookup(counts, telling, [*by, "term"], "df")
+    weight = F.expr("tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY doc_id)) AS weight")
+    return weighted.select(*counts.columns, weight)
 
 
 def tfidf(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from topicloom.jobs import ResumableVectorizer
-from topicloom.operators import chunk_lsi, chunks, terms
+from topicloom.operators import chunk_lsi, chunks
 from topicloom.plans import inputs
 from topicloom.runtime import output_folder
+from topicloom.sources.tables import read_table
 
 
 def assign_chunks(spark: SparkSession, data_dir: str, size: int = chunks.CHUNK_SIZE) -> DataFrame:
-    """Every line's number in the corpus, its chunk and its place there."""
-    return chunks.assign_chunks(inputs.distinct_lines(spark, data_dir), ["line_id"], size)
+    """Number the distinct lines by id and deal them into chunks of ``size``.
+
+    Ids have gaps, so the numbering is computed rather than taken from them.
+    """
+    return chunks.assign_chunks(_lines(spark, data_dir), ["line_id"], size)
 
 
 def map_chunks(spark: SparkSession, data_dir: str, size: int = chunks.CHUNK_SIZE) -> DataFrame:
-    """The running length of text within each source's chunks, by a plain list-to-list function."""
+    """Show :func:`topicloom.operators.chunks.map_chunks` at work with a running text length.
+
+    Chunks are formed within each source, and ``running_chars`` starts afresh in every chunk.
+    """
     return chunks.map_chunks(
-        inputs.distinct_lines(spark, data_dir, "source_id", "text").fillna("", ["text"]),
+        _lines(spark, data_dir, "source_id", "text").fillna("", ["text"]),
         lambda texts: list(accumulate(map(len, texts))),
         column="text",
         result="running_chars",
@@ -31,27 +38,43 @@ def map_chunks(spark: SparkSession, data_dir: str, size: int = chunks.CHUNK_SIZE
 
 
 def chunk_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary and weights behind each chunk's model."""
-    return chunk_lsi.chunk_tfidf(_chunked_terms(spark, data_dir))
+    """List the weighted terms of every line under its chunk's own dictionary and frequencies.
+
+    Chunk vectors are otherwise opaque, as each chunk's topics are thrown away after use.
+    """
+    return chunk_lsi.chunk_tfidf(*_lines_and_stop_words(spark, data_dir))
 
 
 def fit_chunk_lsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The singular values of each chunk's model."""
-    return chunk_lsi.chunk_topics(_chunked_terms(spark, data_dir))
+    """List each chunk's topics with their strength ``sigma`` and their ``share`` of the chunk.
+
+    A chunk whose lines all hold the same terms has no topics and no rows.
+    """
+    return chunk_lsi.chunk_topics(*_lines_and_stop_words(spark, data_dir))
 
 
 def chunk_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distances between the vectors of each chunk's lines."""
-    return chunk_lsi.chunk_distances(_chunked_terms(spark, data_dir))
+    """Give the squared distance between the vectors of any two lines of the same chunk.
+
+    Unlike the coordinates, it does not depend on how the topics happen to be oriented.
+    """
+    return chunk_lsi.chunk_distances(*_lines_and_stop_words(spark, data_dir))
 
 
 def vectorize_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every line's vector in its chunk's topics. A run with the same output resumes."""
+    """Store a vector for each distinct line, with a topic model per five lines.
+
+    The work is committed in parts; after a stop, run it again with the same ``output`` to finish.
+    """
     folder = output_folder(spark, output, "vectorize_chunks")
     vectorizer = ResumableVectorizer(spark, folder, inputs.english_stop_words(spark, data_dir))
-    return vectorizer.run(inputs.distinct_lines(spark, data_dir, "text"))
+    return vectorizer.run(_lines(spark, data_dir, "text"))
+
+
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "corpus_lines").select("line_id", *columns).distinct()
 
 
-def _chunked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = chunks.assign_chunks(inputs.distinct_lines(spark, data_dir, "text"), ["line_id"])
-    return terms.normalize_terms(lines, inputs.english_stop_words(spark, data_dir))
+def _lines_and_stop_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    lines = chunks.assign_chunks(_lines(spark, data_dir, "text"), ["line_id"])
+    return lines, inputs.english_stop_words(spark, data_dir)

@@ -17,7 +17,12 @@ from topicloom.sources.tables import read_table
 def vectorize_stored_files(
     spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = jobs.INPUT_PREFIX
 ) -> DataFrame:
-    """Put the current files into a folder and store a vector for each line of each bucket's input."""
+    """Unpack the upload log into a folder of files and vectorize one input file per bucket.
+
+    A bucket's input is its first file by name under ``prefix``. Every five of its lines get a topic
+    model of their own, and every line a row with its ``line_no`` and ``vector``. Buckets that have no
+    input, or none that decodes, are listed in ``<output>/problems``.
+    """
     folder = output_folder(spark, output, "vectorize_stored_files")
     root = _put_current_files(spark, data_dir, folder)
     return jobs.vectorize_buckets(spark, root, prefix, folder, inputs.english_stop_words(spark, data_dir))
@@ -26,7 +31,11 @@ def vectorize_stored_files(
 def stage_and_vectorize(
     spark: SparkSession, data_dir: str, output: str | None = None, staging: str | None = None
 ) -> DataFrame:
-    """Store all sentences as one text, replacing any earlier copy, and vectorize what was stored."""
+    """Write the whole table of lines out as text, then vectorize that text five lines at a time.
+
+    The text goes to ``staging``, by default ``<output>/input``, and supersedes what was there. Rows
+    describe the lines as read back, so a line feed inside a sentence yields two of them.
+    """
     folder = output_folder(spark, output, "stage_and_vectorize")
     staging = staging or f"{folder}/input"
     jobs.stage_lines(read_table(spark, data_dir, "corpus_lines"), staging)
@@ -34,7 +43,10 @@ def stage_and_vectorize(
 
 
 def upload_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the uploads to a file store, load by load, and describe what it then holds."""
+    """Replay the upload log into a file store in a few loads, keeping the newest bytes per name.
+
+    Returns each file's winning upload with the size and SHA-256 of the bytes actually stored.
+    """
     store = buckets.FileStore(spark, output_folder(spark, output, "upload_files"))
     for load in inputs.in_loads(read_table(spark, data_dir, "stored_files"), "upload_id"):
         store.upload(load)
@@ -42,7 +54,11 @@ def upload_files(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def refresh_file_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store vectors for the old uploads, then merge in the files that new uploads add or replace."""
+    """Build a vector table from the uploads before the cutoff and bring it up to date with the rest.
+
+    Only files with a newer upload are vectorized again. Returns the table, which holds the lines of
+    all current files that decode; the others are reported in ``<output>/invalid``.
+    """
     folder = output_folder(spark, output, "refresh_file_vectors")
     uploads = read_table(spark, data_dir, "stored_files")
     stop_words = inputs.english_stop_words(spark, data_dir)
@@ -56,7 +72,10 @@ def refresh_file_vectors(spark: SparkSession, data_dir: str, output: str | None
 def list_files(
     spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = jobs.INPUT_PREFIX
 ) -> DataFrame:
-    """Put the current files into a folder and list those with a prefix, by name within a bucket."""
+    """Unpack the upload log into a folder and list the files whose names begin with ``prefix``.
+
+    ``pos`` is a file's place by name among its bucket's matches. Empty and hidden files count too.
+    """
     root = _put_current_files(spark, data_dir, output_folder(spark, output, "list_files"))
     files = checkpoint(buckets.list_files(spark, root, prefix).drop("path"))
     numbered = number_rows(files, ["object_name"], "pos", ["bucket_name"])
@@ -64,7 +83,10 @@ def list_files(
 
 
 def first_file(spark: SparkSession, data_dir: str, prefix: str = jobs.INPUT_PREFIX) -> DataFrame:
-    """The file that a run would take as its input in each bucket, or nulls where it would fail."""
+    """Tell from the upload log alone which file each bucket would give to the vector job.
+
+    A bucket without a candidate still has a row, with ``n_matches`` 0 and nulls.
+    """
     uploads = read_table(spark, data_dir, "stored_files")
     sized = uploads.withColumn("n_bytes", F.length("payload").cast("bigint")).drop("payload")
     chosen = buckets.first_file(buckets.current_files(sized), prefix)
@@ -72,7 +94,10 @@ def first_file(spark: SparkSession, data_dir: str, prefix: str = jobs.INPUT_PREF
 
 
 def read_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Put the current files into a folder and read their lines; invalid files are reported."""
+    """Unpack the upload log into a folder and return every file's numbered lines.
+
+    A file that does not decode is left out whole and reported in ``<output>/invalid``.
+    """
     folder = output_folder(spark, output, "read_lines")
     root = _put_current_files(spark, data_dir, folder)
     files = text.TextFiles(buckets.list_files(spark, root), root, buckets.FILE_KEY)
@@ -81,7 +106,11 @@ def read_lines(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def write_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each source's sentences as ordered text, report where, and read the lines back."""
+    """Export one text per source, in line order, and return its numbered lines as read back.
+
+    Each source's folder is listed in ``<output>/locations``, and rows without text go to
+    ``<output>/set_aside``.
+    """
     folder = output_folder(spark, output, "write_lines")
     lines = read_table(spark, data_dir, "corpus_lines")
     location = jobs.stage_lines(lines, folder, by="source_id")
@@ -93,7 +122,11 @@ def write_lines(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def check_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every current file: whether it decodes, its lines and chunks, and how its lines end."""
+    """Inspect the bytes of each current file, to catch bad input before a run does.
+
+    Gives its size, whether it is UTF-8, its lines, empty lines and chunks, its CRLF endings and
+    whether it starts with a byte-order mark.
+    """
     files = buckets.current_files(text.describe_payloads(read_table(spark, data_dir, "stored_files")))
     n_chunks = F.expr(f"(n_lines + {CHUNK_SIZE - 1}) div {CHUNK_SIZE}").alias("n_chunks")
     facts = ["n_bytes", "is_utf8", "n_lines", "n_empty", n_chunks, "n_crlf", "has_bom"]

@@ -17,36 +17,42 @@ PERCENTS = (10, 25, 50, 75, 90, 99)
 
 
 def field_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the mean of every field, and of the total, over all score sheets."""
+    """Total each score sheet and store the mean of each field, the total among them.
+
+    A mean covers the ``n`` sheets that have the field. Repeated rows each count.
+    """
     return _store_means(_sheets(spark, data_dir), output_folder(spark, output, "field_means"))
 
 
 def field_means_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the mean of every subject, and of the total, for the table with a column per subject."""
+    """Do as :func:`field_means` does, for the table that has a column per subject."""
     return _store_means(_grid(spark, data_dir), output_folder(spark, output, "field_means_wide"))
 
 
 def field_means_from_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the bad messages of the feed and store the field means of the good ones."""
+    """Do as :func:`field_means` does, for the valid records among the feed's distinct messages."""
     folder = output_folder(spark, output, "field_means_from_feed")
     return _store_means(load_score_records(spark, data_dir, folder).where("status = 'ok'"), folder)
 
 
 def load_score_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feed as typed records and a quarantine, and give each message's verdict."""
+    """Parse the feed strictly, storing good records and quarantining the other messages.
+
+    Returns each distinct message's ``status`` and, where that is ``ok``, its ``scores``.
+    """
     feed = read_table(spark, data_dir, "score_feed").select("message_id", "payload")
     folder = output_folder(spark, output, "load_score_records")
     return load_messages(distinct_rows(feed, "message_id"), f"{folder}/messages")
 
 
 def add_row_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score sheet with a field that holds the sum of its scores."""
+    """Give each score sheet its ``total``, both as a column and as a field of its ``scores``."""
     sheets = records.add_row_total(_sheets(spark, data_dir))
     return sheets.select("sheet_id", "scores", F.col("scores")[TOTAL_FIELD].alias("total"))
 
 
 def melt_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of both the sheets and the grid as one long table."""
+    """Flatten the sheets and the grid into one row per score; ``origin`` tells which it came from."""
 
     def melt(rows: DataFrame, origin: str, key: str) -> DataFrame:
         labelled = rows.withColumns({"origin": F.lit(origin), "record_id": F.col(key)})
@@ -57,18 +63,21 @@ def melt_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scores of each field, in rising order, for every school and exam."""
+    """List every score, in rising order, per school, exam and field."""
     groups = ["school_id", "exam_code"]
     return records.group_values(records.melt(_sheets(spark, data_dir), groups), [*groups, "field_name"])
 
 
 def mean_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's field means for every exam."""
+    """Count, sum and average each field and the total per school and exam."""
     return records.field_means(_sheets(spark, data_dir), ["school_id", "exam_code"])
 
 
 def field_means_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field means for each school, each district and everyone together."""
+    """Average each field and the total at three levels: ``school``, ``district`` and ``all``.
+
+    Every level weighs all sheets alike, so a large school counts for more than a small one.
+    """
     per_school = records.field_means(_sheets(spark, data_dir), ["school_id"])
     located = fan_out(per_school, read_table(spark, data_dir, "schools"), ["school_id"], "field_name", "left")
     levels = {"school": ["district", "school_id"], "district": ["district"], "all": []}
@@ -76,7 +85,11 @@ def field_means_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_score_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the score sheets, merge the corrections into them load by load, and read them back."""
+    """Store the score sheets and replay the log of corrections onto them in a few loads.
+
+    Returns every sheet with its final scores and total. Corrections to unknown sheets are kept in
+    ``<output>/unmatched``.
+    """
     table = ScoreTable(spark, output_folder(spark, output, "merge_score_fixes"))
     table.create(_sheets(spark, data_dir))
     for load in inputs.in_loads(read_table(spark, data_dir, "score_fixes"), "fix_id"):
@@ -85,13 +98,16 @@ def merge_score_fixes(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def field_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range, median and standard deviation of every field in every exam."""
-    scores = records.melt(records.add_row_total(_sheets(spark, data_dir)), ["exam_code"])
+    """Give the extremes, exact median and standard deviation of each field and total, per exam."""
+    scores = records.melt_with_total(_sheets(spark, data_dir), ["exam_code"])
     return records.spread_by_key(scores, ["exam_code", "field_name"])
 
 
 def rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet's total with its rank in the exam and in the school."""
+    """Place each sheet's total within its exam, among all pupils and among those of its school.
+
+    Equal totals share a rank, and ``share_below`` is the part of the exam that scored less.
+    """
     columns = ["sheet_id", "exam_code", "school_id", record_total("scores").alias("total")]
     totals = checkpoint(_sheets(spark, data_dir).select(columns).distinct())
     ranked = records.with_standing(totals, ["exam_code"], "total", "in_exam")
@@ -105,13 +121,13 @@ def rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly the scores of any two fields go together."""
+    """Give Pearson's correlation for each two fields that ever appear on the same sheet."""
     return records.field_correlations(_sheets(spark, data_dir))
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of every field and of the total."""
-    scores = records.melt(records.add_row_total(_sheets(spark, data_dir)))
+    """Sketch six percentiles of each field and of the total."""
+    scores = records.melt_with_total(_sheets(spark, data_dir))
     return sketches.score_percentiles(scores, ["field_name"], PERCENTS)
 
 

@@ -17,7 +17,10 @@ from topicloom.streaming.scores import DailyMeans, RunningMeans
 
 
 def stream_vectorize_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Vectorize every upload exactly once, and quarantine those that are not UTF-8."""
+    """Append chunk vectors for each upload that has arrived, including those later replaced.
+
+    An upload that does not decode goes to the quarantine and the stream carries on.
+    """
     folder = output_folder(spark, output, "stream_vectorize_uploads")
     job = UploadVectors(spark, folder, inputs.english_stop_words(spark, data_dir))
     job.start(stream_table(spark, data_dir, "stored_files")).awaitTermination()
@@ -25,21 +28,27 @@ def stream_vectorize_uploads(spark: SparkSession, data_dir: str, output: str | N
 
 
 def stream_field_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the mean of every field and of the total current."""
+    """Update the stored field means with the score sheets that have arrived."""
     job = RunningMeans(spark, output_folder(spark, output, "stream_field_means"))
     job.start(stream_table(spark, data_dir, "score_sheets")).awaitTermination()
     return job.means.read()
 
 
 def stream_daily_field_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep field means per exam day, ignoring redeliveries and setting very late sheets aside."""
+    """Update the stored field means per exam day, counting each sheet once.
+
+    Sheets without a date, or received over 72 hours after the exam, are set aside.
+    """
     job = DailyMeans(spark, output_folder(spark, output, "stream_daily_field_means"))
     job.start(stream_table(spark, data_dir, "score_sheets")).awaitTermination()
     return job.means.read().drop("score_sum")
 
 
 def stream_term_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every term's frequencies and inverse document frequency current."""
+    """Update the stored term frequencies with the lines that have arrived, counting each line once.
+
+    Returns them with the idf that follows from the current number of lines.
+    """
     folder = output_folder(spark, output, "stream_term_counts")
     job = TermCounts(spark, folder, inputs.english_stop_words(spark, data_dir))
     job.start(stream_table(spark, data_dir, "corpus_lines")).awaitTermination()
@@ -47,14 +56,20 @@ def stream_term_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_chunk_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Gather each source's arriving lines into chunks of five."""
+    """Fill each source's chunks of five with the lines that have arrived.
+
+    Returns the finished chunks and those that still wait for lines, told apart by ``is_full``.
+    """
     job = LineChunks(spark, output_folder(spark, output, "stream_chunk_lines"))
     job.start(stream_table(spark, data_dir, "corpus_lines")).awaitTermination()
     return job.read()
 
 
 def stream_project_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give each new document its vector in a model of the old ones, fitted on the first run."""
+    """Append a topic vector for each document that has arrived from the cutoff on.
+
+    The first run fits the model on the earlier documents, and later runs reuse it.
+    """
     folder = output_folder(spark, output, "stream_project_documents")
     try:
         model = TopicModel.load(spark, f"{folder}/model")
@@ -67,7 +82,10 @@ def stream_project_documents(spark: SparkSession, data_dir: str, output: str | N
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert for each new document that matches a saved search under a frozen model."""
+    """Append an alert for each new document and saved search whose cosine is at least 0.1.
+
+    The weights are frozen on the first run, from the documents before the cutoff.
+    """
     folder = output_folder(spark, output, "stream_search_alerts")
     model = AppendTable(spark, f"{folder}/idf", IDF_SCHEMA)
     if not model.loads():

@@ -10,13 +10,13 @@ from topicloom.runtime import checkpoint
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word, clitic and punctuation tokens of every line."""
+    """Cut each distinct line into ``tokens``, with clitics and punctuation standing alone."""
     lines = inputs.distinct_lines(spark, data_dir, "text")
     return lines.select("line_id", tokens.tokenize("text").alias("tokens"))
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens without punctuation at their ends, and how many that changed."""
+    """Trim ASCII marks off each token of the tokenized corpus; ``n_changed`` counts those affected."""
     changed = F.filter("terms", lambda token: tokens.trim_marks(token) != token)
     return inputs.token_documents(spark, data_dir).select(
         "doc_id", tokens.strip_punctuation("terms").alias("tokens"), F.size(changed).alias("n_changed")
@@ -24,40 +24,53 @@ def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Porter stems of every document's tokens."""
+    """Give the Porter ``stems`` of each document of the tokenized corpus, in order."""
     docs = inputs.token_documents(spark, data_dir)
     return docs.select("doc_id", stemming.stem_tokens("terms").alias("stems"))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens without stop words and lone symbols, and how many went."""
+    """Filter the tokenized corpus by the English stop list; ``n_removed`` counts what each document lost.
+
+    Single lower-case letters, digits and marks go as well. Matching is exact, case included.
+    """
     kept = tokens.remove_stopwords("terms", inputs.english_stop_words(spark, data_dir))
     docs = inputs.token_documents(spark, data_dir).withColumn("tokens", kept)
     return docs.select("doc_id", "tokens", (F.size("terms") - F.size("tokens")).alias("n_removed"))
 
 
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's terms, as the vector jobs count them."""
+    """Give the ``terms`` of each distinct line exactly as the vector jobs see them."""
     return inputs.line_terms(spark, data_dir)
 
 
 def normalize_terms_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's terms with case folded, none empty, and stop words removed before stemming."""
+    """Give each line's ``terms`` in lower case, none empty and no stop word left.
+
+    This suits new work; :func:`normalize_terms` keeps the behaviour that stored models expect.
+    """
     lines = inputs.distinct_lines(spark, data_dir, "text")
     return terms.clean_terms(lines, inputs.english_stop_words(spark, data_dir))
 
 
 def stem_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many spellings each stem merges, and the commonest one as its readable name."""
+    """Audit the stemmer on the raw documents: how much does each stem lump together?
+
+    Per stem it counts occurrences, spellings and documents. ``top_form``, the commonest spelling, is
+    the word to show people in place of the stem.
+    """
     return terms.stem_families(inputs.raw_documents(spark, data_dir))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's lines, terms and vocabulary, to size its model before fitting it."""
+    """Count each source's lines, terms and vocabulary, to foresee the size of its model.
+
+    ``n_termless`` lines will get no vector, and ``n_once`` terms occur just once in the source.
+    """
     return terms.profile_terms(inputs.line_terms(spark, data_dir, "source_id"), "source_id")
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentences of every raw document, by a boundary model trained on these documents."""
+    """Learn sentence boundaries from the raw documents and split them into numbered sentences."""
     docs = inputs.raw_documents(spark, data_dir)
     return sentences.split_sentences(docs, checkpoint(sentences.fit_boundaries(docs)))

@@ -9,18 +9,24 @@ from topicloom.runtime import checkpoint, output_folder
 
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dense id, a document count and an occurrence count for every term."""
+    """Number the terms of the tokenized corpus from 0, with documents ``df`` and occurrences ``cf``."""
     return dictionary.build_dictionary(inputs.token_documents(spark, data_dir)).drop("first_doc")
 
 
 def prune_dictionary(spark: SparkSession, data_dir: str, min_df: int = 2, max_terms: int = 5000) -> DataFrame:
-    """The most widespread terms, densely renumbered, with the ids they had before."""
+    """Cut the dictionary down to the ``max_terms`` terms that most documents use.
+
+    Terms of fewer than ``min_df`` documents never stay. ``old_id`` translates bags made before.
+    """
     pruned = dictionary.prune_dictionary(build_dictionary(spark, data_dir), min_df, max_terms)
     return pruned.select("term", "term_id", "old_id", "df", "cf")
 
 
 def extend_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the old documents' dictionary, then add the new documents without changing any id."""
+    """Store a dictionary of the documents before the cutoff and grow it by the later ones.
+
+    Ids already handed out stay valid; ``is_new`` marks the terms that got the ids after them.
+    """
     old, new = inputs.old_and_new_documents(spark, data_dir)
     stored = dictionary.StoredDictionary(spark, output_folder(spark, output, "extend_dictionary"))
     stored.add(old, "old")
@@ -29,32 +35,45 @@ def extend_dictionary(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def merge_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a dictionary per collection and map its local ids to shared ones."""
+    """Build one dictionary per collection and give the translation from its ids to corpus-wide ids.
+
+    With it, bags of words that were encoded per collection can be used together.
+    """
     docs = inputs.token_documents(spark, data_dir, "collection_id")
     local = dictionary.build_dictionary(docs, ["collection_id"])
     return dictionary.merge_dictionaries(local, ["collection_id"])
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as counts of its terms' ids."""
+    """Give each document's ``bag`` of term ids and counts, and its number of terms."""
     docs = inputs.token_documents(spark, data_dir)
     bags = dictionary.bag_of_words(docs, dictionary.build_dictionary(docs))
     return bags.withColumn("n_terms", F.aggregate("bag.tf", F.lit(0).cast("bigint"), lambda n, tf: n + tf))
 
 
 def unknown_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By day, how much new text the old documents' dictionary ignores: the sign to refit."""
+    """Measure, for each day from the cutoff on, how much text the earlier dictionary fails to cover.
+
+    A rising ``unknown_share`` says that it is time to refit. ``n_lost`` documents had terms, but none
+    that the dictionary knows.
+    """
     old, new = inputs.old_and_new_documents(spark, data_dir, F.to_date("added_at").alias("added_on"))
     return dictionary.unknown_term_rates(new, checkpoint(dictionary.term_statistics(old)), "added_on")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By day, estimates of that day's vocabulary and of the whole vocabulary so far."""
+    """Sketch how many distinct terms each day brought, and how many there are up to that day.
+
+    The estimates are good to about 1% and cost far less than a dictionary.
+    """
     docs = inputs.token_documents(spark, data_dir, F.to_date("added_at").alias("added_on"))
     return sketches.vocabulary_growth(docs, "added_on")
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """The terms that fill the corpus, and whether the stop list already has them."""
+    """Sketch the terms that make up at least ``share`` of all occurrences.
+
+    Those that are not yet ``is_listed`` as stop words are the candidates for the list.
+    """
     frequent = sketches.frequent_terms(inputs.token_documents(spark, data_dir), share)
     return frequent.withColumn("is_listed", F.col("term").isin(inputs.english_stop_words(spark, data_dir)))

@@ -22,6 +22,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # Members are read as text, which would let "71" pass for 71; so text values are masked first.
     masked = F.regexp_replace(payload, _NEXT_TEXT_VALUE, '$1"text"')
     entries = F.map_entries(F.from_json(masked, "map<string,string>"))
+    by_key = F.sort_array(F.transform(entries, _member))
     members = F.col("_members")
     has_scores = F.forall(members, lambda member: _is_int32(member["value"]))
     status = (
@@ -30,9 +31,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(has_scores, "ok")
         .otherwise("bad_value")
     )
-    scores = F.map_from_entries(members).cast("map<string,bigint>")
+    scores = F.map_from_arrays(members["key"], members["value"]).cast("map<string,bigint>")
     return (
-        messages.withColumn("_members", entries)
+        messages.withColumn("_members", by_key)
         .withColumn("_members", F.filter(members, lambda member, i: _counts(members, member, i)))
         .withColumn("status", status)
         .withColumn("scores", F.when(F.col("status") == "ok", scores))
@@ -64,10 +65,14 @@ def _is_strict_json(payload: Column) -> Column:
     return F.coalesce(payload.rlike(_STRICT_TOKENS) & (in_array == 1) & in_object.isNotNull(), F.lit(False))
 
 
-def _counts(members: Column, member: Column, place: Column) -> Column:
-    """Whether a member is the last with its key and is not null."""
-    later_keys = F.slice(members["key"], place + 2, F.size(members))
-    return member["value"].isNotNull() & ~F.array_contains(later_keys, member["key"])
+def _member(entry: Column, place: Column) -> Column:
+    return F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value"))
+
+
+def _counts(members: Column, member: Column, index: Column) -> Column:
+    """Whether one of the members, sorted by key and place, is the last with its key and not null."""
+    is_repeated = F.get(members, index + 1)["key"].eqNullSafe(member["key"])
+    return member["value"].isNotNull() & ~is_repeated
 
 
 def _is_int32(text: Column) -> Column:

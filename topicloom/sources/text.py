@@ -1,8 +1,8 @@
 """Line-oriented UTF-8 text, read and written without changing a byte.
 
-Only line feeds split: n of them give n + 1 lines, so a final one adds an empty line and an empty
-file has one line. Carriage returns and a byte-order mark stay. Spark's text reader keeps to none
-of this, so files are read here in byte ranges, each by its own task.
+A file's lines are what ``text.split("\\n")`` gives: there is always at least one, the last is empty
+if the file ends in a line feed, and no other character is special. Spark's text reader drops that
+last line and a leading byte-order mark, so files are read here in byte ranges that tasks share.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from topicloom.sources.files import open_folder, qualified, walk
 from topicloom.sources.loads import LoadFolder
 
 RANGE_SETTING = "spark.topicloom.rangeBytes"
-DEFAULT_RANGE_BYTES = 4 << 20
+DEFAULT_RANGE_BYTES = 16 << 20
 
 _BATCH_BYTES = 32 << 20
 _LOOKAHEAD_BYTES = 64 << 10
@@ -102,12 +102,12 @@ def payload_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
 def describe_payloads(files: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``n_bytes, is_utf8, n_lines, n_empty, n_crlf, has_bom``."""
     payload = F.col("payload")
-    empty_lines = F.regexp_count(_as_characters(payload), F.lit(r"(?<![^\n])(?![^\n])"))
+    lines = F.split(F.decode(payload, "ISO-8859-1"), "\n", -1)
     facts = {
         "n_bytes": F.length(payload).cast("bigint"),
         "is_utf8": is_utf8(payload),
         "n_lines": _count_bytes(payload, "\n") + 1,
-        "n_empty": empty_lines.cast("bigint"),
+        "n_empty": _count_bytes(payload, "\n") + 1 - F.size(F.array_remove(lines, "")),
         "n_crlf": _count_bytes(payload, "\r\n"),
         "has_bom": F.substring(payload, 1, 3) == F.lit(b"\xef\xbb\xbf"),
     }
@@ -180,10 +180,7 @@ def _split_lines(payload: Column) -> Column:
     return F.split(payload.cast("string"), "\n", -1)
 
 
-def _as_characters(payload: Column) -> Column:
-    """One character per byte, so that patterns work on invalid UTF-8 too."""
-    return F.decode(payload, "ISO-8859-1")
-
-
 def _count_bytes(payload: Column, sequence: str) -> Column:
-    return F.regexp_count(_as_characters(payload), F.lit(sequence)).cast("bigint")
+    """``replace`` compares bytes, so this also holds for invalid UTF-8."""
+    without = F.replace(payload.cast("string"), F.lit(sequence))
+    return ((F.length(payload) - F.octet_length(without)) / len(sequence)).cast("bigint")

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.operators.chunk_lsi import VECTOR_SCHEMA
 from topicloom.operators.chunks import CHUNK_SIZE
-from topicloom.operators.dictionary import term_mentions
 from topicloom.operators.file_vectors import vectorize_payloads
 from topicloom.operators.ordering import running_sum
 from topicloom.operators.terms import normalize_terms
-from topicloom.operators.tfidf import idf
+from topicloom.operators.tfidf import idf, term_counts
 from topicloom.runtime import checkpoint
 from topicloom.sources.loads import AppendTable, KeyedTable
 from topicloom.sources.tables import SCHEMAS
@@ -54,7 +53,7 @@ class TermCounts:
         """Count each ``line_id`` of a stream of lines once."""
         fresh = normalize_terms(first_deliveries(lines.select("line_id", "text"), "line_id"), self.stop_words)
         marked = fresh.select(F.array_append("terms", F.lit(None).cast("string")).alias("terms"))
-        counts = term_mentions(marked).groupBy("term").agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+        counts = term_counts(marked).groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
         return keep_current(counts, self.counts, self.output, interval)
 
     def read(self) -> DataFrame:
