@@ -11,11 +11,13 @@ from topicloom.runtime import output_folder, shared_folder
 
 def test_vectorizing_an_ordinary_folder(spark, tmp_path):
     (tmp_path / "in" / "bucket").mkdir(parents=True)
+    (tmp_path / "in" / "unused").mkdir()
     (tmp_path / "in" / "bucket" / "notes.txt").write_text("Quiet ponds gather leaves.\n")
     places = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
     cli.main(["vectorize_folder", *places, "--prefix", "notes"])
     rows = rows_by(spark.read.parquet(f"{tmp_path}/out/vectors"), "line_no")
     assert [row["vector"] for row in rows] == [[{"topic": 0, "value": pytest.approx(1)}], []]
+    assert spark.read.parquet(f"{tmp_path}/out/problems").collect() == [("unused", None, "no_input")]
 
 
 def test_a_report_is_written_with_its_options(spark, awkward_dir, tmp_path):

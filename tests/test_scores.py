@@ -1,11 +1,16 @@
 """Totals, rounding and message parsing."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import PAYLOADS
 from topicloom.functions.scores import rounded_mean
 from topicloom.operators import records
 from topicloom.plans import scores
+from topicloom.sources.feed import parse_messages
 from topicloom.sources.tables import from_records
 
 
@@ -44,3 +49,30 @@ def test_bad_messages_are_quarantined_with_their_payload(spark, awkward_dir, tmp
     reasons = dict(quarantine.select("payload", "status").collect())
     assert quarantine.count() == verdicts.where("status != 'ok'").count()
     assert [reasons[p] for p in ("{'a': 1}", "42", '{"a": "71"}')] == ["not_json", "not_object", "bad_value"]
+
+
+def python_verdict(payload):
+    try:
+        value = json.loads(payload, parse_constant=int)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(value, dict):
+        return "not_object", None
+    given = {key: score for key, score in value.items() if score is not None}
+    if all(type(score) is int and -(2**31) <= score < 2**31 for score in given.values()):
+        return "ok", given
+    return "bad_value", None
+
+
+def test_verdicts_equal_those_of_pythons_parser_on_damaged_messages(spark):
+    # The damage is made up for the test: random pieces are spliced into known messages.
+    rng = random.Random(0)
+    pieces = ["", *'{}[]:,"\\ \n\x0c-0.e1', '"a"', "null", ', "a": 7', "\\u0041", "é", "Infinity"]
+    payloads = []
+    for payload in rng.choices(PAYLOADS[1:], k=20_000):
+        for _ in range(rng.randrange(3)):
+            cut = rng.randrange(len(payload) + 1)
+            payload = payload[:cut] + rng.choice(pieces) + payload[cut + rng.randrange(2) :]
+        payloads.append((payload,))
+    for row in parse_messages(spark.createDataFrame(payloads, ["payload"])).collect():
+        assert (row.status, row.scores) == python_verdict(row.payload), row.payload

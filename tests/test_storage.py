@@ -130,3 +130,5 @@ def test_a_vector_table_computes_only_changed_files(spark, tmp_path):
     assert sorted(table.read().select("upload_id", "line_no").collect()) == [(1, 0), (5, 0)]
     assert table.vectors.read_with_load().where("load > 0").select("upload_id").collect() == [(5,)]
     assert table.invalid().collect() == [("b", "bad", 6)]
+    table.compact()
+    assert table.vectors.read().count() == table.read().count() == 2

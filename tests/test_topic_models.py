@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.awkward import CUTOFF
 from tests.brute_force import ExactModel, dense, token_rows, truncated_svd, unit
 from tests.support import grouped, read_rows, rows_by
-from topicloom.operators import lsi, svd, term_sketch, topic_space
+from topicloom.operators import lsi, svd_pass, term_sketch, topic_space
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import streams, topics
 
@@ -216,7 +216,7 @@ def test_topics_outside_the_heaviest_terms_are_found(spark, monkeypatch, heavy_t
 
 @pytest.mark.parametrize("block_size", [10_000, 400_000], ids=["many blocks", "one block"])
 def test_groups_too_large_to_solve_exactly(spark, configure, monkeypatch, block_size):
-    monkeypatch.setattr(svd, "DIRECTLY_SUMMED_TASKS", 1)
+    monkeypatch.setattr(svd_pass, "DIRECTLY_SUMMED_TASKS", 1)
     configure(BLOCK_SIZE_SETTING, block_size)
     corpora = {7: themed_corpus(1500), -1: themed_corpus(1300, seed=1), 3: [["same", "line"]] * 1300}
     rows = [(10_000 * group + i, group, terms) for group in corpora for i, terms in enumerate(corpora[group])]

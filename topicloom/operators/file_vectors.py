@@ -1,5 +1,6 @@
 """A stored table of line vectors that follows the files as they are replaced."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,13 @@ from topicloom.sources.buckets import FILE_KEY, newer_uploads
 from topicloom.sources.loads import AppendTable, KeyedTable
 from topicloom.sources.text import is_utf8, payload_lines
 
-_VECTORS = f"bucket_name string, object_name string, line_no bigint, upload_id bigint, {VECTOR_SCHEMA}"
+_VECTORS = (
+    "bucket_name string, object_name string, line_no bigint, upload_id bigint, "
+    f"{VECTOR_SCHEMA}, merge_id string"
+)
 _CATALOG = (
     "bucket_name string, object_name string, upload_id bigint, uploaded_at timestamp_ntz, "
-    "n_bytes int, is_utf8 boolean, vector_load bigint"
+    "n_bytes int, is_utf8 boolean, merge_id string"
 )
 
 
@@ -30,7 +34,7 @@ class FileVectorTable:
 
     A merge writes vectors for the changed files alone and then points the catalog at them. That
     last step adds the new rows and deletes the replaced files' old rows at once, without
-    rewriting the vectors of any other file.
+    rewriting the vectors of any other file. :meth:`compact` also sheds their storage.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,20 +46,26 @@ class FileVectorTable:
         changed = checkpoint(newer_uploads(uploads, self.catalog.read()))
         if changed.isEmpty():
             return
-        load = self.vectors.append(vectorize_payloads(changed, stop_words, [*FILE_KEY, "upload_id"]))
-        state = {
-            "n_bytes": F.length("payload"),
-            "is_utf8": is_utf8(F.col("payload")),
-            "vector_load": F.lit(load.number).cast("bigint"),
-        }
-        self.catalog.upsert(changed.withColumns(state))
+        merge_id = F.lit(uuid.uuid4().hex)
+        vectors = vectorize_payloads(changed, stop_words, [*FILE_KEY, "upload_id"])
+        self.vectors.append(vectors.withColumn("merge_id", merge_id))
+        state = {"n_bytes": F.length("payload"), "is_utf8": is_utf8(F.col("payload")), "merge_id": merge_id}
+        if self.catalog.upsert(changed.withColumns(state)).is_full:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table without its deleted rows. Merges do this whenever the catalog does."""
+        self.vectors.replace(self._current())
 
     def read(self) -> DataFrame:
         """The vectors of the current files."""
-        current = self.catalog.read().select("upload_id", F.col("vector_load").alias("load"), "n_bytes")
-        rows = lookup(self.vectors.read_with_load(), checkpoint(current), ["upload_id", "load"], "n_bytes")
-        return rows.select(self.vectors.schema.names)
+        return self._current().drop("merge_id")
 
     def invalid(self) -> DataFrame:
         """The current files that have no rows because they are not valid UTF-8."""
         return self.catalog.read().where(~F.col("is_utf8")).select(*FILE_KEY, "upload_id")
+
+    def _current(self) -> DataFrame:
+        files = checkpoint(self.catalog.read().select("upload_id", "merge_id", "n_bytes"))
+        rows = lookup(self.vectors.read(), files, ["upload_id", "merge_id"], "n_bytes")
+        return rows.select(self.vectors.schema.names)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from topicloom.runtime import checkpoint, shuffle_width
+from topicloom.runtime import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -14,7 +14,6 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # Outside the most frequent keys, no key can match more than one row in HOT_KEYS. Keys that turn
 # hot only after their frequencies were frozen are left to Spark's adaptive skew join.
 HOT_KEYS = 100_000
-HOT_ROW_BYTES = 512
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -42,9 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str)
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on)
-    hot_keys = min(HOT_KEYS, broadcast_limit(table) // HOT_ROW_BYTES)
-    short = table.where(_row_bytes(table) <= HOT_ROW_BYTES)
-    hot = F.broadcast(checkpoint(short.orderBy(F.desc(frequency), *on).limit(hot_keys)))
+    hot = F.broadcast(table.where(F.col(frequency) > _hot_threshold(table, frequency)))
     # The tail must not end up partitioned like the hot part. Spark 4.1 then skips the next shuffle
     # (spark.sql.unionOutputPartitioning), which gave wrong sums when two lookups were nested.
     tail = rows.join(hot, on, "left_anti").join(table.hint("merge"), on)
@@ -67,6 +64,14 @@ def fan_out(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_threshold(table: DataFrame, frequency: str) -> int:
+    """A frequency above which there are at most ``HOT_KEYS`` rows, and they fit a broadcast."""
+    sizes = table.select(frequency, _row_bytes(table).alias("_bytes"))
+    top = sizes.orderBy(F.desc(frequency)).limit(HOT_KEYS).toArrow()
+    n_fitting = (top["_bytes"].to_numpy().cumsum() <= broadcast_limit(table)).sum()
+    return top[frequency][min(n_fitting, len(top) - 1)].as_py()
+
+
 def _row_bytes(table: DataFrame) -> Column:
     sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return sum(sizes, F.lit(8).cast("bigint"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.arrays import Batches, from_matrix, to_matrix, top_columns, whole
+from topicloom.functions.arrays import Batches, to_matrix, top_columns, whole
 from topicloom.functions.topics import unit_rows
 from topicloom.operators.joins import fan_out
 from topicloom.operators.lsi import TopicModel
@@ -29,12 +29,20 @@ UNSETTLED_SHARE = 0.01
 MAX_ADJUSTMENTS = 100
 
 
-def nearest(probes: DataFrame, probe_key: str, items: DataFrame, item_key: str, count: int) -> DataFrame:
+def nearest(
+    probes: DataFrame,
+    probe_key: str,
+    items: DataFrame,
+    item_key: str,
+    count: int,
+    scale: np.ndarray | float = 1.0,
+) -> DataFrame:
     """The ``count`` items with the highest cosine ``score`` for each probe, with their ``rank``.
 
-    Items are scanned where they lie, and only each batch's best leave the task.
+    Items are scanned where they lie, and only each batch's best leave the task. ``scale``
+    stretches the topics of both sides before they are compared.
     """
-    best = _scan(probes, probe_key, items, item_key, lambda scores: top_columns(scores, count))
+    best = _scan(probes, probe_key, items, item_key, lambda scores: top_columns(scores, count), scale)
     ranked = top_per_group(best, [probe_key], [F.desc("score"), item_key], count)
     return ranked.select(probe_key, "rank", item_key, "score")
 
@@ -44,15 +52,10 @@ def related_terms(model: TopicModel, terms: DataFrame, count: int) -> DataFrame:
 
     A term's vector holds its loadings times the topics' sigmas.
     """
-    sigmas = model.sigmas
-
-    def scale(loadings: pa.Array) -> pa.Array:
-        return from_matrix(unit_rows(to_matrix(loadings) * sigmas))
-
-    direction = F.arrow_udf(scale, "array<double>")("loadings").alias("direction")
-    probes = fan_out(model.terms, terms, ["term"], "term").select("term", direction)
-    items = model.terms.select(F.col("term").alias("other_term"), direction)
-    others = nearest(probes, "term", items, "other_term", count + 1).where("term != other_term")
+    vectors = model.terms.selectExpr("term", "loadings AS direction")
+    probes = fan_out(vectors, terms, ["term"], "term")
+    items = vectors.withColumnRenamed("term", "other_term")
+    others = nearest(probes, "term", items, "other_term", count + 1, model.sigmas).where("term != other_term")
     return top_per_group(others, ["term"], [F.desc("score"), "other_term"], count)
 
 
@@ -139,6 +142,7 @@ def _scan(
     items: DataFrame,
     item_key: str,
     pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    scale: np.ndarray | float = 1.0,
 ) -> DataFrame:
     """The pairs that ``pick`` chooses from the probe-by-item cosines of each batch of items."""
     probes = checkpoint(probes.select(probe_key, "direction"))
@@ -152,7 +156,7 @@ def _scan(
         on_page = F.pmod(F.xxhash64(probe_key), F.lit(n_pages)) == number
         page = probes.where(on_page).toArrow().sort_by(probe_key)
         shared = items.sparkSession.sparkContext.broadcast(
-            (whole(page[probe_key]), unit_rows(to_matrix(page["direction"])))
+            (whole(page[probe_key]), unit_rows(to_matrix(page["direction"]) * scale))
         )
 
         def compare(batches: Batches) -> Batches:
@@ -160,7 +164,7 @@ def _scan(
             for batch in batches:
                 if len(keys) and len(batch):
                     batch = batch.sort_by(item_key)
-                    scores = _cosines(directions, to_matrix(batch["direction"]))
+                    scores = _cosines(directions, unit_rows(to_matrix(batch["direction"]) * scale))
                     rows, columns = pick(scores)
                     chosen = [keys.take(rows), batch[item_key].take(columns), scores[rows, columns]]
                     yield pa.record_batch(chosen, schema.names)

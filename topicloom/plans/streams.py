@@ -1,6 +1,7 @@
 """The streams, run over all files that have arrived.
 
-Running a plan again with the same ``output`` resumes it and takes in only the new files.
+Running a plan again with the same ``output`` resumes it and takes in only the new files. With an
+``interval`` such as ``"1 minute"`` a plan does not return but keeps looking for more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,56 +17,68 @@ from topicloom.streaming.lines import LineChunks, TermCounts, UploadVectors
 from topicloom.streaming.scores import DailyMeans, RunningMeans
 
 
-def stream_vectorize_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vectorize_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append chunk vectors for each upload that has arrived, including those later replaced.
 
     An upload that does not decode goes to the quarantine and the stream carries on.
     """
     folder = output_folder(spark, output, "stream_vectorize_uploads")
     job = UploadVectors(spark, folder, inputs.english_stop_words(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "stored_files")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "stored_files"), interval).awaitTermination()
     return job.vectors.read()
 
 
-def stream_field_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_field_means(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Update the stored field means with the score sheets that have arrived."""
     job = RunningMeans(spark, output_folder(spark, output, "stream_field_means"))
-    job.start(stream_table(spark, data_dir, "score_sheets")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "score_sheets"), interval).awaitTermination()
     return job.means.read()
 
 
-def stream_daily_field_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_field_means(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Update the stored field means per exam day, counting each sheet once.
 
     Sheets without a date, or received over 72 hours after the exam, are set aside.
     """
     job = DailyMeans(spark, output_folder(spark, output, "stream_daily_field_means"))
-    job.start(stream_table(spark, data_dir, "score_sheets")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "score_sheets"), interval).awaitTermination()
     return job.means.read().drop("score_sum")
 
 
-def stream_term_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_term_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Update the stored term frequencies with the lines that have arrived, counting each line once.
 
     Returns them with the idf that follows from the current number of lines.
     """
     folder = output_folder(spark, output, "stream_term_counts")
     job = TermCounts(spark, folder, inputs.english_stop_words(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "corpus_lines")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "corpus_lines"), interval).awaitTermination()
     return job.read()
 
 
-def stream_chunk_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_chunk_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Fill each source's chunks of five with the lines that have arrived.
 
     Returns the finished chunks and those that still wait for lines, told apart by ``is_full``.
     """
     job = LineChunks(spark, output_folder(spark, output, "stream_chunk_lines"))
-    job.start(stream_table(spark, data_dir, "corpus_lines")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "corpus_lines"), interval).awaitTermination()
     return job.read()
 
 
-def stream_project_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_project_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append a topic vector for each document that has arrived from the cutoff on.
 
     The first run fits the model on the earlier documents, and later runs reuse it.
@@ -77,11 +90,13 @@ def stream_project_documents(spark: SparkSession, data_dir: str, output: str | N
         old, _ = inputs.old_and_new_documents(spark, data_dir)
         model = fit_lsi(old).save(f"{folder}/model")
     job = DocumentVectors(spark, folder, model)
-    job.start(_new_documents(spark, data_dir)).awaitTermination()
+    job.start(_new_documents(spark, data_dir), interval).awaitTermination()
     return job.vectors.read()
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append an alert for each new document and saved search whose cosine is at least 0.1.
 
     The weights are frozen on the first run, from the documents before the cutoff.
@@ -93,7 +108,7 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None
         model.replace(fit_idf(old))
     idf = model.read()
     job = SearchAlerts(spark, folder, idf, inputs.search_weights(spark, data_dir, idf))
-    job.start(_new_documents(spark, data_dir)).awaitTermination()
+    job.start(_new_documents(spark, data_dir), interval).awaitTermination()
     return job.alerts.read()
 
 

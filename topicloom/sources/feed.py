@@ -16,7 +16,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add a ``status`` to each ``payload`` and, if that is ``ok``, its non-null ``scores``.
 
     The other verdicts are ``not_json``, ``not_object`` and ``bad_value``, the last for a member
-    that is neither null nor a plain 32-bit integer. Of a repeated key only the last value counts.
+    that is neither null nor a plain 32-bit integer. If a key repeats, its last value stands.
+    Spark's parser also refuses, as ``not_json``, nesting or numbers beyond 1000 levels or digits.
     """
     payload = F.col("payload")
     # Members are read as text, which would let "71" pass for 71; so text values are masked first.

@@ -41,12 +41,15 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def walk(spark: SparkSession, root: str) -> DataFrame:
-    """``path, n_bytes`` of every file under ``root``, with paths relative to it."""
+    """``path, n_bytes`` of every file under ``root``, with paths relative to it.
+
+    Empty folders near the root are listed too, without a size.
+    """
     root = qualified(spark, root)
     entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(null) AS n_bytes")
     for _ in range(FAN_OUT_DEPTH):
         entries = partition_by(_expand_folders(entries, root, recursive=False), "path")
-    return _expand_folders(entries, root, recursive=True).where(F.isnotnull("n_bytes"))
+    return _expand_folders(entries, root, recursive=True)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -93,18 +96,25 @@ def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame
         for batch in batches:
             yield batch.filter(batch["n_bytes"].is_valid()).cast(_ENTRIES)
             folders = batch["path"].filter(batch["n_bytes"].is_null()).to_pylist()
-            found = (
-                {"path": info.path[len(base) :].lstrip("/"), "n_bytes": info.size if info.is_file else None}
-                for folder in folders
-                if folder != _UNFINISHED
-                for info in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-            )
+            found = (entry for folder in folders for entry in _entries(filesystem, base, folder, recursive))
             for rows in batched(found, 10_000):
                 yield pa.RecordBatch.from_pylist(list(rows), _ENTRIES)
 
     return entries.mapInArrow(expand, "path string, n_bytes bigint")
 
 
+def _entries(filesystem: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[dict]:
+    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
+    if folder and not infos:
+        yield {"path": folder}
+    for info in infos:
+        path = info.path[len(base) :].lstrip("/")
+        if info.is_file:
+            yield {"path": path, "n_bytes": info.size}
+        elif not recursive and path != _UNFINISHED:
+            yield {"path": path}
+
+
 def _write_whole(filesystem: fs.FileSystem, base: str, path: str, payload: pa.Buffer) -> None:
     """Object stores publish a file when it is closed; elsewhere it is moved into place."""
     target = draft = f"{base}/{path}"

@@ -7,7 +7,7 @@ intact, and a reader never sees part of a load. One writer at a time is assumed.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,38 +44,44 @@ class LoadFolder:
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/*/_SUCCESS")
-        filesystem = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = [status.getPath().getParent().toString() for status in filesystem.globStatus(pattern)]
-        return sorted(
-            Load(int(name[1]), name[2] == "full", name[3], folder)
-            for folder in folders
-            if (name := _LOAD_NAME.fullmatch(folder.rpartition("/")[2]))
-        )
+        return sorted(self._newest_first())
 
     def live_loads(self) -> list[Load]:
         """The newest full load and those after it."""
-        loads = self.loads()
-        return loads[max((i for i, load in enumerate(loads) if load.is_full), default=0) :]
+        live = []
+        for load in self._newest_first():
+            live.append(load)
+            if load.is_full:
+                break
+        return live[::-1]
 
     def holds(self, label: str) -> bool:
         """Whether a load with this label has been finished."""
-        return any(load.label == label for load in self.loads())
+        return any(self._newest_first(label))
 
     def save(self, writer: DataFrameWriter, label: str = "", is_full: bool = False) -> Load:
         """Run ``writer`` as the next load. A load with a label is written only once."""
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        loads = self.loads()
-        for load in loads:
-            if label and load.label == label:
-                return load
-        number = loads[-1].number + 1 if loads else 0
+        if label and (earlier := next(self._newest_first(label), None)):
+            return earlier
+        number = next((load.number + 1 for load in self._newest_first()), 0)
         kind = "full" if is_full else "part"
         location = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(location)
         return Load(number, is_full, label, location)
 
+    def _newest_first(self, label: str = "*") -> Iterator[Load]:
+        """Finished loads. A stream leaves thousands, so each is inspected only when asked for."""
+        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = path_of(f"{literal_path(self.path)}/*.*.{label}.*")
+        filesystem = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        for status in reversed(filesystem.globStatus(pattern)):
+            folder = status.getPath()
+            name = _LOAD_NAME.fullmatch(folder.getName())
+            if name and filesystem.exists(path_of(folder, "_SUCCESS")):
+                yield Load(int(name[1]), name[2] == "full", name[3], f"{self.path}/{name[0]}")
+
 
 class AppendTable(LoadFolder):
     """A Parquet table that grows by whole loads."""
