@@ -61,7 +61,7 @@ def merge_dictionaries(dictionaries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_term_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the ``term_id`` to ``doc_id, term`` rows, dropping those whose term is unknown."""
+    """Add the ``term_id`` of each row's ``term``, dropping rows whose term is unknown."""
     ids = dictionary.select("term", "term_id", "df")
     return lookup(rows, ids, ["term"], "df").drop("df")
 
@@ -84,7 +84,7 @@ def bag_of_words(docs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def unknown_term_rates(docs: DataFrame, known: DataFrame, by: str) -> DataFrame:
-    """How much of each ``by`` group of documents falls outside the ``known`` ``term, df`` table."""
+    """How much of each ``by`` group of documents falls outside a table of known ``term, df``."""
     counts = term_counts(docs.select("doc_id", by, "terms"))
     hits = lookup(counts, known.select("term", "df"), ["term"], "df")
     sizes = docs.groupBy(by).agg(

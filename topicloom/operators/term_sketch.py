@@ -1,4 +1,4 @@
-"""A stand-in for the weight matrix that has a fixed number of columns, however many terms there are.
+"""A stand-in for the weight matrix whose number of columns is bounded, however many terms there are.
 
 The heaviest terms keep a column each. All others share the remaining columns by hash, with a
 random sign (Weinberger et al., 2009), which preserves the documents' dot products on average.
@@ -24,6 +24,10 @@ from topicloom.runtime import partition_count
 # With 300 topics and their spares, a basis for this many columns takes 33 MB.
 OWN_COLUMNS = 12_288
 SHARED_COLUMNS = 8_192
+# Both counts are widened by these factors while a shared column weighs, on average, more than
+# CROWDING times the term that ranks as high as the last topic.
+WIDENINGS = (1, 2, 4)
+CROWDING = 0.6
 
 _STRIP_ROWS = 32
 
@@ -37,20 +41,29 @@ class TermSketch:
     squares: np.ndarray
 
     @classmethod
-    def fit(cls, masses: DataFrame) -> "TermSketch":
-        """Choose the columns from rows of ``term, mass``."""
+    def fit(cls, masses: DataFrame, n_topics: int) -> "TermSketch":
+        """The narrowest sketch of rows of ``term, mass`` that is fine enough for ``n_topics``."""
+        for factor in WIDENINGS:
+            sketch = cls._of_size(masses, factor * OWN_COLUMNS, factor * SHARED_COLUMNS)
+            own, shared = np.split(sketch.masses, [len(sketch.heavy)])
+            if not len(shared) or shared.mean() <= CROWDING * np.sort(own)[-n_topics:][0]:
+                break
+        return sketch
+
+    @classmethod
+    def _of_size(cls, masses: DataFrame, max_own: int, max_shared: int) -> "TermSketch":
         totals = masses.groupBy(F.xxhash64("term").alias("key")).agg(F.sum("mass").alias("mass"))
-        heaviest = totals.orderBy(F.expr("float(mass)").desc(), "key").limit(OWN_COLUMNS)
-        shared = totals.groupBy(F.expr(f"pmod(key, {SHARED_COLUMNS})")).agg(
+        heaviest = totals.orderBy(F.expr("float(mass)").desc(), "key").limit(max_own)
+        shared = totals.groupBy(F.expr(f"pmod(key, {max_shared})")).agg(
             F.sum("mass"), F.expr("sum(mass * mass)")
         )
         rows = heaviest.selectExpr("*", "double(null) AS square").union(shared).toArrow().sort_by("key")
         key, mass, square = (column.to_numpy() for column in rows.columns)
         own = np.isnan(square)
-        n_shared = SHARED_COLUMNS if own.sum() == OWN_COLUMNS else 0
+        n_shared = max_shared if own.sum() == max_own else 0
 
         def per_column(of_heavy: np.ndarray, of_all: np.ndarray) -> np.ndarray:
-            others = np.bincount(key % SHARED_COLUMNS, np.where(own, -of_heavy, of_all), n_shared)
+            others = np.bincount(key % max_shared, np.where(own, -of_heavy, of_all), n_shared)
             return np.concatenate([of_heavy[own], others[:n_shared].clip(min=0)])
 
         return cls(key[own], per_column(mass, mass), per_column(mass**2, square))

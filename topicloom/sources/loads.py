@@ -116,7 +116,8 @@ class KeyedTable(AppendTable):
     """A table with one row per key. A load holds only changed rows, and the newest row wins.
 
     Once ``max_loads`` loads are live, the next one is written in full, which bounds the cost of
-    reading. Older subfolders are then unused and may be expired by the storage's own rules.
+    reading. Older subfolders are then unused and may be expired by the storage's own rules, once
+    their labels can no longer come again.
     """
 
     def __init__(

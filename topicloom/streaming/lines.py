@@ -85,9 +85,12 @@ class LineChunks:
 
     def read(self) -> DataFrame:
         """``source_id, chunk_id, n_lines, is_full, line_ids`` of the full and unfinished chunks."""
-        full = self.full.read()
+        loads = self.full.loads()
+        if loads and not self.open.holds(loads[-1].label):
+            # That batch stopped between its two writes, so some of its lines are still open.
+            loads.pop()
         unfinished = self.open.read().where(F.size("line_ids") > 0)
-        chunks = full.unionByName(unfinished.join(full, ["source_id", "chunk_id"], "left_anti"))
+        chunks = self.full.read_with_load(loads).drop("load").unionByName(unfinished)
         sizes = ["size(line_ids) AS n_lines", f"size(line_ids) = {self.size:d} AS is_full"]
         return chunks.selectExpr("source_id", "chunk_id", *sizes, "line_ids")
 
