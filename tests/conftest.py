@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import TABLE_SETS, add_rows
-from topicloom.runtime import SESSION_SETTINGS
+from topicloom.runtime import SESSION_SETTINGS, checkpoint
 from topicloom.sources.tables import SCHEMAS
 
 
@@ -68,6 +69,28 @@ def tables(request, folders, configure):
     return folders[request.param]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """Run the plans that a module's selected tests name, several at a time as each mostly waits."""
+
+    def run(plan, tables):
+        session = spark.newSession()
+        for name, value in TABLE_SETS.get(tables, {}).items():
+            session.conf.set(name, value)
+        return checkpoint(plan(session, folders[tables]))
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    cases = [case for case in cases if "result" in case.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+
+
+@pytest.fixture
+def result(request, outcomes, plan, tables):
+    """What the test's ``plan`` returns for its ``tables``."""
+    return outcomes[request.node.name].result()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,11 @@ TINY_LIMITS = {
 TABLE_SETS = {"sample": {}, "awkward": TINY_LIMITS, "empty": {}}
 
 
+def runs(*plans):
+    """Mark a test as taking the ``result`` of each of these plans."""
+    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -7,38 +7,41 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import ExactModel, assert_chunk_vectors, assert_file_vectors
-from tests.support import grouped, read_rows, rows_by
+from tests.support import grouped, read_rows, rows_by, runs
 from topicloom.jobs import ResumableVectorizer
 from topicloom.operators import chunk_lsi
 from topicloom.operators.chunks import assign_chunks
 from topicloom.plans import chunks, files, inputs, streams
 
 
-def test_vectorize_chunks(spark, tables):
+@runs(chunks.vectorize_chunks)
+def test_vectorize_chunks(tables, result):
     lines = brute_force.distinct_lines(tables)
-    rows = rows_by(chunks.vectorize_chunks(spark, tables), "line_id")
+    rows = rows_by(result, "line_id")
     assert [row["line_id"] for row in rows] == [line["line_id"] for line in lines]
     assert_chunk_vectors(rows, [line["terms"] for line in lines])
 
 
-def test_fit_chunk_lsi(spark, tables):
+@runs(chunks.fit_chunk_lsi)
+def test_fit_chunk_lsi(tables, result):
     expected = []
     for chunk_id, chunk in enumerate(batched(brute_force.distinct_lines(tables), 5)):
         model = ExactModel([line["terms"] for line in chunk])
         total = (model.weights**2).sum()
         expected += [(chunk_id, topic, sigma, sigma**2 / total) for topic, sigma in enumerate(model.sigmas)]
-    actual = sorted(chunks.fit_chunk_lsi(spark, tables).collect())
+    actual = sorted(result.collect())
     np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-9)
 
 
-def test_chunk_similarities(spark, tables):
+@runs(chunks.chunk_similarities)
+def test_chunk_similarities(tables, result):
     expected = []
     for chunk_id, chunk in enumerate(batched(brute_force.distinct_lines(tables), 5)):
         vectors = ExactModel([line["terms"] for line in chunk]).vectors
         for (line, a), (other, b) in combinations(zip(chunk, vectors), 2):
             distance = ((a - b) ** 2).sum()
             expected.append((line["line_id"], other["line_id"], chunk_id, distance * (distance >= 1e-6)))
-    actual = sorted(chunks.chunk_similarities(spark, tables).collect())
+    actual = sorted(result.collect())
     np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-9)
 
 
@@ -55,22 +58,23 @@ def test_vectorize_stored_files(spark, tables, tmp_path):
     assert sorted(reported.collect()) == sorted(problems.items())
 
 
-def test_stage_and_vectorize(spark, tables):
+@runs(files.stage_and_vectorize)
+def test_stage_and_vectorize(tables, result):
     lines = sorted(read_rows(tables, "corpus_lines"), key=lambda line: line["line_id"])
     texts = "".join(line["text"] + "\n" for line in lines if line["text"] is not None).split("\n")
-    rows = rows_by(files.stage_and_vectorize(spark, tables), "line_no")
+    rows = rows_by(result, "line_no")
     assert [(row["line_no"], row["n_chars"]) for row in rows] == list(enumerate(map(len, texts)))
     assert_chunk_vectors(rows, brute_force.terms_of(texts, tables))
 
 
-def test_refresh_file_vectors(spark, tables):
-    result = files.refresh_file_vectors(spark, tables)
+@runs(files.refresh_file_vectors)
+def test_refresh_file_vectors(tables, result):
     keys = ["bucket_name", "object_name", "upload_id"]
     assert_file_vectors(result, brute_force.current_files(tables), keys, tables)
 
 
-def test_stream_vectorize_uploads(spark, tables):
-    result = streams.stream_vectorize_uploads(spark, tables)
+@runs(streams.stream_vectorize_uploads)
+def test_stream_vectorize_uploads(tables, result):
     assert_file_vectors(result, read_rows(tables, "stored_files"), ["upload_id"], tables)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import ExactModel, token_rows
-from tests.support import assert_matches_sql, grouped, rows_by, run_sql
+from tests.support import assert_matches_sql, grouped, rows_by, run_sql, runs
 from topicloom.operators import neighbours, sketches
 from topicloom.operators.tfidf import tfidf
 from topicloom.plans import inputs, scores, vocabulary, weights, weights_sql
@@ -30,8 +30,9 @@ def share_of_best(result, data_dir):
     return sum(row["score"] for row in rows) / np.sort(exact, axis=1)[:, -5:].sum() if docs else 1.0
 
 
-def test_approx_related_documents(spark, tables):
-    assert share_of_best(weights.approx_related_documents(spark, tables), tables) >= 0.95
+@runs(weights.approx_related_documents)
+def test_approx_related_documents(tables, result):
+    assert share_of_best(result, tables) >= 0.95
 
 
 def test_a_failed_audit_falls_back_on_the_exact_method(spark, awkward_dir, monkeypatch):
@@ -46,9 +47,10 @@ def test_neighbours_do_not_depend_on_the_tiling(spark, awkward_dir):
     assert_matches_sql(result, weights_sql.RELATED_DOCUMENTS, awkward_dir)
 
 
-def test_approx_vocabulary_size(spark, tables):
+@runs(vocabulary.approx_vocabulary_size)
+def test_approx_vocabulary_size(tables, result):
     days = grouped([{**doc, "day": doc["added_at"].date()} for doc in token_rows(tables)], "day")
-    rows = rows_by(vocabulary.approx_vocabulary_size(spark, tables), "added_on")
+    rows = rows_by(result, "added_on")
     assert [row["added_on"] for row in rows] == sorted(days)
     so_far = set()
     for row in rows:
@@ -58,20 +60,22 @@ def test_approx_vocabulary_size(spark, tables):
         assert (row["day_terms"], row["terms_so_far"]) == pytest.approx((len(today), len(so_far)), rel=0.03)
 
 
-def test_approx_frequent_terms(spark, tables):
+@runs(vocabulary.approx_frequent_terms)
+def test_approx_frequent_terms(spark, tables, result):
     counts = Counter(term for doc in token_rows(tables) for term in doc["terms"])
     total, listed = counts.total(), inputs.english_stop_words(spark, tables)
-    rows = vocabulary.approx_frequent_terms(spark, tables).collect()
+    rows = result.collect()
     assert {row.term for row in rows} >= {term for term, n in counts.items() if n >= 0.001 * total}
     for row in rows:
         assert counts[row.term] >= 0.0005 * total >= abs(row.cf - counts[row.term])
         assert (row.n_total, row.is_listed) == (total, row.term in listed)
 
 
-def test_approx_score_percentiles(spark, tables):
+@runs(scores.approx_score_percentiles)
+def test_approx_score_percentiles(tables, result):
     query = f"WITH {SHEETS} SELECT field_name, list(score) AS scores FROM melted GROUP BY ALL"
     fields = {row["field_name"]: np.array(row["scores"]) for row in run_sql(query, tables).to_pylist()}
-    results = grouped(rows_by(scores.approx_score_percentiles(spark, tables), "pct"), "field_name")
+    results = grouped(rows_by(result, "pct"), "field_name")
     assert set(results) == set(fields)
     for name, rows in results.items():
         values = fields[name]

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.awkward import CUTOFF, awkward_tables
-from tests.support import add_rows, assert_matches_sql, grouped, read_rows, rows_by, run_sql
+from tests.support import add_rows, assert_matches_sql, grouped, read_rows, rows_by, run_sql, runs
 from topicloom.plans import streams, streams_sql
 from topicloom.sources.loads import LoadFolder
 from topicloom.streaming.lines import UploadVectors
@@ -95,8 +95,9 @@ def test_line_chunks(run_with_stops, writes):
     assert_every_line_is_in_one_chunk(result, data_dir)
 
 
-def test_line_chunks_in_one_run(spark, tables):
-    assert_every_line_is_in_one_chunk(streams.stream_chunk_lines(spark, tables), tables)
+@runs(streams.stream_chunk_lines)
+def test_line_chunks_in_one_run(tables, result):
+    assert_every_line_is_in_one_chunk(result, tables)
 
 
 def test_document_vectors_keep_their_model(spark, run_with_stops):

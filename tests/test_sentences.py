@@ -2,7 +2,7 @@
 
 import random
 
-from tests.support import grouped, read_rows, rows_by
+from tests.support import grouped, read_rows, rows_by, runs
 from topicloom.operators.sentences import fit_boundaries, split_sentences
 from topicloom.plans import terms
 from topicloom.runtime import checkpoint
@@ -53,8 +53,9 @@ def test_paragraphs_and_scripts_without_spaces(spark):
     assert sentence_lists(result) == {0: ["A heading", "It goes\non.", "霧だ。", "燈だ。"]}
 
 
-def test_only_white_space_between_sentences_is_lost(spark, tables):
-    found = sentence_lists(terms.split_sentences(spark, tables))
+@runs(terms.split_sentences)
+def test_only_white_space_between_sentences_is_lost(tables, result):
+    found = sentence_lists(result)
     for doc in read_rows(tables, "documents"):
         rest = (doc["text"] or "").lstrip()
         for sentence in found.get(doc["doc_id"], []):

@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.awkward import CUTOFF
 from tests.brute_force import ExactModel, dense, token_rows, truncated_svd, unit
-from tests.support import grouped, read_rows, rows_by
+from tests.support import grouped, read_rows, rows_by, runs
 from topicloom.operators import lsi, svd_pass, term_sketch, topic_space
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import streams, topics
@@ -82,9 +82,10 @@ def test_fit_lsi(spark, tables, tmp_path):
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(len(sigmas)), atol=1e-6)
 
 
-def test_topic_top_terms(spark, tables):
+@runs(topics.topic_top_terms)
+def test_topic_top_terms(tables, result):
     exact = exact_model(tables)
-    lists = grouped(rows_by(topics.topic_top_terms(spark, tables), "topic", "rank"), "topic")
+    lists = grouped(rows_by(result, "topic", "rank"), "topic")
     assert list(lists) == list(range(min(10, len(exact.sigmas))))
     for topic, listed in lists.items():
         assert [row["rank"] for row in listed] == list(range(1, 11))
@@ -96,19 +97,21 @@ def test_topic_top_terms(spark, tables):
             assert np.abs(np.delete(exact.loadings[:, topic], columns)).max() <= np.abs(true).min() + 0.01
 
 
+@runs(topics.vectorize_corpus)
 @pytest.mark.parametrize("tables", ["small sample", "awkward", "empty"], indirect=True)
-def test_vectorize_corpus(spark, tables):
+def test_vectorize_corpus(tables, result):
     lines = brute_force.distinct_lines(tables)
     corpus = [line["terms"] for line in lines]
     exact = ExactModel(corpus)
-    rows = rows_by(topics.vectorize_corpus(spark, tables), "line_id")
+    rows = rows_by(result, "line_id")
     assert [row["line_id"] for row in rows] == [line["line_id"] for line in lines]
     assert_projected(rows, corpus, exact.weights, (exact.sigmas**2).sum(), 0.03)
 
 
-def test_vectorize_by_source(spark, tables):
+@runs(topics.vectorize_by_source)
+def test_vectorize_by_source(tables, result):
     sources = grouped(brute_force.distinct_lines(tables), "source_id")
-    results = grouped(rows_by(topics.vectorize_by_source(spark, tables), "line_id"), "source_id")
+    results = grouped(rows_by(result, "line_id"), "source_id")
     assert set(results) == set(sources)
     for source, lines in sources.items():
         corpus = [line["terms"] for line in lines]
@@ -117,9 +120,10 @@ def test_vectorize_by_source(spark, tables):
         assert_projected(results[source], corpus, exact.weights, (exact.sigmas**2).sum(), 1e-5)
 
 
-def test_apply_lsi(spark, tables):
+@runs(topics.apply_lsi)
+def test_apply_lsi(tables, result):
     exact, docs = exact_model(tables, only_old=True), token_rows(tables)
-    rows = rows_by(topics.apply_lsi(spark, tables), "doc_id")
+    rows = rows_by(result, "doc_id")
     assert [row["doc_id"] for row in rows] == [doc["doc_id"] for doc in docs]
     assert [row["is_new"] for row in rows] == [doc["added_at"] >= CUTOFF for doc in docs]
     for is_new, part in grouped(rows, "is_new").items():
@@ -128,24 +132,27 @@ def test_apply_lsi(spark, tables):
         assert_projected(part, corpus, weights, ((weights @ exact.loadings) ** 2).sum(), 0.03)
 
 
-def test_stream_project_documents(spark, tables):
+@runs(streams.stream_project_documents)
+def test_stream_project_documents(tables, result):
     exact = exact_model(tables, only_old=True)
     new = {doc["doc_id"]: doc["terms"] for doc in token_rows(tables) if doc["added_at"] >= CUTOFF}
-    rows = rows_by(streams.stream_project_documents(spark, tables), "doc_id")
+    rows = rows_by(result, "doc_id")
     assert [row["doc_id"] for row in rows] == list(new)
     weights = exact.weigh(new.values())
     assert_projected(rows, new.values(), weights, ((weights @ exact.loadings) ** 2).sum(), 0.03)
 
 
-def test_update_lsi(spark, tables):
+@runs(topics.update_lsi)
+def test_update_lsi(tables, result):
     docs = token_rows(tables)
     expected, _ = truncated_svd(exact_model(tables, only_old=True).weigh([doc["terms"] for doc in docs]))
-    rows = rows_by(topics.update_lsi(spark, tables), "topic")
+    rows = rows_by(result, "topic")
     assert all(row["n_docs"] == len(docs) for row in rows)
     assert [row["sigma"] for row in rows] == pytest.approx(expected, rel=0.07)
 
 
-def test_search_lsi(spark, tables):
+@runs(topics.search_lsi)
+def test_search_lsi(tables, result):
     exact, searches = exact_model(tables), token_rows(tables, "saved_searches")
     weights = exact.weigh([search["terms"] for search in searches])
     used, found = np.flatnonzero(weights.any(axis=1)), np.flatnonzero(exact.weights.any(axis=1))
@@ -153,11 +160,12 @@ def test_search_lsi(spark, tables):
     docs = token_rows(tables)
     row_of = {searches[i]["search_id"]: n for n, i in enumerate(used)}
     column_of = {docs[i]["doc_id"]: n for n, i in enumerate(found)}
-    rows = rows_by(topics.search_lsi(spark, tables), "search_id", "rank")
+    rows = rows_by(result, "search_id", "rank")
     assert_near_best(rows, "search_id", "doc_id", scores, row_of, column_of)
 
 
-def test_related_terms(spark, tables):
+@runs(topics.related_terms)
+def test_related_terms(tables, result):
     exact = exact_model(tables)
     searched = {term for search in token_rows(tables, "saved_searches") for term in search["terms"]}
     row_of = {term: i for i, term in enumerate(searched & set(exact.terms))}
@@ -165,13 +173,14 @@ def test_related_terms(spark, tables):
     vectors = unit(exact.loadings * exact.sigmas)
     scores = vectors[columns] @ vectors.T
     scores[range(len(columns)), columns] = -np.inf
-    rows = rows_by(topics.related_terms(spark, tables), "term", "rank")
+    rows = rows_by(result, "term", "rank")
     assert_near_best(rows, "term", "other_term", scores, row_of, exact.column)
 
 
-def test_cluster_documents(spark, tables):
+@runs(topics.cluster_documents)
+def test_cluster_documents(tables, result):
     exact = exact_model(tables)
-    rows = rows_by(topics.cluster_documents(spark, tables), "doc_id")
+    rows = rows_by(result, "doc_id")
     for column in ("cluster_id", "score", "direction"):
         assert [row[column] is not None for row in rows] == exact.weights.any(axis=1).tolist()
     members = [row for row in rows if row["direction"]]
@@ -187,13 +196,14 @@ def test_cluster_documents(spark, tables):
         assert len({(*d, i) for d, i in zip(directions, ids)}) == len({tuple(d) for d in directions.round(9)})
 
 
-def test_classify_documents(spark, tables):
+@runs(topics.classify_documents)
+def test_classify_documents(tables, result):
     labels = {row["doc_id"]: row["theme"] for row in read_rows(tables, "doc_labels")}
     docs = token_rows(tables)
     old = [labels.get(doc["doc_id"]) for doc in docs if doc["added_at"] < CUTOFF]
     new = [doc for doc in docs if doc["added_at"] >= CUTOFF]
     themes = sorted(set(old) - {None})
-    rows = rows_by(topics.classify_documents(spark, tables), "doc_id")
+    rows = rows_by(result, "doc_id")
     assert [row["doc_id"] for row in rows] == [doc["doc_id"] for doc in new]
     assert all(row["theme"] == labels.get(row["doc_id"]) for row in rows)
     assert all(row["predicted"] in themes for row in rows)
