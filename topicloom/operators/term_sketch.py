@@ -131,7 +131,7 @@ def with_keys(blocks: DataFrame) -> DataFrame:
 def sum_over_tasks(
     rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, int]
 ) -> np.ndarray:
-    """The matrix of a fixed shape to which ``add`` has added every batch of ``rows``.
+    """The matrix of a fixed shape to which ``add`` has added every batch of stored ``rows``.
 
     There is one running total per core, so the traffic does not grow with the data. The totals
     are cut into strips and summed by a shuffle, and only that sum is collected.

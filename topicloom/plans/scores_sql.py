@@ -33,7 +33,7 @@ members AS (
     SELECT message_id, key, type, try_cast(value::VARCHAR AS INT) AS score
     FROM screened, json_each(body) WHERE json_type(body) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY message_id, key ORDER BY id DESC) = 1),
-judged AS (
+checked AS (
     SELECT message_id, bool_and(type IN ('BIGINT', 'UBIGINT') AND score IS NOT NULL) AS is_fine,
            map_from_entries(list((key, score::BIGINT))) AS found
     FROM members WHERE type <> 'NULL' GROUP BY message_id),
@@ -44,7 +44,7 @@ messages AS (
         WHEN NOT is_fine THEN 'bad_value'
         ELSE 'ok' END AS status,
         CASE WHEN status = 'ok' THEN coalesce(found, map()) END AS scores
-    FROM screened LEFT JOIN judged USING (message_id)
+    FROM screened LEFT JOIN checked USING (message_id)
 )"""
 
 _MEANS = f"SELECT field_name, count(*) AS n, {MEAN} AS mean FROM melted GROUP BY field_name"
