@@ -46,7 +46,8 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming makes the columns new, so that the result can be joined with what it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def shuffle_width(spark: SparkSession) -> int:
