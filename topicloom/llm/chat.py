@@ -117,8 +117,12 @@ def format_conversations(
         .withColumn("tokens", count_tokens(F.col("text")).cast("bigint") + 4)
         .withColumn("end", F.sum("tokens").over(so_far))
         .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if("borrowed").cast("int").alias("n_borrowed"))
-        .withColumn("n_system", F.expr("int(turns[0].role = 'system')"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.count_if("borrowed").cast("int").alias("n_borrowed"),
+            F.bool_or("from_start").alias("from_start"),
+        )
+        .withColumn("n_system", F.expr("int(from_start AND turns[0].role = 'system')"))
     )
     windows = sections.select("conv_id", "section", F.inline(_windows(budget)))
     return _render(windows, template, section_turns).withColumn("over_budget", F.col("n_tokens") > budget.tokens)
@@ -135,9 +139,12 @@ def loss_texts(template: Template = Template()) -> Column:
 
 
 def _in_sections(turns: DataFrame, order: list, history_turns: int, section_turns: int) -> DataFrame:
-    """Add each turn's ``section``, and the ``borrowed`` copies that later sections need as context."""
+    """Add each turn's ``section``, and the ``borrowed`` copies that later sections need as context.
+
+    A section opens with the conversation's first turn if any of its rows is ``from_start``.
+    """
     long = turns.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > section_turns)
-    whole = turns.selectExpr("*", "bigint(0) AS section", "false AS borrowed")
+    whole = turns.selectExpr("*", "bigint(0) AS section", "false AS borrowed", "true AS from_start")
     if not long.count():
         return whole
     long, is_long = broadcast_if_small(checkpoint(long)), F.expr("conv_id <=> long_id")
@@ -146,7 +153,8 @@ def _in_sections(turns: DataFrame, order: list, history_turns: int, section_turn
     split = (
         number_rows(turns.join(long, is_long, "left_semi"), order, "place", ["conv_id"], "total")
         .selectExpr("*", sections)
-        .selectExpr(*turns.columns, "section", f"section > place div {section_turns} AS borrowed")
+        .selectExpr("*", f"section > place div {section_turns} AS borrowed", "place = 0 AS from_start")
+        .drop("place", "total")
     )
     return whole.join(long, is_long, "left_anti").unionByName(split)
 
@@ -170,7 +178,7 @@ def _windows(budget: Budget) -> Column:
         first, history = opening["first"], opening["history"]
         context = F.concat(F.slice(turns, 1, F.least(n_system, first)), F.slice(turns, history + 1, first - history))
         fresh = F.slice(turns, first + 1, F.coalesce(following["first"], F.size(turns)) - first)
-        return F.struct(first.alias("first"), context.alias("context"), fresh.alias("fresh"))
+        return F.struct((first - F.col("n_borrowed")).alias("first"), context.alias("context"), fresh.alias("fresh"))
 
     return F.aggregate(
         F.sequence("n_borrowed", F.size(turns) - 1),
