@@ -18,24 +18,24 @@ import hashlib
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from topicloom.functions.arrays import Batches, list_lengths, lists_of
 from topicloom.llm.rows import one_per_id
 from topicloom.llm.texts import PIECE_BYTES, binary_values, bounded, flat_bytes, offsets_of, pieces, run_starts
-from topicloom.llm.word_cache import CACHED_PIECE_BYTES, WordCache, with_end_id
+from topicloom.llm.tokenizing import TextEncoder
+from topicloom.llm.word_cache import CACHED_PIECE_BYTES, with_end_id
 from topicloom.operators.joins import broadcast_if_small
 from topicloom.operators.ordering import running_sum
 from topicloom.runtime import checkpoint, partition_count, shuffle_width
@@ -120,19 +120,25 @@ def write_token_store(
         raise FileExistsError(f"{folder} already holds a token store")
     filesystem.create_dir(f"{base}/shards")
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    encoder = _Encoder(spark.sparkContext.broadcast(tokenizer), end_id, id_bytes)
+    encoder = TextEncoder(tokenizer_file)
+    id_bytes = 2 if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else 4
+    shared = spark.sparkContext.broadcast(encoder)
+
+    def serialize(batches: Batches) -> Batches:
+        for batch in bounded(batches, CACHED_PIECE_BYTES):
+            ids = with_end_id(shared.value.encode(batch["text"]), end_id)
+            arrays = binary_values(ids.values.to_numpy().astype(f"<u{id_bytes}"), ids.offsets.to_numpy())
+            n_tokens = list_lengths(ids).astype(np.int64)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "array": arrays})
+
     texts = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    dictionary = _train_dictionary(texts, encoder, sample_documents)
+    dictionary = _train_dictionary(texts, serialize, sample_documents)
     _write_file(folder, "dictionary.zdict", dictionary)
 
     def write(batches: Batches) -> Batches:
         header = _header(id_bytes, dictionary)
         task = TaskContext.get().partitionId()
-        for number, shard in enumerate(_compress(encoder.arrays(batches), dictionary, shard_bytes)):
+        for number, shard in enumerate(_compress(serialize(batches), dictionary, shard_bytes)):
             name = f"{task:07d}-{number:05d}-{uuid.uuid4().hex[:12]}.bin"
             frames, offsets = flat_bytes(shard["frame"])
             _write_file(folder, f"shards/{name}", header, frames)
@@ -149,51 +155,9 @@ def write_token_store(
     return TokenStore.open(spark, folder)
 
 
-@dataclass(frozen=True)
-class _Encoder:
-    """Turns texts into serialized id arrays inside a task."""
-
-    tokenizer: Broadcast
-    end_id: int
-    id_bytes: int
-
-    def arrays(self, batches: Batches) -> Batches:
-        """``doc_id, n_tokens, array``. A tokenizer that drops white space gets each distinct word once."""
-        cache = WordCache(self._encode_words)
-        probe = pa.array([_PROBE])
-        by_words = not self.tokenizer.value.encode(" \n", add_special_tokens=False).ids and (
-            self._encode_by_words(probe, cache).equals(self._encode_texts(probe))
-        )
-        for batch in bounded(batches, CACHED_PIECE_BYTES if by_words else PIECE_BYTES):
-            ids = self._encode_by_words(batch["text"], cache) if by_words else self._encode_texts(batch["text"])
-            ids = with_end_id(ids, self.end_id)
-            array = binary_values(ids.values.to_numpy().astype(f"<u{self.id_bytes}"), ids.offsets.to_numpy())
-            n_tokens = list_lengths(ids).astype(np.int64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "array": array})
-
-    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.value.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def _encode_by_words(self, texts: pa.Array, cache: WordCache) -> pa.ListArray:
-        data, offsets = flat_bytes(texts)
-        data = data.replace(b"\n", b" ")
-        is_cut = np.append(True, np.frombuffer(data, np.uint8) == ord(" "))
-        is_cut[offsets] = True
-        return cache.encode(data, np.flatnonzero(is_cut), offsets)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], []
-        for some in batched((word.decode(errors="replace").rstrip(" ") for word in words.to_pylist()), 256):
-            encoding = self.tokenizer.value.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return lists_of(np.concatenate(ids), np.concatenate(counts))
-
-
-def _train_dictionary(texts: DataFrame, encoder: _Encoder, sample_documents: int) -> bytes:
+def _train_dictionary(texts: DataFrame, serialize: Callable[[Batches], Batches], sample_documents: int) -> bytes:
     def sample(batches: Batches) -> Batches:
-        for batch in encoder.arrays(batches):
+        for batch in serialize(batches):
             arrays = [array[:_SAMPLE_BYTES] for array in batch["array"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "array": arrays})
 

@@ -10,11 +10,11 @@ from topicloom.llm.texts import PIECE_BYTES, binary_values
 
 # A lookup costs as much as the cache is large, so texts should come in pieces of about this size.
 CACHED_PIECE_BYTES = 4 * PIECE_BYTES
-_MAX_BYTES = 24 << 20
+_MAX_BYTES = 64 << 20
 
 
 class WordCache:
-    """Remembers the ids of words for one task, and starts afresh when it has grown too large."""
+    """Remembers the ids of words and starts afresh when it has grown too large."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
