@@ -80,17 +80,20 @@ def _suspect_windows(texts: DataFrame, length: int, q: int) -> DataFrame:
 
 
 def _runs_with_bytes(suspects: DataFrame, length: int, q: int) -> DataFrame:
-    """A row for each suspect run, with the ``bytes`` of its windows and its ``anchor``'s offset in them."""
+    """A row for each suspect run, with the ``bytes`` of its windows and its ``anchor``'s offset in them.
+
+    Copies within a batch are dropped at once, so a passage in every document hardly travels.
+    """
 
     def fetch(batches: Batches) -> Batches:
-        for batch in bounded(batches):
+        for batch in bounded(batches, 4 * PIECE_BYTES):
             data, offsets = flat_bytes(batch["text"])
             runs = AnchoredRuns.find(data, offsets, length, q)
             suspect = np.flatnonzero(np.searchsorted(_flat_edges(batch, offsets), runs.starts, "right") % 2)
-            for piece in pieces(runs.counts[suspect] + length, PIECE_BYTES):
+            for piece in pieces(runs.counts[suspect] + length, 4 * PIECE_BYTES):
                 chosen = suspect[piece]
                 starts, rows = runs.starts[chosen], runs.rows[chosen]
-                yield pa.record_batch(
+                found = pa.table(
                     {
                         "bucket": runs.keys[chosen],
                         "anchor": runs.anchors[chosen] - starts,
@@ -99,6 +102,7 @@ def _runs_with_bytes(suspects: DataFrame, length: int, q: int) -> DataFrame:
                         "start": starts - offsets[rows],
                     }
                 )
+                yield from _without_copies(found).to_batches()
 
     return suspects.mapInArrow(fetch, _RUNS)
 
@@ -146,9 +150,7 @@ def _earliest_windows(runs: DataFrame, length: int) -> DataFrame:
     """``doc_id, edges`` of the windows that are the earliest of their kind among the runs."""
 
     def sort(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        kinds = whole(table["bytes"]).dictionary_encode().indices.to_numpy()
-        table = table.take(np.unique(kinds, return_index=True)[1])
+        table = _without_copies(table)
         has_rival = is_repeated(table["bucket"].to_numpy())
         counts = np.diff(flat_bytes(table["bytes"])[1]) - length + 1
         is_earliest = np.repeat(~has_rival, counts)
@@ -163,6 +165,13 @@ def _earliest_windows(runs: DataFrame, length: int) -> DataFrame:
     return _edges(shares.groupBy("share").applyInArrow(sort, "doc_id bigint, start bigint, end bigint"))
 
 
+def _without_copies(runs: pa.Table) -> pa.Table:
+    """The earliest of the runs with equal bytes, in corpus order. No other holds an earliest window."""
+    runs = runs.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    kinds = whole(runs["bytes"]).dictionary_encode().indices.to_numpy()
+    return runs.take(np.unique(kinds, return_index=True)[1])
+
+
 def _first_in_bucket(runs: pa.Table, length: int) -> np.ndarray:
     """For each window of runs that lie in corpus order, whether no equal window precedes it."""
     data, offsets = flat_bytes(runs["bytes"])
