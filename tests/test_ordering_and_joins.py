@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from topicloom.operators import joins
 from topicloom.operators.chunks import assign_chunks, map_chunks
-from topicloom.operators.ordering import running_sum
+from topicloom.operators.ordering import number_rows, running_sum, top_per_group
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -31,6 +31,17 @@ def test_a_dominant_group_is_numbered_by_all_tasks(spark):
     assert max(row.last for row in per_task) == 17_999
 
 
+def test_groups_are_numbered_across_batches_and_ranges(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = spark.range(600).selectExpr("id", "nullif(id % 3, 0) AS key")
+    assert number_rows(rows, ["id"], "place", ["key"]).where("place = id div 3").count() == 600
+
+
+def test_a_long_top_list(spark):
+    top = top_per_group(spark.range(9000).selectExpr("id", "0 AS key"), ["key"], [F.desc("id")], 1500)
+    assert sorted(top.select("rank", "id").collect()) == [(rank, 9000 - rank) for rank in range(1, 1501)]
+
+
 def test_chunks_ignore_gaps_in_ids(spark):
     lines = spark.createDataFrame([(i,) for i in (40, 3, 21, 8, 20, 9)], ["line_id"])
     rows = sorted(assign_chunks(lines, ["line_id"]).collect())
@@ -58,3 +69,20 @@ def test_joins_are_whole_whatever_may_be_broadcast(spark, configure, limit):
     assert sorted(looked_up.collect()) == sorted(rows.join(table, "key").collect())
     fanned = joins.fan_out(rows, table.union(table), ["key"], "id", "left")
     assert sorted(fanned.collect()) == sorted(rows.join(table.union(table), "key", "left").collect())
+
+
+def test_nested_lookups_on_rows_already_partitioned_by_the_key_sum_right(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 0)
+    rows = spark.range(900).selectExpr("id", "if(id < 300, 0, id % 10) AS key").repartition(4, "key")
+    table = rows.groupBy("key").count()
+    once = joins.lookup(rows, table, ["key"], "count").drop("count")
+    twice = joins.lookup(once, table, ["key"], "count").selectExpr("count", "count(*) OVER (PARTITION BY key) AS n")
+    assert twice.where("n = count").count() == twice.count() == 900
+
+
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(4000).selectExpr("id", "if(id < 3600, 0, id) AS key")
+    found = joins.lookup(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"], "n")
+    assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 2400

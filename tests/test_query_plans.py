@@ -58,7 +58,13 @@ def test_chunk_vectors_take_one_shuffle(spark, explain):
 def test_weights_shuffle_on_terms_only_beyond_the_broadcast_limit(spark, awkward_dir, configure, explain):
     assert shuffle_keys(explain(weights.apply_tfidf(spark, awkward_dir))) == ["doc_id"]
     configure(BROADCAST_LIMIT_SETTING, 600)
-    assert "term" in shuffle_keys(explain(weights.apply_tfidf(spark, awkward_dir)))
+    plan = explain(weights.apply_tfidf(spark, awkward_dir))
+    assert "term" in shuffle_keys(plan) and plan.count("FileScan") == 1
+
+
+def test_mapped_chunks_are_numbered_without_a_second_shuffle_of_their_text(spark, awkward_dir, explain):
+    plan = explain(chunks.map_chunks(spark, awkward_dir))
+    assert plan.partition("BroadcastExchange")[0].count("Exchange") == 1
 
 
 def test_field_means_read_one_column_and_aggregate_before_their_shuffle(spark, awkward_dir, explain):

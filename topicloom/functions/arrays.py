@@ -1,6 +1,7 @@
 """Conversions between Arrow columns and NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,25 +52,31 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as binary values, which Spark moves without visiting each number."""
-    offsets = pa.array(np.arange(len(matrix) + 1) * matrix[:1].nbytes, pa.int32())
-    data = pa.py_buffer(np.ascontiguousarray(matrix).reshape(-1).view(np.uint8))
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, offsets.buffers()[1], data])
+def split_bytes(array: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of an array's rows as binary values, which Spark moves without visiting each number."""
+    offsets = pa.array(np.append(0, np.cumsum(lengths)) * array[:1].nbytes, pa.int32())
+    data = pa.py_buffer(np.ascontiguousarray(array).reshape(-1).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], data])
 
 
 def one_value(array: np.ndarray) -> pa.Array:
     """A column of one row that holds all bytes of ``array``."""
-    return to_bytes(array.reshape(1, array.size))
+    return split_bytes(array, np.array([len(array)]))
 
 
-def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The matrix whose rows :func:`to_bytes` packed; there must be at least one."""
+def joined_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in binary values end to end, and how many each value has; a null has none."""
     values = whole(values).cast(pa.binary())
     _, offsets, data = values.buffers()
-    start, end = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
-    numbers = np.frombuffer(data, np.uint8)[start:end].view(dtype)
-    return numbers.reshape(len(values), len(numbers) // len(values))
+    offsets = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    numbers = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return numbers, np.diff(offsets) // numbers.itemsize
+
+
+def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Equally long binary values as the rows of a matrix; there must be at least one."""
+    numbers, lengths = joined_bytes(values, dtype)
+    return numbers.reshape(len(lengths), lengths[0])
 
 
 def add_up(batches: Batches, column: str, dtype: type) -> np.ndarray:
@@ -82,6 +89,38 @@ def in_small_batches(table: pa.Table) -> list[pa.RecordBatch]:
     return table.to_batches(max(len(table) * _SMALL_BATCH_BYTES // max(table.nbytes, 1), 1))
 
 
+def gathered(batches: Batches, n_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in tables of at least ``n_bytes``, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def by_key(batches: Batches, key: Sequence[str]) -> Iterator[tuple[list, Batches]]:
+    """Each run of rows with equal, non-null ``key`` columns, as the key and a stream of batches."""
+
+    def parts() -> Batches:
+        for batch in batches:
+            changes = [run_starts(batch[name].to_numpy(zero_copy_only=False)) for name in key]
+            firsts = np.flatnonzero(np.any(changes, axis=0))
+            yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+    return groupby(parts(), lambda part: [part[name][0].as_py() for name in key])
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for every pair."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -15,15 +15,8 @@ CHUNK_SIZE = 5
 
 def in_chunks(lines: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Add ``chunk_id, pos, chunk_size`` to rows that know their ``line_no`` out of ``n_lines``."""
-    if size < 1:
-        raise ValueError(f"a chunk must hold at least one line, not {size}")
-    chunk_id = F.expr(f"line_no div {size:d}")
-    columns = {
-        "chunk_id": chunk_id,
-        "pos": (F.col("line_no") % size).cast("int"),
-        "chunk_size": F.least(F.col("n_lines") - chunk_id * size, F.lit(size)).cast("int"),
-    }
-    return lines.withColumns(columns).drop("n_lines")
+    chunk_size = F.least(F.col("n_lines") - F.col("chunk_id") * size, F.lit(size)).cast("int")
+    return _with_places(lines, size).withColumn("chunk_size", chunk_size).drop("n_lines")
 
 
 def assign_chunks(
@@ -61,9 +54,15 @@ def map_chunks(
     results = F.arrow_udf(call_per_chunk, ArrayType(result_type))(F.col("_members._value"))
     origin = F.get("_members", "pos")
     return (
-        assign_chunks(values, order_by, size, by)
+        _with_places(number_rows(values, order_by, "line_no", by), size)
         .groupBy(*by, "chunk_id")
         .agg(members)
         .select("*", F.posexplode(results).alias("pos", result))
         .select(*by, "chunk_id", "pos", *[origin[key].alias(key) for key in order_by], result)
     )
+
+
+def _with_places(lines: DataFrame, size: int) -> DataFrame:
+    if size < 1:
+        raise ValueError(f"a chunk must hold at least one line, not {size}")
+    return lines.withColumns({"chunk_id": F.expr(f"line_no div {size:d}"), "pos": F.expr(f"int(line_no % {size:d})")})

@@ -4,16 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from topicloom.runtime import shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.topicloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Outside the most frequent keys, no key can match more than one row in HOT_KEYS. Keys that turn
-# hot only after their frequencies were frozen are left to Spark's adaptive skew join.
-HOT_KEYS = 100_000
+# A key is split until each of its parts has no more than this share of an average task's rows.
+_HOT_SHARE = 0.25
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -22,7 +21,7 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast limit. Its lists and maps must hold only numbers."""
+    """Measure a table against the broadcast limit. Its maps must hold only numbers."""
     size = table.agg(F.sum(_row_bytes(table))).first()[0]
     return (size or 0) <= broadcast_limit(table)
 
@@ -35,17 +34,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
     """Inner-join ``rows`` with a stored or checkpointed ``table`` that has one row per key.
 
-    A small table is broadcast. Of a large one, only the rows highest in the ``frequency`` column
-    are: they serve the hot keys in place, and just the long, even tail is shuffled.
+    A small table is broadcast. With a large one, each key is shared among a number of tasks that
+    follows its ``frequency`` among the rows, so only the few hot keys are salted and copied.
     """
     on = list(on)
-    if fits_broadcast(table):
+    n_bytes, n_uses = table.agg(F.sum(_row_bytes(table)), F.sum(F.col(frequency).cast("double"))).first()
+    if (n_bytes or 0) <= broadcast_limit(table):
         return rows.join(F.broadcast(table), on)
-    hot = F.broadcast(table.where(F.col(frequency) > _hot_threshold(table, frequency)))
-    # The tail must not end up partitioned like the hot part. Spark 4.1 then skips the next shuffle
-    # (spark.sql.unionOutputPartitioning), which gave wrong sums when two lookups were nested.
-    tail = rows.join(hot, on, "left_anti").join(table.hint("merge"), on)
-    return rows.join(hot, on).unionByName(tail)
+    n_parts = shuffle_width(rows.sparkSession) / _HOT_SHARE
+    n_salts = F.greatest(F.ceil(F.col(frequency) * n_parts / (n_uses or 1)), F.lit(1))
+    # Fewer than n_parts keys can have several salts, which bounds this broadcast.
+    hot = F.broadcast(table.where(n_salts > 1).select(*on, n_salts.alias("_salts")))
+    plain = [F.col(f"`{name}`") for name, kind in rows.dtypes if "<" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.coalesce("_salts", F.lit(1)))
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
 def fan_out(
@@ -64,14 +68,6 @@ def fan_out(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_threshold(table: DataFrame, frequency: str) -> int:
-    """A frequency above which there are at most ``HOT_KEYS`` rows, and they fit a broadcast."""
-    sizes = table.select(frequency, _row_bytes(table).alias("_bytes"))
-    top = sizes.orderBy(F.desc(frequency)).limit(HOT_KEYS).toArrow()
-    n_fitting = (top["_bytes"].to_numpy().cumsum() <= broadcast_limit(table)).sum()
-    return top[frequency][min(n_fitting, len(top) - 1)].as_py()
-
-
 def _row_bytes(table: DataFrame) -> Column:
     sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return sum(sizes, F.lit(8).cast("bigint"))
@@ -80,6 +76,9 @@ def _row_bytes(table: DataFrame) -> Column:
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and not isinstance(kind.elementType, NumericType):
+        items = F.aggregate(value, F.expr("16L"), lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, F.lit(8))
     if isinstance(kind, (ArrayType, MapType)):
         return 16 * (F.greatest(F.size(value), F.lit(0)) + 1).cast("bigint")
     if isinstance(kind, StructType):

@@ -1,17 +1,21 @@
 """Numbering, running sums and per-group picks that never put a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import and_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import run_starts
 from topicloom.runtime import checkpoint, shuffle_width
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
+# The longest top list that Spark, by default, cuts within each task before the shuffle.
+_PUSHED_LIMIT = 1000
 
 
 def number_rows(
@@ -25,8 +29,10 @@ def number_rows(
 
     ``total`` names an extra column for the size of the row's group.
     """
-    if by:
+    if by and total:
         return running_sum(rows, F.lit(1), order_by, name, by, total)
+    if by:
+        return _number_groups(rows, order_by, name, by)
     width = shuffle_width(rows.sparkSession)
     ranged = checkpoint(
         rows.repartitionByRange(width, *order_by)
@@ -75,8 +81,11 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit within each task before the shuffle, so a large group stays cheap.
+    The limit is applied within each task first, so a large group stays cheap.
     """
+    if count > _PUSHED_LIMIT:
+        in_task = F.row_number().over(Window.partitionBy(*by, "rank").orderBy(*order_by))
+        rows = rows.withColumn("rank", F.spark_partition_id()).withColumn("rank", in_task).where(F.col("rank") <= count)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -93,6 +102,28 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(rows.columns)
 
 
+def _number_groups(rows: DataFrame, order_by: Sequence[str | Column], name: str, by: Sequence[str]) -> DataFrame:
+    """Count along the sorted ranges. Unlike a window, this needs no second shuffle."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_group, n_before = None, 0
+        for groups in batches:
+            places = np.arange(len(groups))
+            firsts = np.maximum.accumulate(places * run_starts(groups.dictionary_encode().indices.to_numpy()))
+            numbers = places - firsts + (firsts == 0) * (n_before if groups[0].as_py() == last_group else 0)
+            last_group, n_before = groups[-1].as_py(), numbers[-1] + 1
+            yield pa.array(numbers)
+
+    ranged = checkpoint(
+        rows.repartitionByRange(shuffle_width(rows.sparkSession), *by, *order_by)
+        .sortWithinPartitions(*by, *order_by)
+        .withColumn("_range", F.spark_partition_id())
+    )
+    number = F.arrow_udf(count, "bigint")(F.to_json(F.struct(*by))) + F.coalesce("_earlier", F.lit(0))
+    numbered = _with_carries(ranged, _carries(ranged, F.lit(1), by), by)
+    return numbered.select(*rows.columns, number.alias(name))
+
+
 def _range_offsets(ranged: DataFrame, amount: Column, width: int) -> tuple[Column, Column]:
     """The sum over all earlier ranges and over all ranges; one number per range is collected."""
     sums = np.zeros(width, np.int64)
