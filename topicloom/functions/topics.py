@@ -1,6 +1,6 @@
 """The small dense algebra that all topic models share, and the shape of their vectors."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,25 @@ DISCARDED_SHARE = 1e-3
 NEGLIGIBLE = 1e-9
 # Iterative fits carry this many spare directions, which makes the wanted ones converge sooner.
 SPARE_DIRECTIONS = 100
-POWER_STEPS = 4
+
+# A fit is settled once its topics are this close to being exact. The measure is a topic's residual
+# |Gv - σ²v| / σ² under the true Gram matrix G, which bounds the distance from σ² to an exact value.
+LEADING_TOPICS = 10
+LEADING_RESIDUAL = 0.02
+ANY_RESIDUAL = 0.15
+MEAN_RESIDUAL = 0.07
+MAX_PASSES = 60
+# Successive passes shift the spectrum down by these shares of its least tracked value. Together they
+# damp all that lies below it, much as a Chebyshev polynomial does.
+_SHIFTS = (0.0, 0.5, 0.15, 0.7, 0.3, 0.85)
 
 VECTOR_TYPE = "array<struct<topic:int,value:double>>"
 
 
+class NotSettledError(RuntimeError):
+    """An iterative fit did not reach its tolerance, so it gives no result."""
+
+
 def falling_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and eigenvectors of a Gram matrix or a stack of them."""
     values, vectors = np.linalg.eigh(symmetric)
@@ -37,37 +51,57 @@ def gram(matrix: np.ndarray) -> np.ndarray:
     return precise.T @ precise
 
 
-def inverse_root(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Roots of the eigenvalues that stand out from rounding, and their axes divided by them.
+def start_basis(masses: np.ndarray, n_heavy: int, n_topics: int, seed: int = 0) -> np.ndarray:
+    """Random rows of a first basis, which favour the ``n_heavy`` terms of greatest squared weight."""
+    heavy = np.sort(masses)[-n_heavy:][0].clip(min=1e-30)
+    scales = (masses / heavy).clip(0.15, 1) ** 2.5 / np.sqrt(masses.clip(min=1e-6 * heavy))
+    shape = (len(masses), n_topics + SPARE_DIRECTIONS)
+    basis = np.random.default_rng(seed).random(shape, np.float32) - np.float32(0.5)
+    return basis * scales.astype(np.float32)[:, None]
+
 
-    For the Gram matrix of some columns, the latter is the mix that makes them orthonormal.
+@dataclass(frozen=True)
+class Spectrum:
+    """What one pass of shifted subspace iteration shows about the weights A (Saad, 2011, ch. 5).
+
+    The pass takes a basis V of term space to Y = AV and on to W = AᵀY - shift · V. The best topics
+    in that basis are V · ``axes``, with the singular values ``sigmas``. They are settled if their
+    ``error``, in multiples of the tolerance, is at most 1. If not, the next pass takes the basis
+    W · ``rotation`` and the given ``shift``.
     """
-    squares, axes = falling_eigenpairs(symmetric)
-    roots = np.sqrt(squares[squares > squares[0] * 1e-8])
-    return roots, axes[:, : len(roots)] / roots
 
+    sigmas: np.ndarray
+    axes: np.ndarray
+    error: float
+    rotation: np.ndarray
+    shift: float
 
-def dominant_basis(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, n_topics: int
-) -> np.ndarray:
-    """Orthonormal columns, strongest first, that nearly span a Gram matrix's top eigenvectors.
+    @classmethod
+    def after(cls, number: int, overlap: np.ndarray, energy: np.ndarray, shift: float, n_topics: int) -> "Spectrum":
+        """Judge pass ``number``, counted from 0, by its ``overlap`` YᵀY and its ``energy`` WᵀW."""
+        values, axes = falling_eigenpairs(overlap)
+        is_real = values > values[0] * 1e-10
+        values, axes = values[is_real], axes[:, is_real]
+        energy = axes.T @ energy @ axes
 
-    This is subspace iteration (Halko, Martinsson and Tropp, 2011) from a seeded start that favours
-    the heavy entries of the ``diagonal``. Shifting the spectrum down by half of its smallest
-    tracked value speeds convergence. The matrix itself is only ever used through ``multiply``.
-    """
-    shape = (len(diagonal), min(len(diagonal), n_topics + SPARE_DIRECTIONS))
-    basis = np.random.default_rng(0).standard_normal(shape, np.float32)
-    basis *= (diagonal / diagonal.max()).astype(np.float32)[:, None]
-    shift = 0.0
-    for step in range(POWER_STEPS):
-        image = multiply(basis)
-        image -= np.float32(shift) * basis
-        squares, axes = falling_eigenpairs(gram(image))
-        lengths = np.sqrt(np.maximum(squares, squares[0] * 1e-14))
-        basis = image @ (axes / lengths).astype(np.float32)
-        shift = (lengths[-1] + shift) / 2 if step else 0.0
-    return basis
+        kept = values[: count_kept(values[:n_topics])]
+        residuals = np.sqrt((energy.diagonal()[: len(kept)] - (kept - shift) ** 2).clip(min=0)) / kept
+        error = max(
+            residuals[:LEADING_TOPICS].max() / LEADING_RESIDUAL,
+            residuals.max() / ANY_RESIDUAL,
+            np.average(residuals, weights=kept) / MEAN_RESIDUAL,
+        )
+
+        # The first basis is random, and the one made from it is only roughly orthonormal.
+        error = error if number >= 2 else np.inf
+        lengths = np.sqrt(np.maximum(energy.diagonal(), 1e-15 * energy.max()) if number else values)
+        rotation = axes / lengths @ _whitening(energy / np.outer(lengths, lengths))
+        return cls(np.sqrt(values), axes, error, rotation, _SHIFTS[number % len(_SHIFTS)] * values[-1])
+
+
+def kept_sigmas(sigmas: np.ndarray, n_topics: int) -> np.ndarray:
+    """The first ``n_topics`` singular values, less the trailing ones that hardly matter."""
+    return sigmas[: count_kept(sigmas[:n_topics] ** 2)]
 
 
 def sparse_vectors(coordinates: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
@@ -88,3 +122,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; a negligible row becomes zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
     return matrix / np.where(lengths < NEGLIGIBLE, np.inf, lengths)[:, None]
+
+
+def _whitening(products: np.ndarray) -> np.ndarray:
+    """The mix that makes columns with these dot products orthonormal, dropping dependent ones.
+
+    If there are none, it is the mix that changes the columns least, which keeps rounding small.
+    """
+    squares, axes = falling_eigenpairs(products)
+    is_real = squares > squares[0] * 1e-9
+    mix = axes[:, is_real] / np.sqrt(squares[is_real])
+    return mix @ axes.T if is_real.all() else mix

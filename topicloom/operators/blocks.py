@@ -2,23 +2,34 @@
 
 Joining 300 numbers to every single weight would multiply the data by a hundred. A block instead
 lists its distinct terms once, so whatever is known about a term travels once per block, a common
-term is no hot key, and the multiplication itself happens in NumPy.
+term is no hot key, and the multiplication itself happens in NumPy. The larger a block, the more of
+its weights share a term's trip; those rows stream through the task, so blocks can be large.
 
 A ``scope`` is a set of documents with a model of its own. Documents are dealt out to their
 scope's blocks by a hash of ``doc_id``, so neither a large scope nor many copies crowd a task.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from topicloom.functions.arrays import from_bytes, list_lengths, one_list, one_value, whole, with_columns
+from topicloom.functions.arrays import (
+    Batches,
+    by_key,
+    from_bytes,
+    list_lengths,
+    one_list,
+    one_value,
+    whole,
+    with_columns,
+)
 from topicloom.functions.sparse import SparseRows
 from topicloom.operators.joins import broadcast_if_small, lookup
 from topicloom.operators.tfidf import idf
@@ -26,9 +37,14 @@ from topicloom.runtime import checkpoint, partition_count, shuffle_width
 
 BLOCK_SIZE_SETTING = "spark.topicloom.blockSize"
 # Sizes are counted in terms, and each document adds a few for the dense vector that it will get.
-DEFAULT_BLOCK_SIZE = 400_000
-DOCUMENT_SIZE = 10
-SMALL_BLOCK = 60_000
+DEFAULT_BLOCK_SIZE = 6_000_000
+DOCUMENT_SIZE = 40
+# Small scopes get more blocks than their size demands, to keep cores busy. A fit sends every block its
+# terms in each pass, so it gains less from that than a projection does.
+PROJECTED_BLOCK = 60_000
+FITTED_BLOCK = 130_000
+# A group up to this size is one block, and small enough for a task to hold its whole model.
+LONE_BLOCK = 400_000
 
 _COUNTS = "terms array<string>, dfs array<int>, lengths binary, columns binary, counts binary"
 _ORIGIN = "scope bigint, block int, n_blocks int, n_docs bigint"
@@ -55,42 +71,59 @@ class Block:
         return self.counts().scale_columns(self["idf"].to_numpy() if idf is None else idf).unit_rows()
 
 
-def pack_corpus(docs: DataFrame) -> DataFrame:
+Receiver = Callable[[Block, Batches], Batches]
+
+
+def pack_corpus(docs: DataFrame, small_block: int) -> DataFrame:
     """Checkpoint ``doc_id, terms`` documents as the blocks of a single scope.
 
     Each block lists all its ``docs`` with their other columns, including those without terms.
     """
-    n_docs, n_blocks = docs.agg(*_sizes()).select("n_docs", _block_count(docs, F.col("size"))).first()
+    counted = docs.agg(*_sizes()).select("n_docs", _block_count(docs, small_block))
+    n_docs, n_blocks = counted.first()
     scope = ["bigint(0) AS scope", f"{n_blocks} AS n_blocks", f"bigint({n_docs}) AS n_docs"]
     return _pack(docs.selectExpr("*", *scope), min(n_blocks, shuffle_width(docs.sparkSession)))
 
 
 def pack_groups(docs: DataFrame, by: str) -> DataFrame:
-    """Like :func:`pack_corpus`, with a scope per ``by``. A group that fits one block gets one."""
+    """Like :func:`pack_corpus`, with a scope per ``by``. A small group gets one block."""
     scoped = docs.withColumn("scope", F.col(by).cast("bigint"))
-    size = F.col("size")
-    n_blocks = F.when(size > _block_size(docs), _block_count(docs, size)).otherwise(1)
+    is_large = F.col("size") > min(LONE_BLOCK, _block_size(docs))
+    n_blocks = F.when(is_large, F.greatest(_block_count(docs, FITTED_BLOCK), F.lit(2))).otherwise(1)
     scopes = checkpoint(scoped.groupBy("scope").agg(*_sizes()).withColumn("n_blocks", n_blocks))
     return _pack(lookup(scoped, scopes, ["scope"], "size").drop("size"), shuffle_width(docs.sparkSession))
 
 
 def with_idf(blocks: DataFrame, model: DataFrame) -> DataFrame:
-    """Checkpoint blocks for fitting, with each term's ``idf`` from a ``scope, term, idf`` table.
+    """Checkpoint blocks for fitting, with each term's ``idf`` from a ``scope, term, idf, is_single`` table.
 
-    Also adds each term's ``mass``, the sum of its squared weights in the block, and ``n_weighted``,
-    the number of documents with weights.
+    The single terms of a document, which no other has, make parallel columns. One of them stands for
+    all in a fit, which changes no result: ``leaders`` has each term's stand-in and ``shares`` its part
+    of that column, and under ``scales`` instead of ``idf`` just the stand-ins have weight. Also adds
+    their ``mass``, the sum of squared weights, and ``n_weighted``, the number of documents with weights.
     """
 
-    def weigh(block: Block, rows: pa.Table) -> pa.Table:
-        values = by_column(block, rows, "idf")
-        weights = block.weights(values)
-        mass, n_weighted = one_list(weights.column_squares()), pa.array([np.count_nonzero(weights.lengths)])
-        return with_columns(block.row, idf=one_list(values), mass=mass, n_weighted=n_weighted)
+    def weigh(block: Block, batches: Batches) -> Batches:
+        counts = block.counts()
+        values, is_single = np.zeros(counts.n_columns), np.zeros(counts.n_columns, bool)
+        for rows in batches:
+            places, *facts = rows["found"].flatten().flatten()
+            values[places], is_single[places] = facts
+        leaders, shares = _stand_ins(counts, is_single)
+        scales = values / shares * (leaders == np.arange(len(leaders)))
+        weights = block.weights(scales)
+        lists = {"idf": values, "leaders": leaders, "shares": shares, "scales": scales}
+        columns = {name: one_list(array) for name, array in (lists | {"mass": weights.column_squares()}).items()}
+        yield from with_columns(block.row, **columns, n_weighted=[np.count_nonzero(weights.lengths)]).to_batches()
 
     counts = blocks.drop("docs")
-    added = StructType.fromDDL("idf array<double>, mass array<double>, n_weighted bigint")
-    found = model.select("scope", "term", "idf").join(_wanted_terms(blocks), ["scope", "term"])
-    return checkpoint(_per_block(counts, found, weigh, StructType([*counts.schema, *added])))
+    added = StructType.fromDDL(
+        "idf array<double>, leaders array<int>, shares array<double>, scales array<double>, "
+        "mass array<double>, n_weighted bigint"
+    )
+    found = model.select("scope", "term", "idf", "is_single").join(_wanted_terms(blocks), ["scope", "term"])
+    listed = found.groupBy("scope", "block").agg(F.expr("collect_list(struct(column, idf, is_single)) AS found"))
+    return checkpoint(deliver(counts, listed, weigh, StructType([*counts.schema, *added])))
 
 
 def with_own_idf(blocks: DataFrame) -> DataFrame:
@@ -98,46 +131,41 @@ def with_own_idf(blocks: DataFrame) -> DataFrame:
     model = (
         blocks.select("scope", "n_docs", F.inline(F.arrays_zip("terms", "dfs")).alias("term", "df"))
         .groupBy("scope", "term")
-        .agg(idf(F.max("n_docs"), F.sum("df")).alias("idf"))
+        .agg(idf(F.max("n_docs"), F.sum("df")).alias("idf"), F.expr("sum(df) = 1 AS is_single"))
     )
     return with_idf(blocks, model)
 
 
-def join_terms(
-    blocks: DataFrame,
-    table: DataFrame,
-    function: Callable[[Block, pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    """Call ``function`` with each block and the rows of a ``scope, term`` table for its terms.
+def join_terms(blocks: DataFrame, table: DataFrame, function: Receiver, schema: StructType | str) -> DataFrame:
+    """:func:`deliver` to each block the rows of a ``scope, term`` table for its terms.
 
-    Each of those rows has the ``column`` that its term occupies in the block's matrix.
+    They come by rising ``column``, which is the place of their term in the block's matrix.
     """
-    wanted = broadcast_if_small(_wanted_terms(blocks))
-    return _per_block(blocks, table.join(wanted, ["scope", "term"]), function, schema)
+    found = table.join(broadcast_if_small(_wanted_terms(blocks)), ["scope", "term"])
+    return deliver(blocks, found.drop("term"), function, schema, ["column"])
 
 
-def by_column(block: Block, rows: pa.Table, name: str) -> np.ndarray:
-    """One number of the joined ``rows`` for each of a block's terms; 0 for a term without a row."""
-    values = np.zeros(len(block["dfs"]))
-    values[rows["column"].to_numpy()] = rows[name].to_numpy()
-    return values
+def deliver(
+    blocks: DataFrame, rows: DataFrame, function: Receiver, schema: StructType | str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Call ``function`` with each block and a stream of the ``rows`` of its ``scope, block``."""
 
+    def call(batches: Batches) -> Batches:
+        for _, parts in by_key(batches, ["scope", "block"]):
+            first = next(parts)
+            block = Block(pa.RecordBatch.from_struct_array(first["own"][:1]))
+            others = (part.drop_columns("own") for part in chain([first[1:]], parts) if len(part))
+            yield from function(block, others)
 
-def known_weights(block: Block, terms: pa.Table) -> SparseRows:
-    """A block's weights under a model, with a column for each of the model's joined ``terms``."""
-    weights = block.weights(by_column(block, terms, "idf"))
-    row_of = np.zeros(weights.n_columns, np.int64)
-    row_of[terms["column"].to_numpy()] = np.arange(len(terms))
-    return SparseRows(weights.lengths, row_of[weights.columns], weights.values, len(terms))
+    both = blocks.select("scope", "block", F.struct("*").alias("own")).unionByName(rows, allowMissingColumns=True)
+    dealt = deal(both, "block", partition_count(blocks))
+    return dealt.sortWithinPartitions("scope", "block", F.isnull("own"), *order).mapInArrow(call, schema)
 
 
-def by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
-    """Group by ``scope, block``, dealing blocks to tasks in turn; hashing would leave some idle."""
-    task = F.expr(f"int(pmod(bigint(hash(scope)) + block, {n_tasks}))")
-    # Renaming makes the columns new, so that two sides of a cogroup may have a common origin.
-    dealt = rows.withColumn("task", task).toDF(*rows.columns, "task")
-    return dealt.repartitionById(n_tasks, "task").groupBy("task", "scope", "block")
+def deal(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Deal a scope's numbered parts to the ``task`` numbers in turn; hashing would leave some idle."""
+    task = F.expr(f"int(pmod(bigint(hash(scope)) + {number}, {n_tasks}))")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
 
 
 def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -154,14 +182,14 @@ def _block_size(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
 
 
-def _block_count(docs: DataFrame, scope_size: Column) -> Column:
+def _block_count(docs: DataFrame, small_block: int) -> Column:
     """Enough blocks to bound their size, and more while cores are idle.
 
     Every further block shortens the work but adds as much traffic as the one before, so the best
     count for a small scope grows with the root of its size.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    busy = F.least(F.ceil(F.sqrt(scope_size / SMALL_BLOCK)), F.lit(cores))
+    scope_size, cores = F.col("size"), docs.sparkSession.sparkContext.defaultParallelism
+    busy = F.least(F.ceil(F.sqrt(scope_size / small_block)), F.lit(cores))
     return F.greatest(F.ceil(scope_size / _block_size(docs)), busy, F.lit(1)).cast("int")
 
 
@@ -171,7 +199,8 @@ def _pack(docs: DataFrame, n_tasks: int) -> DataFrame:
     members = docs.select("scope", block, "n_blocks", "n_docs", details, "terms")
     schema = StructType.fromDDL(f"{_ORIGIN}, {_COUNTS}")
     schema.add("docs", ArrayType(members.schema["doc"].dataType))
-    return checkpoint(by_block(members, n_tasks).applyInArrow(_count_terms, schema))
+    groups = deal(members, "block", n_tasks).groupBy("task", "scope", "block")
+    return checkpoint(groups.applyInArrow(_count_terms, schema))
 
 
 def _count_terms(members: pa.Table) -> pa.Table:
@@ -196,18 +225,14 @@ def _count_terms(members: pa.Table) -> pa.Table:
     )
 
 
-def _wanted_terms(blocks: DataFrame) -> DataFrame:
-    return blocks.select("scope", "block", F.posexplode("terms").alias("column", "term"))
-
+def _stand_ins(counts: SparseRows, is_single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column, the first single column of its row and its share of them all; else itself and 1."""
+    singles = counts.scale_columns(is_single.astype(float)).unit_rows()
+    leaders, shares = np.arange(counts.n_columns, dtype=np.int32), np.ones(counts.n_columns)
+    leaders[singles.columns] = singles.columns[singles.starts[singles.rows]]
+    shares[singles.columns] = singles.values
+    return leaders, shares
 
-def _per_block(
-    blocks: DataFrame,
-    found: DataFrame,
-    function: Callable[[Block, pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    def call(block: pa.Table, rows: pa.Table) -> pa.Table:
-        return function(Block(block.drop_columns("task")), rows)
 
-    n_tasks = partition_count(blocks)
-    return by_block(blocks, n_tasks).cogroup(by_block(found.drop("term"), n_tasks)).applyInArrow(call, schema)
+def _wanted_terms(blocks: DataFrame) -> DataFrame:
+    return blocks.select("scope", "block", F.posexplode("terms").alias("column", "term"))

@@ -2,26 +2,26 @@
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.arrays import Batches, to_matrix, top_columns, whole
-from topicloom.functions.topics import unit_rows
+from topicloom.functions.arrays import Batches, to_matrix, top_columns
+from topicloom.functions.topics import NotSettledError, unit_rows
 from topicloom.operators.joins import fan_out
 from topicloom.operators.lsi import TopicModel
 from topicloom.operators.ordering import top_per_group
-from topicloom.runtime import checkpoint
+from topicloom.runtime import checkpoint, partition_by
 
-# Probes are broadcast in pages of about this many, so that any number of them can be used.
-PROBES_PER_PAGE = 1024
+# Up to one page of probes is broadcast. More are joined, page by page, with blocks of items.
+PROBES_PER_PAGE = 2048
+ITEMS_PER_BLOCK = 8192
 
 # A clustering is settled once at most UNSETTLED_SHARE of the rows fit another centre clearly better.
 CLEARLY_BETTER = 0.01
@@ -78,8 +78,8 @@ def cluster(docs: DataFrame, n_clusters: int) -> DataFrame:
     """Add a ``cluster_id`` from 0 and the cosine ``score`` with the cluster's mean direction.
 
     Spherical k-means proposes the centres. They are then adjusted until no cluster is empty,
-    unless there are too few distinct directions, and the grouping is settled. Rows whose direction
-    is all zero get null in both columns and in ``direction``.
+    unless there are too few distinct directions, and the grouping is settled; a grouping that will
+    not settle is an error. Rows whose direction is all zero get null in both columns and in ``direction``.
     """
     has_direction = (F.array_max("direction") > 0) | (F.array_min("direction") < 0)
     docs = checkpoint(docs.withColumn("direction", F.when(has_direction, F.col("direction"))))
@@ -92,7 +92,7 @@ def cluster(docs: DataFrame, n_clusters: int) -> DataFrame:
     means = KMeans(k=n_clusters, distanceMeasure="cosine", maxIter=15, tol=1e-3, seed=0)
     proposal = means.fit(members.select(array_to_vector(F.col("direction")).alias("features")))
     centres = np.array(proposal.clusterCenters())
-    for _ in range(MAX_ADJUSTMENTS):
+    for _ in range(MAX_ADJUSTMENTS + n_clusters - len(centres)):
         placed, centres = _place(members, centres)
         unsettled, worst_score, worst = placed.agg(
             F.avg((F.col("best") - F.col("score") > CLEARLY_BETTER).cast("double")),
@@ -103,8 +103,8 @@ def cluster(docs: DataFrame, n_clusters: int) -> DataFrame:
             seed = members.where(F.col("doc_id") == worst).first().direction
             centres = np.vstack([centres, seed])
         elif unsettled <= UNSETTLED_SHARE:
-            break
-    return placed.drop("best").unionByName(outside)
+            return placed.drop("best").unionByName(outside)
+    raise NotSettledError(f"after {MAX_ADJUSTMENTS} adjustments, {unsettled:.1%} of the rows fit another cluster")
 
 
 def _summed() -> Column:
@@ -144,31 +144,36 @@ def _scan(
     pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     scale: np.ndarray | float = 1.0,
 ) -> DataFrame:
-    """The pairs that ``pick`` chooses from the probe-by-item cosines of each batch of items."""
+    """The pairs that ``pick`` chooses from the cosines of each page of probes and block of items."""
     probes = checkpoint(probes.select(probe_key, "direction"))
     items = items.select(item_key, "direction")
-    n_pages = max(math.ceil(probes.count() / PROBES_PER_PAGE), 1)
-    if n_pages > 1:
-        items = checkpoint(items)
-    schema = StructType([probes.schema[probe_key], items.schema[item_key]]).add("score", "double")
-
-    def scan_page(number: int) -> DataFrame:
-        on_page = F.pmod(F.xxhash64(probe_key), F.lit(n_pages)) == number
-        page = probes.where(on_page).toArrow().sort_by(probe_key)
-        shared = items.sparkSession.sparkContext.broadcast(
-            (whole(page[probe_key]), unit_rows(to_matrix(page["direction"]) * scale))
-        )
-
-        def compare(batches: Batches) -> Batches:
-            keys, directions = shared.value
+    schema = StructType([probes.schema[probe_key], items.schema[item_key]]).add("score", "double").toNullable()
+
+    def compare(page: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(page) or not len(block):
+            return pa.table([page[probe_key][:0], block[item_key][:0], np.zeros(0)], schema.names)
+        page, block = page.sort_by(probe_key), block.sort_by(item_key)
+        scores = _cosines(*(unit_rows(to_matrix(side["direction"]) * scale) for side in (page, block)))
+        rows, columns = pick(scores)
+        chosen = [page[probe_key].take(rows), block[item_key].take(columns), scores[rows, columns]]
+        return pa.table(chosen, schema.names)
+
+    n_pages = math.ceil(probes.count() / PROBES_PER_PAGE)
+    if n_pages <= 1:
+        shared = items.sparkSession.sparkContext.broadcast(probes.toArrow())
+
+        def scan(batches: Batches) -> Batches:
             for batch in batches:
-                if len(keys) and len(batch):
-                    batch = batch.sort_by(item_key)
-                    scores = _cosines(directions, unit_rows(to_matrix(batch["direction"]) * scale))
-                    rows, columns = pick(scores)
-                    chosen = [keys.take(rows), batch[item_key].take(columns), scores[rows, columns]]
-                    yield pa.record_batch(chosen, schema.names)
+                yield from compare(shared.value, pa.table(batch)).to_batches()
 
-        return items.mapInArrow(compare, schema.toNullable())
+        return items.mapInArrow(scan, schema)
+    items = checkpoint(items)
+    n_blocks = items.count() // ITEMS_PER_BLOCK + 1
 
-    return reduce(DataFrame.union, map(scan_page, range(n_pages)))
+    def in_grid(rows: DataFrame, page: str, block: str) -> GroupedData:
+        placed = rows.selectExpr("*", f"{page} AS page", f"{block} AS block")
+        return partition_by(placed, "page", "block").groupBy("page", "block")
+
+    pages = in_grid(probes, f"pmod(xxhash64({probe_key}), {n_pages})", f"explode(sequence(0L, {n_blocks - 1}))")
+    blocks = in_grid(items, f"explode(sequence(0L, {n_pages - 1}))", f"pmod(xxhash64({item_key}), {n_blocks})")
+    return pages.cogroup(blocks).applyInArrow(compare, schema)
