@@ -35,10 +35,12 @@ def test_approx_related_documents(tables, result):
     assert share_of_best(result, tables) >= 0.95
 
 
-def test_a_failed_audit_falls_back_on_the_exact_method(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "PROBE_BUDGETS", (4,))
+def test_failed_audits_widen_the_search_without_comparing_all_pairs(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "FIRST_BUDGET", 4)
+    monkeypatch.setattr(neighbours, "FIRST_AUDIT", 32)
+    monkeypatch.delattr(neighbours, "_compare_tiles")
     result = neighbours.approximate_neighbours(weights.apply_tfidf(spark, awkward_dir), 5, quality=0.999)
-    assert share_of_best(result, awkward_dir) == pytest.approx(1)
+    assert share_of_best(result, awkward_dir) >= 0.999
 
 
 def test_neighbours_do_not_depend_on_the_tiling(spark, awkward_dir):
