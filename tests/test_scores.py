@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import PAYLOADS
+from topicloom.functions.big_json import judge_message
 from topicloom.functions.scores import rounded_mean
 from topicloom.operators import records
 from topicloom.plans import scores
@@ -76,3 +77,28 @@ def test_verdicts_equal_those_of_pythons_parser_on_damaged_messages(spark):
         payloads.append((payload,))
     for row in parse_messages(spark.createDataFrame(payloads, ["payload"])).collect():
         assert (row.status, row.scores) == python_verdict(row.payload), row.payload
+
+
+def test_messages_beyond_the_limits_of_sparks_parser(spark):
+    # These oversized messages are made up for the test.
+    digits, key = "1" * 1001, "k" * 50_001
+    expected = {
+        f'{{"a":{digits}}}': ("bad_value", None),
+        '{"a":' + "[" * 5000 + "]" * 5000 + "}": ("bad_value", None),
+        '{"a":' + "[" * 5000 + "]" * 4999 + "}": ("not_json", None),
+        digits: ("not_object", None),
+        f'{{"a":{digits},"a":5}}': ("ok", {"a": 5}),
+        f'{{"{key}":7,"b":null}}': ("ok", {key: 7}),
+    }
+    parsed = parse_messages(spark.createDataFrame([(payload,) for payload in expected], ["payload"]))
+    assert {row.payload: (row.status, row.scores) for row in parsed.collect()} == expected
+    means = records.field_means(parsed.where("status = 'ok'"))
+    assert dict(means.select("field_name", "mean").collect()) == {"a": 5, key: 7, "合計": 6}
+
+
+def test_the_second_look_agrees_with_pythons_parser():
+    rng = random.Random(0)
+    tokens = [*"{}[]:,", '"a"', '"\\u0061"', "1", "-0", "1.5", "null", '"b" : 2', '{ "a" :', "[ ]", "{ }"]
+    for _ in range(100_000):
+        payload = " ".join(rng.choices(tokens, k=rng.randrange(1, 7)))
+        assert judge_message(payload) == python_verdict(payload), payload

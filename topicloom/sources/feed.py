@@ -1,8 +1,10 @@
-"""Score records from raw JSON messages, parsed strictly and wholly in the JVM."""
+"""Score records from raw JSON messages, parsed strictly."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.big_json import judge_message
 from topicloom.sources.tables import write_results
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -10,6 +12,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRICT_TOKENS = rf"\A(?:[ \t\r\n\[\]{{}}:,]++|{_STRING}|{_NUMBER}|true|false|null)++\z"
 # Everything up to the next string that is a value rather than a key, and then that string.
 _NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+# Spark's parser limits depth and the length of numbers, keys and strings; no limit is below this.
+_PARSER_LIMIT = 990
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -17,7 +21,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The other verdicts are ``not_json``, ``not_object`` and ``bad_value``, the last for a member
     that is neither null nor a plain 32-bit integer. If a key repeats, its last value stands.
-    Spark's parser also refuses, as ``not_json``, nesting or numbers beyond 1000 levels or digits.
+    Messages are parsed in the JVM. Only a long one that it refuses goes to Python for a second look.
     """
     payload = F.col("payload")
     # Members are read as text, which would let "71" pass for 71; so text values are masked first.
@@ -27,18 +31,22 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     members = F.col("_members")
     has_scores = F.forall(members, lambda member: _is_int32(member["value"]))
     status = (
-        F.when(~_is_strict_json(payload), "not_json")
+        F.when(~F.col("_is_json"), "not_json")
         .when(~payload.rlike(r"\A\s*\{"), "not_object")
         .when(has_scores, "ok")
         .otherwise("bad_value")
     )
     scores = F.map_from_arrays(members["key"], members["value"]).cast("map<string,bigint>")
+    is_doubtful = ~F.col("_is_json") & (F.octet_length(payload) > _PARSER_LIMIT) & payload.rlike(_STRICT_TOKENS)
+    second_look = F.arrow_udf(_judge_messages, "struct<status: string, scores: map<string, bigint>>")
     return (
-        messages.withColumn("_members", by_key)
+        messages.withColumn("_is_json", _is_strict_json(payload))
+        .withColumn("_second", second_look(F.when(is_doubtful, payload)))
+        .withColumn("_members", by_key)
         .withColumn("_members", F.filter(members, lambda member, i: _counts(members, member, i)))
-        .withColumn("status", status)
-        .withColumn("scores", F.when(F.col("status") == "ok", scores))
-        .drop("_members")
+        .withColumn("status", F.coalesce("_second.status", status))
+        .withColumn("scores", F.when(F.col("status") == "ok", F.coalesce("_second.scores", scores)))
+        .drop("_is_json", "_second", "_members")
     )
 
 
@@ -55,6 +63,11 @@ def load_messages(messages: DataFrame, output: str) -> DataFrame:
     return write_results(stored, output, partition_by=["kind"]).select("message_id", "status", "scores")
 
 
+def _judge_messages(payloads: pa.Array) -> pa.Array:
+    verdicts = [judge_message(payload) if payload else (None, None) for payload in payloads.to_pylist()]
+    return pa.array(verdicts, pa.struct({"status": pa.string(), "scores": pa.map_(pa.string(), pa.int64())}))
+
+
 def _is_strict_json(payload: Column) -> Column:
     """Spark's parser forgives single quotes and stops at the end of the first value.
 
