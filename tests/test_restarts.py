@@ -1,5 +1,7 @@
 """Every stream gives the same result when it is stopped, crashes and has to replay a batch."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -91,7 +93,8 @@ def assert_every_line_is_in_one_chunk(result, data_dir):
 
 @pytest.mark.parametrize("writes", [1, 2])
 def test_line_chunks(run_with_stops, writes):
-    result, data_dir, _ = run_with_stops(streams.stream_chunk_lines, "corpus_lines", writes)
+    result, data_dir, output = run_with_stops(streams.stream_chunk_lines, "corpus_lines", writes)
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint/offsets/0").read_text()
     assert_every_line_is_in_one_chunk(result, data_dir)
 
 

@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.functions.arrays import Batches
 from topicloom.sources.loads import KeyedTable
 
+# State that grows without bound belongs on disk. These apply unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per value of the non-null ``key``, however late a copy comes.
@@ -34,13 +42,22 @@ def run_batches(
     stream keeps running; without one it stops after all input that has arrived.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A query copies the session's settings when it starts, so the session can be left as it was.
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            settings.unset(name)
 
 
 def keep_current(
