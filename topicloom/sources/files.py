@@ -9,7 +9,8 @@ mounted paths, or URIs that Arrow supports (``s3``, ``gs``, ``hdfs``, ``abfs``).
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import Batches
-from topicloom.runtime import partition_by
+from topicloom.runtime import checkpoint, partition_by
 
-# Folders down to this depth are shared out among tasks, and deeper ones are listed in one go.
-FAN_OUT_DEPTH = 2
+# A task follows a folder down until it has found this many subfolders, and leaves them to all tasks.
+SHARED_FOLDERS = 32
 
 _UNFINISHED = ".unfinished"
-_ENTRIES = pa.schema([("path", pa.string()), ("n_bytes", pa.int64())])
+_PIECE_BYTES = 1 << 20
+_ENTRIES = pa.struct({"path": pa.string(), "n_bytes": pa.int64(), "is_pending": pa.bool_()})
 
 
 def open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -40,16 +42,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
-def walk(spark: SparkSession, root: str) -> DataFrame:
-    """``path, n_bytes`` of every file under ``root``, with paths relative to it.
+def walk(spark: SparkSession, root: str, enters: Callable[[str], bool] = lambda folder: True) -> DataFrame:
+    """``path, n_bytes`` of the files under ``root``, with paths relative to it.
 
-    Empty folders near the root are listed too, without a size.
+    Only the folders that ``enters`` accepts are listed. The others, and empty ones, get a row without
+    a size. Wherever the tree widens, at any depth, its folders are shared out anew.
     """
-    root = qualified(spark, root)
-    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(null) AS n_bytes")
-    for _ in range(FAN_OUT_DEPTH):
-        entries = partition_by(_expand_folders(entries, root, recursive=False), "path")
-    return _expand_folders(entries, root, recursive=True)
+    root, found = qualified(spark, root), []
+    pending = spark.range(1, numPartitions=1).selectExpr("'' AS path")
+    while True:
+        entries = checkpoint(_expand_folders(pending, root, enters))
+        found.append(entries.where("NOT is_pending").drop("is_pending"))
+        if not entries.where("is_pending").count():
+            return reduce(DataFrame.union, found)
+        pending = partition_by(entries.where("is_pending"), "path")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -64,12 +70,35 @@ def write_files(files: DataFrame, root: str) -> None:
         filesystem, base = open_folder(root)
         for batch in batches:
             for path, payload in zip(batch["path"].to_pylist(), batch["payload"]):
-                _write_whole(filesystem, base, path, payload.as_buffer())
+                _write_whole(filesystem, base, path, [payload.as_buffer()])
             yield batch.select(["path"])
 
     files.select("path", "payload").mapInArrow(store, "path string").count()
 
 
+def copy_files(files: DataFrame, source_root: str, root: str) -> None:
+    """Copy each row's ``source`` under ``source_root`` to its ``path`` under ``root``, piece by piece.
+
+    A row without a path is only looked for. A source that is no file fails the job.
+    """
+    source_root, root = (qualified(files.sparkSession, location) for location in (source_root, root))
+    _create_folder(f"{root}/{_UNFINISHED}")
+
+    def copy(batches: Batches) -> Batches:
+        origin, source_base = open_folder(source_root)
+        filesystem, base = open_folder(root)
+        for batch in batches:
+            sources = origin.get_file_info([f"{source_base}/{source}" for source in batch["source"].to_pylist()])
+            for source, path in zip(sources, batch["path"].to_pylist()):
+                if not source.is_file:
+                    raise FileNotFoundError(f"no file at {source.path}")
+                if path:
+                    _write_whole(filesystem, base, path, _pieces(origin, source.path))
+            yield batch.select(["path"])
+
+    files.select("source", "path").mapInArrow(copy, "path string").count()
+
+
 def digest_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``n_bytes`` and the hexadecimal SHA-256 ``digest`` of the file at each ``path``."""
     root = qualified(files.sparkSession, root)
@@ -88,49 +117,56 @@ def _create_folder(location: str) -> None:
     filesystem.create_dir(path)
 
 
-def _expand_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder, which is an entry without a size, by what it holds."""
-
+def _expand_folders(folders: DataFrame, root: str, enters: Callable[[str], bool]) -> DataFrame:
     def expand(batches: Batches) -> Batches:
         filesystem, base = open_folder(root)
-        for batch in batches:
-            yield batch.filter(batch["n_bytes"].is_valid()).cast(_ENTRIES)
-            folders = batch["path"].filter(batch["n_bytes"].is_null()).to_pylist()
-            found = (entry for folder in folders for entry in _entries(filesystem, base, folder, recursive))
-            for rows in batched(found, 10_000):
-                yield pa.RecordBatch.from_pylist(list(rows), _ENTRIES)
-
-    return entries.mapInArrow(expand, "path string, n_bytes bigint")
-
-
-def _entries(filesystem: fs.FileSystem, base: str, folder: str, recursive: bool) -> Iterator[dict]:
-    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-    if folder and not infos:
-        yield {"path": folder}
-    for info in infos:
-        path = info.path[len(base) :].lstrip("/")
-        if info.is_file:
-            yield {"path": path, "n_bytes": info.size}
-        elif not recursive and path != _UNFINISHED:
-            yield {"path": path}
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        for rows in batched((entry for path in paths for entry in _entries(filesystem, base, path, enters)), 10_000):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRIES))
+
+    return folders.mapInArrow(expand, "path string, n_bytes bigint, is_pending boolean")
+
+
+def _entries(filesystem: fs.FileSystem, base: str, top: str, enters: Callable[[str], bool]) -> Iterator[tuple]:
+    """``path, n_bytes, is_pending`` under one folder. Only one folder's listing is held at a time."""
+    waiting = [top]
+    while 0 < len(waiting) < SHARED_FOLDERS:
+        folder = waiting.pop(0)
+        infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+        if folder and not infos:
+            yield folder, None, False
+        for info in infos:
+            path = info.path[len(base) :].lstrip("/")
+            if path == _UNFINISHED:
+                continue
+            if info.is_file or not enters(path):
+                yield path, info.size, False
+            else:
+                waiting.append(path)
+    yield from ((folder, None, True) for folder in waiting)
+
+
+def _pieces(filesystem: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while piece := stream.read(_PIECE_BYTES):
+            yield piece
 
 
-def _write_whole(filesystem: fs.FileSystem, base: str, path: str, payload: pa.Buffer) -> None:
+def _write_whole(filesystem: fs.FileSystem, base: str, path: str, pieces: Iterable[bytes | pa.Buffer]) -> None:
     """Object stores publish a file when it is closed; elsewhere it is moved into place."""
     target = draft = f"{base}/{path}"
     if filesystem.type_name not in ("s3", "gcs"):
         draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
         filesystem.create_dir(target.rpartition("/")[0])
     with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(payload)
+        stream.writelines(pieces)
     if draft != target:
         filesystem.move(draft, target)
 
 
 def _digest(filesystem: fs.FileSystem, path: str) -> dict:
     digest, n_bytes = hashlib.sha256(), 0
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        while piece := stream.read(1 << 20):
-            digest.update(piece)
-            n_bytes += len(piece)
+    for piece in _pieces(filesystem, path):
+        digest.update(piece)
+        n_bytes += len(piece)
     return {"n_bytes": n_bytes, "digest": digest.hexdigest()}

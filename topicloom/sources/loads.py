@@ -55,6 +55,10 @@ class LoadFolder:
                 break
         return live[::-1]
 
+    def superseded(self) -> list[Load]:
+        """The loads that no new reader will open. Their folders can be given to the storage to expire."""
+        return self.loads()[: -len(self.live_loads())]
+
     def holds(self, label: str) -> bool:
         """Whether a load with this label has been finished."""
         return any(self._newest_first(label))
@@ -159,3 +163,17 @@ class KeyedTable(AppendTable):
         key = F.struct(*self.keys)
         keys = broadcast_if_small(other.select(key.alias("_key")).distinct())
         return rows.join(keys, key == F.col("_key"), how)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the newest version at ``path``, so that a job can be run again, and read them back."""
+    table = AppendTable(rows.sparkSession, path, rows.schema)
+    return table.read_with_load([table.replace(rows)]).drop("load")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows last published at ``path``; raises ``FileNotFoundError`` if there are none."""
+    loads = LoadFolder(spark, path).live_loads()
+    if not loads:
+        raise FileNotFoundError(f"no finished result at {path}")
+    return spark.read.parquet(*(literal_path(load.location) for load in loads))

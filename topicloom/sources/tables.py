@@ -15,6 +15,8 @@ SCHEMAS = {
         "payload binary, uploaded_at timestamp_ntz"
     ),
     "documents": "doc_id bigint, text string",
+    "articles": "doc_id bigint, text string",
+    "split_samples": "sample_id bigint, sentences array<string>",
     "token_docs": (
         "doc_id bigint, collection_id bigint, tokens array<string>, added_at timestamp_ntz"
     ),
