@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward import OLD
 from tests.support import add_rows, assert_matches_sql
 from topicloom.functions import stemming, tokens
-from topicloom.operators.terms import clean_terms, default_stop_list, normalize_terms
+from topicloom.operators.terms import ENGLISH_STOP_WORDS, clean_terms, normalize_terms
 from topicloom.plans import terms, terms_sql
 
 
@@ -75,8 +75,20 @@ def test_the_stemmer_equals_the_sql_stemmer_on_random_words(spark, tmp_path):
 
 
 def test_default_and_clean_terms_differ_as_documented(spark):
-    stop_words = default_stop_list()
+    stop_words = ENGLISH_STOP_WORDS
     docs = spark.createDataFrame([("We hear the mill has wheels.",)], ["text"])
     assert len(stop_words) == 179
     assert normalize_terms(docs, stop_words).first().terms == ["We", "hear", "mill", "ha", "wheel", ""]
     assert clean_terms(docs, stop_words).first().terms == ["hear", "mill", "wheel"]
+
+
+def test_clean_terms_ignore_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    icu_locale = spark._jvm.com.ibm.icu.util.ULocale
+    before = locale.getDefault()
+    icu_locale.setDefault(icu_locale("tr_TR"))
+    try:
+        found = clean_terms(spark.createDataFrame([("CAFÉINK",)], ["text"]), []).first().terms
+    finally:
+        icu_locale.setDefault(icu_locale.forLocale(before))
+    assert found == ["caféink"]

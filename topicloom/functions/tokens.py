@@ -21,6 +21,7 @@ TREEBANK_RULES = {
     "curly quotes": (r"[‘-’“-„]", " $0 "),
     "clitics": (r"(?=['nN])(?<=[^' ])(?:'[sSmMdD]|'ll|'LL|'re|'RE|'ve|'VE|n't|N'T|')(?![^ ])", " $0"),
 }
+SENTENCE_PERIOD = (r"""\.(?<=[^.]\.)([\])}>"'»”’]*) ?$""", " . $1 ")
 
 # Words that are written as one and counted as two, whatever their case.
 FUSED_WORDS = (
@@ -40,10 +41,14 @@ FUSED_WORDS = (
 LONE_SYMBOLS = (*string.ascii_lowercase, *string.digits, *string.punctuation, "``")
 
 
-def tokenize(text: Column | str) -> Column:
-    """Split text into word, clitic and punctuation tokens, keeping case. Null text gives ``[]``."""
+def tokenize(text: Column | str, is_sentence: bool = False) -> Column:
+    """Split text into word, clitic and punctuation tokens, keeping case. Null text gives ``[]``.
+
+    In a text that is known to be one sentence, only the period at its end is split off its word.
+    """
     spaced = F.coalesce(text, F.lit(""))
-    for pattern, replacement in TREEBANK_RULES.values():
+    rules = TREEBANK_RULES | ({"final period": SENTENCE_PERIOD} if is_sentence else {})
+    for pattern, replacement in rules.values():
         spaced = F.regexp_replace(spaced, pattern, replacement)
     initials = "".join(head[0] for head, _ in FUSED_WORDS)
     heads = "|".join(f"{head}(?={tail}(?![^ ]))" for head, tail in FUSED_WORDS)
@@ -56,6 +61,11 @@ def present(tokens: Column | str) -> Column:
     return F.coalesce(F.array_compact(tokens), F.array().cast("array<string>"))
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower case. Spark's plain ``lower`` would follow the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def trim_marks(token: Column | str) -> Column:
     """Remove ASCII punctuation from both ends of a token; marks alone leave the empty string."""
     return F.btrim(token, F.lit(string.punctuation))

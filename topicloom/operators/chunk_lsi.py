@@ -30,12 +30,17 @@ VECTOR_SCHEMA = f"chunk_id bigint, {_RESULTS}"
 
 
 def vectorize_chunked(
-    lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = ("line_no",)
+    lines: DataFrame,
+    stop_words: Sequence[str],
+    by: Sequence[str] = (),
+    keep: Sequence[str] = ("line_no",),
+    tokens: str | None = None,
 ) -> DataFrame:
     """One row per line: its ``by`` and ``keep`` columns and its ``vector`` in its chunk's topics.
 
     ``sq_length`` and ``mean_dot``, the dot product with the chunk's mean vector, do not depend on
-    the arbitrary signs of the topics. A line without weights has the vector ``[]``.
+    the arbitrary signs of the topics. A line without weights has the vector ``[]``. A kept column
+    of ready-made ``tokens`` may stand in for the text.
     """
 
     def per_line(rows: pa.Table, models: ChunkModels) -> pa.Table:
@@ -49,7 +54,7 @@ def vectorize_chunked(
             mean_dot=np.einsum("clt,ct->cl", models.points, means)[models.is_line],
         )
 
-    return _fit_chunks(lines, stop_words, by, keep, per_line, _RESULTS)
+    return _fit_chunks(lines, stop_words, by, keep, per_line, _RESULTS, tokens)
 
 
 def chunk_topics(lines: DataFrame, stop_words: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -120,6 +125,7 @@ def _fit_chunks(
     keep: Sequence[str],
     report: Callable[[pa.Table, ChunkModels], pa.Table],
     added: str,
+    tokens: str | None = None,
 ) -> DataFrame:
     """The rows that ``report`` makes of each batch's ``by, keep, chunk_id`` columns and models."""
     carried = [*by, *keep, "chunk_id"]
@@ -135,7 +141,7 @@ def _fit_chunks(
                 models = ChunkModels.fit(rows["terms"], pos[:complete])
                 yield from report(rows.select(carried), models).to_batches()
 
-    lines = lines.select(*carried, "pos", "chunk_size", "text")
+    lines = lines.select(*carried, "pos", "chunk_size", *([] if tokens else ["text"]))
     ordered = partition_by(lines, *by, "chunk_id").sortWithinPartitions("chunk_id", *by, "pos")
     schema = StructType([*(lines.schema[name] for name in carried), *StructType.fromDDL(added)])
-    return normalize_terms(ordered, stop_words).mapInArrow(fit, schema.toNullable())
+    return normalize_terms(ordered, stop_words, tokens=tokens).mapInArrow(fit, schema.toNullable())

@@ -1,26 +1,33 @@
-"""Sentence boundaries learned from the corpus itself, after Kiss and Strunk (2006).
+"""Sentence boundaries learned from the corpus itself and, where there are any, from split samples.
 
-Training counts, for every word, how often it ends in a period, how it is capitalised and how
-often it opens a sentence. From these it learns which words are abbreviations and which typically
-start a sentence. Splitting joins each possible boundary with what is known about the words on
-either side of it. No labels and no word list are needed, in any language with periods and spaces.
+As in Kiss and Strunk (2006), counts over raw text tell which words are abbreviations and which are
+capitalised only to open a sentence. Each possible boundary is thereby put into one of a few hundred
+*situations*, by the mark, the word before it and the word after it. Samples that people have split
+decide the situations that they show, and plain rules decide the others.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.tokens import lower_case
 from topicloom.operators.joins import fan_out
 from topicloom.runtime import checkpoint, partition_by
+from topicloom.sources.loads import AppendTable
 
-# The published thresholds for the scaled log-likelihood ratios of the two kinds of word.
-ABBREVIATION_SCORE = 0.3
-STARTER_SCORE = 30.0
-# How likely an abbreviation is taken to be written with its period.
-PERIOD_LIKELIHOOD = 0.99
-# A word's evidence is scaled down to this many occurrences. In a large corpus the unscaled score
-# would accept every word that only ever ends sentences and reject one that lacks a few periods.
-MAX_EVIDENCE = 20
+# An abbreviation has its period in this share of its uses. Unless it is short, the sentence must
+# also go on after it now and then, or it is just a word that likes to come last.
+DOTTED_SHARE = 0.85
+SHORT_LETTERS = 4
+CONTINUED_SHARE = 0.25
+# A plain word doubles as one ("no.") if the sentence goes on after its period in this share of its uses.
+DOUBLING_SHARE = 0.1
+# It can close a sentence if a starter follows it in this share of its uses; a title cannot.
+CLOSING_SHARE = 0.05
 
+_MODEL = "word string, is_abbreviation boolean, is_closer boolean, is_starter boolean, situation string, ends boolean"
 _SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 _BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _OPENERS = "\"'`([{«“‘„¿¡"
@@ -36,89 +43,169 @@ _POSSIBLE_BOUNDARIES = (
 _SEGMENT = rf"(?s)[^{_SPACE}].*?(?![a-z])(?:{'|'.join(_POSSIBLE_BOUNDARIES)})[{_SPACE}]*+"
 
 
+@dataclass(frozen=True)
+class BoundaryModel:
+    """The ``words`` of :func:`fit_boundaries` and the ``verdicts`` of :func:`fit_verdicts`."""
+
+    words: DataFrame
+    verdicts: Mapping[str, bool]
+
+    @classmethod
+    def fit(cls, docs: DataFrame, samples: DataFrame) -> "BoundaryModel":
+        """Learn from raw ``text`` and from samples of ``sample_id, sentences``."""
+        words = checkpoint(fit_boundaries(docs.select("text").union(samples.select(F.array_join("sentences", " ")))))
+        return cls(words, fit_verdicts(samples, words))
+
+    def save(self, path: str) -> "BoundaryModel":
+        """Store the model as the newest version at ``path`` and return it as loaded from there."""
+        spark = self.words.sparkSession
+        verdicts = spark.createDataFrame(list(self.verdicts.items()), "situation string, ends boolean").coalesce(1)
+        AppendTable(spark, path, _MODEL).replace(self.words.unionByName(verdicts, allowMissingColumns=True))
+        return self.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoundaryModel":
+        """Open the model last saved at ``path``; raises ``FileNotFoundError`` if there is none."""
+        table = AppendTable(spark, path, _MODEL)
+        if not table.loads():
+            raise FileNotFoundError(f"no boundary model at {path}")
+        rows = table.read()
+        verdicts = dict(rows.select("situation", "ends").dropna().collect())
+        return cls(rows.where("word IS NOT NULL").drop("situation", "ends"), verdicts)
+
+
 def fit_boundaries(docs: DataFrame) -> DataFrame:
-    """Learn ``word, is_abbreviation, is_starter`` from ``text``, for the words that are either.
+    """Learn ``word, is_abbreviation, is_closer, is_starter`` from ``text``, for words that are any.
 
-    A starter is a word whose capital letter signals a new sentence: it is also written in lower
-    case, and it follows sentence ends far more often than chance or is capitalised nowhere else.
+    A starter is a word whose capital letter signals a new sentence, as it is mostly written without
+    one elsewhere. All tests are on rates, so they mean the same for a corpus of any size.
     """
-    counts = checkpoint(_word_counts(docs))
-    total, dotted, opening = counts.agg(F.sum("n"), F.sum("dotted"), F.sum("opening")).first()
-    period_rate, opening_rate = (F.lit(((n or 0) + 0.5) / ((total or 0) + 1)) for n in (dotted, opening))
-
-    letters = F.length(F.replace("word", F.lit(".")))
-    scale = F.least(MAX_EVIDENCE / F.col("n"), F.lit(1.0))
-    abbreviation_score = (
-        _likelihood_ratio("dotted", F.lit(PERIOD_LIKELIHOOD), period_rate)
-        * scale
-        * (F.length("word") - letters + 1)
-        * F.exp(-letters)
-        * F.pow(letters, scale * F.expr("dotted - n"))
-    )
-    own_rate = F.expr("(opening + 0.5D) / (n + 1)")
-    starter_score = F.signum(own_rate - opening_rate) * _likelihood_ratio("opening", own_rate, opening_rate)
-    is_abbreviation = F.expr("dotted > 1") & (abbreviation_score >= ABBREVIATION_SCORE)
-    is_starter = F.expr("plain > 0 AND opening > 0") & (
-        (starter_score >= STARTER_SCORE) | F.expr("capital_inside = 0")
-    )
-    return (
-        counts.where(F.col("word").rlike(r"\p{L}"))
-        .select("word", is_abbreviation.alias("is_abbreviation"), is_starter.alias("is_starter"))
+    is_unfinished = F.expr(f"length(replace(word, '.')) <= {SHORT_LETTERS} OR continued >= {CONTINUED_SHARE} * dotted")
+    is_dotted = F.expr(f"dotted > 1 AND dotted >= {DOTTED_SHARE} * n")
+    doubles = F.expr(f"continued > 2 AND continued >= {DOUBLING_SHARE} * n")
+    pairs = checkpoint(_spelling_counts(docs))
+    words = checkpoint(
+        _word_counts(pairs)
+        .where(F.col("word").rlike(r"\p{L}"))
+        .withColumn("is_abbreviation", (is_dotted & is_unfinished) | doubles)
+        .withColumn("is_starter", F.expr("opening > 0 AND plain > capital_inside"))
         .where("is_abbreviation OR is_starter")
     )
+    stops = pairs.where("following IS NOT NULL").where(_is_capital(F.col("following")))
+    stops = stops.select(_word(F.col("spelling")).alias("word"), _word(F.col("following")).alias("next_word"), "count")
+    closings = fan_out(stops, words.where("is_starter").selectExpr("word AS next_word"), ["next_word"], "word")
+    is_closer = f"is_abbreviation AND coalesce(closings, 0) >= {CLOSING_SHARE} * dotted AS is_closer"
+    counted = words.join(closings.groupBy("word").agg(F.sum("count").alias("closings")), "word", "left")
+    return counted.selectExpr("word", "is_abbreviation", is_closer, "is_starter")
 
 
-def split_sentences(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id, sentence_no, sentence`` for every sentence; only white space between them is lost.
+def fit_verdicts(samples: DataFrame, words: DataFrame) -> dict[str, bool]:
+    """For each situation that samples of ``sample_id, sentences`` show thrice, whether it mostly ends one.
 
-    A sentence ends at a blank line, and at a stop unless the stop is doubtful and the next word
-    does not settle the doubt. The period of an abbreviation or an initial needs a capitalised
-    starter after it; that of a number, an ellipsis and a quoted stop need any but a lower-case word.
+    Each sample is also read in capitals and in small letters, to learn about texts without case.
     """
-    last, following = F.col("last"), F.col("following")
-    next_segment = F.get("segments", F.col("pos") + 1)
+
+    def visible(text: Column | str) -> Column:
+        return F.length(F.translate(F.upper(text), _BLANKS, ""))
+
+    def with_end(ends: Column, sentence: Column) -> Column:
+        return F.array_append(ends, F.element_at(ends, -1) + visible(sentence))
+
+    text = F.array_join("sentences", " ")
+    passages = samples.select(
+        "sample_id",
+        F.aggregate(F.array_compact("sentences"), F.array(F.lit(0)), with_end).alias("ends"),
+        F.posexplode(F.array(text, F.upper(text), lower_case(text))).alias("case", "text"),
+    ).select(F.struct("sample_id", "case").alias("doc_id"), "ends", "text")
+    reached = F.sum(visible("segment")).over(Window.partitionBy("doc_id").orderBy("pos"))
+    known = _situations(passages, words).withColumn("is_end", F.array_contains("ends", reached).cast("int"))
+    seen = known.where("NOT is_certain").groupBy("situation").agg(F.avg("is_end") > 0.5, F.count("*").alias("n"))
+    return dict(seen.where("n >= 3").drop("n").collect())
+
+
+def split_sentences(docs: DataFrame, words: DataFrame, verdicts: Mapping[str, bool] | None = None) -> DataFrame:
+    """``doc_id, sentence_no, n_sentences, sentence``; only white space between sentences is lost.
+
+    A sentence ends at a blank line, and at a stop as the ``verdicts`` say. Without one, the period of
+    an abbreviation or an initial needs a capitalised starter after it; that of a number, an ellipsis
+    and a quoted stop need any but a lower-case word; and any other stop ends its sentence.
+    """
+    situation, following = F.col("situation"), F.col("following")
+    ending, going_on = ([key for key, ends in (verdicts or {}).items() if ends == wanted] for wanted in (True, False))
+    is_boundary = (
+        F.when(F.col("is_certain") | situation.isin(ending), True)
+        .when(situation.isin(going_on), False)
+        .when(F.col("mark").isin("initial", "title", "closer"), _is_capital(following) & F.isnotnull("is_starter"))
+        .when(F.col("mark").isin("ellipsis", "number", "quoted"), ~following.rlike(r"^\p{Ll}"))
+        .otherwise(True)
+    )
+    return _join_segments(_situations(docs.select("doc_id", "text"), words).withColumn("is_boundary", is_boundary))
+
+
+def _situations(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """A row per ``segment`` with the kind of ``mark`` that ends it and the whole ``situation``."""
+    last, following, ending = F.col("last"), F.col("following"), F.col("ending")
     candidates = (
-        partition_by(docs, "doc_id")
-        .select("doc_id", _segments().alias("segments"))
-        .select("*", F.posexplode_outer("segments").alias("pos", "segment"))
-        .where(F.isnotnull("segment"))
+        _segments(partition_by(docs, "doc_id").withColumn("has_case", _has_case()))
         .withColumn("ending", F.regexp_extract("segment", rf"(?s)(?:.*[{_SPACE}])?([^{_SPACE}].*)", 1))
-        .withColumn("last", _bare(F.col("ending")))
-        .withColumn("following", _bare(F.regexp_extract(next_segment, rf"[^{_SPACE}]+", 0)))
+        .withColumn("last", _bare(ending))
         .withColumns({"word": _word(last), "next_word": _word(following)})
-        .drop("segments")
     )
-    abbreviations = model.where("is_abbreviation").select("word", "is_abbreviation")
-    starters = model.where("is_starter").select(F.col("word").alias("next_word"), "is_starter")
+    abbreviations = words.where("is_abbreviation").select("word", "is_closer")
+    starters = words.where("is_starter").select(F.col("word").alias("next_word"), "is_starter")
     known = fan_out(candidates, abbreviations, ["word"], "doc_id", "left")
     known = fan_out(known, starters, ["next_word"], "doc_id", "left")
 
-    is_certain = following.isNull() | F.col("ending").rlike(r"\n\s*\n|[。！？]")
-    is_initials = last.rlike(r"^(\p{Lu}\.|(\p{L}\.){2,}+)$")
-    is_shortened = is_initials | (F.isnotnull("is_abbreviation") & _ends_in_period(last))
-    is_weak = last.rlike(r"(\.\.|…|\d\.)$") | F.col("ending").rlike(rf"[!?][^!?{_SPACE}]")
-    is_boundary = (
-        F.when(is_certain, True)
-        .when(is_shortened, _is_capital(following) & F.isnotnull("is_starter"))
-        .when(is_weak, ~following.rlike(r"^\p{Ll}"))
-        .otherwise(True)
+    mark = (
+        F.when(last.rlike(r"(\.\.|…)$"), "ellipsis")
+        .when(ending.rlike(rf"[!?][^!?{_SPACE}]"), "quoted")
+        .when(~last.endswith("."), "stop")
+        .when(last.rlike(r"\d\.$"), "number")
+        .when(last.rlike(r"^\p{Lu}\.$") | (last.rlike(r"^\p{L}\.$") & ~F.col("has_case")), "initial")
+        .when(F.col("is_closer"), "closer")
+        .when(F.isnotnull("is_closer") | last.rlike(r"^(\p{L}\.){2,}+$"), "title")
+        .otherwise("word")
+    )
+    opener = (
+        F.when(following.rlike(r"^\d"), "digit")
+        .when(~following.rlike(r"^[\p{Lu}\p{Ll}]"), "other")
+        .when(~F.col("has_case"), "letter")
+        .otherwise(F.when(_is_capital(following), "capital").otherwise("small"))
     )
-    return _join_segments(known.withColumn("is_boundary", is_boundary))
+    details = {
+        "name": F.col("has_case") & (F.col("mark") == "word") & last.rlike(r"^\p{Lu}\p{Ll}"),
+        "enclosed": ending.rlike(r"""\.["')\]}»”’]"""),
+        "starter": F.isnotnull("is_starter"),
+    }
+    situation = F.concat_ws(" ", "mark", opener, *(F.when(holds, name) for name, holds in details.items()))
+    is_certain = following.isNull() | ending.rlike(r"\n\s*\n|[。！？]")
+    return known.withColumn("mark", mark).withColumns({"situation": situation, "is_certain": is_certain})
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """Spellings are counted first, so that their features are worked out once each."""
-    spellings = (
-        docs.select(F.explode(_segments()).alias("segment"))
-        .select(F.posexplode(F.split("segment", r"[ \t\r\n]")).alias("pos", "spelling"))
-        .groupBy("spelling", (F.col("pos") == 0).alias("opens"))
+def _spelling_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``spelling`` occurs, ``opens`` a segment, or ends one before a ``following`` word.
+
+    Texts all in one case are left out, as they would blur what a capital means.
+    """
+    spellings = F.split(F.rtrim("segment", F.lit(" \t\r\n")), r"[ \t\r\n]")
+    is_last = F.expr("place = size(spellings) - 1")
+    return (
+        _segments(docs.select("text").where(_has_case()))
+        .select("following", spellings.alias("spellings"))
+        .select("*", F.posexplode_outer("spellings").alias("place", "spelling"))
+        .groupBy("spelling", F.expr("place = 0 AS opens"), F.when(is_last, F.col("following")).alias("following"))
         .count()
         .withColumn("spelling", _bare(F.col("spelling")))
     )
+
+
+def _word_counts(spellings: DataFrame) -> DataFrame:
     spelling, opens = F.col("spelling"), F.col("opens")
+    is_dotted = spelling.rlike(r"[^.]\.[,;:]?$")
     features = {
         "n": F.lit(True),
-        "dotted": _ends_in_period(spelling),
+        "dotted": is_dotted,
+        "continued": is_dotted & F.coalesce(F.col("following").rlike(r"^[\p{Ll}\d]"), spelling.rlike(r"\.[,;:]$")),
         "opening": opens,
         "plain": ~_is_capital(spelling),
         "capital_inside": _is_capital(spelling) & ~opens,
@@ -135,12 +222,27 @@ def _join_segments(segments: DataFrame) -> DataFrame:
     start = F.coalesce(F.get("ends", F.col("sentence_no") - 1), F.lit(0))
     sentence = F.array_join(F.slice("segments", start + 1, F.col("end") - start), "")
     return documents.select("*", F.posexplode_outer("ends").alias("sentence_no", "end")).select(
-        "doc_id", "sentence_no", F.rtrim(sentence, F.lit(_BLANKS)).alias("sentence")
+        "doc_id",
+        F.col("sentence_no").cast("bigint"),
+        F.size("ends").alias("n_sentences"),
+        F.rtrim(sentence, F.lit(_BLANKS)).alias("sentence"),
     )
 
 
-def _segments() -> Column:
-    return F.regexp_extract_all("text", F.lit(_SEGMENT), 0)
+def _segments(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by each ``segment``, its ``pos`` and the word ``following`` it."""
+    next_segment = F.get("segments", F.col("pos") + 1)
+    return (
+        docs.withColumn("segments", F.regexp_extract_all("text", F.lit(_SEGMENT), 0))
+        .select("*", F.posexplode_outer("segments").alias("pos", "segment"))
+        .where(F.isnotnull("segment"))
+        .withColumn("following", _bare(F.regexp_extract(next_segment, rf"[^{_SPACE}]+", 0)))
+        .drop("text", "segments")
+    )
+
+
+def _has_case() -> Column:
+    return F.col("text").rlike(r"\p{Lu}\p{Ll}")
 
 
 def _bare(spelling: Column) -> Column:
@@ -149,18 +251,8 @@ def _bare(spelling: Column) -> Column:
 
 
 def _word(bare: Column) -> Column:
-    return F.lower(F.rtrim(bare, F.lit(".!?…,;:")))
-
-
-def _ends_in_period(bare: Column) -> Column:
-    return bare.rlike(r"[^.]\.[,;:]?$")
+    return lower_case(F.rtrim(bare, F.lit(".!?…,;:")))
 
 
 def _is_capital(bare: Column) -> Column:
     return bare.rlike(r"^\p{Lu}")
-
-
-def _likelihood_ratio(hits: str, rate: Column, base_rate: Column) -> Column:
-    """Twice the log of how much better ``rate`` explains the ``hits`` among a word's ``n`` uses."""
-    misses = F.col("n") - F.col(hits)
-    return 2 * (F.col(hits) * F.log(rate / base_rate) + misses * F.log((1 - rate) / (1 - base_rate)))

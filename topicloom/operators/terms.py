@@ -2,37 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.stemming import stem_tokens
-from topicloom.functions.tokens import remove_stopwords, strip_punctuation, tokenize, trim_marks
-
-MAX_STOP_WORDS = 100_000
-
-# What the common 179-word English stop list adds to the 127 plain words that Spark ships:
-# contractions, their fragments, and negated verbs, which count with and without "'t".
-CONTRACTIONS = "you're you've you'll you'd she's it's that'll don't should've d ll m o re ve y ain ma"
-NEGATED_VERBS = (
-    "aren couldn didn doesn hadn hasn haven isn mightn mustn needn shan shouldn wasn weren won wouldn"
-)
-
-
-def default_stop_list() -> list[str]:
-    """The common 179-word English stop list, for callers without their own. Needs a session."""
-    plain = StopWordsRemover.loadDefaultStopWords("english")[:127]
-    negated = [verb + ending for verb in NEGATED_VERBS.split() for ending in ("", "'t")]
-    return sorted({*plain, *CONTRACTIONS.split(), *negated})
+from topicloom.functions.tokens import lower_case, remove_stopwords, strip_punctuation, tokenize, trim_marks
+from topicloom.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
+
+# The common English stop list of 179 words: function words, contractions and their fragments.
+ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers
+herself it its itself they them their theirs themselves what which who whom this that these those am is
+are was were be been being have has had having do does did doing a an the and but if or because as until
+while of at by for with about against between into through during before after above below to from up
+down in out on off over under again further then once here there when where why how all any both each
+few more most other some such no nor not only own same so than too very s t can will just don should now
+you're you've you'll you'd she's it's that'll don't should've d ll m o re ve y ain ma aren aren't couldn
+couldn't didn didn't doesn doesn't hadn hadn't hasn hasn't haven haven't isn isn't mightn mightn't mustn
+mustn't needn needn't shan shan't shouldn shouldn't wasn wasn't weren weren't won won't wouldn wouldn't
+""".split()
 
 
 def stop_list(stop_words: DataFrame, list_name: str = "english") -> list[str]:
-    """One list from a table of ``word, list_name``, to be used as a constant in expressions."""
+    """One list from a table of ``word, list_name``, to be used as a constant in expressions.
+
+    It goes to every task, so like any broadcast it is measured first.
+    """
     words = stop_words.where(F.col("list_name") == list_name).select("word").distinct()
-    found = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(found) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in found)
+    if not fits_broadcast(words):
+        raise ValueError(f"stop list {list_name!r} is larger than {BROADCAST_LIMIT_SETTING} allows")
+    return sorted(row.word for row in words.collect())
 
 
 def normalize_terms(
@@ -42,15 +41,17 @@ def normalize_terms(
     lowercase: bool = False,
     drop_empty: bool = False,
     stop_before_stem: bool = False,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``terms``: tokenize, trim, stem, and then drop stop words.
 
     That order has three effects, which stored models depend on and each switch removes one of: a
     short stop word with a capital survives (``We``), a token of marks alone becomes the empty
-    term, and a stop word that stemming changes survives (``has`` as ``ha``).
+    term, and a stop word that stemming changes survives (``has`` as ``ha``). A column of
+    ready-made ``tokens`` may stand in for the text.
     """
-    tidy = (lambda token: F.lower(trim_marks(token))) if lowercase else trim_marks
-    words = F.transform(tokenize("text"), tidy)
+    tidy = (lambda token: lower_case(trim_marks(token))) if lowercase else trim_marks
+    words = F.transform(tokens or tokenize("text"), tidy)
     unwanted = ["", *stop_words] if drop_empty else stop_words
     if stop_before_stem:
         terms = stem_tokens(remove_stopwords(words, unwanted))
