@@ -139,6 +139,8 @@ def awkward_tables():
     return {
         "corpus_lines": lines + lines[5:9] + lines[30:31] * 35,
         "documents": list(enumerate(texts)),
+        "articles": list(enumerate([*TEXTS, "Dr. Fox left. Was it Dr. Mill? It was (e.g. the mill.) " * 4])),
+        "split_samples": [(1, None), (2, []), (3, [None, ""]), (4, ["Dr. Fox left.", "It was late."])],
         "token_docs": docs,
         "doc_labels": [(doc[0], rng.choice(["red", "blue", None])) for doc in docs[::2]] + [(9999, "lost")],
         "saved_searches": list(enumerate(SEARCHES)),

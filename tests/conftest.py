@@ -18,7 +18,7 @@ def spark():
         .appName("topicloom-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
         .config("spark.buffer.pageSize", "1m")
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
@@ -32,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables at the middle scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

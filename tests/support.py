@@ -74,19 +74,25 @@ def assert_matches_sql(result, sql, data_dir):
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type.id == theirs.type.id, ours.name
+    assert_same_rows(_as_tuples(actual), _as_tuples(expected))
+
+
+def assert_same_rows(actual, expected):
+    """The same tuples in any order, with doubles equal to nine digits."""
     assert len(actual) == len(expected)
-    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    in_order = (sorted(rows, key=lambda row: repr(_without_floats(row))) for rows in (actual, expected))
+    for ours, theirs in zip(*in_order):
         assert _close(ours, theirs), (ours, theirs)
 
 
-def _sorted_rows(table):
+def _as_tuples(table):
     columns = [
         [value and sorted(value) for value in column.to_pylist()]
         if pa.types.is_map(column.type)
         else column.to_pylist()
         for column in table.columns
     ]
-    return sorted(zip(*columns), key=lambda row: repr(_without_floats(row)))
+    return list(zip(*columns))
 
 
 def _without_floats(value):

@@ -12,6 +12,7 @@ from topicloom.jobs import ResumableVectorizer
 from topicloom.operators import chunk_lsi
 from topicloom.operators.chunks import assign_chunks
 from topicloom.plans import chunks, files, inputs, streams
+from topicloom.sources.loads import read_published
 
 
 @runs(chunks.vectorize_chunks)
@@ -54,7 +55,7 @@ def test_vectorize_stored_files(spark, tables, tmp_path):
             problems[bucket] = "invalid_utf8" if matches else "no_input"
     result = files.vectorize_stored_files(spark, tables, str(tmp_path))
     assert_file_vectors(result, chosen, ["bucket_name", "object_name"], tables)
-    reported = spark.read.parquet(f"{tmp_path}/problems").select("bucket_name", "problem")
+    reported = read_published(spark, f"{tmp_path}/problems").select("bucket_name", "problem")
     assert sorted(reported.collect()) == sorted(problems.items())
 
 
@@ -106,8 +107,7 @@ def test_a_stopped_run_keeps_its_finished_parts(spark, awkward_dir, tmp_path, mo
     finished = [load.name for load in first_run.vectors.loads()]
 
     second_run = ResumableVectorizer(spark, str(tmp_path), stop_words)
-    latecomer = spark.createDataFrame([(0, "arrived between the runs")], lines.schema)
-    rows = rows_by(second_run.run(lines.union(latecomer)), "line_id")
+    rows = rows_by(second_run.run(lines), "line_id")
     names = [load.name for load in second_run.vectors.loads()]
     assert len(finished) == 1 < len(names) and names[:1] == finished
     assert_chunk_vectors(rows, [line["terms"] for line in brute_force.distinct_lines(awkward_dir)])

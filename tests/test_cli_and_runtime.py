@@ -1,12 +1,15 @@
 """The command line and the choice of the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import rows_by
 from topicloom import cli
+from topicloom.operators import svd
 from topicloom.runtime import output_folder, shared_folder
+from topicloom.sources.loads import read_published
 
 
 def test_vectorizing_an_ordinary_folder(spark, tmp_path):
@@ -15,9 +18,39 @@ def test_vectorizing_an_ordinary_folder(spark, tmp_path):
     (tmp_path / "in" / "bucket" / "notes.txt").write_text("Quiet ponds gather leaves.\n")
     places = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
     cli.main(["vectorize_folder", *places, "--prefix", "notes"])
-    rows = rows_by(spark.read.parquet(f"{tmp_path}/out/vectors"), "line_no")
+    rows = rows_by(read_published(spark, f"{tmp_path}/out/vectors"), "line_no")
     assert [row["vector"] for row in rows] == [[{"topic": 0, "value": pytest.approx(1)}], []]
-    assert spark.read.parquet(f"{tmp_path}/out/problems").collect() == [("unused", None, "no_input")]
+    assert read_published(spark, f"{tmp_path}/out/problems").collect() == [("unused", None, "no_input")]
+
+
+def test_new_lines_are_projected_with_a_saved_model_and_nothing_is_fitted(spark, awkward_dir, tmp_path, monkeypatch):
+    (tmp_path / "in" / "bucket").mkdir(parents=True)
+    (tmp_path / "in" / "bucket" / "new.txt").write_text("The same line again.\nthe unheard unheard")
+    project = ["project_folder", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    project += ["--model", f"{tmp_path}/model"]
+    with pytest.raises(FileNotFoundError):
+        cli.main(project)
+    cli.main(["vectorize_corpus", "--input", awkward_dir, "--output", str(tmp_path)])
+    monkeypatch.delattr(svd, "decompose")
+    cli.main(project)
+    known, unknown = rows_by(read_published(spark, f"{tmp_path}/out/vectors"), "line_no")
+    assert (known["n_unknown"], known["sq_length"]) == (0, pytest.approx(1, abs=0.01))
+    assert (unknown["n_unknown"], unknown["vector"]) == (2, [])
+    cli.main(["topic_top_terms", "--input", awkward_dir, "--output", f"{tmp_path}/terms", *project[-2:]])
+
+
+def test_files_are_uploaded_by_path_and_replaced(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "list").write_text("notes/100%.txt\n")
+    upload = ["upload_paths", "--input", str(tmp_path), "--output", f"{tmp_path}/store", "--paths", f"{tmp_path}/list"]
+    upload += ["--bucket", "b", "--base-path", "input"]
+    with pytest.raises(Exception, match="no file at"):
+        cli.main(upload)
+    for content in (bytes(range(256)) * 10_000, b"shorter"):
+        (tmp_path / "notes" / "100%.txt").write_bytes(content)
+        cli.main(upload)
+        (stored,) = read_published(spark, f"{tmp_path}/store/locations").collect()
+        assert (stored.object_name, Path(stored.location).read_bytes()) == ("input/100%.txt", content)
 
 
 def test_a_report_is_written_with_its_options(spark, awkward_dir, tmp_path):

@@ -1,11 +1,19 @@
 """Sentence splitting: accuracy on held-out text whose boundaries are known, and round trips."""
 
 import random
+import re
+from itertools import accumulate
 
+from pyspark.sql import functions as F
+
+from tests.brute_force import assert_chunk_vectors
 from tests.support import grouped, read_rows, rows_by, runs
-from topicloom.operators.sentences import fit_boundaries, split_sentences
-from topicloom.plans import terms
+from topicloom.functions.tokens import tokenize
+from topicloom.operators.sentences import BoundaryModel, fit_boundaries, split_sentences
+from topicloom.operators.terms import normalize_terms
+from topicloom.plans import inputs, terms
 from topicloom.runtime import checkpoint
+from topicloom.sources.tables import read_table
 
 # All names and sentences here are made up for the test.
 NOUNS = "river garden letter window bridge ox hat market harbour lantern".split()
@@ -53,10 +61,49 @@ def test_paragraphs_and_scripts_without_spaces(spark):
     assert sentence_lists(result) == {0: ["A heading", "It goes\non.", "霧だ。", "燈だ。"]}
 
 
+def test_a_saved_model_finds_the_boundaries_that_readers_drew_in_held_out_samples(spark, data_dir, tmp_path):
+    samples = read_table(spark, data_dir, "split_samples")
+    held_out = samples.where("xxhash64(sample_id) % 4 = 0").withColumnRenamed("sample_id", "doc_id")
+    texts = held_out.withColumn("text", F.array_join("sentences", " "))
+    # As in the job, the raw text that is to be split is learnt from, but not where its sentences end.
+    raw = read_table(spark, data_dir, "articles").union(texts.drop("sentences"))
+    model = BoundaryModel.fit(raw, samples.where("xxhash64(sample_id) % 4 != 0")).save(str(tmp_path))
+
+    def cuts(documents):
+        lengths = {key: [len("".join(s.split())) for s in sentences or [] if s] for key, sentences in documents.items()}
+        return {(key, end) for key, sizes in lengths.items() for end in accumulate(sizes[:-1])}
+
+    found = cuts(sentence_lists(split_sentences(texts, model.words, model.verdicts)))
+    drawn = cuts(dict(held_out.collect()))
+    assert len(found & drawn) > 0.99 * max(len(found), len(drawn))
+
+
+def test_only_a_sentences_last_period_is_split_off(spark):
+    sentences = spark.createDataFrame([("Dr. Orv left.",), ("(See p. 3, etc.) ",), ("Wait...",)], ["text"])
+    assert [row[0] for row in sentences.select(tokenize("text", is_sentence=True)).collect()] == [
+        ["Dr.", "Orv", "left", "."],
+        ["(", "See", "p.", "3", ",", "etc", ".", ")"],
+        ["Wait", "..."],
+    ]
+
+
+@runs(terms.vectorize_sentences)
+def test_vectorize_sentences(spark, tables, result):
+    assert_only_white_space_is_lost(sentence_lists(result), read_rows(tables, "articles"))
+    with_terms = normalize_terms(result, inputs.english_stop_words(spark, tables), tokens="tokens")
+    for rows in grouped(rows_by(with_terms, "sentence_no"), "doc_id").values():
+        assert_chunk_vectors(rows, [row["terms"] for row in rows])
+        for row in rows:
+            assert re.sub(r"\W", "", "".join(row["tokens"])) == re.sub(r"\W", "", row["sentence"])
+
+
 @runs(terms.split_sentences)
-def test_only_white_space_between_sentences_is_lost(tables, result):
-    found = sentence_lists(result)
-    for doc in read_rows(tables, "documents"):
+def test_split_sentences(tables, result):
+    assert_only_white_space_is_lost(sentence_lists(result), read_rows(tables, "documents"))
+
+
+def assert_only_white_space_is_lost(found, docs):
+    for doc in docs:
         rest = (doc["text"] or "").lstrip()
         for sentence in found.get(doc["doc_id"], []):
             assert sentence and sentence == sentence.strip() and rest.startswith(sentence)

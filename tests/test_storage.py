@@ -1,18 +1,21 @@
 """Files, stored text and tables that change by loads."""
 
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.awkward import CUTOFF, FILES, OLD
-from tests.support import assert_matches_sql, rows_by
+from tests.support import assert_matches_sql, rows_by, runs
 from topicloom import jobs
 from topicloom.operators.corrections import ScoreTable
 from topicloom.operators.dictionary import StoredDictionary
 from topicloom.operators.file_vectors import FileVectorTable
 from topicloom.plans import files, files_sql, inputs, scores_sql
 from topicloom.sources import buckets, text
+from topicloom.sources.files import walk
 from topicloom.sources.loads import AppendTable, KeyedTable
 from topicloom.sources.tables import SCHEMAS, read_table, write_results
 
@@ -35,6 +38,37 @@ def test_an_ordinary_tree_is_listed_by_literal_prefix(spark, tmp_path):
     assert names == ["in/data.txt", "in/data.txt.bak", "in/data.txt.d/deep/_done"]
 
 
+def test_a_folder_that_cannot_match_is_never_listed(spark, tmp_path):
+    for name in ("plain/input/data.txt", "plain/input/other/a", "plain/logs/b", "unmatched/logs/c"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    stored = [("stored", name, b"") for name in ("input/data.txt", "logs/d")] + [("long" * 99, "input/data.txt", b"")]
+    buckets.put_files(spark.createDataFrame(stored, [*buckets.FILE_KEY, "payload"]), str(tmp_path))
+    listed = buckets.list_buckets(spark, str(tmp_path), "input/data").collect()
+    assert [row.object_name for row in listed if row.object_name] == ["input/data.txt"] * 3
+    assert {row.bucket_name for row in listed} == {"plain", "unmatched", "stored", "long" * 99}
+
+
+def test_a_deep_tree_is_listed_by_several_tasks(spark, tmp_path):
+    for number in range(100):
+        (tmp_path / f"a/b/c/d/{number}").mkdir(parents=True)
+        (tmp_path / f"a/b/c/d/{number}/file").touch()
+    per_task = [row["count"] for row in walk(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 and max(per_task) < 50
+
+
+@runs(files.upload_by_path)
+def test_upload_by_path(tables, result):
+    expected = {}
+    for upload in sorted(brute_force.current_files(tables), key=lambda u: (u["uploaded_at"], u["upload_id"])):
+        name, payload = upload["object_name"].rpartition("/")[2], upload["payload"]
+        if name not in ("", ".", "..") and len(name.encode()) <= 255:
+            target = upload["bucket_name"], f"input/{name}"
+            n_sources = expected[target][1] + 1 if target in expected else 1
+            expected[target] = (upload["object_name"], n_sources, len(payload), sha256(payload).hexdigest())
+    assert sorted(result.collect()) == sorted((*target, *facts) for target, facts in expected.items())
+
+
 @pytest.mark.parametrize("range_bytes", [1, 2, 5, 1000])
 def test_lines_do_not_depend_on_the_byte_ranges(spark, tmp_path, configure, range_bytes):
     configure(text.RANGE_SETTING, range_bytes)
@@ -100,7 +134,7 @@ def test_uploads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
 
 def test_fixes_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     table, fixes = ScoreTable(spark, str(tmp_path)), read_table(spark, awkward_dir, "score_fixes")
-    table.create(read_table(spark, awkward_dir, "score_sheets"))
+    table.add(read_table(spark, awkward_dir, "score_sheets"))
     early, late = inputs.in_loads(fixes, "fix_id", 2)
     for load in (late, early, late):
         table.apply(load)

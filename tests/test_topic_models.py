@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from tests import brute_force
 from tests.awkward import CUTOFF
 from tests.brute_force import ExactModel, dense, token_rows, truncated_svd, unit
 from tests.support import grouped, read_rows, rows_by, runs
-from topicloom.operators import lsi, svd_pass, term_sketch, topic_space
+from topicloom.functions.topics import NotSettledError
+from topicloom.operators import lsi, svd, svd_pass, topic_space
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import streams, topics
 
@@ -97,6 +99,43 @@ def test_topic_top_terms(tables, result):
             assert np.abs(np.delete(exact.loadings[:, topic], columns)).max() <= np.abs(true).min() + 0.01
 
 
+@runs(topics.topic_coherence)
+def test_topic_coherence(tables, result):
+    docs, holders = token_rows(tables), {}
+    for doc in docs:
+        for term in doc["terms"]:
+            holders.setdefault(term, set()).add(doc["doc_id"])
+
+    def association(a, b):
+        both, n = len(holders[a] & holders[b]), len(docs)
+        return np.log(n * both / (len(holders[a]) * len(holders[b]))) / np.log(n / both) if both else -1
+
+    rows = rows_by(result, "topic")
+    assert [row["sigma"] for row in rows] == pytest.approx(exact_model(tables).sigmas, rel=0.05)
+    for row in rows:
+        assert len(set(row["terms"])) == 10
+        expected = np.mean([association(*pair) for pair in combinations(row["terms"], 2)])
+        assert row["coherence"] == pytest.approx(expected, abs=1e-9)
+
+
+@runs(topics.vectorize_with_saved_model)
+@pytest.mark.parametrize("tables", ["small sample", "awkward", "empty"], indirect=True)
+def test_vectorize_with_saved_model(tables, result):
+    corpus = [line["terms"] for line in brute_force.distinct_lines(tables)]
+    exact, seen = ExactModel(corpus), {term for terms in corpus for term in terms}
+    lines = {
+        (file["bucket_name"], file["object_name"], number): text
+        for file in brute_force.current_files(tables)
+        for number, text in enumerate(brute_force.lines_of(file["payload"]))
+    }
+    terms = brute_force.terms_of(list(lines.values()), tables)
+    rows = rows_by(result, "bucket_name", "object_name", "line_no")
+    assert [tuple(row.values())[:3] for row in rows] == list(lines)
+    assert [row["n_unknown"] for row in rows] == [sum(term not in seen for term in line) for line in terms]
+    weights = exact.weigh(terms)
+    assert_projected(rows, terms, weights, ((weights @ exact.loadings) ** 2).sum(), 0.03)
+
+
 @runs(topics.vectorize_corpus)
 @pytest.mark.parametrize("tables", ["small sample", "awkward", "empty"], indirect=True)
 def test_vectorize_corpus(tables, result):
@@ -215,20 +254,50 @@ def test_classify_documents(tables, result):
         assert sum(row["predicted"] == row["theme"] for row in rows) >= 0.95 * baseline_hits
 
 
-@pytest.mark.parametrize(("heavy_terms", "shared_columns"), [(4, 2), (30, 20), (30, 2000)])
-def test_topics_outside_the_heaviest_terms_are_found(spark, monkeypatch, heavy_terms, shared_columns):
-    monkeypatch.setattr(term_sketch, "OWN_COLUMNS", heavy_terms)
-    monkeypatch.setattr(term_sketch, "SHARED_COLUMNS", shared_columns)
+def test_topics_are_found_across_many_blocks_and_slices(spark, configure, monkeypatch):
+    configure(BLOCK_SIZE_SETTING, 5000)
+    monkeypatch.setattr(svd, "SLICE_ROWS", 200)
+    monkeypatch.setattr(svd_pass, "GATHERED_BYTES", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     corpus = themed_corpus(600)
     model = lsi.fit_lsi(as_documents(spark, corpus), n_topics=8)
-    assert model.sigmas == pytest.approx(ExactModel(corpus, 8).sigmas, rel=0.02)
+    assert model.sigmas == pytest.approx(ExactModel(corpus, 8).sigmas, rel=0.002)
+
+
+def test_a_flat_spectrum_over_a_large_vocabulary_is_resolved(spark):
+    rng = random.Random(1)
+    themes = [[rng.choices(range(30), k=8) for _ in range(10 + theme % 11)] for theme in range(3000)]
+    corpus = [[f"t{theme}w{word}" for word in words] for theme, docs in enumerate(themes) for words in docs]
+    # Themes share no terms, so the exact values are those of the themes one by one.
+    counts = [np.array([np.bincount(words, minlength=30) for words in docs]) for docs in themes]
+    weights = [unit(tf * np.log2(len(corpus) / (tf > 0).sum(axis=0).clip(min=1))) for tf in counts]
+    exact = np.sort(np.concatenate([np.linalg.svdvals(matrix) for matrix in weights]))[::-1][:300]
+
+    sigmas = lsi.fit_lsi(as_documents(spark, corpus)).sigmas
+    assert sigmas[:10] == pytest.approx(exact[:10], rel=0.01)
+    assert sigmas == pytest.approx(exact, rel=0.03)
+    assert (sigmas**2).sum() >= 0.97 * (exact**2).sum()
+
+
+def test_an_unsettled_fit_raises(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 2)
+    with pytest.raises(NotSettledError):
+        lsi.fit_lsi(as_documents(spark, themed_corpus(50)), n_topics=5)
+
+
+def test_an_unsettled_clustering_raises(spark, monkeypatch):
+    monkeypatch.setattr(topic_space, "MAX_ADJUSTMENTS", 1)
+    monkeypatch.setattr(topic_space, "UNSETTLED_SHARE", -1)
+    with pytest.raises(NotSettledError):
+        topic_space.cluster(spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], ["doc_id", "direction"]), 2)
 
 
 @pytest.mark.parametrize("block_size", [10_000, 400_000], ids=["many blocks", "one block"])
 def test_groups_too_large_to_solve_exactly(spark, configure, monkeypatch, block_size):
-    monkeypatch.setattr(svd_pass, "DIRECTLY_SUMMED_TASKS", 1)
+    monkeypatch.setattr(svd_pass, "DIRECTLY_SUMMED_SLICES", 1)
     configure(BLOCK_SIZE_SETTING, block_size)
     corpora = {7: themed_corpus(1500), -1: themed_corpus(1300, seed=1), 3: [["same", "line"]] * 1300}
+    corpora |= {4: themed_corpus(svd.EXACT_DOCUMENTS), 5: [*themed_corpus(svd.EXACT_DOCUMENTS), []]}
     rows = [(10_000 * group + i, group, terms) for group in corpora for i, terms in enumerate(corpora[group])]
     docs = spark.createDataFrame(rows, "doc_id bigint, source bigint, terms array<string>")
     results = grouped(rows_by(lsi.vectorize_groups(docs, "source", n_topics=40), "doc_id"), "source")
@@ -243,10 +312,7 @@ def test_a_flood_of_copies_does_not_drown_the_other_topics(spark):
     assert model.sigmas == pytest.approx(ExactModel(corpus, 50).sigmas, rel=0.05)
 
 
-@pytest.mark.parametrize("columns", [4, 8192], ids=["coarse sketch", "fine sketch"])
-def test_an_update_finds_a_topic_that_only_new_documents_have(spark, monkeypatch, columns):
-    monkeypatch.setattr(term_sketch, "OWN_COLUMNS", columns)
-    monkeypatch.setattr(term_sketch, "SHARED_COLUMNS", columns)
+def test_an_update_finds_a_topic_that_only_new_documents_have(spark):
     old, new = themed_corpus(400) + [["dormant"]], [["dormant", "unknown"]] * 200
     model = lsi.update_lsi(lsi.fit_lsi(as_documents(spark, old), 5), as_documents(spark, new, 1000), 5)
     assert model.top_terms(1, 1).first().term == "dormant"

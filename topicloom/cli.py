@@ -4,14 +4,18 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom import jobs
-from topicloom.operators.terms import default_stop_list, stop_list
+from topicloom.operators.terms import ENGLISH_STOP_WORDS, stop_list
 from topicloom.plans import chunks, files, scores, streams, terms, topics, vocabulary, weights
 from topicloom.runtime import create_session
+from topicloom.sources.buckets import FileStore
+from topicloom.sources.loads import publish
 from topicloom.sources.tables import literal_path, write_results
 
 
@@ -26,10 +30,37 @@ def vectorize_folder(
 
     The stop words come from a Parquet table of word and list_name, or else from the built-in list.
     """
-    words = stop_list(spark.read.parquet(literal_path(stop_words))) if stop_words else default_stop_list()
+    words = stop_list(spark.read.parquet(literal_path(stop_words))) if stop_words else ENGLISH_STOP_WORDS
     return jobs.vectorize_buckets(spark, root, prefix, output, words)
 
 
+def project_folder(spark: SparkSession, root: str, output: str, model: str, prefix: str = "") -> DataFrame:
+    """Place the lines of a folder of <bucket>/<file name> entries in the space of a saved model.
+
+    The model is one that vectorize_corpus stored; nothing is fitted.
+    """
+    return jobs.project_files(spark, root, prefix, model, output)
+
+
+def upload_paths(
+    spark: SparkSession, root: str, output: str, paths: str, bucket: str, base_path: str = ""
+) -> DataFrame:
+    """Upload files into a bucket of the store at the output, replacing those of the same name.
+
+    The text file named by paths lists them, one per line and relative to the input. The table
+    <output>/locations then says where they lie.
+    """
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    listed = spark.read.text(literal_path(paths)).toDF("source").where("source != ''").distinct()
+    version = {"uploaded_at": now, "upload_id": F.xxhash64("source", now)}
+    sources = listed.withColumns({"bucket_name": F.lit(bucket), **version})
+    store = FileStore(spark, output)
+    return publish(store.describe(store.upload_paths(sources, root, base_path)), f"{output}/locations")
+
+
+FOLDER_JOBS = (vectorize_folder, project_folder, upload_paths)
+
+
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name. Each takes a session and an input folder, and perhaps options."""
     plans = {
@@ -38,36 +69,38 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-    return {"vectorize_folder": vectorize_folder, **plans}
+    return {job.__name__: job for job in FOLDER_JOBS} | plans
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs_by_name: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One subcommand per plan, with the plan's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="topicloom", description="Text vectors and score summaries.")
     choices = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, function in commands().items():
+    for name, function in jobs_by_name.items():
         about = re.sub(r":func:|`", "", inspect.getdoc(function))
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder that holds the input")
         command.add_argument("--output", required=True, help="folder for all that the job stores")
         for option in list(inspect.signature(function).parameters.values())[2:]:
-            if option.name != "output":
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=str if option.default is None else type(option.default),
-                    default=option.default,
-                    help="default: %(default)s",
-                )
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.name == "output":
+                continue
+            if option.default is option.empty:
+                command.add_argument(flag, required=True)
+            else:
+                kind = str if option.default is None else type(option.default)
+                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs_by_name: Mapping[str, Callable] | None = None) -> None:
     """Run one job. A plan that stores nothing itself has its rows written to ``<output>/result``."""
-    options = vars(build_parser().parse_args(argv))
+    jobs_by_name = jobs_by_name or commands()
+    options = vars(build_parser(jobs_by_name).parse_args(argv))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
     name, source = options.pop("command"), options.pop("input")
-    function = commands()[name]
+    function = jobs_by_name[name]
     spark = create_session(f"topicloom {name}")
     if "output" in inspect.signature(function).parameters:
         function(spark, source, **options)

@@ -25,10 +25,16 @@ class ScoreTable:
         self.records = KeyedTable(spark, f"{path}/records", schema, ["sheet_id"])
         self.unmatched = KeyedTable(spark, f"{path}/unmatched", SCHEMAS["score_fixes"], ["fix_id"])
 
-    def create(self, sheets: DataFrame) -> None:
-        """Store the first records, unless that has been done. Rows with equal ids are copies."""
-        records = sheets.dropDuplicates(["sheet_id"]).withColumn("fixes", F.create_map().cast(_FIXES))
-        self.records.append(_with_scores(records, F.col("scores")), "sheets")
+    def add(self, sheets: DataFrame) -> None:
+        """Store the sheets that the table lacks, and apply any fixes that were waiting for them.
+
+        Rows with equal ids are copies.
+        """
+        new = sheets.dropDuplicates(["sheet_id"]).join(self._sheet_ids(), "sheet_id", "left_anti")
+        self.records.upsert(_with_scores(new.withColumn("fixes", F.create_map().cast(_FIXES)), F.col("scores")))
+        if self.unmatched.loads():
+            self.apply(self.unmatched.read())
+            self.unmatched.replace(self.unmatched.read().join(self._sheet_ids(), "sheet_id", "left_anti"))
 
     def apply(self, fixes: DataFrame) -> None:
         """Set, add or, for a null score, remove fields. The latest ``fixed_at, fix_id`` wins.
@@ -55,6 +61,9 @@ class ScoreTable:
         """``sheet_id, scores, total`` and ``n_fixed``, the number of fields that had a fix."""
         return self.records.read().select("sheet_id", "scores", "total", F.size("fixes").alias("n_fixed"))
 
+    def _sheet_ids(self) -> DataFrame:
+        return self.records.read_with_load().select("sheet_id")
+
 
 def _with_scores(records: DataFrame, scores: Column) -> DataFrame:
     return records.withColumn("scores", present_scores(scores)).withColumn("total", record_total("scores"))

@@ -13,7 +13,7 @@ from topicloom.operators.joins import lookup
 from topicloom.operators.ordering import number_rows
 from topicloom.operators.tfidf import term_counts
 from topicloom.runtime import checkpoint, partition_by
-from topicloom.sources.loads import KeyedTable
+from topicloom.sources.loads import AppendTable, KeyedTable
 
 _ID_ORDER = ["first_doc", "term"]
 
@@ -122,6 +122,7 @@ class StoredDictionary:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, self.SCHEMA, ["term"])
+        self.counted = AppendTable(spark, f"{path}/counted", "doc_id bigint")
 
     def add(self, docs: DataFrame, label: str) -> None:
         """Count in a load of documents. A second load with the same ``label`` is ignored."""
@@ -138,6 +139,18 @@ class StoredDictionary:
         )
         self.table.upsert(updated.unionByName(added), label)
 
+    def add_unseen(self, docs: DataFrame, name: str) -> None:
+        """Count in those of the documents that no earlier call has, as a load labelled ``name-<number>``.
+
+        The ids of a load are stored first. A call that stopped half way is finished by the next one
+        of the same name.
+        """
+        unseen = docs.select("doc_id").join(self.counted.read(), "doc_id", "left_anti")
+        self.counted.append(unseen, f"{name}-{len(self.counted.loads())}")
+        for load in self.counted.loads():
+            if load.label.rpartition("-")[0] == name:
+                self.add(docs.join(self.counted.read_with_load([load]), "doc_id", "left_semi"), load.label)
+
     def read(self) -> DataFrame:
         """Every term with its id, frequencies and the label of the load that brought it."""
         return self.table.read()

@@ -65,6 +65,7 @@ def vectorize_chunks(spark: SparkSession, data_dir: str, output: str | None = No
     """Store a vector for each distinct line, with a topic model per five lines.
 
     The work is committed in parts; after a stop, run it again with the same ``output`` to finish.
+    If the lines have changed by then, all of them are vectorized anew.
     """
     folder = output_folder(spark, output, "vectorize_chunks")
     vectorizer = ResumableVectorizer(spark, folder, inputs.english_stop_words(spark, data_dir))

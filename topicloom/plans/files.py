@@ -8,9 +8,10 @@ from topicloom.operators.chunks import CHUNK_SIZE
 from topicloom.operators.file_vectors import FileVectorTable
 from topicloom.operators.ordering import number_rows
 from topicloom.plans import inputs
-from topicloom.runtime import checkpoint, output_folder
+from topicloom.runtime import checkpoint, output_folder, partition_by
 from topicloom.sources import buckets, text
-from topicloom.sources.loads import AppendTable
+from topicloom.sources.files import write_files
+from topicloom.sources.loads import publish
 from topicloom.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def vectorize_stored_files(
     input, or none that decodes, are listed in ``<output>/problems``.
     """
     folder = output_folder(spark, output, "vectorize_stored_files")
-    root = _put_current_files(spark, data_dir, folder)
+    root = inputs.unpacked_files(spark, data_dir, folder)
     return jobs.vectorize_buckets(spark, root, prefix, folder, inputs.english_stop_words(spark, data_dir))
 
 
@@ -53,7 +54,34 @@ def upload_files(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.describe().drop("location")
 
 
-def refresh_file_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upload_by_path(
+    spark: SparkSession, data_dir: str, output: str | None = None, base_path: str = "input"
+) -> DataFrame:
+    """Unpack the upload log into a folder and upload each file from there, under ``base_path``.
+
+    Files of one bucket with the same file name compete, and the newest stays; ``n_sources`` counts
+    them. Names that no file can have go to ``<output>/set_aside``, and ``<output>/locations`` says
+    where each stored file lies.
+    """
+    folder = output_folder(spark, output, "upload_by_path")
+    name = buckets.file_name("source_name")
+    current = buckets.current_files(read_table(spark, data_dir, "stored_files"))
+    current = checkpoint(partition_by(current, "upload_id").withColumnRenamed("object_name", "source_name"))
+    publish(current.where(~buckets.is_file_name(name)), f"{folder}/set_aside")
+    sources = current.where(buckets.is_file_name(name)).withColumn("source", F.concat_ws("/", "upload_id", name))
+    write_files(sources.withColumnRenamed("source", "path"), f"{folder}/sources")
+
+    store = buckets.FileStore(spark, f"{folder}/store")
+    uploads = store.upload_paths(sources.drop("payload"), f"{folder}/sources", base_path)
+    newest = F.max_by("source_name", F.struct(*buckets.UPLOAD_VERSION)).alias("source_name")
+    origins = uploads.groupBy(*buckets.FILE_KEY).agg(newest, F.count("*").alias("n_sources"))
+    stored = publish(origins.join(store.describe(), list(buckets.FILE_KEY)), f"{folder}/locations")
+    return stored.select(*origins.columns, "n_bytes", "digest")
+
+
+def refresh_file_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = inputs.CUTOFF
+) -> DataFrame:
     """Build a vector table from the uploads before the cutoff and bring it up to date with the rest.
 
     Only files with a newer upload are vectorized again. Returns the table, which holds the lines of
@@ -63,9 +91,9 @@ def refresh_file_vectors(spark: SparkSession, data_dir: str, output: str | None
     uploads = read_table(spark, data_dir, "stored_files")
     stop_words = inputs.english_stop_words(spark, data_dir)
     table = FileVectorTable(spark, folder)
-    table.merge(uploads.where(~inputs.is_new("uploaded_at")), stop_words)
-    table.merge(uploads.where(inputs.is_new("uploaded_at")), stop_words)
-    _report(table.invalid(), f"{folder}/invalid")
+    table.merge(uploads.where(~inputs.is_new("uploaded_at", cutoff)), stop_words)
+    table.merge(uploads.where(inputs.is_new("uploaded_at", cutoff)), stop_words)
+    publish(table.invalid(), f"{folder}/invalid")
     return table.read()
 
 
@@ -76,8 +104,8 @@ def list_files(
 
     ``pos`` is a file's place by name among its bucket's matches. Empty and hidden files count too.
     """
-    root = _put_current_files(spark, data_dir, output_folder(spark, output, "list_files"))
-    files = checkpoint(buckets.list_files(spark, root, prefix).drop("path"))
+    root = inputs.unpacked_files(spark, data_dir, output_folder(spark, output, "list_files"))
+    files = buckets.list_files(spark, root, prefix).drop("path")
     numbered = number_rows(files, ["object_name"], "pos", ["bucket_name"])
     return numbered.select(*buckets.FILE_KEY, "pos", "n_bytes")
 
@@ -99,9 +127,9 @@ def read_lines(spark: SparkSession, data_dir: str, output: str | None = None) ->
     A file that does not decode is left out whole and reported in ``<output>/invalid``.
     """
     folder = output_folder(spark, output, "read_lines")
-    root = _put_current_files(spark, data_dir, folder)
+    root = inputs.unpacked_files(spark, data_dir, folder)
     files = text.TextFiles(buckets.list_files(spark, root), root, buckets.FILE_KEY)
-    _report(files.invalid(), f"{folder}/invalid")
+    publish(files.invalid(), f"{folder}/invalid")
     return files.lines().drop("n_lines")
 
 
@@ -116,7 +144,7 @@ def write_lines(spark: SparkSession, data_dir: str, output: str | None = None) -
     location = jobs.stage_lines(lines, folder, by="source_id")
     sources = lines.where(F.isnotnull("text")).select("source_id").distinct()
     place = F.concat(F.lit(f"{location}/source_id="), "source_id")
-    _report(sources.withColumn("location", place), f"{folder}/locations")
+    publish(sources.withColumn("location", place), f"{folder}/locations")
     stored = text.open_text(spark, f"{folder}/text").lines()
     return stored.select(F.col("part_of").cast("bigint").alias("source_id"), "line_no", "text")
 
@@ -131,13 +159,3 @@ def check_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     n_chunks = F.expr(f"(n_lines + {CHUNK_SIZE - 1}) div {CHUNK_SIZE}").alias("n_chunks")
     facts = ["n_bytes", "is_utf8", "n_lines", "n_empty", n_chunks, "n_crlf", "has_bom"]
     return files.select(*buckets.FILE_KEY, *facts)
-
-
-def _put_current_files(spark: SparkSession, data_dir: str, folder: str) -> str:
-    root = f"{folder}/files"
-    buckets.put_files(buckets.current_files(read_table(spark, data_dir, "stored_files")), root)
-    return root
-
-
-def _report(rows: DataFrame, path: str) -> None:
-    AppendTable(rows.sparkSession, path, rows.schema).replace(rows)

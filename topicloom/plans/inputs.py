@@ -7,15 +7,16 @@ from topicloom.functions.tokens import present
 from topicloom.operators.terms import normalize_terms, stop_list
 from topicloom.operators.tfidf import apply_tfidf
 from topicloom.runtime import checkpoint, distinct_rows, spread
+from topicloom.sources.buckets import current_files, put_files
 from topicloom.sources.tables import read_table
 
-# Frozen models are fitted on what arrived before this day.
+# Frozen models are fitted on what arrived before this day, unless a job is given another.
 CUTOFF = "2025-03-01"
 
 
-def is_new(arrival: str = "added_at") -> Column:
+def is_new(arrival: str = "added_at", cutoff: str = CUTOFF) -> Column:
     """Whether a row arrived on or after the cutoff."""
-    return F.col(arrival) >= F.lit(CUTOFF).cast("timestamp_ntz")
+    return F.col(arrival) >= F.lit(cutoff).cast("timestamp_ntz")
 
 
 def english_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -56,10 +57,10 @@ def token_documents(spark: SparkSession, data_dir: str, *columns: str | Column)
 
 
 def old_and_new_documents(
-    spark: SparkSession, data_dir: str, *columns: str | Column
+    spark: SparkSession, data_dir: str, *columns: str | Column, cutoff: str = CUTOFF
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`token_documents` from before the cutoff and from after it."""
-    docs = token_documents(spark, data_dir, *columns, is_new().alias("is_new"))
+    docs = token_documents(spark, data_dir, *columns, is_new(cutoff=cutoff).alias("is_new"))
     return docs.where("NOT is_new").drop("is_new"), docs.where("is_new").drop("is_new")
 
 
@@ -75,6 +76,12 @@ def search_weights(spark: SparkSession, data_dir: str, idf: DataFrame) -> DataFr
     return checkpoint(weights.select(F.col("doc_id").alias("search_id"), "term", "weight"))
 
 
+def unpacked_files(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Put the current files of ``stored_files`` under ``<folder>/files`` and return that root."""
+    put_files(current_files(read_table(spark, data_dir, "stored_files")), f"{folder}/files")
+    return f"{folder}/files"
+
+
 def in_loads(log: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
     """All rows of a log as up to ``count`` consecutive loads of about equal size."""
     shares = [i / count for i in range(1, count)]

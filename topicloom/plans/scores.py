@@ -91,7 +91,7 @@ def merge_score_fixes(spark: SparkSession, data_dir: str, output: str | None = N
     ``<output>/unmatched``.
     """
     table = ScoreTable(spark, output_folder(spark, output, "merge_score_fixes"))
-    table.create(_sheets(spark, data_dir))
+    table.add(_sheets(spark, data_dir))
     for load in inputs.in_loads(read_table(spark, data_dir, "score_fixes"), "fix_id"):
         table.apply(load)
     return table.read()

@@ -77,7 +77,11 @@ def stream_chunk_lines(
 
 
 def stream_project_documents(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    cutoff: str = inputs.CUTOFF,
 ) -> DataFrame:
     """Append a topic vector for each document that has arrived from the cutoff on.
 
@@ -87,15 +91,19 @@ def stream_project_documents(
     try:
         model = TopicModel.load(spark, f"{folder}/model")
     except FileNotFoundError:
-        old, _ = inputs.old_and_new_documents(spark, data_dir)
+        old, _ = inputs.old_and_new_documents(spark, data_dir, cutoff=cutoff)
         model = fit_lsi(old).save(f"{folder}/model")
     job = DocumentVectors(spark, folder, model)
-    job.start(_new_documents(spark, data_dir), interval).awaitTermination()
+    job.start(_new_documents(spark, data_dir, cutoff), interval).awaitTermination()
     return job.vectors.read()
 
 
 def stream_search_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    cutoff: str = inputs.CUTOFF,
 ) -> DataFrame:
     """Append an alert for each new document and saved search whose cosine is at least 0.1.
 
@@ -104,13 +112,14 @@ def stream_search_alerts(
     folder = output_folder(spark, output, "stream_search_alerts")
     model = AppendTable(spark, f"{folder}/idf", IDF_SCHEMA)
     if not model.loads():
-        old, _ = inputs.old_and_new_documents(spark, data_dir)
+        old, _ = inputs.old_and_new_documents(spark, data_dir, cutoff=cutoff)
         model.replace(fit_idf(old))
     idf = model.read()
     job = SearchAlerts(spark, folder, idf, inputs.search_weights(spark, data_dir, idf))
-    job.start(_new_documents(spark, data_dir), interval).awaitTermination()
+    job.start(_new_documents(spark, data_dir, cutoff), interval).awaitTermination()
     return job.alerts.read()
 
 
-def _new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.tokens_as_terms(stream_table(spark, data_dir, "token_docs").where(inputs.is_new()))
+def _new_documents(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    arrivals = stream_table(spark, data_dir, "token_docs")
+    return inputs.tokens_as_terms(arrivals.where(inputs.is_new(cutoff=cutoff)))

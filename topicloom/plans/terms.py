@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom import jobs
 from topicloom.functions import stemming, tokens
 from topicloom.operators import sentences, terms
 from topicloom.plans import inputs
-from topicloom.runtime import checkpoint
+from topicloom.runtime import checkpoint, output_folder, spread
+from topicloom.sources.tables import read_table
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +75,21 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentence boundaries from the raw documents and split them into numbered sentences."""
     docs = inputs.raw_documents(spark, data_dir)
-    return sentences.split_sentences(docs, checkpoint(sentences.fit_boundaries(docs)))
+    return sentences.split_sentences(docs, checkpoint(sentences.fit_boundaries(docs))).drop("n_sentences")
+
+
+def vectorize_sentences(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Cut the articles into sentences and store a vector for each, with a topic model per five.
+
+    ``model`` names a saved boundary model. Without it, one is learnt from the articles and the split
+    samples and saved as ``<output>/model``.
+    """
+    folder = output_folder(spark, output, "vectorize_sentences")
+    articles = read_table(spark, data_dir, "articles")
+    if not model:
+        model = f"{folder}/model"
+        samples = read_table(spark, data_dir, "split_samples")
+        sentences.BoundaryModel.fit(spread(articles, "doc_id"), spread(samples, "sample_id")).save(model)
+    return jobs.vectorize_prose(articles, model, folder, inputs.english_stop_words(spark, data_dir))

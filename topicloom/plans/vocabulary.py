@@ -22,16 +22,19 @@ def prune_dictionary(spark: SparkSession, data_dir: str, min_df: int = 2, max_te
     return pruned.select("term", "term_id", "old_id", "df", "cf")
 
 
-def extend_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extend_dictionary(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = inputs.CUTOFF
+) -> DataFrame:
     """Store a dictionary of the documents before the cutoff and grow it by the later ones.
 
-    Ids already handed out stay valid; ``is_new`` marks the terms that got the ids after them.
+    Ids already handed out stay valid; ``is_new`` marks the terms that got the ids after them. Another
+    run with the same ``output`` counts in just the documents that have arrived since.
     """
-    old, new = inputs.old_and_new_documents(spark, data_dir)
+    old, new = inputs.old_and_new_documents(spark, data_dir, cutoff=cutoff)
     stored = dictionary.StoredDictionary(spark, output_folder(spark, output, "extend_dictionary"))
-    stored.add(old, "old")
-    stored.add(new, "new")
-    return stored.read().select("term", "term_id", (F.col("first_load") == "new").alias("is_new"), "df", "cf")
+    stored.add_unseen(old, "old")
+    stored.add_unseen(new, "new")
+    return stored.read().selectExpr("term", "term_id", "startswith(first_load, 'new') AS is_new", "df", "cf")
 
 
 def merge_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +54,14 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return bags.withColumn("n_terms", F.aggregate("bag.tf", F.lit(0).cast("bigint"), lambda n, tf: n + tf))
 
 
-def unknown_term_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_term_rates(spark: SparkSession, data_dir: str, cutoff: str = inputs.CUTOFF) -> DataFrame:
     """Measure, for each day from the cutoff on, how much text the earlier dictionary fails to cover.
 
     A rising ``unknown_share`` says that it is time to refit. ``n_lost`` documents had terms, but none
     that the dictionary knows.
     """
-    old, new = inputs.old_and_new_documents(spark, data_dir, F.to_date("added_at").alias("added_on"))
+    day = F.to_date("added_at").alias("added_on")
+    old, new = inputs.old_and_new_documents(spark, data_dir, day, cutoff=cutoff)
     return dictionary.unknown_term_rates(new, checkpoint(dictionary.term_statistics(old)), "added_on")
 
 
