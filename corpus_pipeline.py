@@ -37,7 +37,6 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and bring ``n_chars`` of masked texts up to date. Every row stays."""
-    docs = spread(docs, "doc_id")
     path = "source" if "source" in docs.columns else None
     masked = redact_secrets(docs, tables.secret_model(docs), path, counts=False)
     if "n_chars" not in docs.columns:

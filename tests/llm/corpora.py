@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "two\vwords ",
     "É é \u00a0 \u2028 ß İ",
     "日本語のテキスト 🧿🧿 e\u0301 \u0301",
-    "nul\0inside and ▁marks▁ ▁▁",
+    "nul\0inside \x01 and ▁marks▁ ▁▁",
     "<s> </s> <unk> <0x41> <|endoftext|> it's",
     " " * 75 + "indented" + " " * 31,
     "a" * 700,

@@ -25,6 +25,7 @@ def test_stored_ids_are_the_tokenizers_in_order_of_id(spark, configure, tmp_path
     assert [row["doc_id"] for row in rows] == sorted(texts)
     assert [row["ids"] for row in rows] == expected
     assert [row["start"] for row in rows] == [0, *accumulate(map(len, expected[:-1]))]
+    assert {path.name for path in Path(tmp_path, "shards").iterdir()} == {row["shard"] for row in rows}
 
 
 @pytest.fixture

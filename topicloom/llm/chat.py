@@ -190,7 +190,8 @@ def _windows(budget: Budget) -> Column:
 
 def _render(windows: DataFrame, template: Template, section_turns: int) -> DataFrame:
     def joined(turns: str) -> Column:
-        return F.array_join(F.transform(turns, lambda turn: F.concat(turn.lead, turn.body, F.lit(template.closing))), "")
+        closing = F.lit(template.closing)
+        return F.array_join(F.transform(turns, lambda turn: F.concat(turn.lead, turn.body, closing)), "")
 
     def mask(state: Column, turn: Column) -> Column:
         start, length = state.position + F.length(turn.lead), F.length(turn.body)

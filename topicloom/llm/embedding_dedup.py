@@ -11,17 +11,15 @@ hardly at all for vectors spread evenly over many dimensions.
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import Batches, list_lengths, lists_of, ranges, to_matrix
+from topicloom.functions.arrays import Batches, by_key, list_lengths, lists_of, ranges, to_matrix
 from topicloom.llm.components import TALLIES, link_classes, tally_links
 from topicloom.llm.rows import one_per_id
-from topicloom.llm.texts import run_starts
 from topicloom.operators.joins import broadcast_if_small
 from topicloom.runtime import checkpoint, partition_by
 
@@ -111,7 +109,7 @@ def _join_tiles(rows: DataFrame, threshold: float) -> DataFrame:
 
     def join(batches: Batches) -> Batches:
         home, residents = None, None
-        for (*tile, is_visitor), parts in _by_key(batches, [*_TILE, "is_visitor"]):
+        for (*tile, is_visitor), parts in by_key(batches, [*_TILE, "is_visitor"]):
             if not is_visitor:
                 home, residents = tile, pa.Table.from_batches(parts)
                 held, parts = _scaled(to_matrix(residents["embedding"])), residents.to_batches()
@@ -135,7 +133,8 @@ def _are_close(some: np.ndarray, others: np.ndarray, threshold: float) -> np.nda
     rows, columns = np.divmod(cells[cosines.ravel()[cells] < threshold + _ROUNDING], len(others))
     for row in np.unique(rows):
         close = columns[rows == row]
-        linked[row, close] = (some[row] * others[close]).sum(axis=1) / (lengths[row] * other_lengths[close]) >= threshold
+        dots = (some[row] * others[close]).sum(axis=1)
+        linked[row, close] = dots / (lengths[row] * other_lengths[close]) >= threshold
     return linked
 
 
@@ -157,14 +156,3 @@ def _directions(lists: pa.ListArray, width: int) -> np.ndarray:
 def _blocks(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
     for batch in batches:
         yield from (batch[first : first + _BLOCK_VECTORS] for first in range(0, len(batch), _BLOCK_VECTORS))
-
-
-def _by_key(batches: Batches, key: list[str]) -> Iterator[tuple[list, Batches]]:
-    """Each run of rows with equal ``key`` columns, as the key and a stream of batches."""
-
-    def parts() -> Batches:
-        for batch in batches:
-            changes = [run_starts(batch[name].to_numpy(zero_copy_only=False)) for name in key]
-            yield from (batch[a:b] for a, b in pairwise([*np.flatnonzero(np.any(changes, axis=0)), len(batch)]))
-
-    return groupby(parts(), lambda part: [part[name][0].as_py() for name in key])

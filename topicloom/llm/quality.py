@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import run_starts
 from topicloom.functions.sparse import SparseRows
-from topicloom.llm.texts import Words, bounded, byte_classes, run_starts, text_pieces
+from topicloom.llm.texts import Words, bounded, byte_classes, text_pieces
 from topicloom.operators.joins import broadcast_if_small
 from topicloom.runtime import checkpoint
 from topicloom.sources.tables import literal_path

@@ -25,7 +25,7 @@ URL_RULES = (
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redact the credentials in every document, and count its candidates and secrets."""
-    docs = _documents(spark, data_dir, "source")
+    docs = read_table(spark, data_dir, "documents")
     redacted = redact_secrets(docs, tables.secret_model(docs), path="source")
     return redacted.select("doc_id", "n_candidates", "n_secrets", "text")
 
@@ -137,8 +137,8 @@ def report_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *columns), "doc_id")
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
 def _digest(strings: Column, separator: str) -> Column:

@@ -33,7 +33,8 @@ WITH RECURSIVE nodes AS (
     SELECT doc_id AS id, regexp_extract_all({_lower("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM nodes WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM shingles),
@@ -60,7 +61,9 @@ ahead AS (
     FROM places
 ),
 phrases AS (SELECT doc_id, place, size, words[1:size] AS phrase FROM ahead, (SELECT DISTINCT size FROM windows)),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM phrases JOIN windows USING (size, phrase))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM phrases JOIN windows USING (size, phrase)
+)
 SELECT doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

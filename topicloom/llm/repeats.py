@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topicloom.functions.arrays import Batches, Key
-from topicloom.llm.texts import binary_values, flat_bytes, mix, run_starts
+from topicloom.functions.arrays import Batches, Key, joined_bytes, run_starts
+from topicloom.llm.texts import binary_values, mix
 
 BUCKET_ENTRIES = 500_000
 
@@ -40,7 +40,7 @@ def repeated_entries(
             yield pa.record_batch([buckets[order[firsts]], *packets], ["bucket", *columns])
 
     def sift(bucket: Key, packets: pa.Table) -> pa.Table:
-        arrays = [np.frombuffer(flat_bytes(packets[name])[0], np.int64) for name in columns]
+        arrays = [joined_bytes(packets[name], np.int64)[0] for name in columns]
         table = pa.table(arrays, columns)
         return table if bucket[0].as_py() >= n_buckets else table.filter(is_repeated(arrays[0]))
 

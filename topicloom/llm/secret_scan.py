@@ -121,7 +121,9 @@ def redact_secrets(
     ``n_candidates`` and ``n_secrets`` are set as well.
     """
     rows = model.with_scores(_with_findings(docs.select(F.struct("*").alias("row"), "text", _path(path))))
-    shown = F.zip_with("findings", "scores", lambda found, score: F.when(score >= threshold, MASK).otherwise(found.candidate))
+    shown = F.zip_with(
+        "findings", "scores", lambda found, score: F.when(score >= threshold, MASK).otherwise(found.candidate)
+    )
     results = {"text": F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")}
     if counts:
         secrets = F.filter("scores", lambda score: score >= threshold)

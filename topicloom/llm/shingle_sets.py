@@ -6,9 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from topicloom.functions.arrays import from_bytes, one_value
+from topicloom.functions.arrays import from_bytes, one_value, run_starts
 from topicloom.functions.sparse import SparseRows
-from topicloom.llm.texts import Words, byte_classes, offsets_of, run_starts
+from topicloom.llm.texts import Words, byte_classes, offsets_of
 
 _WORDS = byte_classes(b" \t\n\v\f\r")
 _MEMBER_FIELDS = ("id", "copies", "size")

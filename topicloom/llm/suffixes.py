@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from topicloom.llm.texts import ODD_MULTIPLIER, eight_bytes, offsets_of, run_starts
+from topicloom.functions.arrays import run_starts
+from topicloom.llm.texts import ODD_MULTIPLIER, eight_bytes, offsets_of
 
 # Windows anchored at a time: few enough for their hashes to stay in the processor's cache.
 _SLAB = 1 << 15

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.arrays import Batches, ranges, whole
+from topicloom.functions.arrays import Batches, ranges, run_starts, whole
 
 # Texts are worked on in pieces of about this size; a longer text is a piece of its own.
 PIECE_BYTES = 1 << 20
@@ -34,13 +34,6 @@ def bounded(batches: Batches, limit: int = PIECE_BYTES) -> Batches:
         yield from (batch[piece] for piece in text_pieces(batch["text"], limit))
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.arrays import Batches, list_lengths, lists_of
+from topicloom.functions.arrays import Batches, list_lengths, lists_of, run_starts
 from topicloom.llm.rows import one_per_id
-from topicloom.llm.texts import PIECE_BYTES, binary_values, bounded, flat_bytes, offsets_of, pieces, run_starts
+from topicloom.llm.texts import PIECE_BYTES, binary_values, bounded, flat_bytes, offsets_of, pieces
 from topicloom.llm.tokenizing import TextEncoder
 from topicloom.llm.word_cache import CACHED_PIECE_BYTES, with_end_id
 from topicloom.operators.joins import broadcast_if_small
@@ -50,7 +50,6 @@ SHARD_BYTES = 32 << 20
 # The dictionary sees this much of each sampled array, which bounds what is collected to train it.
 _SAMPLE_BYTES = 8 << 10
 _INDEX = "doc_id bigint, n_tokens bigint, shard string, offset bigint, length bigint"
-_PROBE = " It's  2025,\nand́ ́a . b \n\n(c)\t d "
 
 
 @dataclass(frozen=True)
@@ -147,8 +146,7 @@ def write_token_store(
 
     n_tasks = max(partition_count(docs), shuffle_width(spark))
     ordered = texts.repartitionByRange(n_tasks, "doc_id").sortWithinPartitions("doc_id")
-    # The shuffle keeps the files from being written again when the checkpoint computes its rows anew.
-    entries = checkpoint(ordered.mapInArrow(write, _INDEX).hint("rebalance"))
+    entries = checkpoint(ordered.mapInArrow(write, _INDEX))
     running_sum(entries, F.col("n_tokens"), ["doc_id"], "start").write.parquet(f"{folder}/index")
     manifest = {"id_bytes": id_bytes, "end_id": end_id, "dictionary_sha256": hashlib.sha256(dictionary).hexdigest()}
     _write_file(folder, "manifest.json", json.dumps(manifest).encode())

@@ -159,7 +159,8 @@ def weak_labels(urls: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -
     """
     listed = F.split(F.lit(" ".join(blocked_words)), " ")
     seeds = urls.sparkSession.range(1).select(F.explode(listed).alias("word")).selectExpr("'://' || word AS url")
-    return urls.select("url").union(seeds).withColumn("blocked", F.arrays_overlap(F.split(url_host(), "[^a-z]"), listed))
+    is_blocked = F.arrays_overlap(F.split(url_host(), "[^a-z]"), listed)
+    return urls.select("url").union(seeds).withColumn("blocked", is_blocked)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = ()) -> DataFrame:
