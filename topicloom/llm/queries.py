@@ -8,7 +8,7 @@ from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.embedding_dedup import embedding_duplicates
 from topicloom.llm.jaccard import jaccard_join
 from topicloom.llm.secret_scan import redact_secrets
-from topicloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from topicloom.llm.sentence_pieces import round_trip
 from topicloom.llm.substring_dedup import remove_repeats
 from topicloom.llm.tables import read_table
 from topicloom.llm.token_store import write_token_store
@@ -121,8 +121,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, decode them again, and digest both."""
-    model = tables.piece_model(tokenizer_dir)
-    return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).select(
+    encoded = round_trip(_documents(spark, data_dir), tables.piece_model(tokenizer_dir))
+    return encoded.select("doc_id", "pieces.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),

@@ -7,13 +7,13 @@ library only reads the vocabulary; executors do not need it.
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -193,17 +193,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True, name
 
     Every row stays, with its other columns. A null text is empty and has at most the end id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.withColumn(name, _encoded(docs, model, add_end, lambda _, ids: ids, "array<int>"))
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(shared.value.encode_words)
-        for texts in batches:
-            for piece in text_pieces(texts, CACHED_PIECE_BYTES):
-                ids = shared.value.encode(texts[piece], cache)
-                yield with_end_id(ids, shared.value.end_id) if add_end else ids
 
-    # Without this mark, Catalyst may encode a text once for each use of its ids.
-    return docs.withColumn(name, F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))
+def round_trip(docs: DataFrame, model: PieceModel, add_end: bool = True, name: str = "pieces") -> DataFrame:
+    """Like :func:`encode_pieces`, with a struct of the ``ids`` and the text ``decoded`` from them.
+
+    This needs one Python worker per task, where encoding and then decoding needs two.
+    """
+
+    def with_text(tables: PieceModel, ids: pa.ListArray) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, tables.decode(ids)], ["ids", "decoded"])
+
+    return docs.withColumn(name, _encoded(docs, model, add_end, with_text, "struct<ids: array<int>, decoded: string>"))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -220,6 +222,23 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids", name: st
     return rows.withColumn(name, F.arrow_udf(decode, "string")(ids))
 
 
+def _encoded(
+    docs: DataFrame, model: PieceModel, add_end: bool, finish: Callable[[PieceModel, pa.ListArray], pa.Array], kind: str
+) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = WordCache(shared.value.encode_words)
+        for texts in batches:
+            for piece in text_pieces(texts, CACHED_PIECE_BYTES):
+                ids = shared.value.encode(texts[piece], cache)
+                ids = with_end_id(ids, shared.value.end_id) if add_end else ids
+                yield from (finish(shared.value, ids[some]) for some in pieces(list_lengths(ids), _ROUND_BYTES))
+
+    # Without this mark, Catalyst may encode a text once for each use of its ids.
+    return F.arrow_udf(encode, kind).asNondeterministic()("text")
+
+
 def _spelling(source: SentencePieceProcessor, piece_id: int, at_start: bool) -> bytes:
     piece = source.id_to_piece(piece_id)
     if source.is_byte(piece_id):
