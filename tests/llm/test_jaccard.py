@@ -1,8 +1,10 @@
+import random
 from itertools import combinations
 
 import pytest
 
-from tests.llm.corpora import by_id, classes, documents, overlapping_texts
+from tests.llm.corpora import by_id, classes, documents, edited, overlapping_texts, prose
+from topicloom.llm import jaccard
 from topicloom.llm.jaccard import GROUP_SHINGLES, jaccard_join
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 
@@ -24,14 +26,25 @@ def brute_force(texts, width, percent):
 def test_join_equals_comparing_all_pairs(spark, configure, width, percent, group_shingles, broadcast_bytes):
     configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     texts = overlapping_texts()
-    found = by_id(jaccard_join(documents(spark, texts), width, percent, group_shingles))
+    found = by_id(jaccard_join(documents(spark, texts), width, percent, group_shingles, count_links=True))
     assert found == brute_force(texts, width, percent)
 
 
+@pytest.mark.parametrize("group_shingles", [1, 900])
+def test_no_component_is_lost_by_skipping_sets_that_are_already_connected(spark, monkeypatch, group_shingles):
+    monkeypatch.setattr(jaccard, "TREE_FAN", 32)
+    rng = random.Random(0)
+    flooded = prose(rng, 100)
+    texts = overlapping_texts() | {i: edited(rng, flooded, rng.randint(1, 3)) for i in range(200)}
+    found = by_id(jaccard_join(documents(spark, texts), group_shingles=group_shingles))
+    expected = brute_force(texts, 5, 80)
+    assert all(found[doc_id]["component_id"] == expected[doc_id]["component_id"] for doc_id in texts)
+
+
 def test_exactly_the_threshold_links_across_groups_and_odd_ids_are_settled(spark):
     words = "a b c d e f g h i j k".split()
     rows = [(size, " ".join(words[: size + 4])) for size in (4, 5, 5, 7)] + [(None, " ".join(words))]
-    found = by_id(jaccard_join(documents(spark, rows), group_shingles=1))
+    found = by_id(jaccard_join(documents(spark, rows), group_shingles=1, count_links=True))
     assert {doc_id: tuple(row.values()) for doc_id, row in found.items()} == {
         4: (4, 4, 1),
         5: (5, 4, 1),

@@ -5,21 +5,24 @@
    so that similar sets mostly share a group. Each group is compared with itself.
 3. The matrix says which group's union holds which token. A set's overlap with a union bounds its
    overlap with every member, so a set opens only the groups for which that bound is high enough.
+4. Groups that share a probe first meet along a tree, which connects a flood of near copies in linear
+   time. After that, only sets of different components are still compared.
 
 The grouping decides how much work there is, never the result. Shingles are compared by 64-bit hash.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import Batches, from_bytes, one_list
-from topicloom.llm.components import TALLIES, link_classes, tally_links
+from topicloom.llm.components import TALLIES, connected_components, link_classes, tally_links
 from topicloom.llm.repeats import repeated_entries
 from topicloom.llm.rows import one_per_id
 from topicloom.llm.shingle_sets import GROUP_TYPE, Group, shingle_sets
@@ -34,17 +37,22 @@ _SET_OVERHEAD = 128
 # Shingles are tested for being unique if their hash lies in the lowest three eighths. That proves
 # most original documents unlinkable at a fraction of the traffic; all others take the full route.
 _TESTED_BELOW = -(1 << 61)
+# The groups that meet at one node of a token's tree.
+TREE_FAN = 256
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, percent: int = 80, group_shingles: int = GROUP_SHINGLES
+    docs: DataFrame, width: int = 5, percent: int = 80, group_shingles: int = GROUP_SHINGLES, count_links: bool = False
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a similarity of ``percent`` or more.
 
-    Returns ``doc_id, n_shingles, component_id, n_links``: the size of the set, the smallest id that
-    links lead to, and the number of documents linked directly. Words lie between ASCII white space
-    and have A to Z lower-cased. A text of fewer words is one shingle; a null or wordless text has
-    none and links with nothing. Ids are settled by :func:`one_per_id`; other columns are ignored.
+    Returns ``doc_id, n_shingles, component_id``: the size of the set and the smallest id that links
+    lead to. ``count_links`` adds ``n_links``, the number of documents linked directly; that takes work
+    in the square of the number of different texts that all resemble each other.
+
+    Words lie between ASCII white space and have A to Z lower-cased. A text of fewer words is one
+    shingle; a null or wordless text has none and links with nothing. Ids are settled by
+    :func:`one_per_id`; other columns are ignored.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -58,9 +66,16 @@ def jaccard_join(
     )
     groups = checkpoint(_groups(texts, _linkable(texts, originals, width, percent), width, group_shingles))
     borders = checkpoint(_borders(groups, percent))
-    tallies = _links_within(groups, percent).union(_links_between(borders, percent))
+    probes = _probes(borders, percent)
+    pairs = _all_pairs(probes) if count_links else _tree_pairs(probes, borders.agg(F.max("group_id")).first()[0])
+    tallies = _links_within(groups, percent).union(_links_between(pairs, borders, percent))
+    if not count_links:
+        tallies = checkpoint(tallies)
+        borders = checkpoint(_with_components(borders, connected_components(tallies.select("id", "root"))))
+        pairs = _unsettled_pairs(checkpoint(_probes(borders, percent)))
+        tallies = tallies.union(_links_between(pairs, borders, percent))
     classes = link_classes(profiles, originals, tallies)
-    return classes.selectExpr("id AS doc_id", "n_shingles", "component_id", "n_links")
+    return classes.selectExpr("id AS doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -115,7 +130,7 @@ def _groups(texts: DataFrame, sets: DataFrame, width: int, group_shingles: int)
 
 
 def _borders(groups: DataFrame, percent: int) -> DataFrame:
-    """Of each group, the sets that may link outside it, and the ``probes`` that find their partners."""
+    """Of each group, the sets that may link outside it, with the ``n_groups`` that hold each token."""
 
     def unions(batches: Batches) -> Iterator[list[np.ndarray]]:
         for row in _single_rows(batches):
@@ -127,8 +142,15 @@ def _borders(groups: DataFrame, percent: int) -> DataFrame:
             tokens, n_groups = (field.to_numpy() for field in row["shared"].flatten().flatten())
             border = Group.unpack(row["sets"]).qualifying(tokens, percent)
             if len(border.members):
-                probes = one_list(border.probes(n_groups[np.searchsorted(tokens, border.tokens)], percent))
-                yield pa.record_batch({"group_id": row["group_id"], "sets": border.pack(), "probes": probes})
+                yield pa.record_batch(
+                    {
+                        "group_id": row["group_id"],
+                        "sets": border.pack(),
+                        "n_groups": one_list(n_groups[np.searchsorted(tokens, border.tokens)]),
+                        "ids": one_list(border.members["id"].to_numpy()),
+                        "labels": one_list(np.zeros(len(border.members), np.int64)),
+                    }
+                )
 
     n_entries = groups.selectExpr("sum(length(sets.tokens)) / 8").first()[0] or 0
     stored = groups.select("group_id", "sets.tokens")
@@ -139,7 +161,7 @@ def _borders(groups: DataFrame, percent: int) -> DataFrame:
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_list(F.struct("token", "count"))).alias("shared"))
     )
-    schema = f"group_id bigint, sets {GROUP_TYPE}, probes array<bigint>"
+    schema = f"group_id bigint, sets {GROUP_TYPE}, n_groups array<bigint>, ids array<bigint>, labels array<bigint>"
     return groups.join(shared.hint("merge"), "group_id").mapInArrow(trim, schema)
 
 
@@ -152,12 +174,70 @@ def _links_within(groups: DataFrame, percent: int) -> DataFrame:
     return groups.mapInArrow(compare, TALLIES)
 
 
-def _links_between(borders: DataFrame, percent: int) -> DataFrame:
-    """Show each group the unions that share a probe with it, and send back the sets that qualify."""
+def _with_components(borders: DataFrame, roots: DataFrame) -> DataFrame:
+    """Set the ``labels`` of each group's sets, which were all alike, to the components found so far."""
+    members = borders.select("group_id", F.posexplode("ids").alias("place", "id")).join(roots, "id", "left")
+    labels = F.expr("sort_array(collect_list(struct(place, coalesce(root, id) AS label))).label AS labels")
+    return borders.drop("labels").join(members.groupBy("group_id").agg(labels).hint("merge"), "group_id")
+
+
+def _probes(borders: DataFrame, percent: int) -> DataFrame:
+    """``group_id, size, label, token`` for each token that a set of that label probes with."""
+
+    def choose(batches: Batches) -> Batches:
+        for row in _single_rows(batches):
+            group = Group.unpack(row["sets"])
+            labels, tokens = group.probes(_numbers(row, "n_groups"), percent, _numbers(row, "labels"))
+            origin = [np.full(len(tokens), value) for value in (row["group_id"][0].as_py(), len(group.matrix.columns))]
+            yield pa.record_batch([*origin, labels, tokens], ["group_id", "size", "label", "token"])
+
+    return borders.mapInArrow(choose, "group_id bigint, size bigint, label bigint, token bigint")
+
+
+def _all_pairs(probes: DataFrame) -> DataFrame:
+    """Every two groups that share a probe, once, the larger being the ``target``."""
+    ranked = probes.select("token", F.struct("size", "group_id").alias("rank"))
+    return _upward(ranked.join(ranked.withColumnRenamed("rank", "other"), "token"))
+
+
+def _tree_pairs(probes: DataFrame, last_group: int | None) -> DataFrame:
+    """For each probe, pairs that join its groups as a tree, in which larger groups stand higher."""
+    ranked, levels, span = probes.select("token", F.struct("size", "group_id").alias("rank")), [], 1
+    while span <= (last_group or 1):
+        span *= TREE_FAN
+        node = Window.partitionBy("token", F.expr(f"rank.group_id div {span}"))
+        levels.append(ranked.withColumn("other", F.max("rank").over(node)))
+        ranked = levels[-1].where("rank = other").drop("other")
+    return _upward(reduce(DataFrame.union, levels))
+
+
+def _upward(meetings: DataFrame) -> DataFrame:
+    pairs = meetings.where("rank < other").selectExpr("rank.group_id", "other.group_id AS target")
+    return pairs.distinct().withColumn("wanted", F.expr("array(0L)"))
+
+
+def _unsettled_pairs(probes: DataFrame) -> DataFrame:
+    """The pairs of groups in which a link could still join two components, and the labels ``wanted``.
+
+    The two ends of such a link share a probe, and at most one is in that probe's main component. So
+    only the sets outside it need to search.
+    """
+    spread_out = probes.groupBy("token", "label").count()
+    mains = spread_out.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    outsiders = probes.join(mains, "token").where("label != main")
+    holders = probes.selectExpr("token", "group_id AS target").distinct()
+    meetings = outsiders.join(holders, "token").where("group_id != target")
+    return meetings.groupBy("group_id", "target").agg(F.collect_set("label").alias("wanted"))
+
+
+def _links_between(pairs: DataFrame, borders: DataFrame, percent: int) -> DataFrame:
+    """Show each group its targets' unions, and send them the sets of ``wanted`` labels that qualify."""
 
     def bound(batches: Batches) -> Batches:
         for row in _single_rows(batches):
-            queries = Group.unpack(row["sets"]).qualifying(from_bytes(row["tokens"], np.int64)[0], percent)
+            union = from_bytes(row["tokens"], np.int64)[0]
+            is_wanted = np.isin(_numbers(row, "labels"), _numbers(row, "wanted"))
+            queries = Group.unpack(row["sets"]).qualifying(union, percent, is_wanted)
             if len(queries.members):
                 yield pa.record_batch({"target": row["target"], "queries": queries.pack()})
 
@@ -166,19 +246,10 @@ def _links_between(borders: DataFrame, percent: int) -> DataFrame:
             queries, group = Group.unpack(row["queries"]), Group.unpack(row["sets"])
             yield tally_links(queries.links(group, percent), queries.members, group.members)
 
-    # Of two groups, the one with fewer entries supplies the queries.
-    rank = F.struct(F.length("sets.columns").alias("size"), "group_id")
-    probes = borders.select(rank.alias("rank"), "probes").select("rank", F.explode("probes").alias("token"))
-    pairs = (
-        probes.join(probes.withColumnRenamed("rank", "other"), "token")
-        .where("rank < other")
-        .selectExpr("rank.group_id", "other.group_id AS target")
-        .distinct()
-    )
     targets = borders.selectExpr("group_id AS target", "sets").hint("merge")
     queries = (
         pairs.join(targets.select("target", "sets.tokens"), "target")
-        .join(borders.drop("probes").hint("merge"), "group_id")
+        .join(borders.select("group_id", "sets", "labels").hint("merge"), "group_id")
         .mapInArrow(bound, f"target bigint, queries {GROUP_TYPE}")
     )
     return queries.join(targets, "target").mapInArrow(compare, TALLIES)
@@ -186,3 +257,7 @@ def _links_between(borders: DataFrame, percent: int) -> DataFrame:
 
 def _single_rows(batches: Batches) -> Batches:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _numbers(row: pa.RecordBatch, column: str) -> np.ndarray:
+    return row[column].flatten().to_numpy()

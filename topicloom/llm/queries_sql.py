@@ -42,7 +42,7 @@ links AS (
     SELECT x.id AS a, y.id AS b FROM sized x JOIN sized y USING (shingle) WHERE x.id != y.id
     GROUP BY x.id, y.id, x.n, y.n HAVING 100 * count(*) >= 80 * (x.n + y.n - count(*))
 ),{_CLASSES}
-SELECT id AS doc_id, count(shingle) AS n_shingles, component_id, n_links
+SELECT id AS doc_id, count(shingle) AS n_shingles, component_id
 FROM classes LEFT JOIN shingles USING (id) GROUP BY ALL
 """
 

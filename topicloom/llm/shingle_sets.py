@@ -72,23 +72,26 @@ class Group:
         fields = [one_value(np.asarray(array, kind)) for array, kind in zip(arrays, _FIELD_TYPES.values())]
         return pa.StructArray.from_arrays(fields, list(_FIELD_TYPES))
 
-    def qualifying(self, union: np.ndarray, percent: int) -> "Group":
-        """The sets that overlap ``union`` enough to link with a set inside it, cut down to it."""
+    def qualifying(self, union: np.ndarray, percent: int, wanted: np.ndarray | bool = True) -> "Group":
+        """The ``wanted`` sets that overlap ``union`` enough to link with a set inside it, cut down to it."""
         inside = np.isin(self.tokens, union, assume_unique=True)
         matrix = self.matrix.keep_columns(inside)
-        rows = np.flatnonzero(matrix.lengths >= self._least_overlap(percent))
+        rows = np.flatnonzero((matrix.lengths >= self._least_overlap(percent)) & wanted)
         matrix = matrix.take_rows(rows)
         used = np.bincount(matrix.columns, minlength=matrix.n_columns) > 0
         return Group(self.members.take(rows), self.tokens[inside][used], matrix.keep_columns(used))
 
-    def probes(self, frequencies: np.ndarray, percent: int) -> np.ndarray:
-        """The rarest tokens of every set, one more than a partner may lack."""
-        by_rarity = np.argsort(frequencies, kind="stable")
-        rows = self.matrix.rows
-        ranks = np.sort(rows * len(self.tokens) + np.argsort(by_rarity)[self.matrix.columns])
+    def probes(self, frequencies: np.ndarray, percent: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rarest tokens of every set, one more than a partner may lack, so that partners share one.
+
+        Returns the distinct pairs of a set's label and such a token.
+        """
+        by_rarity, rows, n_tokens = np.argsort(frequencies, kind="stable"), self.matrix.rows, len(self.tokens)
+        ranks = np.sort(rows * n_tokens + np.argsort(by_rarity)[self.matrix.columns]) % n_tokens
         last = self.matrix.starts + self.matrix.lengths - self._least_overlap(percent)
-        rarest = ranks[np.arange(len(rows)) <= last[rows]] % len(self.tokens)
-        return self.tokens[by_rarity[np.unique(rarest)]]
+        names, kinds = np.unique(labels, return_inverse=True)
+        pairs = np.unique((kinds[rows] * n_tokens + ranks)[np.arange(len(rows)) <= last[rows]])
+        return names[pairs // n_tokens], self.tokens[by_rarity[pairs % n_tokens]]
 
     def links(self, other: "Group", percent: int) -> np.ndarray:
         """Which sets link with which of ``other``, whose union must contain this group's."""
