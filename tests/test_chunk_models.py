@@ -95,13 +95,13 @@ def test_a_stopped_run_keeps_its_finished_parts(spark, awkward_dir, tmp_path, mo
     lines = inputs.distinct_lines(spark, awkward_dir, "text")
     stop_words = inputs.english_stop_words(spark, awkward_dir)
     first_run = ResumableVectorizer(spark, str(tmp_path), stop_words)
-    append = first_run.vectors.append
+    store = first_run.vectors.replace
 
-    def append_then_stop(rows, label):
-        append(rows, label)
+    def store_then_stop(rows, label):
+        store(rows, label)
         raise InterruptedError
 
-    monkeypatch.setattr(first_run.vectors, "append", append_then_stop)
+    monkeypatch.setattr(first_run.vectors, "replace", store_then_stop)
     with pytest.raises(InterruptedError):
         first_run.run(lines)
     finished = [load.name for load in first_run.vectors.loads()]

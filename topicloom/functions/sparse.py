@@ -7,7 +7,7 @@ import numpy as np
 from topicloom.functions.arrays import ranges
 
 # Dense rows gathered at a time: few enough to stay in the processor's cache.
-_GATHERED_ROWS = 512
+_GATHERED_ROWS = 192
 # A column is multiplied densely once it links more than this share of all pairs of rows.
 _DENSE_SHARE = 1 / 400
 

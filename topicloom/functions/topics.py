@@ -25,6 +25,8 @@ MAX_PASSES = 60
 # Successive passes shift the spectrum down by these shares of its least tracked value. Together they
 # damp all that lies below it, much as a Chebyshev polynomial does.
 _SHIFTS = (0.0, 0.5, 0.15, 0.7, 0.3, 0.85)
+# The random first basis says nothing about the spectrum, so the pass after it has no shift either.
+UNSHIFTED_PASSES = 2
 
 VECTOR_TYPE = "array<struct<topic:int,value:double>>"
 

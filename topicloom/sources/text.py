@@ -5,11 +5,12 @@ if the file ends in a line feed, and no other character is special. Spark's text
 last line and a leading byte-order mark, so files are read here in byte ranges that tasks share.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from topicloom.functions.arrays import Batches
 from topicloom.operators.joins import broadcast_if_small
@@ -23,6 +24,7 @@ DEFAULT_RANGE_BYTES = 16 << 20
 
 _BATCH_BYTES = 32 << 20
 _LOOKAHEAD_BYTES = 64 << 10
+_FACTS = pa.struct({"n_owned": pa.int64(), "is_utf8": pa.bool_()})
 
 
 class TextFiles:
@@ -41,13 +43,8 @@ class TextFiles:
         starts = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(step))
         ranges = files.select(*by, *order_by, "path", "n_bytes", F.explode(starts).alias("start"))
         ranges = ranges.withColumn("stop", F.least(F.col("start") + step, "n_bytes"))
-        content = F.col("content")
-        facts = {
-            "n_owned": F.coalesce(_count_bytes(content, "\n") + 1, F.lit(0)),
-            "is_utf8": F.coalesce(is_utf8(content), F.lit(True)),
-        }
         self._order = [*order_by, "start"]
-        self._ranges = checkpoint(self._read(ranges).withColumns(facts).drop("content"))
+        self._ranges = checkpoint(self._read(ranges, _inspect, _FACTS).select(*ranges.columns, "content.*"))
 
     def invalid(self) -> DataFrame:
         """The ``by`` columns of the texts that are not valid UTF-8."""
@@ -57,7 +54,8 @@ class TextFiles:
         """``by, line_no, n_lines, text`` for every line of the valid texts."""
         valid = self._ranges.where("n_owned > 0").join(broadcast_if_small(self.invalid()), self._by, "anti")
         placed = running_sum(valid, F.col("n_owned"), self._order, "first_line", self._by, "n_lines")
-        lines = self._read(placed).select("*", F.posexplode(_split_lines(F.col("content"))))
+        lines = self._read(placed, lambda content: content, pa.binary())
+        lines = lines.select("*", F.posexplode(_split_lines(F.col("content"))))
         line_no = F.col("first_line") + F.col("pos")
         return lines.select(*self._by, line_no.alias("line_no"), "n_lines", F.col("col").alias("text"))
 
@@ -65,8 +63,8 @@ class TextFiles:
         """The number of lines in all files together."""
         return self._ranges.agg(F.sum("n_owned")).first()[0] or 0
 
-    def _read(self, ranges: DataFrame) -> DataFrame:
-        """Add the ``content`` of each range: the whole lines that begin in it, or null."""
+    def _read(self, ranges: DataFrame, digest: Callable[[bytes | None], object], kind: pa.DataType) -> DataFrame:
+        """Add as ``content`` what ``digest`` makes of the whole lines that begin in each range, if any."""
         root = self._root
 
         def read(batches: Batches) -> Batches:
@@ -76,14 +74,15 @@ class TextFiles:
                 spans = batch.select(["path", "start", "stop", "n_bytes"]).to_pylist()
                 for done, span in enumerate(spans, 1):
                     with filesystem.open_input_file(f"{base}/{span.pop('path')}") as file:
-                        contents.append(_owned_lines(file, **span))
-                    held += len(contents[-1] or b"")
+                        content = _owned_lines(file, **span)
+                    contents.append(digest(content))
+                    held += len(content or b"")
                     if held > _BATCH_BYTES or done == len(batch):
                         rows = batch.slice(done - len(contents), len(contents))
-                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        yield rows.append_column("content", pa.array(contents, kind))
                         contents, held = [], 0
 
-        schema = ranges.withColumn("content", F.lit(None).cast("binary")).schema
+        schema = ranges.withColumn("content", F.lit(None).cast(from_arrow_type(kind))).schema
         return partition_by(ranges, "path", "start").mapInArrow(read, schema)
 
 
@@ -176,6 +175,13 @@ def _owned_lines(file: pa.NativeFile, start: int, stop: int, n_bytes: int) -> by
     return b"".join(pieces)
 
 
+def _inspect(content: bytes | None) -> tuple[int, bool]:
+    """The number of lines that a range owns, and whether they are valid UTF-8."""
+    if content is None:
+        return 0, True
+    return content.count(b"\n") + 1, content.decode(errors="ignore").encode() == content
+
+
 def _split_lines(payload: Column) -> Column:
     return F.split(payload.cast("string"), "\n", -1)
 
