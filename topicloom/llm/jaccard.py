@@ -182,16 +182,16 @@ def _with_components(borders: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _probes(borders: DataFrame, percent: int) -> DataFrame:
-    """``group_id, size, label, token`` for each token that a set of that label probes with."""
+    """``group_id, size, token, labels``: each probe of a group, with the labels of the sets that use it."""
 
     def choose(batches: Batches) -> Batches:
         for row in _single_rows(batches):
             group = Group.unpack(row["sets"])
-            labels, tokens = group.probes(_numbers(row, "n_groups"), percent, _numbers(row, "labels"))
+            tokens, labels = group.probes(_numbers(row, "n_groups"), percent, _numbers(row, "labels"))
             origin = [np.full(len(tokens), value) for value in (row["group_id"][0].as_py(), len(group.matrix.columns))]
-            yield pa.record_batch([*origin, labels, tokens], ["group_id", "size", "label", "token"])
+            yield pa.record_batch([*origin, tokens, labels], ["group_id", "size", "token", "labels"])
 
-    return borders.mapInArrow(choose, "group_id bigint, size bigint, label bigint, token bigint")
+    return borders.mapInArrow(choose, "group_id bigint, size bigint, token bigint, labels array<bigint>")
 
 
 def _all_pairs(probes: DataFrame) -> DataFrame:
@@ -222,12 +222,12 @@ def _unsettled_pairs(probes: DataFrame) -> DataFrame:
     The two ends of such a link share a probe, and at most one is in that probe's main component. So
     only the sets outside it need to search.
     """
-    spread_out = probes.groupBy("token", "label").count()
+    spread_out = probes.select("token", F.explode("labels").alias("label")).groupBy("token", "label").count()
     mains = spread_out.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    outsiders = probes.join(mains, "token").where("label != main")
-    holders = probes.selectExpr("token", "group_id AS target").distinct()
-    meetings = outsiders.join(holders, "token").where("group_id != target")
-    return meetings.groupBy("group_id", "target").agg(F.collect_set("label").alias("wanted"))
+    outsiders = probes.join(mains, "token").withColumn("labels", F.expr("array_remove(labels, main)"))
+    meetings = outsiders.where("size(labels) > 0").join(probes.selectExpr("token", "group_id AS target"), "token")
+    asked = meetings.where("group_id != target").select("group_id", "target", F.explode("labels").alias("label"))
+    return asked.groupBy("group_id", "target").agg(F.collect_set("label").alias("wanted"))
 
 
 def _links_between(pairs: DataFrame, borders: DataFrame, percent: int) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from topicloom.functions.arrays import from_bytes, one_value, run_starts
+from topicloom.functions.arrays import from_bytes, lists_of, one_value, run_starts
 from topicloom.functions.sparse import SparseRows
 from topicloom.llm.texts import Words, byte_classes, offsets_of
 
@@ -81,17 +81,18 @@ class Group:
         used = np.bincount(matrix.columns, minlength=matrix.n_columns) > 0
         return Group(self.members.take(rows), self.tokens[inside][used], matrix.keep_columns(used))
 
-    def probes(self, frequencies: np.ndarray, percent: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, frequencies: np.ndarray, percent: int, labels: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """The rarest tokens of every set, one more than a partner may lack, so that partners share one.
 
-        Returns the distinct pairs of a set's label and such a token.
+        Returns each such token once, with the distinct ``labels`` of the sets that chose it.
         """
         by_rarity, rows, n_tokens = np.argsort(frequencies, kind="stable"), self.matrix.rows, len(self.tokens)
         ranks = np.sort(rows * n_tokens + np.argsort(by_rarity)[self.matrix.columns]) % n_tokens
         last = self.matrix.starts + self.matrix.lengths - self._least_overlap(percent)
         names, kinds = np.unique(labels, return_inverse=True)
-        pairs = np.unique((kinds[rows] * n_tokens + ranks)[np.arange(len(rows)) <= last[rows]])
-        return names[pairs // n_tokens], self.tokens[by_rarity[pairs % n_tokens]]
+        pairs = np.unique((ranks * len(names) + kinds[rows])[np.arange(len(rows)) <= last[rows]])
+        chosen, n_labels = np.unique(pairs // len(names), return_counts=True)
+        return self.tokens[by_rarity[chosen]], lists_of(names[pairs % len(names)], n_labels)
 
     def links(self, other: "Group", percent: int) -> np.ndarray:
         """Which sets link with which of ``other``, whose union must contain this group's."""
