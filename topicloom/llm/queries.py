@@ -25,7 +25,7 @@ URL_RULES = (
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redact the credentials in every document, and count its candidates and secrets."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
     redacted = redact_secrets(docs, tables.secret_model(docs), path="source")
     return redacted.select("doc_id", "n_candidates", "n_secrets", "text")
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm.secret_scan import HARMLESS_WORDS, PLAIN_WORDS, SECRET_WORDS
+from topicloom.llm.secret_scan import HARMLESS_WORDS, MASK, PLAIN_WORDS, SECRET_WORDS
 
 _FINDINGS = "array<struct<candidate: string, before: string, after: string, path: string, is_secret: boolean>>"
 _HEX = "0123456789abcdef"
@@ -31,8 +31,13 @@ _KEY_FORMATS = (
 _SETTINGS_FILES = (".env", "config/production.yml", "deploy/settings.py")
 _SAMPLE_FILES = ("tests/fixtures.py", "docs/readme.md", "examples/client.js")
 _OTHER_FILES = ("", "web", "src/main.py", "notes.txt")
+_SCHEMES = ("https", "ftp", "postgres", "mysql", "mongodb", "redis", "amqp")
+_STAND_INS = ("password", "pass", "secret", "<password>", "$PASSWORD", "${DB_PASS}", "****", MASK)
 _BINDINGS = (' = "', "='", ": ", '": "', "=", " ", ' "')
 
+# The text before a candidate, the candidate, the text after it, and whether it is a secret.
+_Setting = tuple[str, str, str, bool]
+
 
 def seed_findings(spark: SparkSession, dictionary: Sequence[str] = (), count: int = 4000, seed: int = 0) -> DataFrame:
     """``candidate, before, after, path, is_secret``, set in prose made of the ``dictionary``."""
@@ -47,11 +52,24 @@ class _Maker:
         self.rng, self.words = rng, words
 
     def finding(self) -> dict:
+        (setting,) = self.rng.choices([self._in_prose, self._in_url, self._in_key_file], [15, 2, 0.5])
+        before, candidate, after, is_secret = setting()
+        likely = _SETTINGS_FILES if is_secret else _SAMPLE_FILES
+        return {
+            "candidate": candidate,
+            "before": self._in_any_case(f"{self._prose(' ')} {before}")[-32:],
+            "after": f"{after} {self._prose(' ')}"[:32],
+            "path": self.rng.choice([*likely, *_SETTINGS_FILES, *_SAMPLE_FILES, *_OTHER_FILES * 3]),
+            "is_secret": is_secret,
+        }
+
+    def _in_prose(self) -> _Setting:
         # A kind of value, the words that may announce it, and whether it is then a secret.
         value, names, is_secret = self.rng.choice(
             [
                 (self._key, SECRET_WORDS, True),
                 (self._key, [], True),
+                (self._web_token, self.rng.choice([SECRET_WORDS, []]), True),
                 (self._hex, SECRET_WORDS, True),
                 (self._uuid, SECRET_WORDS, True),
                 (self._password, ["password", "passwd", "pwd", "secret"], True),
@@ -67,14 +85,19 @@ class _Maker:
             ]
         )
         naming = self.rng.choice(names) + self.rng.choice(_BINDINGS) if names else ""
-        likely = _SETTINGS_FILES if is_secret else _SAMPLE_FILES
-        return {
-            "candidate": value(),
-            "before": self._in_any_case(f"{self._prose(' ')} {naming}")[-32:],
-            "after": f" {self._prose(' ')}"[:32],
-            "path": self.rng.choice([*likely, *_SETTINGS_FILES, *_SAMPLE_FILES, *_OTHER_FILES * 3]),
-            "is_secret": is_secret,
-        }
+        return naming, value(), "", is_secret
+
+    def _in_url(self) -> _Setting:
+        is_secret = self.rng.random() < 0.5
+        value = self._drawn(_BASE62 + "!$%*-_", self.rng.randint(6, 24)) if is_secret else self.rng.choice(_STAND_INS)
+        user, host = self.rng.choices(self.words, k=2)
+        return f"{self.rng.choice(_SCHEMES)}://{user}:", value, f"@{host}.example/", is_secret
+
+    def _in_key_file(self) -> _Setting:
+        title = self.rng.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY-----"
+        widths = [64] * self.rng.randint(1, 6) + [4 * self.rng.randint(1, 16)]
+        body = "\n".join(self._drawn(_BASE62 + "+/", width) for width in widths)
+        return f"-----BEGIN {title}\n", body, f"\n-----END {title}", True
 
     def _drawn(self, alphabet: str, length: int) -> str:
         return "".join(self.rng.choices(alphabet, k=length))
@@ -89,6 +112,10 @@ class _Maker:
         opening, alphabet, length = self.rng.choice(_KEY_FORMATS)
         return opening + self._drawn(alphabet, length)
 
+    def _web_token(self) -> str:
+        lengths = 33, self.rng.randint(20, 200), 43
+        return "eyJ" + ".".join(self._drawn(_BASE62 + "_-", length) for length in lengths)
+
     def _hex(self) -> str:
         return self._in_any_case(self._drawn(_HEX, self.rng.choice([16, 32, 40, 64])))
 

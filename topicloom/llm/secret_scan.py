@@ -31,12 +31,21 @@ PLAIN_WORDS = (
     "secret token password access client user account service default config string handler manager"
 ).split()
 
-# A long run of key characters, or a value of eight or more characters assigned to a password.
-_CANDIDATE = (
-    r"(?<![\w+/-])(?:[\w+/-]{16,}+={0,2}"
-    r"""|(?=[^\s"']{8})(?<=[:="' ])(?<=[:=]|[:=][ "']|[:=] ["'])"""
-    r"""(?<=(?i:password|passwd|pwd|secret)["']? ?[:=] ?["']?)[^\s"']++)"""
-)
+# The shapes of candidates. Where several begin at one place, the first counts.
+_SHAPES = {
+    "password in a URL": r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]++(?=@)",
+    "body of a private key": (
+        r"(?<=\n)(?<=-\r?\n)(?<=BEGIN [A-Z ]{0,16}PRIVATE KEY-----\r?\n)[A-Za-z0-9+/=\r\n]*[A-Za-z0-9+/=]"
+    ),
+    "signed web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    "run of key characters": r"[\w+/-]{16,}+={0,2}",
+    "value assigned to a password": (
+        r"""(?=[^\s"']{8})(?<=[:="' ])(?<=[:=]|[:=][ "']|[:=] ["'])"""
+        r"""(?<=(?i:password|passwd|pwd|secret)["']? ?[:=] ?["']?)[^\s"']++"""
+    ),
+}
+# Every shape begins with eight characters without a space, which rules out most words in one step.
+_CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{'|'.join(_SHAPES.values())})"
 _CONTEXT_CHARS = 32
 _FOUR_LETTERS = "(?=([a-z]{4}))"
 
@@ -178,6 +187,7 @@ def _features(dictionary: Sequence[str]) -> str:
         "sample_path": mentions("path", SAMPLE_PATHS),
         "settings_path": mentions("path", SETTINGS_PATHS),
         "assigned": mentions("finding.before", "=:", r"\P{Alnum}*$"),
+        "in_url": "endswith(finding.before, ':') AND startswith(finding.after, '@')",
         "named_secret": mentions("finding.before", SECRET_WORDS, r"\P{Alnum}*$"),
         "secret_words": mentions("finding.before || ' ' || finding.after", SECRET_WORDS),
         "harmless_words": mentions("finding.before", HARMLESS_WORDS, r"(?:.?id|\d*)\P{Alnum}*$"),
