@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import classes, documents
 from topicloom.llm.components import connected_components
-from topicloom.llm.repeats import repeated_entries
+from topicloom.llm.repeats import joined_entries, repeated_entries
 from topicloom.llm.rows import one_per_id
 from topicloom.llm.texts import Words, byte_classes
 
@@ -42,6 +42,13 @@ def test_repeats_are_found_within_and_across_batches(spark):
     assert sorted(found) == sorted(row for row in rows.collect() if counts[row.key] > 1)
 
 
+@given(st.lists(st.lists(st.integers(0, 9), max_size=5), max_size=8), st.integers(1, 12))
+def test_joining_batches_keeps_every_entry_in_order(batches, least):
+    joined = list(joined_entries(([np.array(keys, int), -np.array(keys, int)] for keys in batches), least))
+    assert [pair for arrays in joined for pair in zip(*arrays)] == [(key, -key) for keys in batches for key in keys]
+    assert all(least <= len(keys) < least + 5 for keys, _ in joined[:-1])
+
+
 def test_components_across_many_tasks(spark):
     rng = random.Random(0)
     path = rng.sample(range(1000, 2000), 300)

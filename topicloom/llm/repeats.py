@@ -16,6 +16,8 @@ from topicloom.functions.arrays import Batches, Key, joined_bytes, run_starts
 from topicloom.llm.texts import binary_values, mix
 
 BUCKET_ENTRIES = 500_000
+# The more buckets there are, the more batches are joined, so that a packet still has about this many.
+_PACKET_ENTRIES = 64
 
 
 def repeated_entries(
@@ -32,7 +34,7 @@ def repeated_entries(
     n_buckets = max(math.ceil(expected / BUCKET_ENTRIES), rows.sparkSession.sparkContext.defaultParallelism)
 
     def pack(batches: Batches) -> Batches:
-        for arrays in entries(batches):
+        for arrays in joined_entries(entries(batches), min(n_buckets * _PACKET_ENTRIES, BUCKET_ENTRIES)):
             buckets = _buckets(arrays[0].view(np.uint64), n_buckets)
             order = np.argsort(buckets, kind="stable")
             firsts = np.flatnonzero(run_starts(buckets[order]))
@@ -48,6 +50,19 @@ def repeated_entries(
     return packets.groupBy("bucket").applyInArrow(sift, ", ".join(f"{name} bigint" for name in columns))
 
 
+def joined_entries(batches: Iterator[list[np.ndarray]], least: int) -> Iterator[list[np.ndarray]]:
+    """The same entries in batches of ``least`` or more, but for the last."""
+    held, count = [], 0
+    for arrays in batches:
+        held.append(arrays)
+        count += len(arrays[0])
+        if count >= least:
+            yield [np.concatenate(parts) for parts in zip(*held)]
+            held, count = [], 0
+    if count:
+        yield [np.concatenate(parts) for parts in zip(*held)]
+
+
 def is_repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key also stands at another place."""
     order = np.argsort(keys)
