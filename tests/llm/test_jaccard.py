@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, classes, documents, edited, overlapping_texts, prose
 from topicloom.llm import jaccard
@@ -41,6 +42,14 @@ def test_no_component_is_lost_by_skipping_sets_that_are_already_connected(spark,
     assert all(found[doc_id]["component_id"] == expected[doc_id]["component_id"] for doc_id in texts)
 
 
+def test_the_groups_of_a_common_probe_meet_once_and_under_many_keys(spark):
+    hosts = spark.range(600).selectExpr("7L AS token", "id AS group_id", "200 AS n_guests", "600 AS n_hosts")
+    met = jaccard._on_grid(hosts.where("group_id < 200"), hosts, F.col("group_id").alias("target"))
+    assert met.count() == met.select("group_id", "target").distinct().count() == 200 * 600
+    fullest = met.groupBy("row", "column").count().agg(F.max("count")).first()[0]
+    assert fullest <= (2 * jaccard.CELL_SIDE) ** 2
+
+
 def test_exactly_the_threshold_links_across_groups_and_odd_ids_are_settled(spark):
     words = "a b c d e f g h i j k".split()
     rows = [(size, " ".join(words[: size + 4])) for size in (4, 5, 5, 7)] + [(None, " ".join(words))]

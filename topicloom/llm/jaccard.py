@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import Batches, from_bytes, one_list
@@ -39,6 +39,8 @@ _SET_OVERHEAD = 128
 _TESTED_BELOW = -(1 << 61)
 # The groups that meet at one node of a token's tree.
 TREE_FAN = 256
+# The groups along each side of one cell, where the many that share a probe meet on a grid.
+CELL_SIDE = 16
 
 
 def jaccard_join(
@@ -67,13 +69,17 @@ def jaccard_join(
     groups = checkpoint(_groups(texts, _linkable(texts, originals, width, percent), width, group_shingles))
     borders = checkpoint(_borders(groups, percent))
     probes = _probes(borders, percent)
-    pairs = _all_pairs(probes) if count_links else _tree_pairs(probes, borders.agg(F.max("group_id")).first()[0])
+    if count_links:
+        pairs = _all_pairs(checkpoint(probes))
+    else:
+        pairs = _tree_pairs(probes, borders.agg(F.max("group_id")).first()[0])
     tallies = _links_within(groups, percent).union(_links_between(pairs, borders, percent))
     if not count_links:
         tallies = checkpoint(tallies)
         borders = checkpoint(_with_components(borders, connected_components(tallies.select("id", "root"))))
-        pairs = _unsettled_pairs(checkpoint(_probes(borders, percent)))
-        tallies = tallies.union(_links_between(pairs, borders, percent))
+        pairs = checkpoint(_unsettled_pairs(checkpoint(_probes(borders, percent))))
+        if pairs.count():
+            tallies = tallies.union(_links_between(pairs, borders, percent))
     classes = link_classes(profiles, originals, tallies)
     return classes.selectExpr("id AS doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
@@ -196,8 +202,23 @@ def _probes(borders: DataFrame, percent: int) -> DataFrame:
 
 def _all_pairs(probes: DataFrame) -> DataFrame:
     """Every two groups that share a probe, once, the larger being the ``target``."""
-    ranked = probes.select("token", F.struct("size", "group_id").alias("rank"))
-    return _upward(ranked.join(ranked.withColumnRenamed("rank", "other"), "token"))
+    shared = checkpoint(probes.groupBy("token").agg(F.count("*").alias("n_hosts")).where("n_hosts > 1"))
+    probes = lookup(probes, shared, ["token"], "n_hosts").withColumn("n_guests", F.col("n_hosts"))
+    rank = F.struct("size", "group_id")
+    return _upward(_on_grid(probes.withColumn("rank", rank), probes, rank.alias("other")))
+
+
+def _on_grid(guests: DataFrame, hosts: DataFrame, host: Column) -> DataFrame:
+    """Give each guest the ``host`` value of every host with its ``token``.
+
+    Both sides say how many ``n_guests`` and ``n_hosts`` their token has. Those of a common token are
+    dealt to the rows and the columns of a grid, so that no join key has more than a few of either.
+    """
+    height, width = (f"ceil({count} / {CELL_SIDE})" for count in ("n_guests", "n_hosts"))
+    own, every = "pmod(xxhash64(group_id), {}) AS {}".format, "explode(sequence(0, {} - 1)) AS {}".format
+    guests = guests.selectExpr("*", own(height, "row"), every(width, "column"))
+    hosts = hosts.select("token", host, F.expr(own(width, "column")), F.expr(every(height, "row")))
+    return guests.join(hosts, ["token", "row", "column"])
 
 
 def _tree_pairs(probes: DataFrame, last_group: int | None) -> DataFrame:
@@ -220,12 +241,17 @@ def _unsettled_pairs(probes: DataFrame) -> DataFrame:
     """The pairs of groups in which a link could still join two components, and the labels ``wanted``.
 
     The two ends of such a link share a probe, and at most one is in that probe's main component. So
-    only the sets outside it need to search.
+    only the sets outside it need to search, and a probe that has just one component is finished.
     """
-    spread_out = probes.select("token", F.explode("labels").alias("label")).groupBy("token", "label").count()
-    mains = spread_out.groupBy("token").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    outsiders = probes.join(mains, "token").withColumn("labels", F.expr("array_remove(labels, main)"))
-    meetings = outsiders.where("size(labels) > 0").join(probes.selectExpr("token", "group_id AS target"), "token")
+    uses = probes.select("token", F.explode("labels").alias("label")).groupBy("token", "label").count()
+    mains = uses.groupBy("token").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"),
+        F.sum("count").alias("n_hosts"),
+        (F.sum("count") - F.max("count")).alias("n_guests"),
+    )
+    contested = lookup(probes, checkpoint(mains.where("n_guests > 0")), ["token"], "n_hosts")
+    outsiders = contested.withColumn("labels", F.expr("array_remove(labels, main)")).where("size(labels) > 0")
+    meetings = _on_grid(outsiders, contested, F.col("group_id").alias("target"))
     asked = meetings.where("group_id != target").select("group_id", "target", F.explode("labels").alias("label"))
     return asked.groupBy("group_id", "target").agg(F.collect_set("label").alias("wanted"))
 
