@@ -6,15 +6,23 @@ from itertools import combinations, pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from topicloom.llm.queries import URL_RULES
-from topicloom.llm.url_filter import Unigrams, UrlModel, judge_urls, weak_labels
+from topicloom.llm.queries import URL_RULES, filter_urls
+from topicloom.llm.url_filter import Unigrams, UrlModel, judge_urls, visible_text, weak_labels
+from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 
 
 def pages(spark, urls):
     return spark.createDataFrame([(url, "clash", "other") for url in urls], "url string, host string, more string")
 
 
+def filtered(spark, folder, sites):
+    rows = [(number, *site) for number, site in enumerate(sites)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    return filter_urls(spark, str(folder)).collect()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = spark.createDataFrame([("Garden tools and lucky river boats",), (None,)], "text string")
@@ -69,3 +77,38 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
     verdicts = {row.rule: row.verdict for row in judged if row.rule}
     assert verdicts == {"example.net/en/": "allow", "net/": "block", "org/fr/": "allow"}
     assert {row.verdict for row in judged} == {"allow", "block"}
+
+
+def test_the_rarest_word_of_a_large_vocabulary_keeps_its_count(spark):
+    common = spark.range(120_000).selectExpr("repeat(translate(string(id), '0123456789', 'cdfghjklmn') || ' ', 2) text")
+    unigrams = Unigrams.fit(common.union(spark.sql("SELECT 'Tibetans'")), seeds=["bet"])
+    assert unigrams.unknown_cost == pytest.approx(math.log(240_001 * 1.1 + 1))
+    assert unigrams.costs.count() == 120_002
+    assert unigrams.with_words(spark.range(1), F.lit("tibetans")).first().words == ["tibetans"]
+
+
+def test_joined_costs_give_the_same_words_as_broadcast_ones(spark, configure, model):
+    long_word = "donaudampfschifffahrtsgesellschaft"
+    texts = spark.createDataFrame([(f"Über {long_word} {long_word}en river 𠀀𠀁",)], "text string")
+    model = UrlModel(Unigrams.fit(texts), model.prior, model.evidence)
+    urls = [f"x://best{long_word}über.qqq/River2river", "x://𠀀𠀁𠀂", "x://" + "long" * 500, "x://1", None, None]
+    expected = judge_urls(pages(spark, urls), model).collect()
+    assert expected[0].words == ["best", long_word, "über", "qqq", "river", "river"]
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert sorted(judge_urls(pages(spark, urls), model).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_visible_text_leaves_out_the_markup(spark):
+    expected = {
+        '<title>A</title><script>t="</p>"</script><STYLE>p{}</STYLE><!-- <b>x --><p id="a>b">B</p>': ["A", "B"],
+        "caf&eacute; &lt;b&gt; 1 < 2<a href='cut": ["café", "<b>", "1", "<", "2"],
+        "<a " + "b=c " * 50_000 + ">&#" + "1" * 5000: [],
+        None: [],
+    }
+    texts = spark.createDataFrame([(page,) for page in expected], "html string").select(visible_text()).collect()
+    assert [text.split() for (text,) in texts] == list(expected.values())
+
+
+def test_words_are_learnt_from_the_body_of_a_page(spark, tmp_path):
+    (row,) = filtered(spark, tmp_path, [("http://example.com/tibetans", "<title>News</title><p>On Tibetans</p>")])
+    assert row.words == ["example", "com", "tibetans"]

@@ -4,13 +4,13 @@ Names such as ``bestonlinecasino`` are split into words by the Viterbi algorithm
 model. Multinomial naive Bayes then weighs the words of the host and the path.
 """
 
+import html
 import math
-import re
 import string
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_WORDS = 100_000
+from topicloom.operators.joins import broadcast_if_small, broadcast_limit, lookup
+from topicloom.runtime import checkpoint
+
+# An unknown word has at most this many letters. Longer known words are looked up by their first so many.
 MAX_WORD_LETTERS = 24
 # Naive Bayes counts words in this many hash buckets, which bounds the model whatever the input.
 BUCKETS = 1 << 20
@@ -37,7 +40,14 @@ COMMON_WORDS = (
     "alphabet better between diabetes essex middlesex sussex downloads roads threads leads reads spills"
 ).split()
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = r"\p{L}+"
+# Comments, elements whose content is not shown, and tags, each of which the page's end may cut off.
+_MARKUP = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)(?=[\s/>]).*?(?:</\1\s*+>|\z)"
+    r"""|[a-z/!?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?)"""
+)
+# About what a word and its cost take in a Python dictionary.
+_ENTRY_BYTES = 200
 
 
 class Rule(NamedTuple):
@@ -50,32 +60,35 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``costs``, or negative log probabilities, of words."""
+    """The ``costs``, or negative log probabilities, of words: a dictionary, or a table of ``word, cost``.
+
+    :meth:`with_words` takes either. :meth:`segment` and :meth:`cost` need the dictionary.
+    """
 
-    costs: dict[str, float]
+    costs: dict[str, float] | DataFrame
     unknown_cost: float
 
     @classmethod
-    def fit(
-        cls, texts: DataFrame, seeds: Sequence[str] = (*BLOCKED_WORDS, *COMMON_WORDS), max_words: int = MAX_WORDS
-    ) -> "Unigrams":
-        """Count the words of every ``text`` and keep the ``max_words`` most frequent.
+    def fit(cls, texts: DataFrame, seeds: Sequence[str] = (*BLOCKED_WORDS, *COMMON_WORDS)) -> "Unigrams":
+        """Count the words of every ``text`` into a table, however many and however rare they are.
 
         The ``seeds`` get a tenth as many occurrences again, in equal shares.
         """
-        words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("word"))
-        counted = words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy(_lower("word").alias("word")).count()
-        counts = dict(counted.orderBy(F.desc("count"), "word").limit(max_words).collect())
-        share = max(sum(counts.values()) / 10 / max(len(seeds), 1), 1)
-        counts |= {word: counts.get(word, 0) + share for word in seeds}
-        total = sum(counts.values()) + 1
-        return cls({word: math.log(total / count) for word, count in counts.items()}, math.log(total))
+        words = texts.select(F.explode(_names(F.col("text"))).alias("word"))
+        listed = F.lit(list(seeds)).cast("array<string>")
+        unseen = texts.sparkSession.range(1).select(F.explode(listed).alias("word"), F.lit(0))
+        counts = checkpoint(words.withColumn("n", F.lit(1)).union(unseen).groupBy("word").agg(F.sum("n").alias("n")))
+        n_words = counts.agg(F.sum("n")).first()[0] or 0
+        share = max(n_words / 10 / max(len(seeds), 1), 1.0)
+        total = n_words + share * len(set(seeds)) + 1
+        count = F.col("n") + F.when(F.col("word").isin(list(seeds)), share).otherwise(0)
+        return cls(counts.select("word", F.log(total / count).alias("cost")), math.log(total))
 
     def segment(self, name: str) -> list[str]:
         """The likeliest split into words. An unknown word is ten times less likely per letter."""
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            starts = range(max(end - MAX_WORD_LETTERS, 0), end)
+            starts = (end - length for length in self._lengths if length <= end)
             best.append(min((best[start][0] + self.cost(name[start:end]), start) for start in starts))
         words, end = [], len(name)
         while end:
@@ -85,18 +98,40 @@ class Unigrams:
 
     def cost(self, word: str) -> float:
         """The negative log probability of any word."""
-        return self.costs.get(word, self.unknown_cost + len(word) * math.log(10))
+        unknown = self.unknown_cost + len(word) * math.log(10) if len(word) <= MAX_WORD_LETTERS else math.inf
+        return self.costs.get(word, unknown)
 
-    def url_words(self, spark: SparkSession) -> Column:
-        """The words of the host and path of column ``url``, with each run of letters segmented."""
+    def with_words(self, rows: DataFrame, address: Column) -> DataFrame:
+        """Set the ``words`` of each row's ``address``, which is never null, with each run of letters segmented.
+
+        Of a table, only the words that occur within those runs matter. They are broadcast if they
+        fit, and joined to the runs if not; the result is the same.
+        """
+        names = _names(address)
+        if isinstance(self.costs, dict):
+            return rows.withColumn("words", self._words_by_broadcast(rows.sparkSession, names))
+        pieces = _pieces(rows.select(F.explode(names).alias("name")).distinct())
+        wanted = checkpoint(pieces.groupBy("piece").agg(F.count("*").alias("n_uses")))
+        by_piece = self.costs.withColumn("piece", F.substring("word", 1, MAX_WORD_LETTERS))
+        known = checkpoint(by_piece.join(broadcast_if_small(wanted), "piece"))
+        if (known.agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).first()[0] or 0) > broadcast_limit(rows):
+            return _with_words_by_join(rows, names, known, self.unknown_cost)
+        return Unigrams(dict(known.select("word", "cost").collect()), self.unknown_cost).with_words(rows, address)
+
+    @cached_property
+    def _lengths(self) -> set[int]:
+        return {*range(1, MAX_WORD_LETTERS + 1), *map(len, self.costs)}
+
+    def _words_by_broadcast(self, spark: SparkSession, names: Column) -> Column:
         shared = spark.sparkContext.broadcast(self)
 
         def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             segment = lru_cache(100_000)(shared.value.segment)
-            for addresses in batches:
-                yield pa.array([_words(address, segment) for address in addresses.to_pylist()], pa.list_(pa.string()))
+            for lists in batches:
+                words = [[word for name in listed for word in segment(name)] for listed in lists.to_pylist()]
+                yield pa.array(words, pa.list_(pa.string()))
 
-        return F.arrow_udf(split, "array<string>")(F.concat(url_host(), url_path()))
+        return F.arrow_udf(split, "array<string>")(names)
 
 
 @dataclass(frozen=True)
@@ -114,9 +149,8 @@ class UrlModel:
         ``smoothing`` is shared between the classes by their size, lest every rare word speak for
         the smaller class. A word never seen is no evidence.
         """
-        words = labelled.where("blocked IS NOT NULL").select(
-            "blocked", F.explode(unigrams.url_words(labelled.sparkSession)).alias("word")
-        )
+        segmented = unigrams.with_words(labelled.where("blocked IS NOT NULL"), _address())
+        words = segmented.select("blocked", F.explode("words").alias("word"))
         per_class = F.count_if("blocked"), F.count_if(~F.col("blocked"))
         counted = words.groupBy(F.crc32("word") % BUCKETS).agg(*per_class).toArrow()
         buckets, blocked, allowed = (column.to_numpy() for column in counted.columns)
@@ -151,6 +185,17 @@ def url_path() -> Column:
     return _url_part(2)
 
 
+def visible_text() -> Column:
+    """The title and all shown text of column ``html``, with its character references resolved."""
+
+    def resolve(texts: pa.Array) -> pa.Array:
+        return pa.array((html.unescape(text.as_py() or "") for text in texts), pa.string())
+
+    # A number that long names no character, and Python refuses to parse the longest.
+    shown = F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), r"&#\d{100,}+;?", " ")
+    return F.arrow_udf(resolve, "string")(shown)
+
+
 def weak_labels(urls: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
     """``url, blocked`` for training where nobody has labelled any.
 
@@ -179,15 +224,63 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = ()) ->
 
     by_words = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
     return (
-        pages.withColumns({"host": url_host(), "path": url_path(), "words": model.unigrams.url_words(spark)})
+        model.unigrams.with_words(pages.withColumns({"host": url_host(), "path": url_path()}), _address())
         .withColumn("block_score", model.block_probability(spark, F.col("words")))
         .withColumn("rule", first_fitting(lambda rule: rule.host + rule.path, F.lit(None).cast("string")))
         .withColumn("verdict", first_fitting(lambda rule: rule.verdict, by_words))
     )
 
 
-def _words(address: str, segment: Callable[[str], list[str]]) -> list[str]:
-    return [word for name in _LETTERS.findall(address.lower()) for word in segment(name)]
+def _with_words_by_join(rows: DataFrame, names: Column, known: DataFrame, unknown_cost: float) -> DataFrame:
+    """Segment each distinct name once, and put the ``words`` of each row's ``names`` together again."""
+    spelling = F.array_join(names, " ")
+    addresses = checkpoint(rows.groupBy(spelling.alias("names")).agg(F.count("*").alias("_n_rows")))
+    places = addresses.withColumn("_address", _digest("names")).select(
+        "_address", "_n_rows", F.posexplode(F.split("names", " ")).alias("place", "name")
+    )
+    segmented = checkpoint(_segment_names(checkpoint(places.groupBy("name").count()), known, unknown_cost))
+    in_order = F.expr("flatten(sort_array(collect_list(struct(place, words))).words) AS _words")
+    words = checkpoint(lookup(places, segmented, ["name"], "count").groupBy("_address", "_n_rows").agg(in_order))
+    found = lookup(rows.withColumn("_address", _digest(spelling)), words, ["_address"], "_n_rows")
+    return found.withColumn("words", F.col("_words")).drop("_address", "_n_rows", "_words")
+
+
+def _segment_names(names: DataFrame, known: DataFrame, unknown_cost: float) -> DataFrame:
+    """Add the ``words`` of each ``name``, under the costs that its pieces find among the ``known``."""
+
+    def split(spellings: pa.Array, entries: pa.Array) -> pa.Array:
+        costs = ({entry["word"]: entry["cost"] for entry in listed.as_py() or ()} for listed in entries)
+        words = [Unigrams(own, unknown_cost).segment(name) for name, own in zip(spellings.to_pylist(), costs)]
+        return pa.array(words, pa.list_(pa.string()))
+
+    by_piece = checkpoint(known.groupBy("piece", "n_uses").agg(F.expr("collect_list(struct(word, cost)) AS entries")))
+    found = lookup(_pieces(names), by_piece, ["piece"], "n_uses").select("key", F.explode("entries").alias("entry"))
+    by_name = found.groupBy("key").agg(F.collect_set("entry").alias("entries"))
+    costed = names.withColumn("key", _digest("name")).join(by_name, "key", "left")
+    return costed.select(*names.columns, F.arrow_udf(split, "array<string>")("name", "entries").alias("words"))
+
+
+def _pieces(names: DataFrame) -> DataFrame:
+    """``key, piece``: a digest of each ``name`` with its substrings of up to ``MAX_WORD_LETTERS``."""
+    windows = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD_LETTERS}}}))."), 1)
+    return (
+        names.withColumn("key", _digest("name"))
+        .select("key", F.explode(F.array_distinct(windows)).alias("window"))
+        .select("key", "window", F.explode(F.sequence(F.lit(1), F.length("window"))).alias("length"))
+        .select("key", F.left("window", "length").alias("piece"))
+    )
+
+
+def _names(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _address() -> Column:
+    return F.concat(url_host(), url_path())
 
 
 def _url_part(group: int) -> Column:
