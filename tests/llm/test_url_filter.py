@@ -112,3 +112,13 @@ def test_visible_text_leaves_out_the_markup(spark):
 def test_words_are_learnt_from_the_body_of_a_page(spark, tmp_path):
     (row,) = filtered(spark, tmp_path, [("http://example.com/tibetans", "<title>News</title><p>On Tibetans</p>")])
     assert row.words == ["example", "com", "tibetans"]
+
+
+@pytest.mark.parametrize(("words", "n_pages"), [(["best", "online", "casino"], 1), (["free", "casino", "bets"], 150)])
+def test_concatenated_hosts_among_the_pages_are_blocked(spark, tmp_path, words, n_pages):
+    spam = "".join(words)
+    names = ["gardentools", "river-boats", "essexbooks", "alphabet", "tibetans"] * 60 + [spam] * n_pages
+    page = "<title>{0}</title><p>Garden tools and river boats of Tibetans</p><footer>{0}.test, {1}.test</footer>"
+    rows = filtered(spark, tmp_path, [(f"http://{name}.test/", page.format(name, spam)) for name in names])
+    assert len(rows) == len(names)
+    assert [row.words for row in rows if row.verdict == "block"] == [[*words, "test"]] * n_pages

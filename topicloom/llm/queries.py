@@ -12,7 +12,7 @@ from topicloom.llm.sentence_pieces import round_trip
 from topicloom.llm.substring_dedup import remove_repeats
 from topicloom.llm.tables import read_table
 from topicloom.llm.token_store import write_token_store
-from topicloom.llm.url_filter import Rule, Unigrams, UrlModel, judge_urls, visible_text, weak_labels
+from topicloom.llm.url_filter import Rule, Unigrams, UrlModel, judge_urls, url_host, visible_text, weak_labels
 from topicloom.runtime import output_folder, spread
 
 URL_RULES = (
@@ -87,8 +87,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     The unigram model comes from the pages' visible text, and naive Bayes learns from weakly labelled URLs.
     """
     pages = read_table(spark, data_dir, "pages")
-    unigrams = Unigrams.fit(pages.select(visible_text().alias("text")))
-    model = UrlModel.fit(weak_labels(pages), unigrams)
+    unigrams = Unigrams.fit(pages.select(visible_text().alias("text"), url_host().alias("host")), host="host")
+    model = UrlModel.fit(weak_labels(pages, unigrams=unigrams), unigrams)
     judged = judge_urls(pages.select("page_id", "url"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score", "words")
 

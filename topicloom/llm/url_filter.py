@@ -41,6 +41,8 @@ COMMON_WORDS = (
 ).split()
 
 _LETTERS = r"\p{L}+"
+# A whole run of letters that no further label of a host name follows.
+_WORD = r"(?<!\p{L})\p{L}++(?!\d*+\.\p{L})"
 # Comments, elements whose content is not shown, and tags, each of which the page's end may cut off.
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|template)(?=[\s/>]).*?(?:</\1\s*+>|\z)"
@@ -69,12 +71,19 @@ class Unigrams:
     unknown_cost: float
 
     @classmethod
-    def fit(cls, texts: DataFrame, seeds: Sequence[str] = (*BLOCKED_WORDS, *COMMON_WORDS)) -> "Unigrams":
+    def fit(
+        cls, texts: DataFrame, seeds: Sequence[str] = (*BLOCKED_WORDS, *COMMON_WORDS), host: str | None = None
+    ) -> "Unigrams":
         """Count the words of every ``text`` into a table, however many and however rare they are.
 
-        The ``seeds`` get a tenth as many occurrences again, in equal shares.
+        The ``seeds`` get a tenth as many occurrences again, in equal shares. The name of a site is no
+        word where it is part of a spelled-out host, or of the text's own ``host`` column: a site could
+        otherwise keep its name from being split just by printing it.
         """
-        words = texts.select(F.explode(_names(F.col("text"))).alias("word"))
+        own_names = _names(F.coalesce(host or F.lit(None), F.lit("")))
+        found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
+        words = texts.withColumn("own_names", own_names).select("own_names", found)
+        words = words.where("NOT array_contains(own_names, word)").select("word")
         listed = F.lit(list(seeds)).cast("array<string>")
         unseen = texts.sparkSession.range(1).select(F.explode(listed).alias("word"), F.lit(0))
         counts = checkpoint(words.withColumn("n", F.lit(1)).union(unseen).groupBy("word").agg(F.sum("n").alias("n")))
@@ -196,16 +205,22 @@ def visible_text() -> Column:
     return F.arrow_udf(resolve, "string")(shown)
 
 
-def weak_labels(urls: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def weak_labels(
+    urls: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS, unigrams: Unigrams | None = None
+) -> DataFrame:
     """``url, blocked`` for training where nobody has labelled any.
 
-    A URL counts as blocked if a listed word stands by itself in its host. Each listed word is added
-    as a host of its own, so that the model knows them all.
+    A URL counts as blocked if a listed word stands by itself in its host, or is among the words that
+    ``unigrams`` splits the host into. By default, that model knows just the listed and the common
+    words. Each listed word is added as a host of its own, so that naive Bayes knows them all.
     """
+    spark = urls.sparkSession
+    unigrams = unigrams or Unigrams.fit(spark.sql("SELECT '' AS text"), (*blocked_words, *COMMON_WORDS))
     listed = F.split(F.lit(" ".join(blocked_words)), " ")
-    seeds = urls.sparkSession.range(1).select(F.explode(listed).alias("word")).selectExpr("'://' || word AS url")
-    is_blocked = F.arrays_overlap(F.split(url_host(), "[^a-z]"), listed)
-    return urls.select("url").union(seeds).withColumn("blocked", is_blocked)
+    seeds = spark.range(1).select(F.explode(listed).alias("word")).selectExpr("'://' || word AS url")
+    is_blocked = F.arrays_overlap(F.concat("words", F.split(url_host(), "[^a-z]")), listed)
+    segmented = unigrams.with_words(urls.select("url").union(seeds), url_host())
+    return segmented.select("url", is_blocked.alias("blocked"))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = ()) -> DataFrame:
