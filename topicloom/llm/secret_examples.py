@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm.secret_scan import HARMLESS_WORDS, MASK, PLAIN_WORDS, SECRET_WORDS
+from topicloom.llm.secret_scan import HARMLESS_WORDS, MASK, PASSWORD_WORDS, PLAIN_WORDS, SECRET_WORDS
 
 _FINDINGS = "array<struct<candidate: string, before: string, after: string, path: string, is_secret: boolean>>"
 _HEX = "0123456789abcdef"
@@ -33,6 +33,7 @@ _SAMPLE_FILES = ("tests/fixtures.py", "docs/readme.md", "examples/client.js")
 _OTHER_FILES = ("", "web", "src/main.py", "notes.txt")
 _SCHEMES = ("https", "ftp", "postgres", "mysql", "mongodb", "redis", "amqp")
 _STAND_INS = ("password", "pass", "secret", "<password>", "$PASSWORD", "${DB_PASS}", "****", MASK)
+_SETTING_VALUES = ("None", "null", "true", "False", "required", "{", "[]", "os.environ[", "self.value", "getpass()")
 _BINDINGS = (' = "', "='", ": ", '": "', "=", " ", ' "')
 
 # The text before a candidate, the candidate, the text after it, and whether it is a secret.
@@ -52,7 +53,8 @@ class _Maker:
         self.rng, self.words = rng, words
 
     def finding(self) -> dict:
-        (setting,) = self.rng.choices([self._in_prose, self._in_url, self._in_key_file], [15, 2, 0.5])
+        settings = [self._in_prose, self._in_assignment, self._in_url, self._in_key_file]
+        (setting,) = self.rng.choices(settings, [15, 6, 2, 0.5])
         before, candidate, after, is_secret = setting()
         likely = _SETTINGS_FILES if is_secret else _SAMPLE_FILES
         return {
@@ -72,7 +74,7 @@ class _Maker:
                 (self._web_token, self.rng.choice([SECRET_WORDS, []]), True),
                 (self._hex, SECRET_WORDS, True),
                 (self._uuid, SECRET_WORDS, True),
-                (self._password, ["password", "passwd", "pwd", "secret"], True),
+                (self._password, PASSWORD_WORDS, True),
                 (self._hex, HARMLESS_WORDS, False),
                 (self._hex, [], False),
                 (self._uuid, self.rng.choice([HARMLESS_WORDS, []]), False),
@@ -87,6 +89,22 @@ class _Maker:
         naming = self.rng.choice(names) + self.rng.choice(_BINDINGS) if names else ""
         return naming, value(), "", is_secret
 
+    def _in_assignment(self) -> _Setting:
+        word, number = self.rng.choice([*self.rng.choices(self.words, k=20), *PLAIN_WORDS]), self.rng.randint(1, 4)
+        weak = self.rng.choice([word, self._drawn(string.ascii_lowercase, self.rng.randint(3, 8))])
+        value, names, is_secret = self.rng.choice(
+            [
+                (weak + self._drawn(string.digits, number), PASSWORD_WORDS, True),
+                (self._drawn(_BASE62, self.rng.randint(8, 15)), SECRET_WORDS, True),
+                (self._drawn(_BASE62[self.rng.choice([0, 26]) :] + "!@#$%^&*(-_=+)", 12 * number), SECRET_WORDS, True),
+                (self.rng.choice([word, word.title(), self._prose(" ")]), SECRET_WORDS, False),
+                (self.rng.choice([*_SETTING_VALUES, *_STAND_INS]), SECRET_WORDS, False),
+                (self._drawn(string.digits, number), ["key", "tokens", "auth"], False),
+            ]
+        )
+        name = self.rng.choice(names) + self.rng.choice(["", "", "", f"_{word}"])
+        return name + self.rng.choice([binding for binding in _BINDINGS if binding.strip(' "')]), value, "", is_secret
+
     def _in_url(self) -> _Setting:
         is_secret = self.rng.random() < 0.5
         value = self._drawn(_BASE62 + "!$%*-_", self.rng.randint(6, 24)) if is_secret else self.rng.choice(_STAND_INS)

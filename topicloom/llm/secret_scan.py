@@ -21,6 +21,7 @@ MASK = "[SECRET]"
 
 # Words that announce a credential, and words that announce a harmless opaque value.
 SECRET_WORDS = "secret token password passwd pwd key auth bearer credential private".split()
+PASSWORD_WORDS = "password passwd pwd secret".split()
 HARMLESS_WORDS = "commit revision sha md5 hash digest checksum etag uuid trace request build integrity".split()
 # Parts of paths where made-up values are usual, and where real settings are kept.
 SAMPLE_PATHS = "test example sample fixture mock doc readme lock".split()
@@ -31,7 +32,7 @@ PLAIN_WORDS = (
     "secret token password access client user account service default config string handler manager"
 ).split()
 
-# The shapes of candidates. Where several begin at one place, the first counts.
+# The shapes of candidates outside assigned values. Where several begin at one place, the first counts.
 _SHAPES = {
     "password in a URL": r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]++(?=@)",
     "body of a private key": (
@@ -39,13 +40,27 @@ _SHAPES = {
     ),
     "signed web token": r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
     "run of key characters": r"[\w+/-]{16,}+={0,2}",
-    "value assigned to a password": (
-        r"""(?=[^\s"']{8})(?<=[:="' ])(?<=[:=]|[:=][ "']|[:=] ["'])"""
-        r"""(?<=(?i:password|passwd|pwd|secret)["']? ?[:=] ?["']?)[^\s"']++"""
-    ),
 }
 # Every shape begins with eight characters without a space, which rules out most words in one step.
 _CANDIDATE = rf"(?<![\w+/-])(?=\S{{8}})(?:{'|'.join(_SHAPES.values())})"
+
+_SECRET_NAME = rf"""(?=[\w.+/-]*?(?i:{"|".join(SECRET_WORDS)}))[\w.+/-]++["']?\]?"""
+# A name that holds a secret word, up to where its value begins.
+_LEAD = (
+    # The user or the host of a URL is no name.
+    r"""(?<![\w.+/-])(?=[\w.+/-]++["']?\]?\s*+[:=])(?!(?<=:)//[\w.+-]*+:)"""
+    rf"{_SECRET_NAME}\s*+(?>=>|[:=]=*+)"
+    # Neither the next assignment nor the armour of a key is a value.
+    r"""\h*+(?!\v\s*+["']?[\w.-]++["']?\h*+[:=])\s*+"""
+    rf"""(?![^\w\s]*+{_SECRET_NAME}(?:\s++[:=]|[:=]++[\s"']))["']?+(?!-----(?:BEGIN|END) )"""
+)
+# The shapes of an assigned value, of any length: quoted, a key before a delimiter, or all up to a space.
+_VALUES = (
+    r"""(?<=")(?:[^"\\\v]|\\.)++(?=")|(?<=')(?:[^'\\\v]|\\.)++(?=')""",
+    rf"(?:{_SHAPES['signed web token']}|{_SHAPES['run of key characters']})(?=[.,;)\]}}]++(?!\S)|&\w++=)",
+    r"""[^\s"']++""",
+)
+_ASSIGNMENT = f"({_LEAD})({'|'.join(_VALUES)})"
 _CONTEXT_CHARS = 32
 _FOUR_LETTERS = "(?=([a-z]{4}))"
 
@@ -150,19 +165,35 @@ def _with_findings(rows: DataFrame) -> DataFrame:
     """Add the ``findings`` of ``text`` and the ``gaps`` around them, of which there is one more."""
 
     def finding(parts: Column) -> Column:
+        # A long name is a candidate itself, and padding must not push a name out of sight.
+        before = F.regexp_replace(F.concat(parts.previous, parts.earlier), r"\s+(?=\s)", "")
         return F.struct(
             parts.candidates.alias("candidate"),
-            F.right(parts.earlier, F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
             F.left(parts.later, F.lit(_CONTEXT_CHARS)).alias("after"),
             F.length(parts.earlier).alias("gap"),
         )
 
+    def matches(text: Column | str, pattern: str, group: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), group)
+
+    def candidates(stretch: Column, value: Column) -> Column:
+        return F.concat(matches(stretch, _CANDIDATE, 0), F.filter(F.array(value), lambda item: item.isNotNull()))
+
+    # The assigned values are cut out first. The stretches around them, names included, may hold other shapes.
+    around = F.zip_with(
+        F.split("text", _ASSIGNMENT), matches("text", _ASSIGNMENT, 1), lambda rest, lead: F.concat_ws("", rest, lead)
+    )
+    gaps = F.flatten(F.transform("stretches", lambda stretch: F.split(stretch, _CANDIDATE)))
     count = F.size("candidates")
+    previous = F.slice(F.concat(F.array(F.lit("")), "candidates"), 1, count).alias("previous")
     sides = F.slice("gaps", 1, count).alias("earlier"), F.slice("gaps", 2, count).alias("later")
     return (
-        rows.withColumn("candidates", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
-        .withColumn("gaps", F.when(count > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text")))
-        .withColumn("findings", F.transform(F.arrays_zip("candidates", *sides), finding))
+        rows.withColumn("assigned", matches("text", _ASSIGNMENT, 2))
+        .withColumn("stretches", F.when(F.size("assigned") > 0, around).otherwise(F.array("text")))
+        .withColumn("candidates", F.flatten(F.zip_with("stretches", "assigned", candidates)))
+        .withColumn("gaps", F.when(count > 0, gaps).otherwise(F.array("text")))
+        .withColumn("findings", F.transform(F.arrays_zip("candidates", previous, *sides), finding))
     )
 
 
@@ -189,6 +220,7 @@ def _features(dictionary: Sequence[str]) -> str:
         "assigned": mentions("finding.before", "=:", r"\P{Alnum}*$"),
         "in_url": "endswith(finding.before, ':') AND startswith(finding.after, '@')",
         "named_secret": mentions("finding.before", SECRET_WORDS, r"\P{Alnum}*$"),
+        "named_password": mentions("finding.before", PASSWORD_WORDS, r"(?:[_.-]\w+)?\P{Alnum}*$"),
         "secret_words": mentions("finding.before || ' ' || finding.after", SECRET_WORDS),
         "harmless_words": mentions("finding.before", HARMLESS_WORDS, r"(?:.?id|\d*)\P{Alnum}*$"),
     }
