@@ -50,6 +50,14 @@ def test_query_agrees_with_sql(spark, data_dir, query, sql):
     assert found.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
 
 
+def test_every_link_between_documents_is_counted(spark, tmp_path):
+    shared = " ".join(f"word{number}" for number in range(50))
+    table = pa.table({"doc_id": [1, 2, 3, 4], "text": [f"{shared} a", f"{shared} b", f"{shared} c", "alone"]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = by_id(queries.link_documents(spark, str(tmp_path)))
+    assert {doc_id: row["n_links"] for doc_id, row in found.items()} == {1: 2, 2: 2, 3: 2, 4: 0}
+
+
 def test_just_the_assigned_tokens_are_masked(spark, data_dir, texts):
     found = by_id(queries.scan_secrets(spark, data_dir))
     masked = {doc_id: re.subn('(?i)(?<=")[0-9a-f]{40}(?=")', "[SECRET]", text) for doc_id, text in texts.items()}

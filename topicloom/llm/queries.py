@@ -94,8 +94,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and count links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
