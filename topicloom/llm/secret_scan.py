@@ -6,6 +6,7 @@ character transitions, how much of it a dictionary covers, the document's path a
 """
 
 import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from topicloom.llm.forest import fit_forest
 from topicloom.runtime import checkpoint
 
 MAX_FINDINGS = 50_000
-DICTIONARY_WORDS = 2_000
+# Four letters are known if they are at least as frequent in words as they would be among random letters.
+MIN_GRAM_SHARE = 26**-4
 MASK = "[SECRET]"
 
 # Words that announce a credential, and words that announce a harmless opaque value.
@@ -105,11 +107,20 @@ class SecretModel:
         return rows.withColumn("scores", F.expr(f"transform({features}, finding -> {self.forest})"))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``size`` most frequent words of four to six letters a to z, counted over every ``text``."""
-    words = F.regexp_extract_all("text", F.lit(" ([a-z]{4,6}+)(?= )"), 1)
+def corpus_dictionary(docs: DataFrame, min_share: float = MIN_GRAM_SHARE) -> list[str]:
+    """The four-letter grams that make up ``min_share`` or more of those in all words of every ``text``.
+
+    A word is a run of letters a to z, in either case, that touches no digit, so that keys do not vouch
+    for themselves. There are at most 26^4 grams, whatever the input.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"(?<!\p{Alnum})[A-Za-z]{4,}+(?!\d)"), 0)
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    grams = counts.select(F.explode(F.regexp_extract_all("word", F.lit("(?=(.{4}))"), 1)).alias("gram"), "count")
+    spellings = grams.groupBy("gram").agg(F.sum("count").alias("count"))
+    lowered = F.translate("gram", string.ascii_uppercase, string.ascii_lowercase)
+    found, uses = (column.to_pylist() for column in spellings.groupBy(lowered).sum("count").toArrow().columns)
+    least = min_share * sum(uses)
+    return sorted(gram for gram, count in zip(found, uses) if count >= least)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5) -> DataFrame:
@@ -229,6 +240,12 @@ def _features(dictionary: Sequence[str]) -> str:
 
 def _covered_places(dictionary: Sequence[str]) -> str:
     """SQL for the number of places in a candidate where four letters of a dictionary word begin."""
-    known = sorted(set(re.findall(_FOUR_LETTERS, " ".join([*PLAIN_WORDS, *dictionary]).lower())))
+    # One bit for each possible gram keeps the statement the same size for any dictionary.
+    known = bytearray(26**4 // 8)
+    for gram in re.findall(_FOUR_LETTERS, " ".join([*PLAIN_WORDS, *dictionary]).lower()):
+        number = sum((ord(letter) - ord("a")) * 26**place for place, letter in enumerate(gram))
+        known[number // 8] |= 1 << number % 8
     grams = f"regexp_extract_all(lower(finding.candidate), '{_FOUR_LETTERS}')"
-    return f"size(filter({grams}, gram -> gram IN {tuple(known)}))"
+    code = " + ".join(f"(ascii(substr(gram, {place + 1})) - ascii('a')) * {26**place}" for place in range(4))
+    byte = f"int(conv(hex(substr(X'{known.hex()}', shiftright(code, 3) + 1, 1)), 16, 10))"
+    return f"size(filter(transform({grams}, gram -> {code}), code -> getbit({byte}, code % 8) = 1))"
