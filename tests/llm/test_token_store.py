@@ -51,3 +51,11 @@ def test_a_store_is_neither_overwritten_nor_read_with_another_dictionary(spark,
     Path(tmp_path, "dictionary.zdict").write_bytes(store.dictionary[:-1])
     with pytest.raises(ValueError, match="another dictionary"):
         TokenStore.open(spark, store.folder)
+
+
+def test_the_dictionary_learns_from_beyond_the_start_of_long_documents(spark, tmp_path):
+    ending, vocabulary = " of the river and to the mill in a garden", tokenizer_file("word_bpe_49k.json")
+    docs = documents(spark, {doc_id: "a " * 5000 + ending * 1000 for doc_id in range(20)})
+    store = write_token_store(docs, vocabulary, str(tmp_path), 1)
+    ids = Tokenizer.from_file(vocabulary).encode(ending, add_special_tokens=False).ids
+    assert np.array(ids[-6:], "<u2").tobytes() in store.dictionary

@@ -17,6 +17,7 @@ lost or repeated task are never read.
 import hashlib
 import json
 import math
+import random
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -47,7 +48,7 @@ DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCUMENTS = 2_000
 SHARD_BYTES = 32 << 20
 
-# The dictionary sees this much of each sampled array, which bounds what is collected to train it.
+# The dictionary sees a piece this long from anywhere in each sampled array, which bounds what is collected.
 _SAMPLE_BYTES = 8 << 10
 _INDEX = "doc_id bigint, n_tokens bigint, shard string, offset bigint, length bigint"
 
@@ -108,9 +109,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode each whole ``text`` without special tokens, add ``end_id``, and store the ids.
 
-    The dictionary is trained on at most ``sample_documents``, chosen by a hash of their id. A null
-    text is empty and has just the end id. Ids are settled by :func:`one_per_id`; other columns are
-    ignored. Raises ``FileExistsError`` if the folder already holds an index.
+    The dictionary is trained on at most ``sample_documents``, chosen by a hash of their id; a long one
+    gives 8 KB from anywhere in its ids. A null text is empty and has just the end id. Ids are settled by
+    :func:`one_per_id`; other columns are ignored. Raises ``FileExistsError`` if the folder already holds an index.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
@@ -156,7 +157,7 @@ def write_token_store(
 def _train_dictionary(texts: DataFrame, serialize: Callable[[Batches], Batches], sample_documents: int) -> bytes:
     def sample(batches: Batches) -> Batches:
         for batch in serialize(batches):
-            arrays = [array[:_SAMPLE_BYTES] for array in batch["array"].to_pylist()]
+            arrays = list(map(_training_piece, batch["doc_id"].to_pylist(), batch["array"].to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "array": arrays})
 
     chosen = checkpoint(texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_documents))
@@ -169,6 +170,12 @@ def _train_dictionary(texts: DataFrame, serialize: Callable[[Batches], Batches],
         return b"".join(arrays)[-DICTIONARY_BYTES:]
 
 
+def _training_piece(doc_id: int, array: bytes) -> bytes:
+    """A piece at a place drawn by the id. It begins at a multiple of four bytes, and so with a whole id."""
+    start = 4 * random.Random(doc_id).randint(0, math.ceil(max(len(array) - _SAMPLE_BYTES, 0) / 4))
+    return array[start : start + _SAMPLE_BYTES]
+
+
 def _compress(batches: Batches, dictionary: bytes, shard_bytes: int) -> Iterator[pa.Table]:
     """Give each ``array`` its ``frame``, and gather the rows into shards of about ``shard_bytes``."""
     codec = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
