@@ -96,3 +96,11 @@ def test_a_large_fit_shuffles_little(fit):
     assert fit.sent.bytes < 100e6
     assert fit.model.sigmas[:10] == pytest.approx(fit.exact.sigmas[:10], rel=0.002)
     assert fit.model.sigmas == pytest.approx(fit.exact.sigmas, rel=0.05)
+
+
+def test_a_large_model_is_saved_with_orthonormal_topics(fit, tmp_path):
+    saved = fit.model.save(str(tmp_path))
+    loadings = loadings_of(saved)
+    np.testing.assert_array_equal(saved.axes, fit.model.axes)
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(N_TOPICS), atol=1e-6)
+    assert np.linalg.norm(fit.exact.weights @ loadings, axis=0) == pytest.approx(saved.sigmas, rel=1e-5)
