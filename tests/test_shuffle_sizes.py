@@ -104,3 +104,10 @@ def test_a_large_model_is_saved_with_orthonormal_topics(fit, tmp_path):
     np.testing.assert_array_equal(saved.axes, fit.model.axes)
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(N_TOPICS), atol=1e-6)
     assert np.linalg.norm(fit.exact.weights @ loadings, axis=0) == pytest.approx(saved.sigmas, rel=1e-5)
+
+
+def test_documents_are_not_shuffled_on_their_way_to_a_fit(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(lsi, "fit_lsi", Mock())
+    topics.topic_top_terms(spark, awkward_dir)
+    lsi.fit_lsi.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
