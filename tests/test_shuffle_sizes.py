@@ -106,6 +106,17 @@ def test_a_large_model_is_saved_with_orthonormal_topics(fit, tmp_path):
     assert np.linalg.norm(fit.exact.weights @ loadings, axis=0) == pytest.approx(saved.sigmas, rel=1e-5)
 
 
+def test_a_saved_large_model_projects_by_its_codes(large, fit, tmp_path):
+    saved, corpus = fit.model.save(str(tmp_path)), [*fit.corpus, [], ["unknown"]]
+    expected, sizes = fit.exact.weigh(corpus) @ loadings_of(saved), []
+    for model in (saved, replace(saved, axes=None)):
+        with traffic(large) as sent:
+            rows = rows_by(lsi.apply_lsi(as_documents(large, corpus), model).vectors(), "doc_id")
+        np.testing.assert_allclose(dense([row["vector"] for row in rows])[:, :N_TOPICS], expected, atol=1e-6)
+        sizes.append(sent.bytes)
+    assert sizes[0] < 0.75 * sizes[1]
+
+
 def test_documents_are_not_shuffled_on_their_way_to_a_fit(spark, awkward_dir, monkeypatch, capsys):
     monkeypatch.setattr(lsi, "fit_lsi", Mock())
     topics.topic_top_terms(spark, awkward_dir)
