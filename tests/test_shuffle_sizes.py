@@ -16,7 +16,7 @@ import pytest
 from tests.brute_force import ExactModel, dense, truncated_svd, unit
 from tests.support import grouped, rows_by
 from topicloom.functions.rounding import Precision, RoundedRows
-from topicloom.operators import lsi, svd
+from topicloom.operators import lsi, neighbours, postings, svd, tfidf
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 from topicloom.plans import topics
@@ -122,3 +122,19 @@ def test_documents_are_not_shuffled_on_their_way_to_a_fit(spark, awkward_dir, mo
     topics.topic_top_terms(spark, awkward_dir)
     lsi.fit_lsi.call_args.args[0].explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("limit", [100_000, 64 << 20], ids=["shards sent", "documents broadcast"])
+def test_visited_postings_are_not_shuffled(spark, configure, monkeypatch, limit):
+    corpus = long_tailed_corpus(1000)
+    weights = checkpoint(tfidf.tfidf(as_documents(spark, corpus)))
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    monkeypatch.setattr(postings, "SHARD_SIZE", 20_000)
+    monkeypatch.setattr(postings, "SEARCH_SIZE", 30_000)
+    with traffic(spark) as sent:
+        rows = neighbours.approximate_neighbours(weights, 5).collect()
+    matrix = ExactModel(corpus, 1).weights
+    exact = matrix @ matrix.T - np.eye(len(corpus))
+    assert sent.rows < 6 * weights.count()
+    assert [row.score for row in rows] == pytest.approx([exact[row.doc_id, row.other_id] for row in rows], abs=1e-12)
+    assert sum(row.score for row in rows) >= 0.94 * np.sort(exact)[:, -5:].sum()
