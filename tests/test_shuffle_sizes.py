@@ -117,6 +117,17 @@ def test_a_saved_large_model_projects_by_its_codes(large, fit, tmp_path):
     assert sizes[0] < 0.75 * sizes[1]
 
 
+def test_a_large_update_shuffles_little(large, fit):
+    new = long_tailed_corpus(1000, seed=1)
+    with traffic(large) as sent:
+        updated = lsi.update_lsi(fit.model, as_documents(large, new, 5000), N_TOPICS)
+    remembered = (loadings_of(fit.model) * fit.model.sigmas).T
+    expected, _ = truncated_svd(np.vstack([remembered, fit.exact.weigh(new)]), N_TOPICS)
+    assert sent.bytes < 60e6
+    assert updated.sigmas[:10] == pytest.approx(expected[:10], rel=0.002)
+    assert updated.sigmas == pytest.approx(expected, rel=0.03)
+
+
 def test_documents_are_not_shuffled_on_their_way_to_a_fit(spark, awkward_dir, monkeypatch, capsys):
     monkeypatch.setattr(lsi, "fit_lsi", Mock())
     topics.topic_top_terms(spark, awkward_dir)
