@@ -106,6 +106,15 @@ def test_a_large_model_is_saved_with_orthonormal_topics(fit, tmp_path):
     assert np.linalg.norm(fit.exact.weights @ loadings, axis=0) == pytest.approx(saved.sigmas, rel=1e-5)
 
 
+def test_rare_terms_of_a_large_model_keep_their_direction(fit):
+    given, exact = unit(loadings_of(fit.model) * fit.model.sigmas), unit(fit.exact.loadings * fit.exact.sigmas)
+    rare = np.argsort((fit.exact.weights**2).sum(axis=0))[:100]
+    given, exact = given[rare] @ given.T, exact[rare] @ exact.T
+    listed = np.arange(100)[:, None], np.argsort(-given)[:, 1:11]
+    assert np.abs(given[listed] - exact[listed]).mean() <= 0.08
+    assert exact[listed].sum() >= 0.9 * np.sort(exact)[:, -11:-1].sum()
+
+
 def test_a_saved_large_model_projects_by_its_codes(large, fit, tmp_path):
     saved, corpus = fit.model.save(str(tmp_path)), [*fit.corpus, [], ["unknown"]]
     expected, sizes = fit.exact.weigh(corpus) @ loadings_of(saved), []
