@@ -144,6 +144,14 @@ def test_documents_are_not_shuffled_on_their_way_to_a_fit(spark, awkward_dir, mo
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_labels_are_joined_before_documents_get_their_directions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lsi, "fit_lsi", Mock())
+    monkeypatch.setattr(lsi, "apply_lsi", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        topics.classify_documents(spark, awkward_dir)
+    assert "theme" in lsi.apply_lsi.call_args.args[0].columns
+
+
 @pytest.mark.parametrize("limit", [100_000, 64 << 20], ids=["shards sent", "documents broadcast"])
 def test_visited_postings_are_not_shuffled(spark, configure, monkeypatch, limit):
     corpus = long_tailed_corpus(1000)
