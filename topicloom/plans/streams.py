@@ -91,7 +91,7 @@ def stream_project_documents(
     try:
         model = TopicModel.load(spark, f"{folder}/model")
     except FileNotFoundError:
-        old, _ = inputs.old_and_new_documents(spark, data_dir, cutoff=cutoff)
+        old, _ = inputs.old_and_new_documents(spark, data_dir, cutoff=cutoff, as_stored=True)
         model = fit_lsi(old).save(f"{folder}/model")
     job = DocumentVectors(spark, folder, model)
     job.start(_new_documents(spark, data_dir, cutoff), interval).awaitTermination()
