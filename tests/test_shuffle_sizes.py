@@ -152,6 +152,20 @@ def test_labels_are_joined_before_documents_get_their_directions(spark, awkward_
     assert "theme" in lsi.apply_lsi.call_args.args[0].columns
 
 
+def test_large_groups_shuffle_little(large):
+    corpora = {1: long_tailed_corpus(600), 2: [*long_tailed_corpus(400, seed=2), *[["flood"]] * 1000]}
+    corpora[3] = [["same", "line"]] * 600
+    rows = [(10_000 * group + i, group, terms) for group in corpora for i, terms in enumerate(corpora[group])]
+    docs = large.createDataFrame(rows, "doc_id bigint, source bigint, terms array<string>")
+    with traffic(large) as sent:
+        results = grouped(rows_by(lsi.vectorize_groups(docs, "source", N_TOPICS), "doc_id"), "source")
+    assert sent.bytes < 100e6
+    for group, corpus in corpora.items():
+        energy = (ExactModel(corpus, N_TOPICS).sigmas ** 2).sum()
+        assert len(results[group]) == len(corpus)
+        assert sum(row["sq_length"] for row in results[group]) == pytest.approx(energy, rel=0.02)
+
+
 @pytest.mark.parametrize("limit", [100_000, 64 << 20], ids=["shards sent", "documents broadcast"])
 def test_visited_postings_are_not_shuffled(spark, configure, monkeypatch, limit):
     corpus = long_tailed_corpus(1000)
