@@ -180,3 +180,20 @@ def test_visited_postings_are_not_shuffled(spark, configure, monkeypatch, limit)
     assert sent.rows < 6 * weights.count()
     assert [row.score for row in rows] == pytest.approx([exact[row.doc_id, row.other_id] for row in rows], abs=1e-12)
     assert sum(row.score for row in rows) >= 0.94 * np.sort(exact)[:, -5:].sum()
+
+
+def test_only_rare_terms_are_shuffled_to_a_model_beyond_the_broadcast_limit(spark, configure):
+    corpus = long_tailed_corpus(1000)
+    model = checkpoint(tfidf.fit_idf(as_documents(spark, corpus)))
+    docs = as_documents(spark, [*corpus, [], None, ["unknown", None, "w1", "w1999", "w1999"]])
+    docs = docs.union(docs.where("doc_id < 10"))
+
+    def weighted():
+        rows = tfidf.apply_tfidf(docs, model)
+        return rows.dtypes, Counter((*row[:3], round(row.weight, 10)) for row in rows.collect())
+
+    expected = weighted()
+    configure(BROADCAST_LIMIT_SETTING, 45_000)
+    with traffic(spark) as sent:
+        assert weighted() == expected
+    assert sent.rows < expected[1].total() / 2

@@ -31,8 +31,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
-    """Inner-join ``rows`` with a stored or checkpointed ``table`` that has one row per key.
+def commonest(table: DataFrame, frequency: str) -> tuple[DataFrame, float]:
+    """The rows of highest ``frequency`` that fit a broadcast, and their share of all frequencies."""
+    level = F.floor(4 * F.log2(F.greatest(frequency, F.lit(1))))
+    sizes = table.groupBy(level).agg(F.sum(_row_bytes(table)), F.sum(F.col(frequency).cast("double")))
+    levels = sorted(sizes.collect(), reverse=True)
+    room, covered = broadcast_limit(table), 0.0
+    for number, n_bytes, n_uses in levels:
+        if n_bytes > room:
+            return table.where(level > number), covered / (sum(row[2] or 0 for row in levels) or 1)
+        room, covered = room - n_bytes, covered + (n_uses or 0)
+    return table, 1.0
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join ``rows`` with a stored or checkpointed ``table`` that has one row per key.
 
     A small table is broadcast. With a large one, each key is shared among a number of tasks that
     follows its ``frequency`` among the rows, so only the few hot keys are salted and copied.
@@ -40,7 +53,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str)
     on = list(on)
     n_bytes, n_uses = table.agg(F.sum(_row_bytes(table)), F.sum(F.col(frequency).cast("double"))).first()
     if (n_bytes or 0) <= broadcast_limit(table):
-        return rows.join(F.broadcast(table), on)
+        return rows.join(F.broadcast(table), on, how)
     n_parts = shuffle_width(rows.sparkSession) / _HOT_SHARE
     n_salts = F.greatest(F.ceil(F.col(frequency) * n_parts / (n_uses or 1)), F.lit(1))
     # Fewer than n_parts keys can have several salts, which bounds this broadcast.
@@ -49,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], frequency: str)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.coalesce("_salts", F.lit(1)))
     salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def fan_out(

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import lookup
+from topicloom.operators.joins import commonest, lookup
 from topicloom.runtime import checkpoint, partition_by
 
 IDF_SCHEMA = "term string, df bigint, n_docs bigint, idf double"
 
+# Broadcasting part of a model pays if that part answers at least this share of all lookups.
+_COMMON_SHARE = 0.5
+
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """One row per document and distinct ``term`` with its count ``tf``; other columns are kept.
@@ -21,10 +24,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
     Counts are the lengths of the runs in a document's sorted terms, so nothing is shuffled.
     """
     kept = docs.drop("terms").columns
-    run_ends = "array_compact(transform(terms, (term, i) -> if(term = get(terms, i + 1), null, i + 1)))"
-    runs = docs.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
     return (
-        runs.select("*", F.posexplode_outer("ends").alias("run", "stop"))
+        _with_runs(docs)
+        .select("*", F.posexplode_outer("ends").alias("run", "stop"))
         .where(F.isnotnull("stop"))
         .select(*kept, F.expr("terms[stop - 1] AS term"), F.expr("stop - nvl(get(ends, run - 1), 0L) AS tf"))
     )
@@ -55,11 +57,18 @@ def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> Da
 
     Weights are ``tf * idf`` scaled to unit length per document. Terms that the model does not
     know, or found in every document, have no weight and no row. Documents are shuffled while they
-    are compact lists; with a model small enough to broadcast, that is the only shuffle.
+    are compact lists; with a model small enough to broadcast, that is the only shuffle. Of a larger
+    model the commonest terms are still broadcast, and only the others are shuffled one by one.
     """
     telling = model.where(F.col("idf") > 0).select(*by, "term", "df", "idf")
     counts = term_counts(partition_by(docs, "doc_id"))
-    weighted = lookup(counts, telling, [*by, "term"], "df")
+    common, share = commonest(telling, "df")
+    if share == 1:
+        weighted = counts.join(F.broadcast(common), [*by, "term"])
+    elif share >= _COMMON_SHARE:
+        weighted = _counts_with_idf(docs, telling, common, [*by, "term"])
+    else:
+        weighted = lookup(counts, telling, [*by, "term"], "df")
     weight = F.expr("tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY doc_id)) AS weight")
     return weighted.select(*counts.columns, weight)
 
@@ -67,3 +76,40 @@ def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> Da
 def tfidf(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fit a model on ``docs`` and weigh them with it. ``docs`` is read more than once."""
     return apply_tfidf(docs, checkpoint(fit_idf(docs, by)), by)
+
+
+def _with_runs(docs: DataFrame) -> DataFrame:
+    """Sort each document's ``terms`` and add the ``ends`` of the runs of equal ones."""
+    run_ends = "array_compact(transform(terms, (term, i) -> if(term = get(terms, i + 1), null, i + 1)))"
+    return docs.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
+
+
+def _counts_with_idf(docs: DataFrame, model: DataFrame, common: DataFrame, on: list[str]) -> DataFrame:
+    """:func:`term_counts` with ``idf``, partitioned by ``doc_id``, if only the model's ``common`` rows fit a broadcast.
+
+    A document becomes one row that lists all its terms, and one more for each term that is not common.
+    The latter find their idf in a shuffle join, which the lists pass evenly spread and unmatched.
+    """
+    kept = docs.drop("terms").columns
+    bags = _with_runs(docs).select(
+        *kept,
+        F.expr("transform(ends, stop -> terms[stop - 1]) AS terms"),
+        F.expr("transform(ends, (stop, run) -> stop - nvl(get(ends, run - 1), 0)) AS tfs"),
+    )
+    parts = bags.select("*", F.expr("posexplode_outer(concat(terms, array(null))) AS (run, term)")).select(
+        *kept,
+        "term",
+        F.expr("if(run = size(tfs), hash(doc_id), 0) AS spread"),
+        F.expr("if(run = size(tfs), terms, null) AS terms"),
+        F.expr("if(run = size(tfs), tfs, array(get(tfs, run))) AS tfs"),
+    )
+    parts = parts.join(F.broadcast(common.select(on)), on, "left_anti")
+    found = lookup(parts, model.withColumn("spread", F.lit(0)), [*on, "spread"], "df", "left")
+    counts = partition_by(found, "doc_id").select(
+        *kept, F.expr("idf AS rare_idf"), F.expr("inline(arrays_zip(nvl(terms, array(term)), tfs)) AS (term, tf)")
+    )
+    return (
+        counts.join(F.broadcast(common.select(*on, "idf")), on, "left")
+        .withColumns({"idf": F.coalesce("idf", "rare_idf"), "tf": F.col("tf").cast("bigint")})
+        .where(F.isnotnull("idf"))
+    )
