@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from tests.brute_force import ExactModel
+from tests.brute_force import ExactModel, dense
+from tests.support import add_rows, rows_by
 from tests.test_shuffle_sizes import as_documents, loadings_of, long_tailed_corpus, traffic
 from topicloom.operators import lsi, svd, svd_start
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
+from topicloom.plans import topics
 
 N_THEMES = 8
 
@@ -54,3 +56,14 @@ def test_a_topic_of_rare_terms_alone_is_found(large):
     model = lsi.fit_lsi(as_documents(large, corpus), 3)
     assert model.sigmas == pytest.approx(ExactModel(corpus, 3).sigmas, rel=0.002)
     assert np.isclose(model.sigmas**2, 8, rtol=0.004).any()
+
+
+def test_the_vectors_of_a_large_corpus_are_stored_in_few_bytes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(svd, "UNROUNDED_ROWS", 0)
+    corpus = long_tailed_corpus(1000)
+    add_rows(tmp_path, "corpus_lines", [(i, 0, " ".join(terms), None, None) for i, terms in enumerate(corpus)])
+    add_rows(tmp_path, "stop_words", [])
+    rows = rows_by(topics.vectorize_corpus(spark, str(tmp_path), f"{tmp_path}/out", 100), "line_id")
+    expected = ExactModel(corpus, 1).weights @ loadings_of(lsi.TopicModel.load(spark, f"{tmp_path}/out/model"))
+    np.testing.assert_allclose(dense([row["vector"] for row in rows])[:, :100], expected, atol=1e-7)
+    assert sum(file.stat().st_size for file in tmp_path.glob("out/vectors/*/*.parquet")) < 5.5 * expected.size
