@@ -1,6 +1,7 @@
 """Large corpora are fitted and projected with few trips of their rare terms, and lose none of them."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -67,3 +68,9 @@ def test_the_vectors_of_a_large_corpus_are_stored_in_few_bytes(spark, monkeypatc
     expected = ExactModel(corpus, 1).weights @ loadings_of(lsi.TopicModel.load(spark, f"{tmp_path}/out/model"))
     np.testing.assert_allclose(dense([row["vector"] for row in rows])[:, :100], expected, atol=1e-7)
     assert sum(file.stat().st_size for file in tmp_path.glob("out/vectors/*/*.parquet")) < 5.5 * expected.size
+
+
+def test_a_corpus_that_is_only_fitted_is_packed_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lsi, "pack_corpus", Mock(wraps=lsi.pack_corpus))
+    topics.vectorize_with_saved_model(spark, awkward_dir)
+    assert ["line_no" in call.args[0].columns for call in lsi.pack_corpus.call_args_list] == [False, True]
