@@ -6,10 +6,10 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from tests.brute_force import ExactModel, dense
+from tests.brute_force import ExactModel, dense, truncated_svd
 from tests.support import add_rows, rows_by
 from tests.test_shuffle_sizes import as_documents, loadings_of, long_tailed_corpus, traffic
-from topicloom.operators import lsi, svd, svd_start
+from topicloom.operators import lsi, svd, svd_pass, svd_start
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
 from topicloom.plans import topics
 
@@ -59,6 +59,11 @@ def test_a_topic_of_rare_terms_alone_is_found(large):
     assert np.isclose(model.sigmas**2, 8, rtol=0.004).any()
 
 
+def test_a_large_source_without_weights_has_no_common_terms(large):
+    docs = as_documents(large, [[f"w{i}" for i in range(1000)]] * 12).selectExpr("*", "1 AS source")
+    assert [row.vector for row in lsi.vectorize_groups(docs, "source", 3).collect()] == [[]] * 12
+
+
 def test_the_vectors_of_a_large_corpus_are_stored_in_few_bytes(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(svd, "UNROUNDED_ROWS", 0)
     corpus = long_tailed_corpus(1000)
@@ -74,3 +79,23 @@ def test_a_corpus_that_is_only_fitted_is_packed_once(spark, awkward_dir, monkeyp
     monkeypatch.setattr(lsi, "pack_corpus", Mock(wraps=lsi.pack_corpus))
     topics.vectorize_with_saved_model(spark, awkward_dir)
     assert ["line_no" in call.args[0].columns for call in lsi.pack_corpus.call_args_list] == [False, True]
+
+
+def test_an_update_begins_with_the_common_terms(large, monkeypatch):
+    old, new = themes_among_rare_terms(2000), themes_among_rare_terms(1500, seed=1)
+    model = lsi.fit_lsi(as_documents(large, old), N_THEMES)
+    monkeypatch.setattr(svd_pass, "products", Mock(wraps=svd_pass.products))
+    updated = lsi.update_lsi(model, as_documents(large, new, 5000), N_THEMES)
+    remembered = (loadings_of(model) * model.sigmas).T
+    expected, _ = truncated_svd(np.vstack([remembered, ExactModel(old, 1).weigh(new)]), N_THEMES)
+    assert svd_pass.products.call_count == 2
+    assert updated.sigmas == pytest.approx(expected, rel=0.002)
+    assert loadings_of(updated).any(axis=1).sum() == model.terms.count()
+
+
+def test_an_update_keeps_an_earlier_topic_of_terms_that_are_not_common(large):
+    model = lsi.fit_lsi(as_documents(large, [*themes_among_rare_terms(1500), ["dormant"]]), N_THEMES)
+    for new in ([["dormant"]] * 500, themes_among_rare_terms(1500, seed=1)):
+        model = lsi.update_lsi(model, as_documents(large, new), N_THEMES)
+    assert model.top_terms(1, 1).first().term == "dormant"
+    assert model.sigmas[0] ** 2 == pytest.approx(501, rel=0.004)
