@@ -11,6 +11,7 @@ from tests.support import add_rows, rows_by
 from tests.test_shuffle_sizes import as_documents, loadings_of, long_tailed_corpus, traffic
 from topicloom.operators import lsi, svd, svd_pass, svd_start
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING
+from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 from topicloom.plans import topics
 
 N_THEMES = 8
@@ -99,3 +100,17 @@ def test_an_update_keeps_an_earlier_topic_of_terms_that_are_not_common(large):
         model = lsi.update_lsi(model, as_documents(large, new), N_THEMES)
     assert model.top_terms(1, 1).first().term == "dormant"
     assert model.sigmas[0] ** 2 == pytest.approx(501, rel=0.004)
+
+
+def test_common_terms_reach_the_documents_without_a_shuffle(large, monkeypatch):
+    corpus = long_tailed_corpus(1500)
+    model = lsi.fit_lsi(as_documents(large, corpus[:300]), 100)
+    docs, sizes, directions = as_documents(large, [*corpus, [], ["unknown"]]), [], []
+    large.conf.set(BROADCAST_LIMIT_SETTING, 150_000)
+    for limit in (Mock(return_value=np.inf), lsi.broadcast_limit):
+        monkeypatch.setattr(lsi, "broadcast_limit", limit)
+        with traffic(large) as sent:
+            directions.append([row["direction"] for row in rows_by(lsi.apply_lsi(docs, model).directions(), "doc_id")])
+        sizes.append(sent.bytes)
+    np.testing.assert_allclose(*directions, atol=1e-7)
+    assert sizes[1] < 0.7 * sizes[0]
