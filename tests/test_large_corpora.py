@@ -1,6 +1,7 @@
 """Large corpora are fitted and projected with few trips of their rare terms, and lose none of them."""
 
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
@@ -10,7 +11,7 @@ from tests.brute_force import ExactModel, dense, truncated_svd
 from tests.support import add_rows, rows_by
 from tests.test_shuffle_sizes import as_documents, loadings_of, long_tailed_corpus, traffic
 from topicloom.operators import lsi, svd, svd_pass, svd_start
-from topicloom.operators.blocks import BLOCK_SIZE_SETTING
+from topicloom.operators.blocks import BLOCK_SIZE_SETTING, FITTED_BLOCK, Block, pack_corpus
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 from topicloom.plans import topics
 
@@ -114,3 +115,11 @@ def test_common_terms_reach_the_documents_without_a_shuffle(large, monkeypatch):
         sizes.append(sent.bytes)
     np.testing.assert_allclose(*directions, atol=1e-7)
     assert sizes[1] < 0.7 * sizes[0]
+
+
+def test_a_block_holds_its_counts_in_few_bytes(spark):
+    corpus = [*long_tailed_corpus(500), [], ["flood"] * 70_000]
+    block = Block(pack_corpus(as_documents(spark, corpus), FITTED_BLOCK).toArrow())
+    terms, counts = block["terms"].to_pylist(), block.counts()
+    assert [Counter(dict(zip(terms, row))) for row in counts.dense()] == [Counter(doc) for doc in corpus]
+    assert len(block["columns"]) + len(block["counts"]) < 2 * len(counts.values)

@@ -79,6 +79,18 @@ def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return numbers.reshape(len(lengths), lengths[0])
 
 
+def compressed(integers: np.ndarray) -> pa.Array:
+    """A column of one row that holds 32-bit integers. Bytes of equal rank lie together, as the upper ones are blank."""
+    by_rank = integers.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.array([np.int64(len(by_rank)).tobytes() + pa.compress(by_rank, "zstd", asbytes=True)])
+
+
+def decompressed(value: bytes) -> np.ndarray:
+    """The integers in a value of :func:`compressed`."""
+    by_rank = pa.decompress(value[8:], np.frombuffer(value, np.int64, 1).item(), "zstd")
+    return np.stack(np.frombuffer(by_rank, np.uint8).reshape(4, -1), axis=1).reshape(-1).view(np.int32)
+
+
 def add_up(batches: Batches, column: str, dtype: type) -> np.ndarray:
     """The sum of the equally long arrays in a binary column, read one batch at a time."""
     return sum(from_bytes(batch[column], dtype).sum(axis=0) for batch in batches)

@@ -23,10 +23,10 @@ from pyspark.sql.types import ArrayType, StructType
 from topicloom.functions.arrays import (
     Batches,
     by_key,
-    from_bytes,
+    compressed,
+    decompressed,
     list_lengths,
     one_list,
-    one_value,
     whole,
     with_columns,
 )
@@ -65,7 +65,7 @@ class Block:
 
     def counts(self) -> SparseRows:
         """The term counts, with a row for each of ``docs`` and a column for each of ``terms``."""
-        parts = (from_bytes(self.row[name], np.int32)[0] for name in ("lengths", "columns", "counts"))
+        parts = (decompressed(self[name]) for name in ("lengths", "columns", "counts"))
         return SparseRows(*parts, len(self["dfs"]))
 
     def weights(self, idf: np.ndarray | None = None) -> SparseRows:
@@ -226,9 +226,9 @@ def _count_terms(members: pa.Table) -> pa.Table:
             **{name: members[name][:1] for name in ("scope", "block", "n_blocks", "n_docs")},
             "terms": one_list(terms),
             "dfs": one_list(np.bincount(columns).astype(np.int32)),
-            "lengths": one_value(np.bincount(rows, minlength=len(members)).astype(np.int32)),
-            "columns": one_value(columns.astype(np.int32)),
-            "counts": one_value(counts.astype(np.int32)),
+            "lengths": compressed(np.bincount(rows, minlength=len(members))),
+            "columns": compressed(columns),
+            "counts": compressed(counts),
             "docs": one_list(whole(members["doc"])),
         }
     )
