@@ -14,6 +14,7 @@ from topicloom.operators import lsi, svd, svd_pass, svd_start
 from topicloom.operators.blocks import BLOCK_SIZE_SETTING, FITTED_BLOCK, Block, pack_corpus
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
 from topicloom.plans import topics
+from topicloom.runtime import checkpoint
 
 N_THEMES = 8
 
@@ -123,3 +124,14 @@ def test_a_block_holds_its_counts_in_few_bytes(spark):
     terms, counts = block["terms"].to_pylist(), block.counts()
     assert [Counter(dict(zip(terms, row))) for row in counts.dense()] == [Counter(doc) for doc in corpus]
     assert len(block["columns"]) + len(block["counts"]) < 2 * len(counts.values)
+
+
+def test_the_small_matrices_of_many_slices_are_added_before_any_shuffle(spark):
+    parts = np.random.default_rng(0).random((60, 100))
+    rows = [(0, number, len(parts), 0.5, part.tobytes()) for number, part in enumerate(parts)]
+    slices = spark.createDataFrame(rows, "scope bigint, slice int, n_slices int, shift double, moments binary")
+    slices = checkpoint(slices.repartition(len(parts)))
+    with traffic(spark) as sent:
+        sums = svd_pass.few_moments(slices, 1, len(parts)).collect()
+    np.testing.assert_allclose(sum(np.frombuffer(row.moments) for row in sums), parts.sum(axis=0))
+    assert len(sums) <= spark.sparkContext.defaultParallelism and sent.rows == 0
