@@ -135,3 +135,16 @@ def test_the_small_matrices_of_many_slices_are_added_before_any_shuffle(spark):
         sums = svd_pass.few_moments(slices, 1, len(parts)).collect()
     np.testing.assert_allclose(sum(np.frombuffer(row.moments) for row in sums), parts.sum(axis=0))
     assert len(sums) <= spark.sparkContext.defaultParallelism and sent.rows == 0
+
+
+def test_documents_reach_their_blocks_in_few_bytes(spark):
+    corpus = [*long_tailed_corpus(5000), [], None, ["", "é"]]
+    with traffic(spark) as sent:
+        blocks = pack_corpus(as_documents(spark, corpus), FITTED_BLOCK).toArrow()
+    found = {}
+    for block in (Block(blocks.slice(i, 1)) for i in range(len(blocks))):
+        terms = block["terms"].to_pylist()
+        for doc, row in zip(block["docs"].to_pylist(), block.counts().dense()):
+            found[doc["doc_id"]] = {terms[column]: row[column] for column in np.flatnonzero(row)}
+    assert found == {number: Counter(terms) for number, terms in enumerate(corpus)}
+    assert sent.bytes < 3 * 40 * len(corpus)

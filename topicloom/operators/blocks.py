@@ -25,7 +25,9 @@ from topicloom.functions.arrays import (
     by_key,
     compressed,
     decompressed,
+    gathered,
     list_lengths,
+    lists_of,
     one_list,
     whole,
     with_columns,
@@ -48,8 +50,12 @@ FITTED_BLOCK = 130_000
 # A group up to this size is one block, and small enough for a task to hold its whole model.
 LONE_BLOCK = 400_000
 
+# A task sorts this many bytes of documents into parcels at a time.
+_PARCELLED_BYTES = 32 << 20
+
 _COUNTS = "terms array<string>, dfs array<int>, lengths binary, columns binary, counts binary"
 _ORIGIN = "scope bigint, block int, n_blocks int, n_docs bigint"
+_ORIGIN_NAMES = ["scope", "block", "n_blocks", "n_docs"]
 
 
 @dataclass(frozen=True)
@@ -84,7 +90,7 @@ def pack_corpus(docs: DataFrame, small_block: int, document_size: int = DOCUMENT
     counted = docs.agg(*_sizes()).select("n_docs", _block_count(docs, small_block, document_size))
     n_docs, n_blocks = counted.first()
     scope = ["bigint(0) AS scope", f"{n_blocks} AS n_blocks", f"bigint({n_docs}) AS n_docs"]
-    return _pack(docs.selectExpr("*", *scope), min(n_blocks, shuffle_width(docs.sparkSession)))
+    return _pack(docs.selectExpr("*", *scope), min(n_blocks, shuffle_width(docs.sparkSession)), in_parcels=True)
 
 
 def pack_groups(docs: DataFrame, by: str) -> DataFrame:
@@ -202,14 +208,36 @@ def _block_count(docs: DataFrame, small_block: int, document_size: int = DOCUMEN
     return F.greatest(F.ceil(held / _block_size(docs)), busy, F.lit(1)).cast("int")
 
 
-def _pack(docs: DataFrame, n_tasks: int) -> DataFrame:
+def _pack(docs: DataFrame, n_tasks: int, in_parcels: bool = False) -> DataFrame:
+    """Sending documents ``in_parcels`` pays if a task has many of them for each block."""
     details = F.struct(*docs.drop("scope", "n_blocks", "n_docs", "terms").columns).alias("doc")
     block = F.expr("int(pmod(xxhash64(doc_id), n_blocks)) AS block")
     members = docs.select("scope", block, "n_blocks", "n_docs", details, "terms")
     schema = StructType.fromDDL(f"{_ORIGIN}, {_COUNTS}")
     schema.add("docs", ArrayType(members.schema["doc"].dataType))
+    if in_parcels:
+        members = members.mapInArrow(_parcels, f"{_ORIGIN}, parcel binary")
     groups = deal(members, "block", n_tasks).groupBy("task", "scope", "block")
-    return checkpoint(groups.applyInArrow(_count_terms, schema))
+    return checkpoint(groups.applyInArrow(_count_parcels if in_parcels else _count_terms, schema))
+
+
+def _parcels(batches: Batches) -> Batches:
+    """The documents bound for one block as a compressed Arrow stream, which spells out each term once."""
+    for table in gathered(filter(len, batches), _PARCELLED_BYTES):
+        for _, parts in by_key(table.sort_by("block").to_batches(), ["scope", "block"]):
+            members, sink = pa.Table.from_batches(parts), pa.BufferOutputStream()
+            lists = whole(members["terms"])
+            coded = lists_of(lists.flatten().dictionary_encode(), list_lengths(lists))
+            parcel = with_columns(members.drop_columns("terms"), terms=coded)
+            with pa.ipc.new_stream(sink, parcel.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(parcel)
+            address = members.select(_ORIGIN_NAMES)[:1]
+            yield from with_columns(address, parcel=[sink.getvalue().to_pybytes()]).to_batches()
+
+
+def _count_parcels(parcels: pa.Table) -> pa.Table:
+    members = pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
+    return _count_terms(with_columns(members.drop_columns("terms"), terms=members["terms"].cast(pa.list_(pa.string()))))
 
 
 def _count_terms(members: pa.Table) -> pa.Table:
@@ -223,7 +251,7 @@ def _count_terms(members: pa.Table) -> pa.Table:
     rows, columns = np.divmod(cells, max(len(terms), 1))
     return pa.table(
         {
-            **{name: members[name][:1] for name in ("scope", "block", "n_blocks", "n_docs")},
+            **{name: members[name][:1] for name in _ORIGIN_NAMES},
             "terms": one_list(terms),
             "dfs": one_list(np.bincount(columns).astype(np.int32)),
             "lengths": compressed(np.bincount(rows, minlength=len(members))),
