@@ -148,3 +148,12 @@ def test_documents_reach_their_blocks_in_few_bytes(spark):
             found[doc["doc_id"]] = {terms[column]: row[column] for column in np.flatnonzero(row)}
     assert found == {number: Counter(terms) for number, terms in enumerate(corpus)}
     assert sent.bytes < 3 * 40 * len(corpus)
+
+
+def test_the_vectors_of_large_sources_are_stored_in_few_bytes(large, tmp_path):
+    lines = [(i, i % 2, " ".join(terms), None, None) for i, terms in enumerate(long_tailed_corpus(600))]
+    add_rows(tmp_path, "corpus_lines", lines)
+    add_rows(tmp_path, "stop_words", [])
+    rows = topics.vectorize_by_source(large, str(tmp_path), f"{tmp_path}/out", 100).collect()
+    assert [len(row.vector) for row in rows] == [100] * len(lines)
+    assert sum(file.stat().st_size for file in tmp_path.glob("out/vectors/*/*.parquet")) < 5.5 * 100 * len(lines)
