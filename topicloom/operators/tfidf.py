document_keywords: shuffle each document once, as one string

Symptom: document_keywords shuffled about three times its input, and on 0.51 GB it was stopped for using too much disk.
Evidence: 290 MB written and read on 0.10 GB; on 0.51 GB, 1,307 MB written by the stop, 887 MB of it padded term lists sent through the rare-term join only to be shuffled again.
Fix: apply_tfidf moves a document once, with its sorted terms joined into a string, and only the rare terms go through the join; the broadcast keeps its fixed limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2115 -> 2041 s, shuffle 5.13 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10269 -> 9388 s, shuffle 22.51 -> 6.32 GB, spill 11.86 -> 10.21 GB, read 5.89 -> 5.89 GB, longest task 115 -> 87 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 664 -> 707 s, shuffle 0.84 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -16,6 +16,8 @@ IDF_SCHEMA = "term string, df bigint, n_docs bigint, idf double"
 
 # Broadcasting part of a model pays if that part answers at least this share of all lookups.
 _COMMON_SHARE = 0.5
+# ASCII's unit separator, which stands between a document's terms while they are shuffled.
+_SEPARATOR = "\x1f"
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -56,12 +58,13 @@ def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> Da
     """One row per document and weighted term, with ``term, tf, weight`` in place of ``terms``.
 
     Weights are ``tf * idf`` scaled to unit length per document. Terms that the model does not
-    know, or found in every document, have no weight and no row. Documents are shuffled while they
-    are compact lists; with a model small enough to broadcast, that is the only shuffle. Of a larger
-    model the commonest terms are still broadcast, and only the others are shuffled one by one.
+    know, or found in every document, have no weight and no row. Each document is shuffled once, as
+    one compact row; with a model small enough to broadcast, that is the only shuffle. Of a larger
+    model the commonest terms are still broadcast, and only the others are shuffled one by one,
+    for which ``docs`` is read a second time.
     """
     telling = model.where(F.col("idf") > 0).select(*by, "term", "df", "idf")
-    counts = term_counts(partition_by(docs, "doc_id"))
+    counts = term_counts(_partition_documents(docs, "doc_id"))
     common, share = commonest(telling, "df")
     if share == 1:
         weighted = counts.join(F.broadcast(common), [*by, "term"])
@@ -84,32 +87,33 @@ def _with_runs(docs: DataFrame) -> DataFrame:
     return docs.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
 
 
+def _partition_documents(docs: DataFrame, *keys: str) -> DataFrame:
+    """:func:`partition_by` for documents, whose ``terms`` come out sorted.
+
+    In a shuffled list, every term has an offset and padding that outweigh the term itself. So the
+    terms travel as one string, unless splitting it would not give them back.
+    """
+    restored = F.split("_joined", _SEPARATOR)
+    compact = (
+        docs.withColumn("terms", F.sort_array("terms"))
+        .withColumn("_joined", F.array_join("terms", _SEPARATOR))
+        .withColumn("_joined", F.when(restored == F.col("terms"), F.col("_joined")))
+        .withColumn("terms", F.when(F.isnull("_joined"), F.col("terms")))
+    )
+    return partition_by(compact, *keys).withColumn("terms", F.coalesce(restored, "terms")).drop("_joined")
+
+
 def _counts_with_idf(docs: DataFrame, model: DataFrame, common: DataFrame, on: list[str]) -> DataFrame:
     """:func:`term_counts` with ``idf``, partitioned by ``doc_id``, if only the model's ``common`` rows fit a broadcast.
 
-    A document becomes one row that lists all its terms, and one more for each term that is not common.
-    The latter find their idf in a shuffle join, which the lists pass evenly spread and unmatched.
+    Only the other terms go through a shuffle join. Each comes back to its document as one more row,
+    which holds the occurrences of that term and its idf.
     """
-    kept = docs.drop("terms").columns
-    bags = _with_runs(docs).select(
-        *kept,
-        F.expr("transform(ends, stop -> terms[stop - 1]) AS terms"),
-        F.expr("transform(ends, (stop, run) -> stop - nvl(get(ends, run - 1), 0)) AS tfs"),
-    )
-    parts = bags.select("*", F.expr("posexplode_outer(concat(terms, array(null))) AS (run, term)")).select(
-        *kept,
-        "term",
-        F.expr("if(run = size(tfs), hash(doc_id), 0) AS spread"),
-        F.expr("if(run = size(tfs), terms, null) AS terms"),
-        F.expr("if(run = size(tfs), tfs, array(get(tfs, run))) AS tfs"),
-    )
-    parts = parts.join(F.broadcast(common.select(on)), on, "left_anti")
-    found = lookup(parts, model.withColumn("spread", F.lit(0)), [*on, "spread"], "df", "left")
-    counts = partition_by(found, "doc_id").select(
-        *kept, F.expr("idf AS rare_idf"), F.expr("inline(arrays_zip(nvl(terms, array(term)), tfs)) AS (term, tf)")
-    )
-    return (
-        counts.join(F.broadcast(common.select(*on, "idf")), on, "left")
-        .withColumns({"idf": F.coalesce("idf", "rare_idf"), "tf": F.col("tf").cast("bigint")})
-        .where(F.isnotnull("idf"))
+    common = F.broadcast(common.select(*on, "idf"))
+    rare = term_counts(docs).join(common, on, "left").where(F.isnull("idf")).drop("idf")
+    found = lookup(rare, model, on, "df").select(
+        *docs.drop("terms").columns, F.expr("array_repeat(term, int(tf)) AS terms"), F.expr("idf AS rare_idf")
     )
+    parts = _partition_documents(docs.unionByName(found, allowMissingColumns=True), "doc_id")
+    counts = term_counts(parts).join(common, on, "left")
+    return counts.withColumn("idf", F.coalesce("idf", "rare_idf")).where(F.isnotnull("idf"))
