@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.awkward import OLD
+from tests.support import add_rows, assert_matches_sql, assert_same_rows
 from tests.test_shuffle_sizes import as_documents, long_tailed_corpus, traffic
 from topicloom.operators import retrieval, tfidf
 from topicloom.operators.joins import BROADCAST_LIMIT_SETTING
+from topicloom.plans import weights, weights_sql
 from topicloom.runtime import checkpoint, partition_by
 
 
@@ -27,6 +29,24 @@ def plain_weights(docs):
     return [(*row, weight / math.sqrt(squares[row[0]])) for *row, weight in rows]
 
 
+def plain_typicality(docs):
+    """``doc_id, group, score, rank``. A row gets every score of its id, and null ids and groups give none."""
+    centres, dots = Counter(), Counter()
+    for _, group, term, _, weight in plain_weights(docs):
+        centres[group, term] += weight
+    for doc_id, group, term, _, weight in plain_weights(docs):
+        if doc_id is not None and group is not None:
+            length = math.hypot(*(total for key, total in centres.items() if key[0] == group))
+            dots[doc_id, group] += weight * centres[group, term] / length
+    scored = [
+        (doc_id, group, score)
+        for doc_id, group, _ in docs
+        for score in [dot for key, dot in dots.items() if key[0] == doc_id] or [0.0]
+    ]
+    scored.sort(key=lambda row: (-round(row[2], 9), -1 if row[0] is None else row[0]))
+    return [(*row, sum(other[1] == row[1] for other in scored[: i + 1])) for i, row in enumerate(scored)]
+
+
 def shuffled_bytes(spark, job):
     with traffic(spark) as sent:
         job().write.format("noop").mode("overwrite").save()
@@ -66,3 +86,32 @@ def test_odd_documents_keep_their_weights_whatever_is_broadcast(spark, configure
     result = tfidf.tfidf(docs.withColumn("terms", docs.terms.cast("array<string>")))
     found = result.withColumn("term", result.term.cast("binary")).collect()
     assert_same_rows([tuple(row) for row in found], plain_weights(rows))
+
+
+def test_typical_documents_are_scored_without_shuffling_their_weights(spark, tmp_path):
+    corpus = long_tailed_corpus(2000)
+    add_rows(tmp_path, "token_docs", [(i, i % 100, terms, OLD) for i, terms in enumerate(corpus)])
+    with traffic(spark) as sent:
+        assert_matches_sql(weights.typical_documents(spark, str(tmp_path)), weights_sql.TYPICALITY, tmp_path)
+    assert sent.rows < sum(len(set(terms)) for terms in corpus) / 2
+
+
+def test_groups_of_many_or_long_documents_are_dealt_out(spark):
+    rows = [(i, i % 100, ["term"]) for i in range(600)]
+    rows += [(1000 + i, -1, ["term"]) for i in range(200)] + [(2000 + i, -2, ["term"] * 50) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source bigint, terms array<string>")
+    shards = retrieval.with_shards(docs, "source").select("source", *retrieval.SHARD_KEY).distinct().collect()
+    assert Counter(row.source for row in shards) == dict.fromkeys(range(100), 1) | {-1: 200, -2: 4}
+
+
+@pytest.mark.parametrize("limit", [0, 1000, 64 << 20], ids=["no terms", "common terms", "all terms"])
+def test_odd_documents_keep_their_typicality_whatever_is_broadcast(spark, configure, tmp_path, limit):
+    corpus = long_tailed_corpus(150, n_terms=30)
+    rows = [(i, i % 40 if i < 120 else 40, terms) for i, terms in enumerate(corpus)]
+    rows += [rows[1], (2, 2, ["w1", "again"]), (3, 4, ["w1", "moved"]), (5, None, ["w2"]), (121, 6, ["w3"])]
+    rows += [(None, 7, ["w1"]), (None, 8, ["w2"]), (200, None, ["w1"]), (201, 41, ["alone", ""])]
+    rows += [(202, 9, None), (203, 9, []), (204, 42, [None])]
+    add_rows(tmp_path, "token_docs", [(*row, OLD) for row in rows])
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    found = weights.typical_documents(spark, str(tmp_path)).collect()
+    assert_same_rows([tuple(row) for row in found], plain_typicality(rows))

typical_documents: score a collection in the task that weighs it

Symptom: typical_documents shuffled more than twenty times its input.
Evidence: 650 MB written and read on 0.03 GB: the documents twice (90 MB each), one row per collection and term for the centres (138 MB), and every single weight to meet its centre (182 MB).
Fix: documents are shuffled by collection and scored where they lie; a collection larger than an average partition, or sharing an id with another, is still dealt out by document and joined with its centre.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1652 -> 1138 s, shuffle 8.60 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 319 MB; at 6 GB of input CPU 5445 -> 4262 s, shuffle 59.19 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 9.49 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 778 -> 1196 s, shuffle 8.23 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 370 MB.

@@ -1,11 +1,14 @@
 """Keywords, indexes and searches over ``doc_id, term, weight`` rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import fan_out, lookup
 from topicloom.operators.ordering import falling, number_rows, top_per_group
-from topicloom.runtime import checkpoint
+from topicloom.operators.tfidf import width_together
+from topicloom.runtime import checkpoint, partition_by
+
+SHARD_KEY = ("shard", "is_whole")
 
 
 def document_keywords(weights: DataFrame, count: int) -> DataFrame:
@@ -24,17 +27,41 @@ def group_keywords(docs: DataFrame, weights: DataFrame, by: str, count: int) ->
     return ranked.select(by, "rank", "term", "score", "n_docs")
 
 
-def typicality(docs: DataFrame, weights: DataFrame, by: str) -> DataFrame:
-    """Rank each group's documents by the cosine between their weights and the group's centre."""
-    centres = checkpoint(_summed_weights(weights, by))
-    lengths = centres.groupBy(by).agg(
-        F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("length"), F.sum("n_docs").alias("size")
-    )
-    dots = (
-        lookup(weights, centres, [by, "term"], "n_docs")
-        .groupBy("doc_id", by)
-        .agg(F.sum(F.col("weight") * F.col("total")).alias("dot"))
+def with_shards(docs: DataFrame, by: str) -> DataFrame:
+    """Add the ``SHARD_KEY``, which all documents of a group share if the group ``is_whole``.
+
+    A group is dealt out by ``doc_id`` instead if it has more terms than an average partition, or an
+    id in common with another group, since the rows of one id are weighed together.
+    """
+    group, same_id = F.struct(by), Window.partitionBy("doc_id")
+    sizes = checkpoint(
+        partition_by(docs.select("doc_id", by, F.array_size("terms").alias("n_terms")), "doc_id")
+        .withColumn("shares_ids", F.min(group).over(same_id) != F.max(group).over(same_id))
+        .groupBy(by)
+        .agg(F.sum(F.greatest("n_terms", F.lit(1))).alias("_size"), F.bool_or("shares_ids").alias("shares_ids"))
     )
+    limit = (sizes.agg(F.sum("_size")).first()[0] or 0) / width_together(docs.sparkSession)
+    dealt_out = sizes.where((F.col("_size") > limit) | F.col("shares_ids")).select(by, "_size")
+    is_whole = F.isnull("_size") & F.isnotnull(by)
+    shard = F.when(is_whole, F.xxhash64(by)).otherwise(F.xxhash64("doc_id"))
+    marked = lookup(docs, dealt_out, [by], "_size", "left")
+    return marked.select(*docs.columns, shard.alias("shard"), is_whole.alias("is_whole"))
+
+
+def typicality(docs: DataFrame, weights: DataFrame, by: str) -> DataFrame:
+    """Rank each group's documents by the cosine between their weights and the group's centre.
+
+    If the weights lie together by the key of :func:`with_shards`, those of whole groups are not shuffled.
+    """
+    if set(SHARD_KEY) <= set(weights.columns):
+        total = F.sum("weight").over(Window.partitionBy("term", by, *SHARD_KEY))
+        whole = weights.where("is_whole").withColumn("total", total)
+        dots = _dots(whole, by).union(_dots(_with_totals(weights.where("NOT is_whole"), by), by))
+    else:
+        dots = _dots(_with_totals(weights, by), by)
+    dots = checkpoint(dots)
+    # A centre is the sum of its documents, so their dot products with it add up to its squared length.
+    lengths = dots.groupBy(by).agg(F.sqrt(F.sum("dot")).alias("length"), F.count("*").alias("size"))
     scores = lookup(dots, checkpoint(lengths), [by], "size").select(
         "doc_id", (F.col("dot") / F.col("length")).alias("score")
     )
@@ -74,5 +101,13 @@ def search(weights: DataFrame, searches: DataFrame, count: int) -> DataFrame:
     return ranked.select("search_id", "rank", "doc_id", "score")
 
 
+def _with_totals(weights: DataFrame, by: str) -> DataFrame:
+    return lookup(weights, checkpoint(_summed_weights(weights, by)), [by, "term"], "n_docs")
+
+
+def _dots(weights: DataFrame, by: str) -> DataFrame:
+    return weights.groupBy("doc_id", by).agg(F.sum(F.col("weight") * F.col("total")).alias("dot"))
+
+
 def _summed_weights(weights: DataFrame, by: str) -> DataFrame:
     return weights.groupBy(by, "term").agg(F.sum("weight").alias("total"), F.count("*").alias("n_docs"))

@@ -6,11 +6,11 @@ is a join. With ``by``, every group of documents has a model of its own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import commonest, lookup
-from topicloom.runtime import checkpoint, partition_by
+from topicloom.runtime import checkpoint, partition_by, shuffle_width
 
 IDF_SCHEMA = "term string, df bigint, n_docs bigint, idf double"
 
@@ -18,6 +18,8 @@ IDF_SCHEMA = "term string, df bigint, n_docs bigint, idf double"
 _COMMON_SHARE = 0.5
 # ASCII's unit separator, which stands between a document's terms while they are shuffled.
 _SEPARATOR = "\x1f"
+# Documents that stay together fill partitions unevenly, so they get this many times the usual number.
+_FINER = 4
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def fit_idf(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return model.withColumn("idf", idf(F.col("n_docs"), F.col("df")))
 
 
-def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
     """One row per document and weighted term, with ``term, tf, weight`` in place of ``terms``.
 
     Weights are ``tf * idf`` scaled to unit length per document. Terms that the model does not
@@ -62,23 +64,33 @@ def apply_tfidf(docs: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> Da
     one compact row; with a model small enough to broadcast, that is the only shuffle. Of a larger
     model the commonest terms are still broadcast, and only the others are shuffled one by one,
     for which ``docs`` is read a second time.
+
+    The shuffle is by ``doc_id``, or else by the columns ``together``, so that later groupings on
+    those need none of their own. Rows with the same ``doc_id`` must agree in them.
     """
     telling = model.where(F.col("idf") > 0).select(*by, "term", "df", "idf")
-    counts = term_counts(_partition_documents(docs, "doc_id"))
+    counts = term_counts(_partition_documents(docs, together))
     common, share = commonest(telling, "df")
     if share == 1:
         weighted = counts.join(F.broadcast(common), [*by, "term"])
     elif share >= _COMMON_SHARE:
-        weighted = _counts_with_idf(docs, telling, common, [*by, "term"])
+        weighted = _counts_with_idf(docs, telling, common, [*by, "term"], together)
     else:
         weighted = lookup(counts, telling, [*by, "term"], "df")
-    weight = F.expr("tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY doc_id)) AS weight")
-    return weighted.select(*counts.columns, weight)
+        weighted = _partition(weighted, together) if together else weighted
+    raw = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(raw**2).over(Window.partitionBy("doc_id", *together)))
+    return weighted.select(*counts.columns, (raw / length).alias("weight"))
 
 
-def tfidf(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tfidf(docs: DataFrame, by: Sequence[str] = (), together: Sequence[str] = ()) -> DataFrame:
     """Fit a model on ``docs`` and weigh them with it. ``docs`` is read more than once."""
-    return apply_tfidf(docs, checkpoint(fit_idf(docs, by)), by)
+    return apply_tfidf(docs, checkpoint(fit_idf(docs, by)), by, together)
+
+
+def width_together(spark: SparkSession) -> int:
+    """The partition count of the weights of documents that stay ``together``."""
+    return _FINER * shuffle_width(spark)
 
 
 def _with_runs(docs: DataFrame) -> DataFrame:
@@ -87,8 +99,12 @@ def _with_runs(docs: DataFrame) -> DataFrame:
     return docs.withColumn("terms", F.sort_array("terms")).withColumn("ends", F.expr(run_ends))
 
 
-def _partition_documents(docs: DataFrame, *keys: str) -> DataFrame:
-    """:func:`partition_by` for documents, whose ``terms`` come out sorted.
+def _partition(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    return rows.repartition(width_together(rows.sparkSession), *together) if together else partition_by(rows, "doc_id")
+
+
+def _partition_documents(docs: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Shuffle whole documents, whose ``terms`` come out sorted.
 
     In a shuffled list, every term has an offset and padding that outweigh the term itself. So the
     terms travel as one string, unless splitting it would not give them back.
@@ -100,11 +116,13 @@ def _partition_documents(docs: DataFrame, *keys: str) -> DataFrame:
         .withColumn("_joined", F.when(restored == F.col("terms"), F.col("_joined")))
         .withColumn("terms", F.when(F.isnull("_joined"), F.col("terms")))
     )
-    return partition_by(compact, *keys).withColumn("terms", F.coalesce(restored, "terms")).drop("_joined")
+    return _partition(compact, together).withColumn("terms", F.coalesce(restored, "terms")).drop("_joined")
 
 
-def _counts_with_idf(docs: DataFrame, model: DataFrame, common: DataFrame, on: list[str]) -> DataFrame:
-    """:func:`term_counts` with ``idf``, partitioned by ``doc_id``, if only the model's ``common`` rows fit a broadcast.
+def _counts_with_idf(
+    docs: DataFrame, model: DataFrame, common: DataFrame, on: list[str], together: Sequence[str]
+) -> DataFrame:
+    """:func:`term_counts` with ``idf``, partitioned by document, if only the model's ``common`` rows fit a broadcast.
 
     Only the other terms go through a shuffle join. Each comes back to its document as one more row,
     which holds the occurrences of that term and its idf.
@@ -114,6 +132,6 @@ def _counts_with_idf(docs: DataFrame, model: DataFrame, common: DataFrame, on: l
     found = lookup(rare, model, on, "df").select(
         *docs.drop("terms").columns, F.expr("array_repeat(term, int(tf)) AS terms"), F.expr("idf AS rare_idf")
     )
-    parts = _partition_documents(docs.unionByName(found, allowMissingColumns=True), "doc_id")
+    parts = _partition_documents(docs.unionByName(found, allowMissingColumns=True), together)
     counts = term_counts(parts).join(common, on, "left")
     return counts.withColumn("idf", F.coalesce("idf", "rare_idf")).where(F.isnotnull("idf"))

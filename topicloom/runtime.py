@@ -50,6 +50,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def checkpoint_if_shuffled(rows: DataFrame) -> DataFrame:
+    """Spare the jobs that read ``rows`` from each repeating a shuffle. A scan is cheaper to repeat than to store."""
+    return checkpoint(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for shuffles that feed CPU-heavy work and must not be coalesced."""
     unless_set = "1" if _is_local(spark) else "200"
