@@ -29,6 +29,30 @@ def test_tokenize(spark, text, expected):
     assert evaluate(spark, tokens.tokenize(F.lit(text))) == expected.split()
 
 
+@pytest.mark.parametrize(
+    ("text", "as_prose", "as_sentence"),
+    [
+        (None, "", ""),
+        (b"", "", ""),
+        (b"one.   .''  two.)   ", "one . .'' two . )", "one. .'' two . )"),
+        (b"a,,b,,,c;,d:1,:2", "a , ,b , , , c ; , d:1 , :2", "a , ,b , , , c ; , d:1 , :2"),
+        ("“a”\u2003‚b‘\r".encode(), "“ a ” ‚b ‘", "“ a ” ‚b ‘"),
+        # Corrupted text, made up for the test.
+        (b'cut\xe2"off\xf0\'s', "cut\ufffd '' off\ufffd 's", "cut\ufffd '' off\ufffd 's"),
+    ],
+)
+def test_tokenize_odd_text(spark, text, as_prose, as_sentence):
+    column = F.lit(text).cast("string")
+    assert evaluate(spark, tokens.tokenize(column)) == as_prose.split()
+    assert evaluate(spark, tokens.tokenize(column, is_sentence=True)) == as_sentence.split()
+
+
+@pytest.mark.parametrize(("text", "most"), [("Mills turn, slowly.", 3), ("It's late.", 4), ('"It\'s\tlate"', 7)])
+def test_a_text_is_rewritten_only_by_the_rules_that_it_needs(spark, monkeypatch, text, most):
+    monkeypatch.setattr(F, "regexp_replace", lambda spaced, *rule: F.concat(spaced, F.lit(" rewritten")))
+    assert 0 < evaluate(spark, tokens.tokenize(F.lit(text))).count("rewritten") <= most
+
+
 def test_the_fast_patterns_equal_the_plain_rules_on_random_marks(spark, tmp_path):
     rng = random.Random(0)
     parts = [*"...\"\"\"'''   ,:()[]<>-`»”’„‚\n\x85 1as🌀N;", "n't", "'LL", "cannot", "'tis", "D'ye"]

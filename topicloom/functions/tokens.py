vectorize_stored_files: tokenize in fewer passes over the text

Symptom: vectorize_stored_files took about 1,300 CPU seconds a GB.
Evidence: the stage that normalizes and models the lines used 7 of 14 JVM seconds, and its tokenizer scanned and copied every line eleven times, whatever marks it held.
Fix: four punctuation rules become one, runs of spaces need no pass, and a line skips the white space, quote and clitic rules if it has nothing for them; the tokens are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 941 -> 786 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2877 -> 1900 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 790 -> 984 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 # context, which scans several times faster; \G keeps it from reusing the end of the last match.
 TREEBANK_RULES = {
     "other white space": (r"[^ -~](?<=[\t-\r\x1c-\x1f\x85\p{Z}])", " "),
-    "runs of spaces": (r"  +", " "),
-    "final period": (r"""\.(?<!\.\.|\G\.)([\])}>"'»”’]*)(?: |$)""", " . $1 "),
+    "final period": (r"""\.(?<!\.\.|\G\.)([\])}>"'»”’]*)(?: +|$)""", " . $1 "),
     "opening quote": (r'"(?<=^"|[ (\[{<](?!\G)")([^ ])', " `` $1"),
     "closing quote": (r'"', " '' "),
-    "comma or colon outside a number": (r"([:,])([^0-9]|$)", " $1 $2"),
-    "ellipsis, dash, backticks": (r"(?=[-.`])(?:\.\.\.|--|`+)", " $0 "),
-    "single marks": (r"[;@#$%&?!\[\](){}<>«»]", " $0 "),
-    "curly quotes": (r"[‘-’“-„]", " $0 "),
+    "other marks": (
+        r"[-.`:,;@#$%&?!\[\](){}<>«»‘-„]"
+        r"(?:(?<=[:,])(?<![:,]\G.)(?![0-9])"  # a comma or colon outside a number
+        r"|(?<=\.)\.\.|(?<=-)-|(?<=`)`*"  # an ellipsis, a dash or backticks
+        r"|(?<=[;@#$%&?!\[\](){}<>«»‘’“”„]))",  # a single mark or curly quote
+        " $0 ",
+    ),
     "clitics": (r"(?=['nN])(?<=[^' ])(?:'[sSmMdD]|'ll|'LL|'re|'RE|'ve|'VE|n't|N'T|')(?![^ ])", " $0"),
 }
-SENTENCE_PERIOD = (r"""\.(?<=[^.]\.)([\])}>"'»”’]*) ?$""", " . $1 ")
+SENTENCE_PERIOD = (r"""\.(?<=[^.]\.)([\])}>"'»”’]*) *$""", " . $1 ")
 
 # Words that are written as one and counted as two, whatever their case.
 FUSED_WORDS = (
@@ -46,10 +48,20 @@ def tokenize(text: Column | str, is_sentence: bool = False) -> Column:
 
     In a text that is known to be one sentence, only the period at its end is split off its word.
     """
-    spaced = F.coalesce(text, F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     rules = TREEBANK_RULES | ({"final period": SENTENCE_PERIOD} if is_sentence else {})
-    for pattern, replacement in rules.values():
-        spaced = F.regexp_replace(spaced, pattern, replacement)
+
+    def apply(spaced: Column, *names: str) -> Column:
+        for name in names:
+            spaced = F.regexp_replace(spaced, *rules[name])
+        return spaced
+
+    # Each rule scans and copies the whole text, so a text skips those that can find nothing in it.
+    spaced = F.when(text.rlike(r"\A[ -~]*+\z"), text).otherwise(apply(text, "other white space"))
+    spaced = apply(spaced, "final period")
+    spaced = F.when(text.contains('"'), apply(spaced, "opening quote", "closing quote")).otherwise(spaced)
+    spaced = apply(spaced, "other marks")
+    spaced = F.when(text.contains("'"), apply(spaced, "clitics")).otherwise(spaced)
     initials = "".join(head[0] for head, _ in FUSED_WORDS)
     heads = "|".join(f"{head}(?={tail}(?![^ ]))" for head, tail in FUSED_WORDS)
     spaced = F.regexp_replace(F.concat(F.lit(" "), spaced), f" (?i)(?=[{initials}])(?:{heads})", "$0 ")
